@@ -91,15 +91,22 @@ def _settle(players: DataFrame, centres: Centres, styles: int) -> tuple[DataFram
             centres = means
 
 
+def _k_means(players: DataFrame, styles: int) -> Centres:
+    """Centres for ``styles`` clusters, or the distinct vectors themselves if there are no more than that."""
+    examples = players.select("vector").distinct().orderBy("vector").take(styles + 1)
+    if len(examples) <= styles:
+        return [example["vector"] for example in examples]
+    # Each seeding step finds at least one new centre, even where a single outlier holds all the cost.
+    learner = KMeans(k=styles, initSteps=styles, seed=_SEED, maxIter=_MAX_PASSES, tol=_SETTLED)
+    model = learner.fit(players.select(array_to_vector("vector").alias("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def player_style_clusters(events: DataFrame, store: Store, styles: int = 6) -> DataFrame:
     """Each regular player's ``cluster`` and ``distance`` from its mean. The store keeps scaling and centres."""
     players, scaling = style_vectors(events)
-    if players.isEmpty():
-        assigned, means = players.withColumn("cluster", F.lit(0)), []
-    else:
-        vectors = players.select(array_to_vector("vector").alias("features"))
-        model = KMeans(k=styles, seed=_SEED, maxIter=_MAX_PASSES, tol=_SETTLED).fit(vectors)
-        assigned, means = _settle(players, [centre.tolist() for centre in model.clusterCenters()], styles)
+    centres = _k_means(players, styles)
+    assigned, means = _settle(players, centres, styles) if centres else (players.withColumn("cluster", F.lit(0)), [])
     with store.publish() as draft:
         draft.notes.update(scaling=scaling, centres=means)
     distance = F.get(_distances(means), F.col("cluster")).cast("double")

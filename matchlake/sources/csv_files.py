@@ -41,10 +41,12 @@ def _file_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
     as_text = StructType([StructField(name, StringType()) for name in [*header, _UNPARSED]])
-    cells = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_UNPARSED).csv(path, as_text)
-    records = cells.select(
+    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_UNPARSED, columnPruning="false")
+    # A record that does not fit the header is passed on as a single cell, which fits no table either.
+    unparsed = F.when(F.col(_UNPARSED).isNotNull(), join_cells([F.col(_UNPARSED)]))
+    records = reader.csv(path, as_text).select(
         (F.monotonically_increasing_id() + 2).alias("line_no"),
-        F.coalesce(_UNPARSED, join_cells([F.col(column) for column in table.columns])).alias("csv_text"),
+        F.coalesce(unparsed, join_cells([F.col(column) for column in table.columns])).alias("csv_text"),
     )
     return records.union(spark.range(1, 2, 1, 1).select("id", F.lit(",".join(table.columns))))
 
