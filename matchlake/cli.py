@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.jobs.views import publish_views
-from matchlake.operators.players import distinct_players
+from matchlake.operators.players import with_players_table
 from matchlake.plans.directory import PLANS, Plan
 from matchlake.runtime import build_session
 from matchlake.sources.csv_files import CSV_OPTIONS
@@ -18,8 +18,8 @@ from matchlake.sources.inputs import Inputs
 
 def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     """Answer a SQL query over the six tables and the five KPI views."""
-    tables = Inputs(spark, data_dir).tables()
-    for name, rows in {**tables, "players": distinct_players(tables["events"])}.items():
+    tables = with_players_table(Inputs(spark, data_dir).tables())
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     publish_views(tables)
     return spark.sql(query)

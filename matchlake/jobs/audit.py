@@ -15,5 +15,7 @@ def audit_deliveries(deliveries: Deliveries, quarantine_dir: str) -> DataFrame:
     inspected = written(union_all(inspect_deliveries(log, feed) for feed, log in deliveries.by_feed().items()))
     unusable = inspected.where(present("problem"))
     with Store(inspected.sparkSession, quarantine_dir).publish() as draft:
-        draft.replace({QUARANTINED_FILES: unusable.select("feed", *deliveries.events.columns, F.col("problem").alias("status"))})
+        draft.replace(
+            {QUARANTINED_FILES: unusable.select("feed", *deliveries.events.columns, F.col("problem").alias("status"))}
+        )
     return delivery_statuses(inspected)

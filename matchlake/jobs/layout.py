@@ -65,6 +65,11 @@ def describe_lookups(copy: Version) -> DataFrame:
         copy.read(table)
         .groupBy(column)
         .agg(F.count("*").alias("row_count"), F.min("event_id").alias("first_event_id"))
-        .select(F.lit(lookup).alias("lookup"), F.col(column).cast("string").alias("key_value"), "row_count", "first_event_id")
+        .select(
+            F.lit(lookup).alias("lookup"),
+            F.col(column).cast("string").alias("key_value"),
+            "row_count",
+            "first_event_id",
+        )
         for lookup, (table, column) in LOOKUPS.items()
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import present, tally, union_all
+from matchlake.functions.frames import present, union_all
 from matchlake.functions.numeric import or_zero
 from matchlake.operators import integrity, staging
-from matchlake.operators.statistics import column_statistics
+from matchlake.operators.statistics import column_statistics, with_row_counts
 from matchlake.runtime import held, written
 from matchlake.schemas import TABLES, Table
 from matchlake.sources.store import Store, Version
@@ -38,10 +38,10 @@ def batch_statuses(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _load_report(statuses: DataFrame, warehouse: Version) -> DataFrame:
-    stored = tally(_BATCH, [(warehouse.read(name), {table.count_name: F.lit(1)}) for name, table in TABLES.items()])
+    """A rejected export counts no rows, even if those of an earlier load of it are still stored."""
     counts = [table.count_name for table in TABLES.values()]
-    loaded = F.col("status") == LOADED
-    return statuses.join(stored, _BATCH, "left").withColumns({name: or_zero(F.when(loaded, F.col(name))) for name in counts})
+    if_loaded = {count: or_zero(F.when(F.col("status") == LOADED, F.col(count))) for count in counts}
+    return with_row_counts(statuses, "batch_id", warehouse.read_all(TABLES)).withColumns(if_loaded)
 
 
 def load_warehouse(lines: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def load_warehouse(lines: DataFrame, warehouse_dir: str) -> DataFrame:
         draft.replace_by_id(tables, "batch_id", sound)
         reasons = statuses.where(F.col("status") != LOADED).withColumnRenamed("status", "reason")
         draft.replace_by_id({REJECTED: lines.join(reasons, _BATCH)}, "batch_id", statuses.select(_BATCH))
-        draft.replace({STATISTICS: column_statistics({name: draft.read(name) for name in TABLES})})
+        draft.replace({STATISTICS: column_statistics(draft.read_all(TABLES))})
     return _load_report(statuses, store.current())
 
 

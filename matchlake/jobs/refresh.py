@@ -5,48 +5,51 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import present, tally, union_all
+from matchlake.functions.frames import present, union_all
 from matchlake.jobs.views import publish_views
 from matchlake.operators import flatten, integrity
-from matchlake.operators.players import distinct_players
-from matchlake.runtime import held, in_parallel, written
-from matchlake.schemas import EVENTS, LINEUPS, MATCHES, PASSES, PLAYERS, SHOTS, TABLES, Table
+from matchlake.operators.players import with_players_table
+from matchlake.operators.statistics import with_row_counts
+from matchlake.runtime import checkpointed, in_parallel, written
+from matchlake.schemas import EVENT_TABLES, EVENTS, LINEUPS, MATCHES, TABLES
 from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries
 from matchlake.sources.store import Store, Version
 
 QUARANTINED_ROWS = "quarantined_rows"
 
-# Of two rows with one key, the one that is first by those of these columns that it has is kept.
-_ARRIVAL = ["delivery_id", "position", "slot"]
 
+def publish_dataset(tables: Mapping[str, DataFrame], warehouse_dir: str) -> DataFrame:
+    """Publish the six tables as they are, unless a key is broken; the previous version then stays current.
 
-class KeyViolation(ValueError):
-    """Tables that break a primary or foreign key, and were therefore not published."""
-
-
-def publish_dataset(tables: Mapping[str, DataFrame], warehouse_dir: str) -> Version:
-    """Publish the six tables as they are, unless a key is broken. The previous version then stays current."""
-    store = Store(tables[MATCHES.name].sparkSession, warehouse_dir)
-    with store.publish() as draft:
-        draft.replace({name: tables[name].select(table.columns) for name, table in TABLES.items()})
-        keys = integrity.key_rows({name: draft.read(name) for name in TABLES})
-        examples = union_all([integrity.primary_key_violations(keys), integrity.foreign_key_violations(keys)]).take(5)
-        if examples:
-            raise KeyViolation(f"Nothing was published. Some of the broken keys: {examples}")
-    return store.current()
+    Returns the ``integrity.key_report`` with a column that says whether the tables were ``published``.
+    """
+    report = checkpointed(integrity.key_report(tables))
+    is_sound = report.where((F.col("bad_keys") > 0) | (F.col("broken_links") > 0)).isEmpty()
+    if is_sound:
+        with Store(report.sparkSession, warehouse_dir).publish() as draft:
+            draft.replace({name: tables[name].select(table.columns) for name, table in TABLES.items()})
+    return report.withColumn("published", F.lit(is_sound))
 
 
-def _screen_repeats(rows: DataFrame, table: Table) -> DataFrame:
-    arrival = F.struct(*(column for column in _ARRIVAL if column in rows.columns))
-    return integrity.screen_repeats(rows, table, arrival, written(integrity.contested_keys(rows, table, arrival)))
+def _screened_feeds(deliveries: Deliveries) -> dict[str, DataFrame]:
+    """The flat matches, events and lineups, each row with the ``reason`` to leave it out, if there is one."""
+    arrival = ["delivery_id", "position"]
+    listings = flatten.flatten_matches(feeds.first_files(deliveries.matches, MATCH_FEED))
+    matches = integrity.screen(listings, MATCHES, arrival)
+    listed = written(matches.where(~present("reason")).select("match_id"))
+    children = [
+        (flatten.flatten_events(feeds.first_files(deliveries.events, EVENT_FEED)), EVENTS, arrival),
+        (flatten.flatten_lineups(feeds.first_files(deliveries.lineups, LINEUP_FEED)), LINEUPS, [*arrival, "slot"]),
+    ]
+    events, lineups = in_parallel(matches.sparkSession, lambda child: integrity.screen(*child, listed), children)
+    return {MATCHES.name: matches, EVENTS.name: events, LINEUPS.name: lineups}
 
 
-def _quarantined(rows: DataFrame, table: Table) -> DataFrame:
-    content = F.to_json(F.struct(*table.columns)).alias("row")
-    return rows.where(present("reason")).select(
-        F.lit(table.name).alias("table_name"), "file_path", "delivery_id", "position", "reason", content
-    )
+def _quarantined(name: str, screened: DataFrame) -> DataFrame:
+    content = F.to_json(F.struct(*TABLES[name].columns)).alias("row")
+    rejected = screened.where(present("reason"))
+    return rejected.select(F.lit(name).alias("table_name"), "file_path", "delivery_id", "position", "reason", content)
 
 
 def refresh_warehouse(deliveries: Deliveries, warehouse_dir: str) -> Version:
@@ -54,44 +57,26 @@ def refresh_warehouse(deliveries: Deliveries, warehouse_dir: str) -> Version:
 
     The same version holds what was left out, with the reasons: ``quarantined_files`` and ``quarantined_rows``.
     """
-    spark = deliveries.events.sparkSession
-    store = Store(spark, warehouse_dir)
-    listings = flatten.flatten_matches(feeds.first_files(deliveries.matches, MATCH_FEED))
-    matches = written(integrity.screen_keys(listings, MATCHES))
-    listed = matches.where(present("match_id")).select("match_id").distinct()
-    sheets = flatten.flatten_lineups(feeds.first_files(deliveries.lineups, LINEUP_FEED))
-    actions = flatten.flatten_events(feeds.first_files(deliveries.events, EVENT_FEED))
-    with (
-        held(integrity.screen_keys(sheets, LINEUPS, listed)) as lineups,
-        held(integrity.screen_keys(actions, EVENTS, listed)) as events,
-        store.publish() as draft,
-    ):
-        keyed = [MATCHES, LINEUPS, EVENTS]
-        screened = in_parallel(spark, lambda pair: _screen_repeats(*pair), zip([matches, lineups, events], keyed))
-        good_matches, good_lineups, good_events = (rows.where(F.col("reason").isNull()) for rows in screened)
-        draft.replace(
-            {
-                MATCHES.name: flatten.conform(good_matches, MATCHES),
-                PLAYERS.name: distinct_players(good_events),
-                **flatten.event_tables(good_events),
-                LINEUPS.name: flatten.conform(good_lineups, LINEUPS),
-                QUARANTINED_ROWS: union_all(map(_quarantined, screened, keyed)),
-                feeds.QUARANTINED_FILES: deliveries.unusable(),
-            }
-        )
+    screened = _screened_feeds(deliveries)
+    admitted = {name: rows.where(~present("reason")) for name, rows in screened.items()}
+    tables = {
+        MATCHES.name: flatten.conform(admitted[MATCHES.name], MATCHES),
+        LINEUPS.name: flatten.conform(admitted[LINEUPS.name], LINEUPS),
+        **flatten.event_tables(admitted[EVENTS.name]),
+        QUARANTINED_ROWS: union_all(_quarantined(name, rows) for name, rows in screened.items()),
+        feeds.QUARANTINED_FILES: deliveries.unusable(),
+    }
+    store = Store(deliveries.events.sparkSession, warehouse_dir)
+    with store.publish() as draft:
+        draft.replace(with_players_table(tables))
     published = store.current()
-    publish_views({name: published.read(name) for name in TABLES})
+    publish_views(published.read_all(TABLES))
     return published
 
 
 def refresh_report(published: Version) -> DataFrame:
     """Per published match: its rows in each table, and its line of the ``match_xg_summary`` view."""
-    children = [EVENTS, SHOTS, PASSES, LINEUPS]
-    counts = [table.count_name for table in children]
-    stored = tally(["match_id"], [(published.read(table.name), {table.count_name: F.lit(1)}) for table in children])
-    return (
-        published.spark.table("match_xg_summary")
-        .join(stored, "match_id", "left")
-        .fillna(0, counts)
-        .select("match_id", "home_team", "away_team", *counts, "home_xg", "away_xg", "total_xg_diff")
-    )
+    children = published.read_all([*EVENT_TABLES, LINEUPS.name])
+    report = with_row_counts(published.spark.table("match_xg_summary"), "match_id", children)
+    counts = (TABLES[name].count_name for name in children)
+    return report.select("match_id", "home_team", "away_team", *counts, "home_xg", "away_xg", "total_xg_diff")

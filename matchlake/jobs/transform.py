@@ -40,6 +40,8 @@ def transform_feeds(deliveries: Deliveries, output_dir: str) -> DataFrame:
         tables[PLAYERS.name] = distinct_players(tables[EVENTS.name])
         tables[LINEUPS.name] = flatten.conform(lineups, LINEUPS)
         exports = {name: for_export(rows) for name, rows in tables.items()}
-        draft.replace({**exports, feeds.QUARANTINED_FILES: deliveries.unusable()}, formats=dict.fromkeys(exports, "csv"))
+        draft.replace(
+            {**exports, feeds.QUARANTINED_FILES: deliveries.unusable()}, formats=dict.fromkeys(exports, "csv")
+        )
     published = store.current()
     return union_all(_measure(published.read(name), table) for name, table in TABLES.items())

@@ -11,31 +11,37 @@ from pyspark.sql import functions as F
 from matchlake.functions import football, pitch
 from matchlake.functions.football import CARRY, DRIBBLE, PASS, SHOT, is_type
 from matchlake.functions.frames import present
+from matchlake.functions.numeric import as_doubles
 from matchlake.models.classifier import Classifier, is_held_out
 from matchlake.operators.ordering import in_order, ranked
 from matchlake.operators.sequences import EVENT_ORDER, MOMENT, on_ball_actions
 from matchlake.runtime import checkpointed
 from matchlake.schemas import PLAYER
-from matchlake.sources.store import Store
+from matchlake.sources.store import Store, Version
 
 _NO_GOAL, _SCORES, _CONCEDES = range(3)
-_PERIOD = ["match_id", "match_period"]
+
+# The state of play after an action, with the grid on which the model is trained.
+_STATE = {"event_type": None, "succeeded": None, "end_x": 2, "end_y": 4}
+
+
+def _is_goal() -> Column:
+    return is_type(SHOT) & F.col("succeeded")
 
 
 def _classifier() -> Classifier:
-    ball = pitch.onto_pitch((F.col("end_x"), F.col("end_y")))
+    ball = F.col("end_x"), F.col("end_y")
     kept = F.col("succeeded").cast("double")
-    position = {
-        "upfield": ball[0] / pitch.LENGTH,
-        "near_goal": F.exp(-pitch.distance_to_goal(ball) / 15),
-        "goal_mouth": pitch.goal_mouth_angle(ball),
-    }
+    position = {"upfield": ball[0] / pitch.LENGTH, "near_goal": F.exp(-pitch.distance_to_goal(ball) / 15)}
     return Classifier(
-        {
-            "action": F.concat_ws(":", "event_type", "succeeded"),
+        inputs=_STATE,
+        features={
+            "kept": kept,
+            "goal": _is_goal(),
             **{f"kept_{name}": kept * value for name, value in position.items()},
             **{f"lost_{name}": (1 - kept) * value for name, value in position.items()},
         },
+        categories=["event_type"],
         classes=3,
     )
 
@@ -45,15 +51,15 @@ def _located_actions(events: DataFrame, shots: DataFrame, passes: DataFrame) ->
     in_play = on_ball_actions(events).where(
         (F.col("match_period") < football.SHOOTOUT_PERIOD) & present("location_x", "location_y")
     )
-    detailed = in_play.join(passes.select("event_id", "pass_length", "pass_angle", "pass_outcome"), "event_id", "left")
-    detailed = detailed.join(shots.select("event_id", "shot_outcome"), "event_id", "left")
+    deliveries = as_doubles(passes.select("event_id", "pass_length", "pass_angle", "pass_outcome"))
+    goals = shots.where(football.is_goal()).select("event_id", "shot_outcome")
     succeeded = (
         F.when(is_type(SHOT), football.is_goal())
         .when(is_type(PASS), football.is_completed())
         .when(is_type(DRIBBLE), F.col("outcome").eqNullSafe(football.DRIBBLE_WON))
         .otherwise(True)
     )
-    return detailed.select(
+    return as_doubles(in_play).join(deliveries, "event_id", "left").join(goals, "event_id", "left").select(
         "event_id",
         *MOMENT,
         *PLAYER,
@@ -64,51 +70,67 @@ def _located_actions(events: DataFrame, shots: DataFrame, passes: DataFrame) ->
     )
 
 
-def _is_goal() -> Column:
-    return is_type(SHOT) & F.col("succeeded")
+def _state(action: Column, following: Column) -> Column:
+    """The state after ``action``. The feed gives no end for a run: it ends where the team's next action starts."""
+    ran_on = action["event_type"].isin(CARRY, DRIBBLE) & (following["team"] == action["team"])
+    end = F.coalesce(action["played_to"], F.when(ran_on, following["start"]), action["start"])
+    values = [action["event_type"], action["succeeded"], *pitch.onto_pitch((end[0], end[1]))]
+    return F.struct(*(value.alias(name) for name, value in zip(_STATE, values)))
 
 
 def game_states(events: DataFrame, shots: DataFrame, passes: DataFrame, horizon: int = 10) -> DataFrame:
-    """Each action with where it left the ball, labelled by the first goal within ``horizon`` actions from it on."""
-    scorer = F.struct(F.when(_is_goal(), F.col("team")).alias("team"))
-    ahead = (
-        in_order(_located_actions(events, shots, passes), _PERIOD, EVENT_ORDER, sized_by=events)
-        .with_following("next", F.struct("team", "start"), 1)
-        .with_following("scorers", scorer, horizon - 1)
+    """Each action with the state after it, labelled by the first goal within ``horizon`` actions from it on.
+
+    ``before`` is the state that it started from, unless play had just begun, and ``turnover`` tells whether
+    that state was the other team's.
+    """
+    action = F.struct("team", "event_type", "succeeded", "start", "played_to")
+    # Going backwards through a period, the last known goal is the next one to be scored.
+    backwards = (
+        in_order(
+            _located_actions(events, shots, passes), ["match_id", "match_period"], [*map(F.desc, EVENT_ORDER)], events
+        )
+        .with_running_sum("remaining", F.lit(1))
+        .with_last_known("goal", F.when(_is_goal(), F.struct("team", "remaining")))
+        .with_preceding("later", action, 1)
+        .with_following("earlier", action, 1)
         .to_frame()
     )
-    first_scorer = F.get(F.array_compact(F.concat(F.array(scorer), "scorers")["team"]), 0)
-    label = F.when(first_scorer == F.col("team"), _SCORES).when(first_scorer.isNotNull(), _CONCEDES).otherwise(_NO_GOAL)
-    # The feed gives no end for a run with the ball; it ends where the team's next action starts.
-    following = F.col("next")[0]
-    run_to = F.when(is_type(CARRY, DRIBBLE) & (following["team"] == F.col("team")), following["start"])
-    end = F.coalesce("played_to", run_to, "start")
-    states = ahead.withColumns({"end_x": end[0], "end_y": end[1], "label": label, "held_out": is_held_out()})
-    return states.drop("next", "scorers", "start", "played_to")
-
-
-def action_values(scored: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Add each action's ``offensive_value`` and ``defensive_value`` to states that have their ``chances``."""
-    state = F.struct("team", "chances", _is_goal().alias("was_goal"))
-    paired = in_order(scored, _PERIOD, EVENT_ORDER, sized_by).with_preceding("before", state, 1).to_frame()
-    before = F.col("before")[0]
+    earlier, later = F.col("earlier")[0], F.col("later")[0]
+    scorer = F.when(F.col("goal.team") == F.col("team"), _SCORES).otherwise(_CONCEDES)
+    play_went_on = ~((earlier["event_type"] == SHOT) & earlier["succeeded"])
+    return backwards.withColumn("after", _state(action, later)).select(
+        *PLAYER,
+        "event_index",
+        "after.*",
+        F.when(play_went_on, _state(earlier, action)).alias("before"),
+        (earlier["team"] != F.col("team")).alias("turnover"),
+        F.when(F.col("remaining") - F.col("goal.remaining") < horizon, scorer).otherwise(_NO_GOAL).alias("label"),
+        is_held_out(),
+    )
+
+
+def action_values(scored: DataFrame, saved: Version) -> DataFrame:
+    """The player, ``offensive_value`` and ``defensive_value`` of each game state that has its ``chances``."""
+    starting_states = scored.select(*PLAYER, "turnover", F.col("chances").alias("after"), "before.*")
 
     def change(outcome: int, for_opponent: int) -> Column:
-        """Play starts afresh at a kick-off; after a turnover, the previous chances swap sides."""
-        earlier = F.when(before["team"] == F.col("team"), before["chances"][outcome]).otherwise(before["chances"][for_opponent])
-        return F.col("chances")[outcome] - F.when(~before["was_goal"], earlier).otherwise(0.0)
+        before = F.when(F.col("turnover"), F.col("chances")[for_opponent]).otherwise(F.col("chances")[outcome])
+        return F.col("after")[outcome] - F.when(present("event_type"), before).otherwise(0.0)
 
-    values = {"offensive_value": change(_SCORES, _CONCEDES), "defensive_value": -change(_CONCEDES, _SCORES)}
-    return paired.withColumns(values).drop("before")
+    return _classifier().predict(starting_states, saved).select(
+        *PLAYER,
+        change(_SCORES, _CONCEDES).alias("offensive_value"),
+        (-change(_CONCEDES, _SCORES)).alias("defensive_value"),
+    )
 
 
 def action_value_model(events: DataFrame, shots: DataFrame, passes: DataFrame, store: Store) -> DataFrame:
     """Players ranked by the total value of their actions, in goals."""
-    states = checkpointed(game_states(events, shots, passes))
+    scored = _classifier().fit_and_score(checkpointed(game_states(events, shots, passes)), store)
     value = F.col("offensive_value") + F.col("defensive_value")
     players = (
-        action_values(_classifier().fit_and_score(states, store), sized_by=events)
-        .where(present("player_id"))
+        action_values(scored.where(present("player_id")), store.current())
         .groupBy(*PLAYER)
         .agg(
             F.count("*").alias("actions"),

@@ -2,27 +2,33 @@
 
 Examples have a ``label`` from 0 and a flag ``held_out``. Held-out examples are scored and evaluated, but
 never trained on. The baseline gives every example the smoothed share of each class in training.
+
+An optimiser makes dozens of passes. So the training examples are first rounded to a grid and counted, in one
+pass, and the optimiser works on that weighted table, whose size does not depend on the amount of data. The
+saved model is a list of weights, which is applied to unrounded examples as an ordinary column expression.
 """
 
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present
-from matchlake.runtime import held
+from matchlake.runtime import checkpointed
 from matchlake.sources.store import Draft, Store, Version
 
 logger = logging.getLogger(__name__)
 
 EVALUATION = "evaluation"
 
-# Hashing needs no vocabulary, so null, unseen and arbitrarily many categories all fit one model size.
-_HASHED_FEATURES = 4096
+# The most frequent categories get a weight. Rarer, null and unseen ones count as the average category.
+_MAX_CATEGORIES = 64
 
 # This much of the baseline is mixed into each prediction, which keeps it strictly between 0 and 1.
 _BASELINE_SHARE = 1e-4
@@ -30,41 +36,72 @@ _BASELINE_SHARE = 1e-4
 
 @dataclass(frozen=True)
 class Classifier:
-    """A model of ``classes`` outcomes. Numeric features should be of about unit size; text is a category."""
+    """A model of ``classes`` outcomes.
+
+    ``inputs`` names the columns that it reads, each with the step to which training rounds it, if any.
+    ``features`` are numbers of about unit size computed from those, and ``categories`` are text inputs.
+    """
 
+    inputs: dict[str, float | None]
     features: dict[str, Column]
+    categories: Sequence[str] = ()
     classes: int = 2
     prior_precision: float = 1.0
 
-    def _vectorised(self, rows: DataFrame) -> DataFrame:
-        inputs = {f"feature_{name}": value for name, value in self.features.items()}
-        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
-        return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
+    def _terms(self, vocabulary: list[list[str]]) -> list[Column]:
+        indicators = (F.col(column).eqNullSafe(value) for column, value in vocabulary)
+        return [term.cast("double") for term in (*self.features.values(), *indicators)]
+
+    def _vocabulary(self, cells: DataFrame) -> list[list[str]]:
+        if not self.categories:
+            return []
+        values = cells.unpivot("count", list(self.categories), "input", "value").where(present("value"))
+        frequencies = values.groupBy("input", "value").agg(F.sum("count").alias("count"))
+        commonest = frequencies.orderBy(F.desc("count"), "input", "value").take(_MAX_CATEGORIES)
+        return [[row["input"], row["value"]] for row in commonest]
+
+    def _fit(self, cells: DataFrame, size: int) -> dict:
+        vocabulary = self._vocabulary(cells)
+        vectors = cells.select("label", "count", array_to_vector(F.array(*self._terms(vocabulary))).alias("features"))
+        # A fixed Gaussian prior: it steadies rare categories and fades as the data grows.
+        learner = LogisticRegression(weightCol="count", regParam=self.prior_precision / size, standardization=False)
+        model = learner.fit(vectors)
+        weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
+        if self.classes == 2:
+            weights = np.vstack([np.zeros_like(weights), weights])
+        return {"features": list(self.features), "vocabulary": vocabulary, "weights": weights.tolist()}
 
     def train(self, training: DataFrame, draft: Draft) -> None:
-        """Fit and save the model. If a class never occurs there is nothing to learn, and only the baseline is saved."""
-        with held(self._vectorised(training).select("features", "label")) as examples:
-            counts = dict(examples.groupBy("label").count().collect())
-            size = sum(counts.values())
-            draft.notes["baseline"] = [(counts.get(label, 0) + 1) / (size + self.classes) for label in range(self.classes)]
-            draft.notes["model"] = draft.new_folder("model") if len(counts) == self.classes else None
-            if draft.notes["model"]:
-                # A fixed Gaussian prior: it steadies rare categories and fades as the data grows.
-                learner = LogisticRegression(regParam=self.prior_precision / size, standardization=False, maxIter=60)
-                learner.fit(examples).save(draft.root.path(draft.notes["model"]))
+        """Fit and save the model. If a class never occurs there is nothing to learn but the baseline."""
+        grid = [
+            (F.col(name) if step is None else F.rint(F.col(name).cast("double") / step) * step).alias(name)
+            for name, step in self.inputs.items()
+        ]
+        cells = checkpointed(training.groupBy("label", *grid).count())
+        counts = dict(cells.groupBy("label").sum("count").collect())
+        size = sum(counts.values())
+        model = {"baseline": [(counts.get(label, 0) + 1) / (size + self.classes) for label in range(self.classes)]}
+        if len(counts) == self.classes:
+            model.update(self._fit(cells, size))
+        draft.notes["model"] = f"{draft.new_folder('model')}.json"
+        draft.root.create_text(draft.notes["model"], json.dumps(model))
 
     def predict(self, rows: DataFrame, saved: Version) -> DataFrame:
         """Add ``chances``, an array with the probability of each class, from a saved model."""
-        baseline = saved.notes["baseline"]
-        if saved.notes["model"] is None:
-            return rows.withColumn("chances", F.lit(baseline))
-        model = LogisticRegressionModel.load(saved.root.path(saved.notes["model"]))
-        scored = model.transform(self._vectorised(rows)).withColumn("learned", vector_to_array("probability"))
+        model = load_model(saved)
+        if "weights" not in model:
+            return rows.withColumn("chances", F.lit(model["baseline"]))
+        terms = {f"_term_{index}": term for index, term in enumerate([F.lit(1.0), *self._terms(model["vocabulary"])])}
+        odds = {
+            f"_odds_{label}": F.exp(F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))))
+            for label, weights in enumerate(model["weights"])
+        }
+        all_odds = F.expr(" + ".join(odds))
         chances = (
-            (1 - _BASELINE_SHARE) * F.col("learned")[label] + _BASELINE_SHARE * share
-            for label, share in enumerate(baseline)
+            (1 - _BASELINE_SHARE) * F.col(name) / all_odds + _BASELINE_SHARE * share
+            for name, share in zip(odds, model["baseline"])
         )
-        return scored.select(*rows.columns, F.array(*chances).alias("chances"))
+        return rows.withColumns(terms).withColumns(odds).withColumn("chances", F.array(*chances)).drop(*terms, *odds)
 
     def fit_and_score(self, examples: DataFrame, store: Store) -> DataFrame:
         """Publish a model and its evaluation, and score all examples with the saved model."""
@@ -75,6 +112,11 @@ class Classifier:
         return scored
 
 
+def load_model(saved: Version) -> dict:
+    """A saved model: its ``baseline`` and, if it could be fitted, the ``weights`` of each class, intercept first."""
+    return json.loads(saved.root.read_text(saved.notes["model"]))
+
+
 def is_held_out(one_in: int = 5) -> Column:
     """Whole matches are held out, because the actions of one match are not independent."""
     return (F.col("match_id") % one_in == 0).alias("held_out")
@@ -89,8 +131,7 @@ def evaluate(scored: DataFrame, draft: Draft) -> None:
     losses = scored.where(present("label")).agg(
         F.count("*").alias("held_out_rows"),
         log_loss(F.col("chances")).alias("log_loss"),
-        log_loss(F.lit(draft.notes["baseline"])).alias("baseline_log_loss"),
+        log_loss(F.lit(load_model(draft)["baseline"])).alias("baseline_log_loss"),
     )
-    draft.replace({EVALUATION: losses})
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Model in %s: %s", draft.root.uri, draft.read(EVALUATION).first().asDict())
+    draft.notes[EVALUATION] = losses.first().asDict()
+    logger.info("Model in %s: %s", draft.root.uri, draft.notes[EVALUATION])

@@ -39,8 +39,13 @@ def _label() -> Column:
 
 
 def _classifier() -> Classifier:
-    features = {name: F.col("venue") * F.col(f"{name}_lead") * _EDGE_SCALE for name in _MEASURES}
-    return Classifier({**features, "venue": F.col("venue")}, classes=len(OUTCOMES), prior_precision=50.0)
+    venue, leads = F.col("venue"), [f"{name}_lead" for name in _MEASURES]
+    return Classifier(
+        inputs={"venue": None, **dict.fromkeys(leads, 0.02)},
+        features={"venue": venue, **{lead: venue * F.col(lead) * _EDGE_SCALE for lead in leads}},
+        classes=len(OUTCOMES),
+        prior_precision=50.0,
+    )
 
 
 def _team_records(played: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How hard each pass is, so that a completion rate can be judged against the passes attempted."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,33 +14,44 @@ from matchlake.operators.passing import located_passes
 from matchlake.runtime import checkpointed
 from matchlake.sources.store import Store
 
-_INPUTS = ["location_x", "location_y", "pass_length", "pass_angle", "pass_through_ball", "pass_switch"]
-
 
-def completion_classifier() -> Classifier:
-    """The chance that a pass arrives, from its start, length, direction and kind."""
-    start_x, start_y = pitch.onto_pitch(pitch.location())
-    length, forward = clamp(F.col("pass_length").cast("double"), 0, pitch.LENGTH) / 20, F.cos("pass_angle")
+def _classifier() -> Classifier:
+    length, forward = F.col("yards") / 20, F.cos("turn")
+    upfield, wide = F.col("upfield") / pitch.LENGTH, 2 * F.col("wide") / pitch.WIDTH
     return Classifier(
-        {
+        inputs={"upfield": 10, "wide": 10, "yards": 2, "turn": math.pi / 8, "through_ball": None, "switch": None},
+        features={
             "length": length,
             "log_length": F.log1p(length),
             "forward": forward,
             "yards_forward": length * forward,
-            "upfield": start_x / pitch.LENGTH,
-            "wide": F.abs(2 * start_y / pitch.WIDTH - 1),
-            "end_to_goal": pitch.distance_to_goal(pitch.onto_pitch(pitch.pass_end())) / pitch.LENGTH,
-            "through_ball": F.col("pass_through_ball").eqNullSafe(True).cast("double"),
-            "switch": F.col("pass_switch").eqNullSafe(True).cast("double"),
-        }
+            "upfield": upfield,
+            "forward_upfield": forward * upfield,
+            "wide": wide,
+            "through_ball": F.col("through_ball"),
+            "switch": F.col("switch"),
+        },
     )
 
 
 def pass_completion_model(passes: DataFrame, events: DataFrame, store: Store) -> DataFrame:
-    """Every located pass with its learned ``p_complete``."""
-    located = located_passes(passes.where(present("match_id")), events)
-    examples = checkpointed(located.select("event_id", *_INPUTS, is_held_out(), is_completed().cast("int").alias("label")))
-    scored = completion_classifier().fit_and_score(examples, store)
+    """Every located pass with its ``p_complete``, learned from its start, length, direction and kind.
+
+    The two flanks are taken to be alike, so only the distance from the middle and the size of the angle count.
+    """
+    start_x, start_y = pitch.onto_pitch(pitch.location())
+    examples = located_passes(passes.where(present("match_id")), events).select(
+        "event_id",
+        start_x.alias("upfield"),
+        F.abs(start_y - pitch.WIDTH / 2).alias("wide"),
+        clamp("pass_length", 0, pitch.LENGTH).alias("yards"),
+        F.acos(F.cos("pass_angle")).alias("turn"),
+        F.col("pass_through_ball").eqNullSafe(True).alias("through_ball"),
+        F.col("pass_switch").eqNullSafe(True).alias("switch"),
+        is_held_out(),
+        is_completed().cast("int").alias("label"),
+    )
+    scored = _classifier().fit_and_score(checkpointed(examples), store)
     return scored.select(
         "event_id", "held_out", (F.col("label") == 1).alias("completed"), F.col("chances")[1].alias("p_complete")
     )

@@ -62,7 +62,9 @@ def _distances(centres: Centres) -> Column:
     """An array with the distance from ``vector`` to each centre."""
 
     def distance(centre: list[float]) -> Column:
-        return F.sqrt(reduce(add, (F.expr(f"pow(vector[{axis}] - {value!r}D, 2)") for axis, value in enumerate(centre))))
+        return F.sqrt(
+            reduce(add, (F.expr(f"pow(vector[{axis}] - {value!r}D, 2)") for axis, value in enumerate(centre)))
+        )
 
     return F.array(*map(distance, centres))
 

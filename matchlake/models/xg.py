@@ -7,29 +7,41 @@ from matchlake.functions import pitch
 from matchlake.functions.football import is_goal
 from matchlake.functions.frames import present
 from matchlake.models.classifier import Classifier, is_held_out
-from matchlake.sources.store import Store
+from matchlake.sources.store import Store, Version
 
 
-def xg_classifier() -> Classifier:
-    """The chance of a goal from a shot's place, technique and body part."""
-    place = pitch.onto_pitch(pitch.location())
+def _classifier() -> Classifier:
+    place = pitch.location()
     distance = pitch.distance_to_goal(place)
+    manner = ["shot_technique", "shot_body_part"]
     return Classifier(
-        {
+        inputs={"location_x": 0.5, "location_y": 0.5, "from_spot": None, **dict.fromkeys(manner)},
+        features={
             "distance": distance / 10,
             "log_distance": F.log1p(distance),
             "goal_mouth": pitch.goal_mouth_angle(place),
-            "from_spot": pitch.is_penalty_spot(place).cast("double"),
-            "technique": F.col("shot_technique"),
-            "body_part": F.col("shot_body_part"),
-        }
+            "from_spot": F.col("from_spot"),
+        },
+        categories=manner,
     )
 
 
+def _model_inputs(shots: DataFrame) -> DataFrame:
+    x, y = pitch.onto_pitch(pitch.location())
+    located = shots.where(present("location_x", "location_y"))
+    return located.withColumns({"location_x": x, "location_y": y, "from_spot": pitch.is_penalty_spot((x, y))})
+
+
+def with_model_xg(shots: DataFrame, saved: Version) -> DataFrame:
+    """The located shots with the ``model_xg`` of a model that was trained earlier."""
+    scored = _classifier().predict(_model_inputs(shots), saved)
+    return scored.select("event_id", F.col("chances")[1].alias("model_xg"))
+
+
 def xg_model(shots: DataFrame, store: Store) -> DataFrame:
-    """Every located shot with its learned ``model_xg``."""
-    examples = shots.where(present("match_id", "location_x", "location_y")).select(
+    """Learn the chance of a goal from place, technique and body part, and give every located shot its own."""
+    examples = _model_inputs(shots.where(present("match_id"))).select(
         "*", is_held_out(), is_goal().cast("int").alias("label")
     )
-    scored = xg_classifier().fit_and_score(examples, store)
+    scored = _classifier().fit_and_score(examples, store)
     return scored.select("event_id", "held_out", is_goal().alias("is_goal"), F.col("chances")[1].alias("model_xg"))

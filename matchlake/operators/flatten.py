@@ -182,11 +182,11 @@ def flatten_lineups(files: DataFrame) -> DataFrame:
 
 def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     """A table's columns in its order and types, then those in ``keep``. Empty text and NaN become null."""
-
-    def stored(name: str, kind: str) -> Column:
-        return empty_to_null(F.col(name).cast(kind)) if kind == "string" else F.col(name).try_cast(kind)
-
-    return rows.select(*(stored(name, kind).alias(name) for name, kind in table.types.items()), *keep)
+    stored = (
+        f"nullif(string({name}), '') AS {name}" if kind == "string" else f"try_cast({name} AS {kind}) AS {name}"
+        for name, kind in table.types.items()
+    )
+    return rows.selectExpr(*stored, *keep)
 
 
 def event_tables(events: DataFrame, keep: Sequence[str] = ()) -> dict[str, DataFrame]:

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import union_all
+from matchlake.functions.frames import present, tally, union_all
+from matchlake.runtime import checkpointed, held, written
 from matchlake.schemas import TABLES, Table
 
 
@@ -61,26 +62,39 @@ def foreign_key_violations(keys: DataFrame, within: Sequence[str] = ()) -> DataF
     )
 
 
-def screen_keys(rows: DataFrame, table: Table, match_ids: DataFrame | None = None) -> DataFrame:
-    """Add the ``reason`` to keep a row out of a table: ``null_key``, or ``unlisted_match``; else null."""
-    reason = F.when(_key_text(table).isNull(), "null_key")
+def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per warehouse table: its ``row_count``, its rows with ``bad_keys`` and its ``broken_links`` to a parent."""
+    keys, affected = key_rows(tables), F.col("row_count")
+    sizes = union_all(
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
+    sources = [
+        (sizes, {"row_count": affected}),
+        (primary_key_violations(keys), {"bad_keys": affected}),
+        (foreign_key_violations(keys), {"broken_links": affected}),
+    ]
+    return tally(["table_name"], sources)
+
+
+def _with_key_faults(rows: DataFrame, table: Table, match_ids: DataFrame | None) -> DataFrame:
+    reason = F.when(~present(*table.key), "null_key")
     if match_ids is None:
         return rows.withColumn("reason", reason)
     looked_up = rows.join(match_ids.withColumn("listed", F.lit(True)), "match_id", "left")
-    return looked_up.withColumn("reason", reason.when(F.col("listed").isNull(), "unlisted_match")).drop("listed")
-
-
-def contested_keys(screened: DataFrame, table: Table, arrival: Column) -> DataFrame:
-    """The keys that several admissible rows claim, each with the ``first_arrival`` among them."""
-    claims = screened.where(F.col("reason").isNull()).groupBy(*table.key)
-    counted = claims.agg(F.min(arrival).alias("first_arrival"), F.count("*").alias("claims"))
-    return counted.where(F.col("claims") > 1).drop("claims")
+    return looked_up.withColumn("reason", reason.when(~present("listed"), "unlisted_match")).drop("listed")
 
 
-def screen_repeats(screened: DataFrame, table: Table, arrival: Column, contested: DataFrame) -> DataFrame:
-    """Give the reason ``repeated_key`` to all but the first row of each contested key.
+def screen(rows: DataFrame, table: Table, arrival: Sequence[str], match_ids: DataFrame | None = None) -> DataFrame:
+    """Add the ``reason``, if any, to keep a row out of ``table``.
 
-    Few keys are contested as a rule, so this join rarely has to shuffle the wide rows.
+    It is ``null_key``, or ``unlisted_match`` for a match that is not among ``match_ids``, or ``repeated_key``
+    for every other row but the first with its key in the order of ``arrival``.
     """
-    reason = F.coalesce("reason", F.when(arrival > F.col("first_arrival"), "repeated_key"))
-    return screened.join(contested, list(table.key), "left").withColumn("reason", reason).drop("first_arrival")
+    order = F.struct(*arrival)
+    with held(_with_key_faults(rows, table, match_ids)) as checked:
+        claims = checked.where(~present("reason")).groupBy(*table.key)
+        # Few keys are contested as a rule, so the join below rarely has to shuffle the wide rows.
+        contested = written(claims.agg(F.min(order).alias("first"), F.count("*").alias("claims")).where("claims > 1"))
+        reason = F.coalesce("reason", F.when(order > F.col("first"), "repeated_key"))
+        screened = checked.join(contested, list(table.key), "left").withColumn("reason", reason)
+        return checkpointed(screened.drop("first", "claims"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import football
 from matchlake.functions.football import BALL_RECOVERY, PRESSURE, is_goal, is_type
-from matchlake.functions.numeric import or_zero, percent, total
 from matchlake.functions.frames import present, tally
+from matchlake.functions.numeric import or_zero, percent, total
 from matchlake.operators.goal_chances import chances_against_target
 
 SIDES = {"home": "away", "away": "home"}
@@ -81,7 +81,10 @@ def team_match_totals(
     """The additive shooting, passing and pressing figures of each team in each match, in one shuffle."""
     one = F.lit(1)
     sources = [
-        (shots, {"shot_count": one, "shots_on_target": football.is_on_target(), "shot_goals": is_goal(), "xg": F.col("xg")}),
+        (
+            shots,
+            {"shot_count": one, "shots_on_target": football.is_on_target(), "shot_goals": is_goal(), "xg": F.col("xg")},
+        ),
         (passes, {"pass_count": one, "completed_passes": football.is_completed()}),
         (
             events.where(is_type(PRESSURE, BALL_RECOVERY)),
@@ -97,7 +100,9 @@ def match_report(matches: DataFrame, totals: DataFrame) -> DataFrame:
     """A box score for both sides of every match, from ``team_match_totals`` with lineups."""
     before_share = ["shot_count", "shots_on_target", "xg", "pass_count", "completed_passes"]
     after_share = ["pressures", "recoveries", "players_used"]
-    sides = one_row_per_side(_with_sides(matches, totals.withColumn("xg", F.round("xg", 2))), "score", *before_share, *after_share)
+    sides = one_row_per_side(
+        _with_sides(matches, totals.withColumn("xg", F.round("xg", 2))), "score", *before_share, *after_share
+    )
     return sides.select(
         "match_id",
         "side",

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.frames import spread_by
 from matchlake.functions.numeric import clamp
 from matchlake.operators.ordering import top_within
 from matchlake.runtime import ship_with_tasks, written
@@ -21,7 +22,7 @@ ship_with_tasks(__name__)
 
 # Cuts at the mean and this many deviations to either side are the quartiles of a bell curve.
 _QUARTILE = 0.6745
-_QUERIES_PER_BLOCK = 512
+_QUERIES_PER_BLOCK = 128
 _ROUNDING_SLACK = 1 + 1e-9
 
 
@@ -78,7 +79,11 @@ def _split_space(sites: DataFrame, axes: range, cell_size: int) -> tuple[DataFra
         crowded = boxes.where(F.col("sites") > cell_size).select("cell", "widest", diagonal.alias("diagonal"))
         if crowded.isEmpty():
             return sites, levels[1:]
-        moved = {"parent": F.col("cell"), "cell": F.concat_ws("", "cell", quarter), "reach": F.least("reach", "diagonal")}
+        moved = {
+            "parent": F.col("cell"),
+            "cell": F.concat_ws("", "cell", quarter),
+            "reach": F.least("reach", "diagonal"),
+        }
         sites = written(sites.join(crowded, "cell", "left").withColumns(moved).drop("widest", "diagonal"))
 
 
@@ -102,7 +107,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size
     sites = written(lowest.agg(F.min("id").alias("site"), F.collect_list("id").alias("ids")))
     sites, levels = _split_space(sites, axes, max(cell_size, wanted))
 
-    visitors = sites.groupBy("cell").applyInPandas(radii, "site bigint, vector array<double>, radius double")
+    visitors = spread_by(sites, "cell").applyInPandas(radii, "site bigint, vector array<double>, radius double")
     visitors = visitors.withColumn("cell", F.lit(""))
     vector, low, high = F.col("vector"), F.col("low"), F.col("high")
     gap = _length([F.greatest(low[axis] - vector[axis], vector[axis] - high[axis], F.lit(0.0)) for axis in axes])
@@ -111,7 +116,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size
         visitors = children.where(gap <= F.col("radius")).select("site", "vector", "radius", "cell")
 
     residents = sites.select(*(F.col(name).alias(name) for name in ("cell", "vector", "ids")))
-    candidates = visitors.groupBy("cell").cogroup(residents.groupBy("cell"))
+    candidates = spread_by(visitors, "cell").cogroup(spread_by(residents, "cell"))
     found = candidates.applyInPandas(search, "site bigint, neighbour bigint, distance double")
     best = (
         top_within(found, ["site"], ["distance", "neighbour"], wanted)

@@ -7,16 +7,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.numeric import or_zero
-from matchlake.functions.frames import join_groups
 from matchlake.operators.skew import split_hot_groups
 from matchlake.runtime import checkpointed
 
 Order = Sequence[Column | str]
 
+_GROUP = "_group"
 _SLICE = "_slice"
 _SERIAL = "_serial"
 _CARRY = "_carry"
 
+# Slices are dealt to tasks by hash, which comes out even only if each task gets several.
+_SLICES_PER_TASK = 16
+
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort across tasks, noting each row's task and a serial number that rises by one within the task.
@@ -27,10 +30,15 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(rows.orderBy(*order).withColumns(tags))
 
 
+def _extents(slices: DataFrame) -> list[tuple[int, int, int]]:
+    """The number, first serial and size of each slice, in order: one line per task."""
+    return sorted(slices.groupBy(_SLICE).agg(F.min(_SERIAL), F.count("*")).collect())
+
+
 def ranked(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
-    """Sort all rows and number them from 1. Only one line per task is collected."""
+    """Sort all rows and number them from 1."""
     slices = _sorted_slices(rows, order)
-    extents = sorted(slices.groupBy(_SLICE).agg(F.min(_SERIAL), F.count("*")).collect())
+    extents = _extents(slices)
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
     next_place = 1
     for slice_number, first_serial, size in extents:
@@ -51,14 +59,20 @@ def top(rows: DataFrame, order: Order, count: int, name: str = "place") -> DataF
     return rows.orderBy(*order).limit(count).select(place.alias(name), "*")
 
 
-def top_within(
-    rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "place"
-) -> DataFrame:
+def top_within(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "place") -> DataFrame:
     """The first ``count`` rows of each group. Spark applies the limit before the shuffle as well."""
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("bigint"))
 
 
+def _earlier_slices() -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _per_slice(rows: DataFrame, summary: Column) -> DataFrame:
+    return rows.groupBy(_GROUP, _SLICE).agg(summary.alias(_CARRY))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window calculations over ordered groups of any size; see ``in_order``.
@@ -73,7 +87,8 @@ class OrderedGroups:
     order: Order
 
     def to_frame(self) -> DataFrame:
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE, _SERIAL))
+        """All rows, with the columns added so far."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_GROUP, _SLICE, _SERIAL))
 
     def with_running_sum(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum of a non-null ``value`` up to and including each row."""
@@ -82,8 +97,8 @@ class OrderedGroups:
             return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
         def carries(hot: DataFrame) -> DataFrame:
-            totals = self._per_slice(hot, F.sum(value))
-            return totals.withColumn(_CARRY, F.sum(_CARRY).over(self._earlier_slices()))
+            totals = _per_slice(hot, F.sum(value))
+            return totals.withColumn(_CARRY, F.sum(_CARRY).over(_earlier_slices()))
 
         return self._with(name, local, carries, F.col(name) + or_zero(_CARRY))
 
@@ -94,8 +109,8 @@ class OrderedGroups:
             return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
         def carries(hot: DataFrame) -> DataFrame:
-            latest = self._per_slice(hot, F.max_by(value, F.when(value.isNotNull(), F.col(_SERIAL))))
-            return latest.withColumn(_CARRY, F.last(_CARRY, ignorenulls=True).over(self._earlier_slices()))
+            latest = _per_slice(hot, F.max_by(value, F.when(value.isNotNull(), F.col(_SERIAL))))
+            return latest.withColumn(_CARRY, F.last(_CARRY, ignorenulls=True).over(_earlier_slices()))
 
         return self._with(name, local, carries, F.coalesce(name, _CARRY))
 
@@ -108,15 +123,18 @@ class OrderedGroups:
         return self._with_neighbours(name, value, count, direction=1)
 
     def _with_neighbours(self, name: str, value: Column, count: int, direction: int) -> "OrderedGroups":
+        if count < 1:
+            raise ValueError(f"At least one neighbouring row is needed, not {count}.")
+
         def local(window: WindowSpec) -> Column:
             return F.array(*(F.lead(value, direction * step).over(window) for step in range(1, count + 1)))
 
         def carries(hot: DataFrame) -> DataFrame:
-            edge_rows = top_within(hot, [*self.keys, _SLICE], [F.col(_SERIAL) * direction], count, "_depth")
+            edge_rows = top_within(hot, [_GROUP, _SLICE], [F.col(_SERIAL) * direction], count, "_depth")
             edge = F.sort_array(F.collect_list(F.struct("_depth", value.alias("value"))))["value"]
             # No slice is empty, so the next `count` slices hold all the rows that are needed.
-            beyond = Window.partitionBy(*self.keys).orderBy(F.col(_SLICE) * direction).rowsBetween(1, count)
-            edges = self._per_slice(edge_rows, edge)
+            beyond = Window.partitionBy(_GROUP).orderBy(F.col(_SLICE) * direction).rowsBetween(1, count)
+            edges = _per_slice(edge_rows, edge)
             return edges.withColumn(_CARRY, F.flatten(F.collect_list(_CARRY).over(beyond)))
 
         known = F.concat(F.array_compact(name), _CARRY, F.array_repeat(F.lit(None), count))
@@ -132,21 +150,18 @@ class OrderedGroups:
         ordinary = self.ordinary.withColumn(name, local(Window.partitionBy(*self.keys).orderBy(*self.order)))
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        slice_keys = [*self.keys, _SLICE]
-        sliced = self.hot.withColumn(name, local(Window.partitionBy(*slice_keys).orderBy(_SERIAL)))
-        carried = join_groups(sliced, carries(self.hot), slice_keys).withColumn(name, combined)
+        sliced = self.hot.withColumn(name, local(Window.partitionBy(_GROUP, _SLICE).orderBy(_SERIAL)))
+        carried = sliced.join(carries(self.hot), [_GROUP, _SLICE]).withColumn(name, combined)
         return replace(self, ordinary=ordinary, hot=carried.drop(_CARRY))
 
-    def _earlier_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-    def _per_slice(self, rows: DataFrame, summary: Column) -> DataFrame:
-        return rows.groupBy(*self.keys, _SLICE).agg(summary.alias(_CARRY))
-
 
-def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Order, sized_by: DataFrame | None = None
-) -> OrderedGroups:
+def in_order(rows: DataFrame, keys: Sequence[str], order: Order, sized_by: DataFrame | None = None) -> OrderedGroups:
     """Prepare window calculations over groups in an ``order`` that has no ties."""
     ordinary, hot = split_hot_groups(rows, keys, sized_by)
-    return OrderedGroups(ordinary, None if hot is None else _sorted_slices(hot, [*keys, *order]), keys, order)
+    if hot is None:
+        return OrderedGroups(ordinary, None, keys, order)
+    slices = _sorted_slices(hot, [*keys, *order])
+    slice_rows = max((size for _, _, size in _extents(slices)), default=0) // _SLICES_PER_TASK + 2
+    # A struct is never null, so slices can be joined on it in the partitioning that their window leaves.
+    finer = slices.withColumns({_GROUP: F.struct(*keys), _SLICE: F.expr(f"{_SERIAL} div {slice_rows}")})
+    return OrderedGroups(ordinary, finer, keys, order)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import measures, pitch
 from matchlake.functions.football import PROGRESSIVE_YARDS, REGULAR_PASSER_PASSES, is_completed
-from matchlake.functions.numeric import percent, ratio, rounded_ratio, total
 from matchlake.functions.frames import by_team_and_overall, present
+from matchlake.functions.numeric import as_doubles, percent, ratio, rounded_ratio, total
 from matchlake.operators.players import main_positions
 from matchlake.operators.skew import with_group_summary
 from matchlake.runtime import checkpointed
@@ -93,8 +93,9 @@ def _starting_places(events: DataFrame) -> DataFrame:
 
 
 def located_passes(passes: DataFrame, events: DataFrame) -> DataFrame:
-    """The passes whose start, length and angle are all known, with the start from their event."""
-    return passes.where(present("pass_length", "pass_angle")).join(_starting_places(events), "event_id")
+    """The passes whose start, length and angle are all known, as doubles. The start is that of their event."""
+    measured = passes.where(present("pass_length", "pass_angle"))
+    return as_doubles(measured).join(as_doubles(_starting_places(events)), "event_id")
 
 
 def goalward_passes(

@@ -1,19 +1,21 @@
 """Players across matches, clubs and spellings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions import football
 from matchlake.functions.football import is_type
+from matchlake.functions.frames import present, tally
 from matchlake.functions.names import folded_name
 from matchlake.functions.numeric import or_zero, ratio, total
 from matchlake.operators import flatten
-from matchlake.functions.frames import present, tally
 from matchlake.operators.components import smallest_connected
 from matchlake.operators.ordering import in_order
 from matchlake.operators.skew import with_group_summary
 from matchlake.runtime import checkpointed
-from matchlake.schemas import PLAYER
+from matchlake.schemas import EVENTS, PLAYER, PLAYERS
 
 
 def distinct_players(events: DataFrame) -> DataFrame:
@@ -24,6 +26,11 @@ def distinct_players(events: DataFrame) -> DataFrame:
     return players.select("player_id", "first.player_name", "first.team")
 
 
+def with_players_table(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The other warehouse tables together with ``players``, which follows from their events."""
+    return {**tables, PLAYERS.name: distinct_players(tables[EVENTS.name])}
+
+
 def _most_frequent(value: str, frequency: str) -> Column:
     """An aggregate: the non-null ``value`` with the highest ``frequency``; ties go to the one that sorts first."""
     return F.min(F.when(present(value), F.struct(-F.col(frequency), value)))[value]
@@ -177,7 +184,9 @@ def player_identity_groups(events: DataFrame) -> DataFrame:
     )
     links = with_group_summary(namesakes, shared_names, alias, "records").select("player_id", "anchor")
     roots = smallest_connected(links).toDF("player_id", "root")
-    grouped = records.join(roots, "player_id", "left").select(*PLAYER, F.coalesce("root", "player_id").alias("group_id"))
+    grouped = records.join(roots, "player_id", "left").select(
+        *PLAYER, F.coalesce("root", "player_id").alias("group_id")
+    )
     sizes = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_records"), F.count_distinct("player_id").alias("group_ids")
     )

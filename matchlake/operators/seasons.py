@@ -1,5 +1,6 @@
 """Competitions and seasons: standings, form, subtotals and ratings."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
@@ -7,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.football import WIN_POINTS
-from matchlake.functions.numeric import or_zero, percent, ratio
 from matchlake.functions.frames import present
+from matchlake.functions.numeric import or_zero, percent, ratio
 from matchlake.operators.matches import one_row_per_side, with_side_xg
 from matchlake.operators.ordering import in_order, ranked_within
 from matchlake.runtime import checkpointed, iterate
@@ -16,6 +17,15 @@ from matchlake.runtime import checkpointed, iterate
 SEASON = ["competition", "season"]
 
 
+def within(tables: Mapping[str, DataFrame], competition: str | None, season: str | None) -> dict[str, DataFrame]:
+    """``matches`` and its child tables, limited to a competition and a season. ``None`` admits all."""
+    conditions = [F.col(column) == name for column, name in zip(SEASON, (competition, season)) if name is not None]
+    if not conditions:
+        return dict(tables)
+    chosen = reduce(DataFrame.where, conditions, tables["matches"])
+    return {name: rows.join(chosen.select("match_id"), "match_id", "left_semi") for name, rows in tables.items()}
+
+
 def contests(matches: DataFrame) -> DataFrame:
     """The matches between two different named teams."""
     return matches.where(F.col("home_team") != F.col("away_team"))
@@ -55,7 +65,7 @@ def team_form(matches: DataFrame, shots: DataFrame, last: int = 5) -> DataFrame:
     history = (
         in_order(sides, ["team"], ["match_date", "match_id"], sized_by=one_row_per_side(dated))
         .with_running_sum("match_no", F.lit(1))
-        .with_preceding("before", F.struct(*figures), last - 1)
+        .with_preceding("before", F.struct(*figures), max(last - 1, 1))
         .to_frame()
     )
 

@@ -51,11 +51,13 @@ def parse_records(lines: DataFrame, tables: Collection[Table] = TABLES.values())
     The problem is ``cell_count`` or ``cell_type``. Columns that the record's own table lacks are null.
     """
     columns = list(dict.fromkeys(column for table in tables for column in table.types))
-    values = F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in columns))
-    filled_cells = F.array_size(F.array_remove("cells", ""))
-    problem = F.when(~F.col("has_all_cells"), "cell_count").when(values < filled_cells, "cell_type")
-    typed = _cells(lines, tables).withColumns(_typed(tables, columns))
-    return typed.withColumn("problem", problem).drop("cells", "has_all_cells")
+    values = F.array_size(F.array_remove(F.array(*map(F.isnull, columns)), True))
+    problem = F.when(~F.col("has_all_cells"), "cell_count").when(values < F.col("filled_cells"), "cell_type")
+    # The higher-order function keeps this wide projection out of whole-stage code generation, where it
+    # would become one method too large for the JVM to compile and run several times slower.
+    filled_cells = F.array_size(F.filter("cells", lambda cell: cell != ""))
+    typed = _cells(lines, tables).withColumns({**_typed(tables, columns), "filled_cells": filled_cells})
+    return typed.withColumn("problem", problem).drop("cells", "has_all_cells", "filled_cells")
 
 
 def parse_keys(lines: DataFrame) -> DataFrame:

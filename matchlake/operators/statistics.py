@@ -1,11 +1,19 @@
-"""Row, null and distinct-value counts of every column."""
+"""Counts that describe stored tables."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import union_all
+from matchlake.functions.frames import tally, union_all
+from matchlake.schemas import TABLES
+
+
+def with_row_counts(report: DataFrame, key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``event_rows``, ``shot_rows`` and so on: how many rows of each table have the report row's ``key``."""
+    counts = [TABLES[name].count_name for name in tables]
+    counted = tally([key], [(rows, {count: F.lit(1)}) for rows, count in zip(tables.values(), counts)])
+    return report.join(counted, key, "left").fillna(0, counts).select(*report.columns, *counts)
 
 
 def _profile(column: str) -> Column:

@@ -52,7 +52,9 @@ def pass_completion_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualified_passers(spark: SparkSession, data_dir: str, min_passes: int = REGULAR_PASSER_PASSES) -> DataFrame:
     """The passing KPIs of the players who pass often enough to be compared."""
-    return as_doubles(passing.qualified_passers(passing.player_passing_stats(Inputs(spark, data_dir).passes), min_passes))
+    return as_doubles(
+        passing.qualified_passers(passing.player_passing_stats(Inputs(spark, data_dir).passes), min_passes)
+    )
 
 
 def match_team_xg(spark: SparkSession, data_dir: str) -> DataFrame:

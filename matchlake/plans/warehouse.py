@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.numeric import as_doubles
 from matchlake.jobs import export, layout, load, refresh, updates, views
-from matchlake.operators import integrity, players, staging
+from matchlake.operators import integrity, players, seasons, staging
 from matchlake.runtime import scratch_folder, unique_name
-from matchlake.schemas import PASSES, PLAYERS, TABLES
+from matchlake.schemas import EVENT_TABLES, PASSES, TABLES
 from matchlake.sources import jdbc
 from matchlake.sources.catalog import CatalogDatabase
 from matchlake.sources.feeds import EVENT_FEED, MATCH_FEED
 from matchlake.sources.inputs import TABLE_DATASETS, Inputs
 
-_EVENT_TABLES = ("events", "shots", "passes")
-
 
 def refresh_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse and its views from delivered JSON, and summarise each published match."""
@@ -21,9 +19,17 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return refresh.refresh_report(refresh.refresh_warehouse(Inputs(spark, data_dir).deliveries, warehouse_dir))
 
 
+def publish_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the six tables as a new version of the warehouse if all keys hold, and report on each table."""
+    tables = players.with_players_table(Inputs(spark, data_dir).tables())
+    return refresh.publish_dataset(tables, warehouse_dir or scratch_folder(spark, "warehouse"))
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load each sound CSV export into the warehouse, and report why the others were rejected."""
-    return load.load_warehouse(Inputs(spark, data_dir).staged_lines, warehouse_dir or scratch_folder(spark, "warehouse"))
+    return load.load_warehouse(
+        Inputs(spark, data_dir).staged_lines, warehouse_dir or scratch_folder(spark, "warehouse")
+    )
 
 
 def conform_staged_passes(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -63,8 +69,7 @@ def create_warehouse(
     Every load after the first must leave the sizes as they are, which the default of two demonstrates.
     """
     catalog = _catalog_database(spark, database, warehouse_dir)
-    tables = Inputs(spark, data_dir).tables()
-    tables[PLAYERS.name] = players.distinct_players(tables["events"])
+    tables = players.with_players_table(Inputs(spark, data_dir).tables())
     for _ in range(loads):
         for table in TABLES.values():
             catalog.declare(table)
@@ -80,15 +85,20 @@ def analyze_tables(spark: SparkSession, data_dir: str, database: str | None = No
     return catalog.analyze(list(TABLE_DATASETS.values()))
 
 
-def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the five cached KPI views for ``spark.sql``, and report a control total for each."""
-    views.publish_views(Inputs(spark, data_dir).tables("matches", *_EVENT_TABLES))
+def publish_kpi_views(
+    spark: SparkSession, data_dir: str, competition: str | None = None, season: str | None = None
+) -> DataFrame:
+    """Define the five cached KPI views for ``spark.sql``, and report a control total for each.
+
+    The views cover all matches, or those of the competition and season with the given names.
+    """
+    views.publish_views(seasons.within(Inputs(spark, data_dir).tables("matches", *EVENT_TABLES), competition, season))
     return views.control_totals(spark)
 
 
 def clustered_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a copy that is sorted for lookups by type, match and player, and describe each lookup."""
-    tables = Inputs(spark, data_dir).tables(*_EVENT_TABLES)
+    tables = Inputs(spark, data_dir).tables(*EVENT_TABLES)
     return layout.describe_lookups(layout.write_clustered(tables, output_dir or scratch_folder(spark, "clustered")))
 
 
@@ -101,7 +111,7 @@ def merge_match_results(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def replace_match_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Swap in the latest event file of each match that has one, leaving all other matches alone."""
     data, warehouse_dir = Inputs(spark, data_dir), warehouse_dir or scratch_folder(spark, "warehouse")
-    return updates.replace_match_events(data.tables(*_EVENT_TABLES), data.log(EVENT_FEED), warehouse_dir)
+    return updates.replace_match_events(data.tables(*EVENT_TABLES), data.log(EVENT_FEED), warehouse_dir)
 
 
 def database_export_and_read(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:

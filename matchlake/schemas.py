@@ -143,6 +143,9 @@ LINEUPS = Table(
 # Parents come before their children.
 TABLES = {table.name: table for table in (MATCHES, PLAYERS, EVENTS, SHOTS, PASSES, LINEUPS)}
 
+# The tables that one event file fills.
+EVENT_TABLES = (EVENTS.name, SHOTS.name, PASSES.name)
+
 # The KPIs tell players apart by all three columns, so a transfer or a new spelling starts a new row.
 PLAYER = ["player_id", "player_name", "team"]
 

@@ -12,7 +12,7 @@ simply run again. Nothing is overwritten or deleted. A store has one writer at a
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +62,10 @@ class Version:
         (folder,) = self.folders(name)
         return self.root.path(folder)
 
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        return {name: self.read(name) for name in names}
+
     def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
         """A table, or only the given folders of it."""
         if name not in self:
@@ -119,17 +123,18 @@ class Draft(Version):
     ) -> None:
         """Replace the rows that have one of the given ``ids``, or all rows, rewriting only their buckets."""
         untouched: tuple[str, ...] = ()
-        if ids is not None:
+        if ids is not None and any(map(self.folders, tables)):
             touched = {row[0] for row in ids.select(_bucket_of(id_column)).distinct().collect()}
             untouched = tuple(f"/{_BUCKET}={bucket}" for bucket in range(_BUCKETS) if bucket not in touched)
 
         def rewrite(name: str) -> None:
-            rows = tables[name]
             stale = [folder for folder in self.folders(name) if not folder.endswith(untouched)]
+            rows = tables[name].withColumn(_BUCKET, _bucket_of(id_column)).hint("rebalance", _BUCKET)
             if stale and ids is not None:
-                rows = rows.unionByName(self.read(name, stale).join(ids, id_column, "left_anti"))
-            bucketed = rows.withColumn(_BUCKET, _bucket_of(id_column)).hint("rebalance", _BUCKET)
-            self.write(name, bucketed, stale, partition_by=_BUCKET)
+                # These rows are read bucket by bucket, so they need no shuffle to be written that way.
+                kept = self.read(name, stale).join(ids, id_column, "left_anti")
+                rows = rows.unionByName(kept.withColumn(_BUCKET, _bucket_of(id_column)), allowMissingColumns=True)
+            self.write(name, rows, stale, partition_by=_BUCKET)
 
         in_parallel(self.spark, rewrite, tables)
 
@@ -156,6 +161,13 @@ class Store:
         """The latest complete version."""
         return Version(self.spark, self.root, self._latest_number())
 
+    def unused_folders(self) -> list[str]:
+        """Table folders that the current version does not need. They may be expired once no job uses them."""
+        version = self.current()
+        needed = {"/".join(folder.split("/")[:2]) for name in version.tables for folder in version.folders(name)}
+        existing = (f"{name}/{child}" for name in version.tables for child in self.root.list(name))
+        return [self.root.path(folder) for folder in existing if folder not in needed]
+
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Write the next version. It becomes visible when the block ends without an error."""

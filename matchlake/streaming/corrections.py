@@ -46,12 +46,16 @@ def follow_events(messages: DataFrame, events: DataFrame, store: Store, every: s
 
 def current_events(version: Version) -> DataFrame:
     """The stored events table, with each row's ``revision`` and its ``change``: inserted, updated or kept."""
-    history, revised = version.read(HISTORY), REVISIONS.read(version)
-    revised_ids = version.read(REVISIONS.name).select("event_id")
-    # Both joins probe the history with the much smaller set of revised ids, which Spark can broadcast.
-    kept = history.join(revised_ids, "event_id", "left_anti").withColumn("change", F.lit("kept"))
-    updated = history.join(revised_ids, "event_id", "left_semi").select("event_id", F.lit("updated").alias("change"))
-    return union_all([revised.join(updated, "event_id", "left").fillna({"change": "inserted"}), kept])
+    details = [column for column in EVENTS.columns if column not in EVENTS.key]
+    history = version.read(HISTORY).withColumn("was_stored", F.lit(True))
+    revised = REVISIONS.read(version).withColumnsRenamed({column: f"new_{column}" for column in details})
+    is_revised = present("revision")
+    return history.join(revised, "event_id", "full").select(
+        "event_id",
+        *(F.when(is_revised, F.col(f"new_{column}")).otherwise(F.col(column)).alias(column) for column in details),
+        "revision",
+        F.when(~is_revised, "kept").when(F.col("was_stored"), "updated").otherwise("inserted").alias("change"),
+    )
 
 
 def _net_change(updates: DataFrame, draft: Draft, keys: Sequence[str]) -> DataFrame:
@@ -67,7 +71,9 @@ def _net_change(updates: DataFrame, draft: Draft, keys: Sequence[str]) -> DataFr
     # History has no revision, and a null sorts below every number.
     rank = F.struct("revision")
     added = F.max_by(F.struct(*keys, *figures), rank)
-    withdrawn = F.max_by(F.struct(*keys, *((-F.col(name)).alias(name) for name in figures)), F.when(F.col("known"), rank))
+    withdrawn = F.max_by(
+        F.struct(*keys, *((-F.col(name)).alias(name) for name in figures)), F.when(F.col("known"), rank)
+    )
     moves = union_all([updates, *known]).groupBy("event_id").agg(F.array(added, withdrawn).alias("moves"))
     return moves.select(F.inline(F.array_compact("moves")))
 

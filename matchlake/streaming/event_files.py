@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.functions.frames import tally
 from matchlake.operators import flatten
+from matchlake.operators.statistics import with_row_counts
 from matchlake.runtime import held
-from matchlake.schemas import DELIVERY_LOG, EVENTS, PASSES, SHOTS
+from matchlake.schemas import DELIVERY_LOG, EVENT_TABLES
 from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED
 from matchlake.sources.store import Draft, Store, Version
@@ -36,7 +36,7 @@ def follow_event_files(deliveries: DataFrame, store: Store, every: str | None =
             additions = {
                 **{LiveTable(name): rows for name, rows in tables.items()},
                 TAKEN: files.select("file_path", "match_id", "delivery_id"),
-                QUARANTINE: feeds.unusable_deliveries(batch, EVENT_FEED),
+                QUARANTINE: QUARANTINE.merge(feeds.unusable_deliveries(batch, EVENT_FEED)),
             }
             add_together(draft, additions)
 
@@ -61,7 +61,4 @@ def backfill(log: DataFrame, store: Store, runs: int = 2) -> None:
 
 def ingested_files(version: Version) -> DataFrame:
     """Every taken file with its stored rows in each table."""
-    sources = [(version.read(table.name), {table.count_name: F.lit(1)}) for table in (EVENTS, SHOTS, PASSES)]
-    taken, stored = TAKEN.read(version), tally(["delivery_id"], sources)
-    counts = stored.drop("delivery_id").columns
-    return taken.join(stored, "delivery_id", "left").fillna(0, counts).select(*taken.columns, *counts)
+    return with_row_counts(TAKEN.read(version), "delivery_id", version.read_all(EVENT_TABLES))

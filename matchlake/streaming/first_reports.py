@@ -62,7 +62,9 @@ def follow_pressing(messages: DataFrame, store: Store, every: str | None = None)
         with held(PRESS_EVENTS.merge(batch)) as arrived:
             events = arrived
             if PRESS_EVENTS.name in draft:
-                earlier = join_groups(draft.read(PRESS_EVENTS.name), arrived.select(_SIDE).distinct(), _SIDE, "left_semi")
+                earlier = join_groups(
+                    draft.read(PRESS_EVENTS.name), arrived.select(_SIDE).distinct(), _SIDE, "left_semi"
+                )
                 events = PRESS_EVENTS.merge(earlier.unionByName(arrived))
             counts = team_match_pressing(events).withColumn("version", F.lit(draft.number))
             add_together(draft, {PRESSING: counts, PRESS_EVENTS: arrived})
@@ -108,7 +110,7 @@ def follow_momentum(
 def follow_set_aside(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the first reports that ``follow_momentum`` leaves out, with the ``reason``."""
     unusable = _first_reports(messages).withColumn("reason", _momentum_problem()).where(present("reason"))
-    return follow(unusable, store, lambda batch, draft: SET_ASIDE.add(draft, batch), every)
+    return follow(unusable, store, lambda batch, draft: SET_ASIDE.add(draft, SET_ASIDE.merge(batch)), every)
 
 
 def _united(pieces: DataFrame, *groups: Column) -> DataFrame:
@@ -158,7 +160,9 @@ def follow_spells(
             earliest = pieces.agg(F.unix_micros(F.min("spell_start"))).first()[0]
             if earliest is None:
                 return
-            recent = draft.read(SPELLS.name).where(F.col("spell_end") >= F.timestamp_micros(F.lit(earliest - gap_micros)))
+            recent = draft.read(SPELLS.name).where(
+                F.col("spell_end") >= F.timestamp_micros(F.lit(earliest - gap_micros))
+            )
             reached = SPELLS.merge(recent.join(pieces, "match_id", "left_semi"))
             withdrawn = reached.withColumns({count: -F.col(count) for count in _SPELL_COUNTS})
             SPELLS.add(draft, SPELLS.merge(_united(reached.unionByName(pieces), session).unionByName(withdrawn)))

@@ -21,17 +21,19 @@ class LiveTable:
     """A stored table to which a micro-batch adds only its own rows.
 
     ``merge`` reduces rows from any run of consecutive batches to equivalent ones: the latest per key, say,
-    or a sum per key. Readers apply it to the whole table.
+    or a sum per key. Each batch's rows are merged before they are added, and readers merge across batches.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self, version: Version) -> DataFrame:
-        return self.merge(version.read(self.name))
+        """The table's current content."""
+        rows = version.read(self.name)
+        return rows if len(version.folders(self.name)) == 1 else self.merge(rows)
 
     def add(self, draft: Draft, rows: DataFrame) -> None:
-        """Append ``rows``. Every 8th version merges the last 8 folders, every 64th 8 of those, and so on."""
+        """Append merged ``rows``. Every 8th version merges the last 8 folders, every 64th 8 of those, and so on."""
         absorbed, number = 0, draft.number
         while number % _FOLDERS_PER_MERGE == 0:
             absorbed += _FOLDERS_PER_MERGE - 1
@@ -57,7 +59,9 @@ def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
 
     def merge(rows: DataFrame) -> DataFrame:
         figures = rows.drop(*keys).columns
-        sums = rows.groupBy(*keys).agg(*(F.sum(figure).cast(rows.schema[figure].dataType).alias(figure) for figure in figures))
+        sums = rows.groupBy(*keys).agg(
+            *(F.sum(figure).cast(rows.schema[figure].dataType).alias(figure) for figure in figures)
+        )
         return sums.where(reduce(or_, (F.col(figure) != 0 for figure in figures)))
 
     return merge

@@ -17,7 +17,17 @@ MATCH_IDS = [BIG, BIG + 1, BIG + 2, BIG + 3, 7, 3000]
 TEAMS = ["Alba", "Alba", "Alba", "Borea", "Borea", "Borea", "alba", "Alba ", 'Cörva, "the Crows"', "", None]
 PLAYER_IDS = [1, 1, 2, 2, 3, 4, BIG + 9, None]
 NAMES = ["Ana", "Ana", "Ben", "Ben", "Tavrik Quillmere", "NA", "\U0001f600", "\uff5e", None]
-TYPES = [*["Pass"] * 5, *["Pressure", "Ball Recovery", "Shot"] * 3, "Carry", "Dribble", "pressure", "Shot ", "Ball Receipt*", "", None]
+TYPES = [
+    *["Pass"] * 5,
+    *["Pressure", "Ball Recovery", "Shot"] * 3,
+    "Carry",
+    "Dribble",
+    "pressure",
+    "Shot ",
+    "Ball Receipt*",
+    "",
+    None,
+]
 SHOT_OUTCOMES = ["Goal", "Goal", "Saved", "Saved to Post", "Blocked", "goal", "", None]
 PASS_OUTCOMES = [None, None, None, None, "Incomplete", ""]
 CHANCES = [0.0, 0.005, 0.02, 0.1, 0.105, 0.333333333333, 0.76, 0.9, 1.0, 1.5, -0.125, None]
@@ -42,7 +52,9 @@ class _Draws:
         pick = self.pick
         return {
             "match_id": match_id,
-            "match_date": pick([date(2022, 5, 1), date(2022, 5, 1), date(2023, 6, 30), date(2023, 7, 1), date(2024, 2, 29), None]),
+            "match_date": pick(
+                [date(2022, 5, 1), date(2022, 5, 1), date(2023, 6, 30), date(2023, 7, 1), date(2024, 2, 29), None]
+            ),
             "home_team": pick(TEAMS),
             "away_team": pick(TEAMS),
             "home_score": pick([0, 0, 1, 1, 2, 3, None]),
@@ -55,7 +67,11 @@ class _Draws:
         pick = self.pick
         regular = {"team": "Alba", "player_id": pick([1, 2]), "player_name": "Ana"}
         anyone = {"team": pick(TEAMS), "player_id": pick(PLAYER_IDS), "player_name": pick(NAMES)}
-        return {"match_id": pick([*MATCH_IDS, BIG, BIG, 99, None]), "match_minute": pick([0, 1, 45, 46, 90, None]), **pick([regular, anyone, anyone])}
+        return {
+            "match_id": pick([*MATCH_IDS, BIG, BIG, 99, None]),
+            "match_minute": pick([0, 1, 45, 46, 90, None]),
+            **pick([regular, anyone, anyone]),
+        }
 
     def event(self, event_id: str) -> dict:
         pick = self.pick
@@ -74,7 +90,12 @@ class _Draws:
 
     def shot(self, event: dict) -> dict:
         pick = self.pick
-        details = {"xg": pick(CHANCES), "shot_outcome": pick(SHOT_OUTCOMES), "shot_technique": pick(["Normal", "Lob", None]), "shot_body_part": pick(["Head", "Left Foot", None])}
+        details = {
+            "xg": pick(CHANCES),
+            "shot_outcome": pick(SHOT_OUTCOMES),
+            "shot_technique": pick(["Normal", "Lob", None]),
+            "shot_body_part": pick(["Head", "Left Foot", None]),
+        }
         return {**event, **pick([{}, {}, self.actor()]), **details}
 
     def pass_(self, event: dict) -> dict:
@@ -91,14 +112,25 @@ class _Draws:
 
     def listing(self, match_id: int, player_id: int) -> dict:
         position = self.pick(["Back", "Back", "Wing", None])
-        return {**self.actor(), "match_id": match_id, "player_id": player_id, "jersey_number": 9, "first_position": position}
+        return {
+            **self.actor(),
+            "match_id": match_id,
+            "player_id": player_id,
+            "jersey_number": 9,
+            "first_position": position,
+        }
 
     def message(self, event_id: str, revision: int) -> dict:
         pick = self.pick
         occurred = KICK_OFF + timedelta(seconds=10 * self.random.randrange(130), microseconds=pick([0, 0, 0, 1]))
         delay = timedelta(seconds=pick([0, 1, 1, 2.5, 30, 30, 599, 600, 600.000001, 7200, -1]))
         shot = {"xg": pick(CHANCES), "outcome": pick(SHOT_OUTCOMES)}
-        pass_ = {"yards": pick(LENGTHS), "outcome": pick(PASS_OUTCOMES), "technique": pick(["Through Ball", None]), "is_switch": pick(FLAGS)}
+        pass_ = {
+            "yards": pick(LENGTHS),
+            "outcome": pick(PASS_OUTCOMES),
+            "technique": pick(["Through Ball", None]),
+            "is_switch": pick(FLAGS),
+        }
         return {
             **self.event(event_id),
             "revision": revision,
@@ -117,7 +149,9 @@ class _Draws:
         return self.sparse(
             {
                 **match,
-                "match_date": self.pick(["2022-05-01", "2024-02-29", "2023-02-29", "2023-7-1", "2023-07-01T10:00", "", None]),
+                "match_date": self.pick(
+                    ["2022-05-01", "2024-02-29", "2023-02-29", "2023-7-1", "2023-07-01T10:00", "", None]
+                ),
                 **{key: {f"{key}_name": match[key]} for key in ("home_team", "away_team", "competition", "season")},
                 "referee": {"name": "Zed"},
             }
@@ -126,7 +160,12 @@ class _Draws:
     def event_json(self) -> dict:
         pick, named = self.pick, self.named
         payloads = [{"outcome": named(["Won", ""])}, {"outcome": "Won"}, '{"outcome": {"name": "Won"}}', [1], None]
-        shot = {"xg": pick([*CHANCES, 1e-7]), "outcome": named(SHOT_OUTCOMES), "technique": named(["Lob"]), "body_part": named(["Head", ""])}
+        shot = {
+            "xg": pick([*CHANCES, 1e-7]),
+            "outcome": named(SHOT_OUTCOMES),
+            "technique": named(["Lob"]),
+            "body_part": named(["Head", ""]),
+        }
         pass_ = {
             "length": pick([*LENGTHS, 12]),
             "angle": pick(ANGLES),
@@ -150,7 +189,9 @@ class _Draws:
                 "shot": pick([self.sparse(shot)] * 4 + [{}, None]),
                 "pass": pick([self.sparse(pass_)] * 4 + [{}, None]),
                 "substitution": {"replacement": {"id": pick(PLAYER_IDS)}},
-                "tactics": pick([{"lineup": [{"player": {"id": pick(PLAYER_IDS)}}, {"player": None}, {}]}, {"lineup": None}]),
+                "tactics": pick(
+                    [{"lineup": [{"player": {"id": pick(PLAYER_IDS)}}, {"player": None}, {}]}, {"lineup": None}]
+                ),
                 **{key: pick(payloads) for key in ("foul_won", "50/50", "ball_receipt", "Dribble", "shot_")},
             }
         )
@@ -159,8 +200,17 @@ class _Draws:
         pick = self.pick
 
         def player() -> dict:
-            positions = pick([[{"position": "Back"}, {"position": "Wing"}], [{}, {"position": "Wing"}], [{"position": ""}], [], None])
-            return self.sparse({"player_id": pick(PLAYER_IDS), "player_name": pick([*NAMES, ""]), "jersey_number": 9, "positions": positions})
+            positions = pick(
+                [[{"position": "Back"}, {"position": "Wing"}], [{}, {"position": "Wing"}], [{"position": ""}], [], None]
+            )
+            return self.sparse(
+                {
+                    "player_id": pick(PLAYER_IDS),
+                    "player_name": pick([*NAMES, ""]),
+                    "jersey_number": 9,
+                    "positions": positions,
+                }
+            )
 
         return self.sparse({"team_name": pick(TEAMS), "lineup": pick([[player() for _ in range(5)]] * 4 + [[], None])})
 
@@ -169,9 +219,15 @@ class _Draws:
         texts, records = {}, []
         for delivery_id in self.random.sample(range(BIG, BIG + 1000), 40):
             path = self.pick(paths)
-            text = json.dumps([element() for _ in range(size)], indent=self.pick([2, None]), ensure_ascii=self.pick([True, False]))
-            broken = self.pick([text[:-9], text + " x", text + "]", "", " \n", None, '{"message": "Not Found"}', "null", '"[]"', "[]"])
-            stray = self.pick([path + ".tmp", path.upper(), "/" + path, path + "\n", path.replace(".json", "0" * 18 + ".json")])
+            text = json.dumps(
+                [element() for _ in range(size)], indent=self.pick([2, None]), ensure_ascii=self.pick([True, False])
+            )
+            broken = self.pick(
+                [text[:-9], text + " x", text + "]", "", " \n", None, '{"message": "Not Found"}', "null", '"[]"', "[]"]
+            )
+            stray = self.pick(
+                [path + ".tmp", path.upper(), "/" + path, path + "\n", path.replace(".json", "0" * 18 + ".json")]
+            )
             records.append(
                 {
                     "delivery_id": delivery_id,
@@ -193,8 +249,22 @@ class _Draws:
             "passes": [self.pass_(event) | {"match_id": self.pick([7, "7.0", "+07"])} for event in events[1:5]],
             "lineups": [self.listing(7, player_id) for player_id in (1, 2)],
         }
-        faults = [{"match_id": None}, {"match_id": 8}, {"match_id": "7.5"}, {"event_id": "c1"}, {"event_id": "c1 "}, {"event_id": None}, {"player_id": "1.0"}]
-        faults += [{"match_minute": "45+2"}, {"match_minute": 2**31}, {"pass_switch": "true"}, {"pass_length": " 1"}, {"match_date": "2023-02-30"}]
+        faults = [
+            {"match_id": None},
+            {"match_id": 8},
+            {"match_id": "7.5"},
+            {"event_id": "c1"},
+            {"event_id": "c1 "},
+            {"event_id": None},
+            {"player_id": "1.0"},
+        ]
+        faults += [
+            {"match_minute": "45+2"},
+            {"match_minute": 2**31},
+            {"pass_switch": "true"},
+            {"pass_length": " 1"},
+            {"match_date": "2023-02-30"},
+        ]
         for _ in range(self.pick([0, 1, 1, 2])):
             for record in tables[self.pick([*tables, "passes"])][-1:]:
                 record.update(self.pick(faults))
@@ -231,18 +301,29 @@ def build(seed: int) -> dict[str, list[dict]]:
     events = [draw.event(f"e{number}") for number in range(1500)]
     extended = events + [draw.event(f"lost{number}") for number in range(30)]
     match_ids = [*MATCH_IDS, *range(100, 130)]
-    reports = [(f"e{number}", revision) for number in range(1200, 2000) for revision in draw.pick([[0], [0], [0, 1], [0, 2], [1, 3]])]
+    reports = [
+        (f"e{number}", revision)
+        for number in range(1200, 2000)
+        for revision in draw.pick([[0], [0], [0, 1], [0, 2], [1, 3]])
+    ]
     messages = [draw.message(*report) for report in reports]
     file_ids = [*MATCH_IDS[1:], "007", 99]
     return {
-        "match_results": [draw.match(BIG) | {"home_team": "Alba", "away_team": "Borea"}, *map(draw.match, match_ids[1:])],
+        "match_results": [
+            draw.match(BIG) | {"home_team": "Alba", "away_team": "Borea"},
+            *map(draw.match, match_ids[1:]),
+        ],
         "match_events": events,
         "shots": [draw.shot(event) for event in extended[20:] if event["event_type"] in ("Shot", "Dribble")],
         "passes": [draw.pass_(event) for event in extended[20:] if event["event_type"] in ("Pass", "Dribble", None)],
         "lineups": [draw.listing(match_id, player_id) for match_id in [*match_ids, 99] for player_id in (1, 2, 3, 5)],
         "live_events": draw.random.sample(messages, len(messages)) + draw.random.choices(messages[:100], k=150),
-        "match_files": draw.log([f"matches/{path}.json" for path in ("43/3", "43/12", "043/3", "9/3")], draw.match_json, 4),
+        "match_files": draw.log(
+            [f"matches/{path}.json" for path in ("43/3", "43/12", "043/3", "9/3")], draw.match_json, 4
+        ),
         "event_files": draw.log([f"events/{match_id}.json" for match_id in file_ids], draw.event_json, 60),
-        "lineup_files": draw.log([f"lineups/{match_id}.json" for match_id in file_ids] + ["events/7.json"], draw.sheet_json, 2),
+        "lineup_files": draw.log(
+            [f"lineups/{match_id}.json" for match_id in file_ids] + ["events/7.json"], draw.sheet_json, 2
+        ),
         "staged_lines": [line for batch_id in range(40) for line in draw.export(BIG + 300 * batch_id)],
     }

@@ -30,17 +30,30 @@ def _fields(table: str) -> dict[str, pa.DataType]:
 
 DATASETS = {
     **{dataset: _fields(table) for table, dataset in TABLE_DATASETS.items()},
-    **dict.fromkeys(LOG_DATASETS.values(), {"delivery_id": _LONG, "file_path": _TEXT, "landed_at": _TIME, "json_text": _TEXT}),
+    **dict.fromkeys(
+        LOG_DATASETS.values(), {"delivery_id": _LONG, "file_path": _TEXT, "landed_at": _TIME, "json_text": _TEXT}
+    ),
     "staged_lines": {"batch_id": _LONG, "file_name": _TEXT, "line_no": _LONG, "csv_text": _TEXT},
     "live_events": {
-        **{name: kind for name, kind in _fields("events").items() if name not in ("location_x", "location_y", "outcome")},
+        **{
+            name: kind
+            for name, kind in _fields("events").items()
+            if name not in ("location_x", "location_y", "outcome")
+        },
         "revision": _INT,
         "occurred_at": _TIME,
         "sent_at": _TIME,
         "coords": pa.list_(_NUMBER),
         "shot_detail": pa.struct({"xg": _NUMBER, "outcome": _TEXT, "technique": _TEXT, "body_part": _TEXT}),
         "pass_detail": pa.struct(
-            {"yards": _NUMBER, "angle": _NUMBER, "recipient": _TEXT, "outcome": _TEXT, "technique": _TEXT, "is_switch": _FLAG}
+            {
+                "yards": _NUMBER,
+                "angle": _NUMBER,
+                "recipient": _TEXT,
+                "outcome": _TEXT,
+                "technique": _TEXT,
+                "is_switch": _FLAG,
+            }
         ),
     },
 }

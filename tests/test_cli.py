@@ -15,11 +15,30 @@ def test_help_lists_every_plan(capsys):
 
 def test_options_reach_the_plan_and_the_result_is_saved(spark, sample_dir, tmp_path):
     folder = str(tmp_path / "result")
-    main(["top_players_by_xg", sample_dir, "--team", "Orvalen Harriers", "--count", "3", "--save", folder, "--format", "csv"])
+    main(
+        [
+            "top_players_by_xg",
+            sample_dir,
+            "--team",
+            "Orvalen Harriers",
+            "--count",
+            "3",
+            "--save",
+            folder,
+            "--format",
+            "csv",
+        ]
+    )
     saved = spark.read.csv(folder, header=True).select("place", "team").collect()
     assert saved == [(place, "Orvalen Harriers") for place in "123"]
 
 
 def test_sql_sees_tables_and_views(spark, sample_dir, capsys):
-    main(["sql", sample_dir, "SELECT sum(total_shots) = (SELECT count(*) FROM shots) AS agrees FROM player_shooting_stats"])
+    main(
+        [
+            "sql",
+            sample_dir,
+            "SELECT sum(total_shots) = (SELECT count(*) FROM shots) AS agrees FROM player_shooting_stats",
+        ]
+    )
     assert "|true" in capsys.readouterr().out

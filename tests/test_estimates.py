@@ -43,7 +43,9 @@ def test_column_statistics(spark, data_dir):
 
 
 def test_distinct_players_follow_from_the_stored_sketches(spark, data_dir, tmp_path):
-    seasons = {match["match_id"]: (match["competition"], match["season"]) for match in read_records(data_dir, "match_results")}
+    seasons = {
+        match["match_id"]: (match["competition"], match["season"]) for match in read_records(data_dir, "match_results")
+    }
     groups = defaultdict(list)
     for event in read_records(data_dir, "match_events"):
         if event["player_id"] is not None and event["match_id"] in seasons:

@@ -56,9 +56,25 @@ def test_broken_quoting_gives_no_cells_and_a_very_long_cell_is_fine(spark):
 @pytest.mark.parametrize(
     "kind, readings",
     [
-        ("int", {"12": 12, "12.0": 12, "-3": -3, "+07": 7, "12.5": None, "12.00": None, " 1": None, "1\n": None, "2147483648": None}),
+        (
+            "int",
+            {
+                "12": 12,
+                "12.0": 12,
+                "-3": -3,
+                "+07": 7,
+                "12.5": None,
+                "12.00": None,
+                " 1": None,
+                "1\n": None,
+                "2147483648": None,
+            },
+        ),
         ("bigint", {"9223372036854775807.0": 2**63 - 1, "9223372036854775808": None, "45+2": None, "1e3": None}),
-        (DECIMAL, {"0.105": Decimal("0.105"), "-.5": Decimal("-0.5"), "1e-05": Decimal("0.00001"), "NaN": None, "1e9": None}),
+        (
+            DECIMAL,
+            {"0.105": Decimal("0.105"), "-.5": Decimal("-0.5"), "1e-05": Decimal("0.00001"), "NaN": None, "1e9": None},
+        ),
         ("date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2023-7-1": None, "0000-01-01": None}),
         ("boolean", {"True": True, "False": False, "true": None, "1": None}),
         ("string", {"NA": "NA", " ": " ", "": None}),
@@ -70,7 +86,21 @@ def test_strict_conversions(spark, kind, readings):
 
 def test_only_a_whole_valid_text_is_json(spark):
     # These corrupted texts are made up for the test.
-    invalid = ["[1] x", "[1]]", "[1],[2]", '[1],"x":[2]', "[1],0]", "['a']", "[NaN]", "[01]", "[1,]", '["a\tb"]', "[", "", None]
+    invalid = [
+        "[1] x",
+        "[1]]",
+        "[1],[2]",
+        '[1],"x":[2]',
+        "[1],0]",
+        "['a']",
+        "[NaN]",
+        "[01]",
+        "[1,]",
+        '["a\tb"]',
+        "[",
+        "",
+        None,
+    ]
     other_values = ["null", "1", '"[1]"', '{"a": []}']
     texts = [*invalid, *other_values, ' [ {"a": "\\u00e9"} ]\n']
     assert evaluate(spark, is_json(F.col("text")), text=texts) == [text not in invalid for text in texts]

@@ -9,8 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from matchlake.jobs import layout, refresh, views
-from matchlake.operators.players import distinct_players
+from matchlake.jobs import layout, views
 from matchlake.plans import feeds, warehouse
 from matchlake.schemas import MATCHES, TABLES
 from matchlake.sources import jdbc
@@ -47,7 +46,9 @@ def files_in(folder) -> dict[str, bytes]:
 
 
 def test_ingest_lands_exactly_the_reported_deliveries(spark, awkward_dir, target):
-    landed = rows(feeds.ingest_feeds(spark, awkward_dir, target).where("status = 'landed'"), "file_path", "feed", "delivery_id")
+    landed = rows(
+        feeds.ingest_feeds(spark, awkward_dir, target).where("status = 'landed'"), "file_path", "feed", "delivery_id"
+    )
     texts = {
         (feed.name, record["delivery_id"]): record["json_text"]
         for feed, dataset in LOG_DATASETS.items()
@@ -74,24 +75,52 @@ def test_ingest_of_one_season(spark, tmp_path, target):
 
 
 def test_text_and_numbers_survive_export_and_load(spark, tmp_path, target):
-    names = ['O\'Neil, "Junior"', " padded ", "two\nlines", "two\r\nlines", "back\\slash\\", '\\"', "NA", "null", "#1", "Zoë \U0001f600"]
+    names = [
+        'O\'Neil, "Junior"',
+        " padded ",
+        "two\nlines",
+        "two\r\nlines",
+        "back\\slash\\",
+        '\\"',
+        "NA",
+        "null",
+        "#1",
+        "Zoë \U0001f600",
+    ]
     shots = [
-        event(1001, index, "Shot", name, 1, {"id": name, "shot": {"xg": 1e-9 * index}, "location": [100, 0.000000000001]})
+        event(
+            1001, index, "Shot", name, 1, {"id": name, "shot": {"xg": 1e-9 * index}, "location": [100, 0.000000000001]}
+        )
         for index, name in enumerate(names)
     ]
     export = str(tmp_path / "export")
-    feeds.transform_feeds(spark, write_data(tmp_path / "data", **LOGS | {"event_files": log({"events/1001.json": shots})}), export)
+    feeds.transform_feeds(
+        spark, write_data(tmp_path / "data", **LOGS | {"event_files": log({"events/1001.json": shots})}), export
+    )
     warehouse.load_warehouse(spark, export, target)
     expected = [(name, name, float(f"{index}e-9"), 100.0, 1e-12) for index, name in enumerate(names)]
-    assert sorted(stored(spark, target, "shots", "event_id", "team", "xg", "location_x", "location_y")) == sorted(expected)
+    assert (
+        sorted(stored(spark, target, "shots", "event_id", "team", "xg", "location_x", "location_y")) == sorted(expected)
+    )
 
 
 def test_a_second_export_replaces_the_first_and_sets_bad_files_aside(spark, tmp_path, target):
     feeds.transform_feeds(spark, write_data(tmp_path / "first", **LOGS), target)
-    broken = deliveries(("events/1.json", "[{"), ("events/1.json", "{}"), ("events/1.json", None), ("events/notes.json", "[]"), ("events/1.json", "[{}]"))
+    broken = deliveries(
+        ("events/1.json", "[{"),
+        ("events/1.json", "{}"),
+        ("events/1.json", None),
+        ("events/notes.json", "[]"),
+        ("events/1.json", "[{}]"),
+    )
     report = feeds.transform_feeds(spark, write_data(tmp_path / "second", event_files=broken), target)
     assert dict(rows(report, "table_name", "row_count")) == {**dict.fromkeys(TABLES, 0), "events": 1}
-    assert dict(stored(spark, target, "quarantined_files", "reason", "json_text")) == {"malformed": "[{", "not_array": "{}", "empty": None, "bad_path": "[]"}
+    assert dict(stored(spark, target, "quarantined_files", "reason", "json_text")) == {
+        "malformed": "[{",
+        "not_array": "{}",
+        "empty": None,
+        "bad_path": "[]",
+    }
 
 
 def test_the_xg_field_can_have_another_name(spark, tmp_path):
@@ -112,7 +141,9 @@ def test_a_batch_replaces_its_own_rows_in_all_tables_or_in_none(spark, tmp_path,
     def content():
         return [sorted(stored(spark, target, name, "batch_id", "event_id")) for name in ("events", "shots")]
 
-    warehouse.load_warehouse(spark, write_data(tmp_path / "first", staged_lines=batch(1, "ab") + batch(2, "cd") + batch(3, "e")), target)
+    warehouse.load_warehouse(
+        spark, write_data(tmp_path / "first", staged_lines=batch(1, "ab") + batch(2, "cd") + batch(3, "e")), target
+    )
     before = content()
     second = write_data(tmp_path / "second", staged_lines=batch(1, "x") + batch(2, "yz", match_id=99))
     with pytest.raises(Crash), crash_before_publishing():
@@ -150,8 +181,12 @@ def test_the_audit_quarantines_what_is_unusable(spark, awkward_dir, target):
 def test_a_refresh_quarantines_rows_and_survives_a_crash(spark, tmp_path, target):
     warehouse.refresh_end_to_end(spark, write_data(tmp_path / "first", **LOGS), target)
     original, impostor = FIRST_MATCH[3], {**FIRST_MATCH[1], "id": FIRST_MATCH[3]["id"]}
-    files = log({"events/9.json": [impostor], "events/1002.json": [{"id": ""}, original], "events/1001.json": [impostor]})
-    second = write_data(tmp_path / "second", **LOGS | {"event_files": files + deliveries(("events/1.json", "[{"), first_id=9)})
+    files = log(
+        {"events/9.json": [impostor], "events/1002.json": [{"id": ""}, original], "events/1001.json": [impostor]}
+    )
+    second = write_data(
+        tmp_path / "second", **LOGS | {"event_files": files + deliveries(("events/1.json", "[{"), first_id=9)}
+    )
     with pytest.raises(Crash), crash_before_publishing():
         warehouse.refresh_end_to_end(spark, second, target)
     assert len(stored(spark, target, "events")) == 22 and spark.table("player_shooting_stats").count() == 3
@@ -159,20 +194,22 @@ def test_a_refresh_quarantines_rows_and_survives_a_crash(spark, tmp_path, target
     assert stored(spark, target, "events", "match_id", "event_type") == [(1002, "Shot")]
     assert spark.table("player_shooting_stats").count() == 1
     quarantined = stored(spark, target, "quarantined_rows", "reason", "row")
-    assert {reason: json.loads(row)["match_id"] for reason, row in quarantined} == {"unlisted_match": 9, "null_key": 1002, "repeated_key": 1001}
+    assert (
+        {reason: json.loads(row)["match_id"] for reason, row in quarantined}
+        == {"unlisted_match": 9, "null_key": 1002, "repeated_key": 1001}
+    )
     assert stored(spark, target, "quarantined_files", "reason") == [("malformed",)]
 
 
 def test_a_dataset_with_a_broken_key_is_not_published(spark, tmp_path, target):
-    def tables(name, **datasets):
-        found = Inputs(spark, write_data(tmp_path / name, match_results=[{"match_id": 1}], **datasets)).tables()
-        return {**found, "players": distinct_players(found["events"])}
+    def publish(name, **datasets):
+        data_dir = write_data(tmp_path / name, match_results=[{"match_id": 1}], **datasets)
+        return rows(warehouse.publish_dataset(spark, data_dir, target))
 
     sound = {"event_id": "a", "match_id": 1}
-    refresh.publish_dataset(tables("sound", match_events=[sound], shots=[sound]), target)
-    for name, datasets in {"repeat": {"match_events": [sound, sound]}, "orphan": {"passes": [sound]}}.items():
-        with pytest.raises(refresh.KeyViolation):
-            refresh.publish_dataset(tables(name, **datasets), target)
+    assert ("shots", 1, 0, 0, True) in publish("sound", match_events=[sound], shots=[sound])
+    assert ("events", 2, 2, 0, False) in publish("repeat", match_events=[sound, sound])
+    assert ("passes", 1, 0, 1, False) in publish("orphan", passes=[sound])
     assert Store(spark, target).current().number == 1 and len(stored(spark, target, "shots")) == 1
 
 
@@ -192,9 +229,8 @@ def test_declared_tables_keep_their_rows_until_a_reload_replaces_them(spark, awk
     for database in ("declared", "declared_in_a_later_session"):
         CatalogDatabase(spark, database, target).declare(MATCHES)
         assert_same_rows(rows(spark.table(f"{database}.matches")), rows(Inputs(spark, awkward_dir).matches))
-    assert {table.name: table.description for table in spark.catalog.listTables("declared") if not table.isTemporary} == {
-        name: table.comment for name, table in TABLES.items()
-    }
+    for name, table in TABLES.items():
+        assert spark.catalog.getTable(f"declared.{name}").description == table.comment
     assert set(rows(warehouse.create_warehouse(spark, empty_dir, "declared", target, loads=1), "row_count")) == {(0,)}
 
 
@@ -208,6 +244,18 @@ def test_views_are_cached_until_they_are_published_again(spark, sample_dir, awkw
     assert not spark.catalog.tableExists("match_xg_summary")
 
 
+def test_views_can_be_limited_to_one_season(spark, sample_dir):
+    competition, season = "Belmylgek League", "2022/2023"
+    matches = read_records(sample_dir, "match_results")
+    chosen = {
+        match["match_id"] for match in matches if (match["competition"], match["season"]) == (competition, season)
+    }
+    shots = [shot for shot in read_records(sample_dir, "shots") if shot["match_id"] in chosen]
+    warehouse.publish_kpi_views(spark, sample_dir, competition, season)
+    assert 0 < len(chosen) == spark.table("match_xg_summary").count() < len(matches)
+    assert rows(spark.sql("SELECT sum(total_shots) FROM player_shooting_stats")) == [(len(shots),)]
+
+
 def test_the_clustered_copy_is_complete_and_its_lookups_skip_data(spark, awkward_dir, empty_dir, target, hot_groups):
     tables = Inputs(spark, awkward_dir).tables("events", "shots", "passes")
     copy = layout.write_clustered(tables, target)

@@ -27,7 +27,9 @@ def log_loss(outcomes, chances) -> float:
     return -np.mean(np.log(np.where(outcomes, chances, 1 - chances)))
 
 
-@pytest.mark.parametrize("plan, gain, bias", [(learning.xg_model, 0.08, 0.04), (learning.pass_completion_model, 0.03, 0.02)])
+@pytest.mark.parametrize(
+    "plan, gain, bias", [(learning.xg_model, 0.08, 0.04), (learning.pass_completion_model, 0.03, 0.02)]
+)
 def test_models_beat_the_baseline_on_held_out_matches(spark, large_sample_dir, store, plan, gain, bias):
     scored = plan(spark, large_sample_dir, store.root.uri).toDF("event_id", "held_out", "outcome", "chance").toPandas()
     training, held_out = scored[~scored["held_out"]], scored[scored["held_out"]]
@@ -35,7 +37,7 @@ def test_models_beat_the_baseline_on_held_out_matches(spark, large_sample_dir, s
     baseline_loss = log_loss(held_out["outcome"], (training["outcome"].sum() + 1) / (len(training) + 2))
     assert loss <= (1 - gain) * baseline_loss
     assert held_out["chance"].mean() == pytest.approx(held_out["outcome"].mean(), abs=bias)
-    assert_same_rows(rows(store.current().read(EVALUATION)), [(len(held_out), loss, baseline_loss)])
+    assert list(store.current().notes[EVALUATION].values()) == pytest.approx([len(held_out), loss, baseline_loss])
 
 
 @pytest.mark.parametrize("plan", [learning.xg_model, learning.pass_completion_model])
@@ -54,19 +56,25 @@ def test_held_out_outcomes_and_the_providers_xg_do_not_reach_the_model(spark, sa
 
 def test_a_saved_model_scores_new_shots_and_unseen_categories(spark, sample_dir, store):
     xg.xg_model(Inputs(spark, sample_dir).shots, store)
-    shots = [{"event_id": name, "location_x": x, "location_y": 41.0, "shot_technique": "Rabona"} for name, x in [("near", 116.0), ("far", 85.0)]]
-    chances = dict(rows(xg.xg_classifier().predict(frame(spark, "shots", shots), store.current()), "event_id", "chances"))
-    assert chances["near"][1] > 3 * chances["far"][1]
+    shots = [
+        {"event_id": name, "location_x": x, "location_y": 41.0, "shot_technique": "Rabona"}
+        for name, x in [("near", 116.0), ("far", 85.0)]
+    ]
+    chances = dict(rows(xg.with_model_xg(frame(spark, "shots", shots), store.current())))
+    assert chances["near"] > 3 * chances["far"]
 
 
 def test_without_a_goal_in_training_every_shot_gets_the_baseline(spark, store):
     outcomes = [(1, "Saved"), (2, None), (3, "Post"), (5, "Goal")]
-    shots = [{"event_id": str(match), "match_id": match, "location_x": 99.0, "location_y": 9.0, "shot_outcome": outcome} for match, outcome in outcomes]
+    shots = [
+        {"event_id": str(match), "match_id": match, "location_x": 99.0, "location_y": 9.0, "shot_outcome": outcome}
+        for match, outcome in outcomes
+    ]
     assert rows(xg.xg_model(frame(spark, "shots", shots), store), "model_xg") == [(1 / 5,)] * 4
 
 
-def forecast_gain(store) -> float:
-    ((_, loss, baseline_loss),) = rows(store.current().read(EVALUATION))
+def gain_over_baseline(store) -> float:
+    _, loss, baseline_loss = store.current().notes[EVALUATION].values()
     return 1 - loss / baseline_loss
 
 
@@ -74,7 +82,7 @@ def test_forecasts_use_nothing_from_the_cut_off_on(spark, large_sample_dir, stor
     data = Inputs(spark, large_sample_dir)
     chances = ["match_id", "p_home", "p_draw", "p_away"]
     original = rows(forecast.match_result_forecast(data.matches, data.shots, store, CUT_OFF), *chances)
-    assert forecast_gain(store) > 0
+    assert gain_over_baseline(store) > 0
     assert all(min(row[1:]) > 0 and math.isclose(sum(row[1:]), 1) for row in original)
     is_earlier = F.col("match_date") < CUT_OFF
     unplayed = data.matches.withColumn("home_score", F.when(is_earlier, F.col("home_score")))
@@ -91,14 +99,18 @@ def test_forecasts_find_the_strong_teams_of_a_simulated_league(spark, store):
         lead = strength[home] - strength[away] + 0.1
         scores = dict(zip(["home_score", "away_score"], draw.poisson(1.3 * np.exp([lead, -lead])).tolist()))
         day = date(2022 + 2 * (match_id % 2), 1, 1)
-        matches.append({"match_id": match_id, "match_date": day, "home_team": f"T{home}", "away_team": f"T{away}", **scores})
+        matches.append(
+            {"match_id": match_id, "match_date": day, "home_team": f"T{home}", "away_team": f"T{away}", **scores}
+        )
     forecast.match_result_forecast(frame(spark, "match_results", matches), frame(spark, "shots", []), store, CUT_OFF)
-    assert forecast_gain(store) > 0.05
+    assert gain_over_baseline(store) > 0.05
 
 
 def test_without_earlier_matches_all_results_are_equally_likely(spark, store):
     fixture = {"match_id": 1, "match_date": CUT_OFF, "home_team": "Alba", "away_team": "Borea"}
-    result = forecast.match_result_forecast(frame(spark, "match_results", [fixture]), frame(spark, "shots", []), store, CUT_OFF)
+    result = forecast.match_result_forecast(
+        frame(spark, "match_results", [fixture]), frame(spark, "shots", []), store, CUT_OFF
+    )
     assert rows(result) == [(1, None, 1 / 3, 1 / 3, 1 / 3)]
 
 
@@ -111,7 +123,9 @@ def style_vectors(events) -> dict[int, np.ndarray]:
             players[event["player_id"]].append([*kinds, float(x), float(y)])
     regulars = {player: np.mean(features, axis=0) for player, features in players.items() if len(features) >= 50}
     table = np.array(list(regulars.values()))
-    return dict(zip(regulars, (table - table.mean(axis=0)) / np.where(table.std(axis=0) > 1e-12, table.std(axis=0), np.inf)))
+    return dict(
+        zip(regulars, (table - table.mean(axis=0)) / np.where(table.std(axis=0) > 1e-12, table.std(axis=0), np.inf))
+    )
 
 
 def test_style_clusters_are_tight_and_settled(spark, sample_dir, store):
@@ -131,7 +145,13 @@ def test_style_clusters_are_tight_and_settled(spark, sample_dir, store):
 @pytest.mark.parametrize("places, clusters", [([10], 1), ([10, 10, 30, 50], 3), ([10] * 40 + [11, 12, 13, 14, 119], 6)])
 def test_every_distinct_style_is_used_and_equal_players_stay_together(spark, store, places, clusters):
     events = [
-        {"event_id": f"{player}-{number}", "player_id": player, "event_type": "Pass", "location_x": x + 0.1, "location_y": 0.7}
+        {
+            "event_id": f"{player}-{number}",
+            "player_id": player,
+            "event_type": "Pass",
+            "location_x": x + 0.1,
+            "location_y": 0.7,
+        }
         for player, x in enumerate(places)
         for number in range(50 + player)
     ]
@@ -144,26 +164,55 @@ def test_every_distinct_style_is_used_and_equal_players_stay_together(spark, sto
 def test_similar_players_are_the_true_nearest(spark, sample_dir):
     vectors, expected = style_vectors(read_records(sample_dir, "match_events")), []
     for player, origin in vectors.items():
-        others = sorted((float(np.linalg.norm(vector - origin)), other) for other, vector in vectors.items() if other != player)
+        others = sorted(
+            (float(np.linalg.norm(vector - origin)), other) for other, vector in vectors.items() if other != player
+        )
         expected += [(player, place, other, distance) for place, (distance, other) in enumerate(others[:5], start=1)]
     assert_same_rows(rows(learning.similar_players(spark, sample_dir)), expected, tolerance=1e-9)
 
 
-def test_states_are_labelled_by_the_first_goal_within_the_horizon(spark):
-    plays = [("Alba", "Pass", 1), ("Borea", "Pass", 1), ("Alba", "Carry", 1), ("Alba", "Shot", 1), ("Borea", "Pass", 1), ("Alba", "Shot", 2)]
+def test_states_end_on_the_pitch_and_are_labelled_by_the_first_goal_within_the_horizon(spark):
+    plays = [
+        ("Alba", "Pass", 1),
+        ("Borea", "Pass", 1),
+        ("Alba", "Carry", 1),
+        ("Alba", "Shot", 1),
+        ("Borea", "Pass", 1),
+        ("Alba", "Shot", 2),
+    ]
     events = [
-        {"event_id": str(index), "match_id": 1, "event_index": index, "match_period": period, "team": team, "event_type": kind, "location_x": 30.0 * index, "location_y": 40.0}
+        {
+            "event_id": str(index),
+            "match_id": 1,
+            "event_index": index,
+            "match_period": period,
+            "team": team,
+            "event_type": kind,
+            "location_x": 30.0 * index,
+            "location_y": 40.0,
+        }
         for index, (team, kind, period) in enumerate(plays)
     ]
     goals = frame(spark, "shots", [{"event_id": event_id, "shot_outcome": "Goal"} for event_id in "35"])
-    states = action_value.game_states(frame(spark, "match_events", events), goals, frame(spark, "passes", []), horizon=3)
-    assert rows(states.orderBy("event_index"), "label", "end_x") == [(0, 0.0), (2, 30.0), (1, 90.0), (1, 90.0), (0, 120.0), (1, 150.0)]
+    states = action_value.game_states(
+        frame(spark, "match_events", events), goals, frame(spark, "passes", []), horizon=3
+    )
+    assert rows(states.orderBy("event_index"), "label", "end_x") == [
+        (0, 0.0),
+        (2, 30.0),
+        (1, 90.0),
+        (1, 90.0),
+        (0, 120.0),
+        (1, 120.0),
+    ]
 
 
 def test_action_values_reward_scorers(spark, sample_dir, store):
     ranking = learning.action_value_model(spark, sample_dir, store.root.uri).toPandas()
-    assert ranking["place"].tolist() == list(range(1, len(ranking) + 1)) and ranking["total_value"].is_monotonic_decreasing
-    assert forecast_gain(store) > 0.05
+    assert (
+        ranking["place"].tolist() == list(range(1, len(ranking) + 1)) and ranking["total_value"].is_monotonic_decreasing
+    )
+    assert gain_over_baseline(store) > 0.05
     goals = defaultdict(int)
     for shot in read_records(sample_dir, "shots"):
         goals[shot["player_id"], shot["player_name"], shot["team"]] += shot["shot_outcome"] == "Goal"

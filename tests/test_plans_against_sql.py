@@ -52,7 +52,9 @@ def test_with_hot_groups(spark, awkward_dir, hot_groups, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_feed_lateness", "stream_team_momentum", "conform_staged_passes", "flatten_matches"])
+@pytest.mark.parametrize(
+    "name", ["stream_feed_lateness", "stream_team_momentum", "conform_staged_passes", "flatten_matches"]
+)
 def test_in_a_session_with_other_settings(spark, awkward_dir, name):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}):
         assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)

@@ -35,6 +35,16 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, store):
     assert (before.read("numbers").count(), store.current().read("numbers").count()) == (2, 0)
 
 
+def test_folders_of_old_versions_are_listed_as_unused(spark, store):
+    written = []
+    for _ in range(2):
+        with store.publish() as draft:
+            draft.replace_by_id({"numbers": spark.range(2)}, "id")
+        written.append(store.current().location("numbers"))
+    (unused,) = store.unused_folders()
+    assert written[0].startswith(unused) and not written[1].startswith(unused)
+
+
 def test_the_slower_of_two_writers_fails(store):
     with pytest.raises(FileExistsError), store.publish() as slow:
         slow.notes["writer"] = "slow"
@@ -60,12 +70,21 @@ def test_an_update_by_id_rewrites_only_its_bucket(spark, store):
         return spark.createDataFrame(list(records), "id long, value string")
 
     with store.publish() as draft:
-        draft.replace_by_id({"t": table((1, "old"), (2, "old"), (3, "old"), (None, "old"), (5000, "old"), (9000, "old"))}, "id")
+        draft.replace_by_id(
+            {"t": table((1, "old"), (2, "old"), (3, "old"), (None, "old"), (5000, "old"), (9000, "old"))}, "id"
+        )
     before = set(store.current().folders("t"))
     with store.publish() as draft:
         draft.replace_by_id({"t": table((1, "new"), (1, "newer"))}, "id", spark.range(1, 3))
     assert len(before) == 3 and len(before & set(store.current().folders("t"))) == 2
-    assert set(rows(store.current().read("t"))) == {(1, "new"), (1, "newer"), (3, "old"), (None, "old"), (5000, "old"), (9000, "old")}
+    assert set(rows(store.current().read("t"))) == {
+        (1, "new"),
+        (1, "newer"),
+        (3, "old"),
+        (None, "old"),
+        (5000, "old"),
+        (9000, "old"),
+    }
 
 
 def test_a_live_table_merges_its_folders_without_changing_its_content(spark, store):

@@ -10,7 +10,15 @@ from matchlake.sources.inputs import Inputs
 from matchlake.sources.store import Store
 from matchlake.streaming import corrections, event_files, first_reports
 from tests import awkward_data
-from tests.support import KICK_OFF, add_part, assert_matches_sql, crash_after_publishing, crash_before_publishing, rows, write_data
+from tests.support import (
+    KICK_OFF,
+    add_part,
+    assert_matches_sql,
+    crash_after_publishing,
+    crash_before_publishing,
+    rows,
+    write_data,
+)
 
 LOGS = ["match_files", "event_files", "lineup_files"]
 
@@ -72,13 +80,19 @@ def feed(spark, tmp_path):
 def test_a_late_event_unites_two_spells(feed):
     first = [message("a", 0), message("b", 20), message("c", 60), message("d", 80.000001)]
     assert sorted(rows(feed(live.stream_play_spells, *first), "event_count")) == [(1,), (1,), (2,)]
-    assert sorted(rows(feed(live.stream_play_spells, message("e", 40, delay=600), first[0]), "event_count")) == [(1,), (4,)]
+    assert (
+        sorted(rows(feed(live.stream_play_spells, message("e", 40, delay=600), first[0]), "event_count"))
+        == [(1,), (4,)]
+    )
 
 
 def test_a_correction_moves_a_goal_and_a_stale_report_does_not_move_it_back(feed):
     goal = {"event_type": "Shot", "shot_detail": {"xg": 0.125, "outcome": "Goal"}}
     assert rows(feed(live.stream_match_xg, message("a", 0, **goal))) == [(1, "Alba", 1, 1, 1, 0.13)]
-    assert rows(feed(live.stream_match_xg, message("a", 0, revision=2, team="Borea", **goal))) == [(1, "Borea", 1, 1, 1, 0.13)]
+    assert (
+        rows(feed(live.stream_match_xg, message("a", 0, revision=2, team="Borea", **goal)))
+        == [(1, "Borea", 1, 1, 1, 0.13)]
+    )
     assert rows(feed(live.stream_match_xg, message("a", 0, revision=1, **goal))) == [(1, "Borea", 1, 1, 1, 0.13)]
     assert rows(feed(live.stream_match_xg, message("a", 0, revision=3))) == []
 
@@ -88,12 +102,18 @@ def test_momentum_sets_late_and_incomplete_messages_aside(spark, feed, tmp_path)
     others = [message("last moment", 0, delay=600), message("early", 0, delay=-1), message("teamless", 0, team=None)]
     assert rows(feed(live.stream_team_momentum, late, late, *others), "event_count") == [(1,)] * 3
     set_aside = first_reports.SET_ASIDE.read(Store(spark, str(tmp_path / "state" / "set_aside")).current())
-    assert sorted(rows(set_aside, "event_id", "reason")) == [("early", "not_on_time"), ("late", "not_on_time"), ("teamless", "incomplete")]
+    assert sorted(rows(set_aside, "event_id", "reason")) == [
+        ("early", "not_on_time"),
+        ("late", "not_on_time"),
+        ("teamless", "incomplete"),
+    ]
 
 
 def test_incremental_ingest_quarantines_each_unusable_delivery_once(spark, awkward_dir, tmp_path):
     for runs in (1, 3):
-        assert_matches_sql(live.incremental_ingest(spark, awkward_dir, str(tmp_path), runs), "incremental_ingest", awkward_dir)
+        assert_matches_sql(
+            live.incremental_ingest(spark, awkward_dir, str(tmp_path), runs), "incremental_ingest", awkward_dir
+        )
     quarantined = event_files.QUARANTINE.read(Store(spark, str(tmp_path)).current())
     expected = Inputs(spark, awkward_dir).deliveries.unusable().where("feed = 'events'")
     assert sorted(rows(quarantined, "delivery_id", "reason")) == sorted(rows(expected, "delivery_id", "reason"))

@@ -19,7 +19,9 @@ def delivered(tmp_path_factory):
 @pytest.fixture(scope="module")
 def cup(spark, delivered, tmp_path_factory):
     """The warehouse that results when each job reads the output of the one before."""
-    raw, export, loaded = (str(tmp_path_factory.mktemp("stage") / name) for name in ("raw files", "export", "warehouse"))
+    raw, export, loaded = (
+        str(tmp_path_factory.mktemp("stage") / name) for name in ("raw files", "export", "warehouse")
+    )
     feeds.ingest_feeds(spark, delivered, raw)
     feeds.transform_feeds(spark, raw, export)
     assert rows(warehouse.load_warehouse(spark, export, loaded)) == [(0, "loaded", 2, 5, 22, 5, 3, 4)]
@@ -52,8 +54,16 @@ def test_outcomes_come_only_from_the_types_own_object(spark, cup):
 
 def test_players_and_lineups(spark, cup):
     stored = Store(spark, cup).current()
-    assert dict(rows(stored.read("players"), "player_name", "team")) == {"Ana": "Alba", "Ben": "Alba", "Cy": "Borea", "Dee": "Borea", "Eli": "Corva"}
-    assert dict(rows(stored.read("lineups"), "player_id", "first_position")) == {1: "Forward", 2: None, 3: None, 4: None}
+    assert dict(rows(stored.read("players"), "player_name", "team")) == {
+        "Ana": "Alba",
+        "Ben": "Alba",
+        "Cy": "Borea",
+        "Dee": "Borea",
+        "Eli": "Corva",
+    }
+    assert (
+        dict(rows(stored.read("lineups"), "player_id", "first_position")) == {1: "Forward", 2: None, 3: None, 4: None}
+    )
 
 
 def test_shooting(spark, cup):
@@ -98,7 +108,11 @@ def test_the_overview_rounds_half_to_even(spark, cup):
 
 
 def test_reports_arrive_in_their_order(spark, cup):
-    assert rows(dashboard.team_xg_vs_goals(spark, cup)) == [("Borea", 2, 1.52, 1, 1), ("Alba", 1, 0.13, 1, 2), ("Corva", 1, 0.0, 0, 3)]
+    assert rows(dashboard.team_xg_vs_goals(spark, cup)) == [
+        ("Borea", 2, 1.52, 1, 1),
+        ("Alba", 1, 0.13, 1, 2),
+        ("Corva", 1, 0.0, 0, 3),
+    ]
     assert rows(dashboard.top_players_by_xg(spark, cup), "place", "player_name") == [(1, "Dee"), (2, "Cy"), (3, "Ana")]
 
 

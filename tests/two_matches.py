@@ -36,7 +36,14 @@ MATCHES = [listing(1001, "2018-06-14", "Alba", "Borea", 1, 1), listing(1002, "20
 FIRST_MATCH = [
     event(1001, 1, "Half Start", "Alba", None, {"location": None}),
     event(1001, 2, "Pass", "Alba", 1, {"pass": {"length": 25.0, "recipient": named("Ben")}}),
-    event(1001, 3, "Pass", "Alba", 2, {"pass": {"length": 25.1, "recipient": named("Ana"), "technique": named("Through Ball")}}),
+    event(
+        1001,
+        3,
+        "Pass",
+        "Alba",
+        2,
+        {"pass": {"length": 25.1, "recipient": named("Ana"), "technique": named("Through Ball")}},
+    ),
     event(1001, 4, "Shot", "Alba", 1, {"shot": {"xg": 0.105, "outcome": named("Goal")}}),
     event(1001, 5, "Pressure", "Borea", 3),
     event(1001, 6, "Pressure", "Borea", 3),
@@ -65,7 +72,12 @@ FIRST_SHEETS = [
     {
         "team_name": "Alba",
         "lineup": [
-            {"player_id": 1, "player_name": "Ana", "jersey_number": 9, "positions": [{"position": "Forward"}, {"position": "Wing"}]},
+            {
+                "player_id": 1,
+                "player_name": "Ana",
+                "jersey_number": 9,
+                "positions": [{"position": "Forward"}, {"position": "Wing"}],
+            },
             {"player_id": 2, "player_name": "Ben", "jersey_number": 8, "positions": []},
         ],
     },
@@ -80,7 +92,10 @@ SECOND_SHEETS = [
 
 def log(files: dict[str, list], first_id: int = 1) -> list[dict]:
     """A delivery log of valid files."""
-    return deliveries(*((path, json.dumps(content, indent=2, ensure_ascii=False)) for path, content in files.items()), first_id=first_id)
+    return deliveries(
+        *((path, json.dumps(content, indent=2, ensure_ascii=False)) for path, content in files.items()),
+        first_id=first_id,
+    )
 
 
 LOGS = {
