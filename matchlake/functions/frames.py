@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.numeric import total
@@ -27,10 +27,9 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def spread_by(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group for work that costs far more than its bytes suggest, which Spark would pack into too few tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle for work that costs far more than its bytes suggest, which Spark would pack into too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def tally(keys: Sequence[str], sources: Iterable[tuple[DataFrame, Mapping[str, Column]]]) -> DataFrame:

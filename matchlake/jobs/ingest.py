@@ -1,5 +1,7 @@
 """Land delivered files in the raw folder: match lists first, then the files that their matches need."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries, Feed
 from matchlake.sources.raw_folder import land_files
 
+logger = logging.getLogger(__name__)
+
 
 def _landing_report(log: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
     """For each wanted path, the delivery to land. Texts are judged where they are read and never shuffled."""
@@ -37,7 +41,8 @@ def _landing_report(log: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
 
 def _land(log: DataFrame, wanted: DataFrame, feed: Feed, raw_dir: str) -> DataFrame:
     report = written(_landing_report(log, wanted, feed))
-    land_files(log.join(report, "delivery_id", "left_semi"), raw_dir)
+    new_files = land_files(log.join(report, "delivery_id", "left_semi"), raw_dir)
+    logger.info("Landed %d new files of the %s feed in %s", new_files, feed.name, raw_dir)
     return report
 
 

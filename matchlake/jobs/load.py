@@ -59,9 +59,9 @@ def load_warehouse(lines: DataFrame, warehouse_dir: str) -> DataFrame:
             name: accepted.where(F.col("table_name") == name).select("batch_id", *table.columns)
             for name, table in TABLES.items()
         }
-        draft.replace_by_id(tables, "batch_id", sound)
+        draft.replace_by_id(tables, sound)
         reasons = statuses.where(F.col("status") != LOADED).withColumnRenamed("status", "reason")
-        draft.replace_by_id({REJECTED: lines.join(reasons, _BATCH)}, "batch_id", statuses.select(_BATCH))
+        draft.replace_by_id({REJECTED: lines.join(reasons, _BATCH)}, statuses.select(_BATCH))
         draft.replace({STATISTICS: column_statistics(draft.read_all(TABLES))})
     return _load_report(statuses, store.current())
 

@@ -12,18 +12,21 @@ from matchlake.runtime import held, written
 from matchlake.schemas import MATCHES, TABLES
 from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED, MATCH_FEED
-from matchlake.sources.store import Store
+from matchlake.sources.store import Store, Version
 
 
-def _store_with(tables: Mapping[str, DataFrame], location: str) -> Store:
-    """The store at ``location``, given a copy of any of the tables that it does not hold yet."""
-    store = Store(next(iter(tables.values())).sparkSession, location)
-    current = store.current()
-    absent = {name: rows for name, rows in tables.items() if name not in current}
-    if absent:
-        with store.publish() as draft:
-            draft.replace_by_id(absent, "match_id")
-    return store
+def _publish_updates(
+    originals: Mapping[str, DataFrame], updates: Mapping[str, DataFrame], match_ids: DataFrame, location: str
+) -> Version:
+    """Replace the stored rows of some matches. A table that is not stored yet is copied and updated in one pass."""
+    store = Store(match_ids.sparkSession, location)
+    with store.publish() as draft:
+        new_rows = {
+            name: rows if name in draft else rows.unionByName(originals[name].join(match_ids, "match_id", "left_anti"))
+            for name, rows in updates.items()
+        }
+        draft.replace_by_id(new_rows, match_ids)
+    return store.current()
 
 
 def merge_match_results(matches: DataFrame, match_log: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -31,7 +34,6 @@ def merge_match_results(matches: DataFrame, match_log: DataFrame, warehouse_dir:
 
     Returns the stored table with each row's ``change`` from ``matches``: inserted, updated or unchanged.
     """
-    store = _store_with({MATCHES.name: matches}, warehouse_dir)
     whole_row = F.struct(*MATCHES.columns)
     updates = written(
         flatten.flatten_matches(feeds.latest_files(match_log, MATCH_FEED))
@@ -40,13 +42,11 @@ def merge_match_results(matches: DataFrame, match_log: DataFrame, warehouse_dir:
         .agg(F.max_by(whole_row, F.struct("delivery_id", "position")).alias("latest"))
         .select("latest.*")
     )
-    with store.publish() as draft:
-        draft.replace_by_id({MATCHES.name: updates}, "match_id", updates.select("match_id"))
+    stored = _publish_updates({"matches": matches}, {"matches": updates}, updates.select("match_id"), warehouse_dir)
     before = F.col("before")
     change = F.when(before.isNull(), "inserted").when(before.eqNullSafe(whole_row), "unchanged").otherwise("updated")
     return (
-        store.current()
-        .read(MATCHES.name)
+        stored.read("matches")
         .join(matches.select("match_id", whole_row.alias("before")), "match_id", "left")
         .select(*MATCHES.columns, change.alias("change"))
     )
@@ -58,14 +58,13 @@ def replace_match_events(tables: Mapping[str, DataFrame], event_log: DataFrame,
     The stored tables start as copies of ``tables``. Returns, per match, its ``change`` from those
     (replaced, inserted or kept), the delivery that was taken and its stored rows.
     """
-    store = _store_with(tables, warehouse_dir)
     with held(feeds.latest_file_per_match(event_log, EVENT_FEED)) as files:
         taken = written(files.select("match_id", "delivery_id"))
         identified = flatten.flatten_events(files).where(present("event_id"))
         first_of_each = top_within(identified, ["match_id", "event_id"], ["position"], 1)
-        with held(first_of_each) as events, store.publish() as draft:
-            draft.replace_by_id(flatten.event_tables(events), "match_id", taken.select("match_id"))
-    stored, one = store.current(), F.lit(1)
+        with held(first_of_each) as events:
+            stored = _publish_updates(tables, flatten.event_tables(events), taken.select("match_id"), warehouse_dir)
+    one = F.lit(1)
     counts = {name: TABLES[name].count_name for name in tables}
     figures = tally(
         ["match_id"],

@@ -10,7 +10,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import spread_by
@@ -23,28 +23,28 @@ ship_with_tasks(__name__)
 # Cuts at the mean and this many deviations to either side are the quartiles of a bell curve.
 _QUARTILE = 0.6745
 _QUERIES_PER_BLOCK = 128
-_ROUNDING_SLACK = 1 + 1e-9
+_ROUNDING_ERROR = 1e-9
 
 
-def _nearest_in_cell(queries: pd.DataFrame, sites: pd.DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and distances of the ``count`` points nearest to each query, by distance and then id."""
+def _nearest_in_cell(queries: pd.DataFrame, sites: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Rows of ``query`` number, ``neighbour`` and ``distance``: each query's ``count`` nearest points, and ties."""
     ids = np.concatenate(sites["ids"].to_list())
     points = np.repeat(np.stack(sites["vector"]), sites["ids"].map(len), axis=0)
-    by_id = np.argsort(ids)
-    ids, points = ids[by_id], points[by_id]
-    origins = np.stack(queries["vector"])
-    found, distances = [], []
+    origins, norms, last = np.stack(queries["vector"]), (points**2).sum(axis=1), min(count, len(ids)) - 1
+    tolerance = _ROUNDING_ERROR * (norms.max() + (origins**2).sum(axis=1).max())
+    shortlists = []
     for start in range(0, len(origins), _QUERIES_PER_BLOCK):
-        block = origins[start : start + _QUERIES_PER_BLOCK]
-        apart = np.sqrt(sum(np.subtract.outer(block[:, axis], points[:, axis]) ** 2 for axis in range(block.shape[1])))
-        rows, picks, lengths = np.arange(len(block)), [], []
-        for _ in range(min(count, len(ids))):
-            picks.append(apart.argmin(axis=1))
-            lengths.append(apart[rows, picks[-1]])
-            apart[rows, picks[-1]] = np.inf
-        found.append(ids[np.column_stack(picks)])
-        distances.append(np.column_stack(lengths))
-    return np.concatenate(found), np.concatenate(distances)
+        # A matrix product ranks the points quickly but inexactly, so it only draws up a shortlist.
+        remoteness = norms - 2 * origins[start : start + _QUERIES_PER_BLOCK] @ points.T
+        cutoff = np.partition(remoteness, last, axis=1)[:, [last]] + tolerance
+        shortlists.append(np.argwhere(remoteness <= cutoff) + [start, 0])
+    query, point = np.concatenate(shortlists).T
+    distance = np.sqrt(((origins[query] - points[point]) ** 2).sum(axis=1))
+    return pd.DataFrame({"query": query, "neighbour": ids[point], "distance": distance})
+
+
+def _by_cell(rows: DataFrame) -> GroupedData:
+    return spread_by(rows, "cell").groupBy("cell")
 
 
 def _length(components: list[Column]) -> Column:
@@ -87,42 +87,54 @@ def _split_space(sites: DataFrame, axes: range, cell_size: int) -> tuple[DataFra
         sites = written(sites.join(crowded, "cell", "left").withColumns(moved).drop("widest", "diagonal"))
 
 
-def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 2000) -> DataFrame:
-    """For rows of ``id`` and ``vector``: ``id``, ``place``, ``neighbour`` and Euclidean ``distance``."""
-    axes, wanted = range(dimensions), count + 1
+def _with_radius(sites: DataFrame, count: int) -> DataFrame:
+    """Each ``site`` and ``vector`` with a ``radius`` that holds at least ``count`` points, if so many exist."""
 
-    def radii(cell: pd.DataFrame) -> pd.DataFrame:
-        _, distances = _nearest_in_cell(cell, cell, wanted)
-        radius = distances[:, -1] if distances.shape[1] == wanted else cell["reach"]
-        return pd.DataFrame({"site": cell["site"], "vector": cell["vector"], "radius": radius * _ROUNDING_SLACK})
+    def measure(cell: pd.DataFrame) -> pd.DataFrame:
+        found = _nearest_in_cell(cell, cell, count).groupby("query")["distance"].agg(["max", "size"])
+        radius = np.where(found["size"] >= count, found["max"], cell["reach"]) * (1 + _ROUNDING_ERROR)
+        return cell[["site", "vector"]].assign(radius=radius)
 
-    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        found, distances = _nearest_in_cell(visitors, cell, wanted)
-        close = distances <= visitors["radius"].to_numpy()[:, None]
-        site = np.repeat(visitors["site"].to_numpy(), close.sum(axis=1))
-        return pd.DataFrame({"site": site, "neighbour": found[close], "distance": distances[close]})
+    return _by_cell(sites).applyInPandas(measure, "site bigint, vector array<double>, radius double")
 
-    # Equal points form one site. Only its lowest ids can be anyone's neighbours, because ties go by id.
-    lowest = top_within(points, ["vector"], ["id"], wanted).groupBy("vector")
-    sites = written(lowest.agg(F.min("id").alias("site"), F.collect_list("id").alias("ids")))
-    sites, levels = _split_space(sites, axes, max(cell_size, wanted))
 
-    visitors = spread_by(sites, "cell").applyInPandas(radii, "site bigint, vector array<double>, radius double")
-    visitors = visitors.withColumn("cell", F.lit(""))
+def _visit_cells(sites: DataFrame, levels: list[DataFrame], axes: range) -> DataFrame:
+    """One row per site and ``cell`` whose box comes within the site's radius, found from the root down."""
     vector, low, high = F.col("vector"), F.col("low"), F.col("high")
     gap = _length([F.greatest(low[axis] - vector[axis], vector[axis] - high[axis], F.lit(0.0)) for axis in axes])
+    visitors = sites.withColumn("cell", F.lit(""))
     for boxes in levels:
         children = visitors.withColumnRenamed("cell", "parent").join(boxes, "parent")
         visitors = children.where(gap <= F.col("radius")).select("site", "vector", "radius", "cell")
+    return visitors
+
+
+def _best_per_site(visitors: DataFrame, sites: DataFrame, count: int) -> DataFrame:
+    """Each ``site`` with ``best``: its nearest points as an array of distance and id, in that order."""
 
+    def search(guests: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        found = _nearest_in_cell(guests, cell, count).join(guests[["site", "radius"]], on="query")
+        return found.loc[found["distance"] <= found["radius"], ["site", "neighbour", "distance"]]
+
+    # The visitors derive from the sites, so the two sides need columns that Spark can tell apart.
     residents = sites.select(*(F.col(name).alias(name) for name in ("cell", "vector", "ids")))
-    candidates = spread_by(visitors, "cell").cogroup(spread_by(residents, "cell"))
-    found = candidates.applyInPandas(search, "site bigint, neighbour bigint, distance double")
-    best = (
-        top_within(found, ["site"], ["distance", "neighbour"], wanted)
+    meetings = _by_cell(visitors).cogroup(_by_cell(residents))
+    found = meetings.applyInPandas(search, "site bigint, neighbour bigint, distance double")
+    return (
+        top_within(found, ["site"], ["distance", "neighbour"], count)
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("best"))
     )
+
+
+def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = 2000) -> DataFrame:
+    """For rows of ``id`` and ``vector``: ``id``, ``place``, ``neighbour`` and Euclidean ``distance``."""
+    axes, with_self = range(dimensions), count + 1
+    # Equal points form one site. Only its lowest ids can be anyone's neighbours, because ties go by id.
+    lowest = top_within(points, ["vector"], ["id"], with_self).groupBy("vector")
+    sites = written(lowest.agg(F.min("id").alias("site"), F.collect_list("id").alias("ids")))
+    sites, levels = _split_space(sites, axes, max(cell_size, with_self))
+    best = _best_per_site(_visit_cells(_with_radius(sites, with_self), levels, axes), sites, with_self)
     others = F.slice(F.filter("best", lambda entry: entry["neighbour"] != F.col("id")), 1, count)
     return (
         points.join(sites.select("site", "vector").join(best, "site"), "vector")

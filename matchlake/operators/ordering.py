@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchlake.functions.frames import spread_by
 from matchlake.functions.numeric import or_zero
 from matchlake.operators.skew import split_hot_groups
 from matchlake.runtime import checkpointed
@@ -150,7 +151,8 @@ class OrderedGroups:
         ordinary = self.ordinary.withColumn(name, local(Window.partitionBy(*self.keys).orderBy(*self.order)))
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        sliced = self.hot.withColumn(name, local(Window.partitionBy(_GROUP, _SLICE).orderBy(_SERIAL)))
+        within_slice = local(Window.partitionBy(_GROUP, _SLICE).orderBy(_SERIAL))
+        sliced = spread_by(self.hot, _GROUP, _SLICE).withColumn(name, within_slice)
         carried = sliced.join(carries(self.hot), [_GROUP, _SLICE]).withColumn(name, combined)
         return replace(self, ordinary=ordinary, hot=carried.drop(_CARRY))
 

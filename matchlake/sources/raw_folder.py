@@ -1,12 +1,13 @@
 """The raw folder: feed files stored exactly as delivered, each under its own path."""
 
 import posixpath
-import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.runtime import ship_with_tasks
@@ -17,28 +18,34 @@ from matchlake.sources.files import Folder
 ship_with_tasks(__name__)
 
 
-def _write_missing(root_uri: str, files: Iterator[Row]) -> None:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(quote(root_uri, safe=":/@"))
-    for file in files:
-        target = posixpath.join(root, file.file_path)
-        if file_system.get_file_info(target).type != pyarrow.fs.FileType.NotFound:
-            continue
-        folder = posixpath.dirname(target)
-        partial = posixpath.join(folder, f".{uuid.uuid4().hex}.partial")
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(partial) as stream:
-            stream.write(file.json_text.encode())
-        file_system.move(partial, target)
+def _write_if_absent(file_system: pyarrow.fs.FileSystem, target: str, text: pa.StringScalar) -> bool:
+    if file_system.get_file_info(target).type != pyarrow.fs.FileType.NotFound:
+        return False
+    folder, name = posixpath.split(target)
+    # Attempts that run side by side use different names, while a rerun takes over what a stopped run left.
+    partial = posixpath.join(folder, f".{name}.attempt{TaskContext.get().attemptNumber()}")
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(partial) as stream:
+        stream.write(text.as_buffer())
+    file_system.move(partial, target)
+    return True
 
 
-def land_files(files: DataFrame, raw_dir: str) -> None:
-    """Write each ``json_text`` as UTF-8 under its ``file_path``, from the executors.
+def land_files(files: DataFrame, raw_dir: str) -> int:
+    """Write each ``json_text`` as UTF-8 under its ``file_path``, from the executors, and count the new files.
 
     Existing files stay as they are. A new file gets its name only when it is complete, so a task that is
     lost or run twice leaves nothing half-written where a reader would look.
     """
-    root_uri = Folder(files.sparkSession, raw_dir).uri
-    files.select("file_path", "json_text").foreachPartition(lambda rows: _write_missing(root_uri, rows))
+    root_uri = quote(Folder(files.sparkSession, raw_dir).uri, safe=":/@")
+
+    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        for batch in batches:
+            is_new = [_write_if_absent(file_system, f"{root}/{path}", text) for path, text in zip(*batch.columns)]
+            yield pa.record_batch({"is_new": pa.array(is_new, pa.bool_())})
+
+    return files.select("file_path", "json_text").mapInArrow(land, "is_new boolean").where("is_new").count()
 
 
 def read_raw_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:

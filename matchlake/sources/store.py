@@ -10,6 +10,7 @@ simply run again. Nothing is overwritten or deleted. A store has one writer at a
 """
 
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -25,14 +26,11 @@ from matchlake.sources.files import Folder
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
-# Tables that are updated by id are kept in buckets of neighbouring ids, so an update rewrites few of them.
-_BUCKET = "id_bucket"
-_BUCKETS = 256
-_NEIGHBOURING_IDS = 1024
 
-
-def _bucket_of(id_column: str) -> Column:
-    return F.pmod(F.floor(F.coalesce(id_column, F.lit(0)) / _NEIGHBOURING_IDS), F.lit(_BUCKETS))
+def _is_in_files(files: Iterable[str]) -> Column:
+    """Whether a row comes from one of the files. Spark decides this for each file without opening it."""
+    names = ", ".join(f"'{posixpath.basename(file)}'" for file in files)
+    return F.expr(f"_metadata.file_name IN ({names})")
 
 
 def _version_file(number: int) -> str:
@@ -57,10 +55,15 @@ class Version:
         """The folders of a table, oldest first and relative to the store."""
         return self.tables[name]["folders"] if name in self else []
 
+    def retired_files(self, name: str) -> list[str]:
+        """The files in a table's folders that an update has rewritten, and that readers skip."""
+        return self.tables[name]["retired"] if name in self else []
+
     def location(self, name: str) -> str:
         """The full path of a table that was written in one piece."""
-        (folder,) = self.folders(name)
-        return self.root.path(folder)
+        if len(self.folders(name)) != 1:
+            raise ValueError(f"The table {name!r} in {self.root.uri} is not stored in a single folder.")
+        return self.root.path(self.folders(name)[0])
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name."""
@@ -75,7 +78,8 @@ class Version:
         paths = [self.root.path(folder) for folder in (table["folders"] if folders is None else folders)]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(paths, table["format"], schema, **_FORMAT_OPTIONS[table["format"]])
+        rows = self.spark.read.load(paths, table["format"], schema, **_FORMAT_OPTIONS[table["format"]])
+        return rows.where(~_is_in_files(table["retired"])) if table["retired"] else rows
 
 
 class Draft(Version):
@@ -101,13 +105,12 @@ class Draft(Version):
         folder = self.new_folder(name)
         options = _FORMAT_OPTIONS[file_format]
         rows.write.save(self.root.path(folder), file_format, partitionBy=partition_by, **options)
-        written = [folder]
-        if partition_by == _BUCKET:
-            written = [f"{folder}/{child}" for child in self.root.list(folder) if child.startswith(_BUCKET)]
+        kept = [older for older in self.folders(name) if older not in instead_of]
         self.tables[name] = {
             "format": file_format,
-            "schema": rows.drop(_BUCKET).schema.jsonValue(),
-            "folders": [kept for kept in self.folders(name) if kept not in instead_of] + written,
+            "schema": rows.schema.jsonValue(),
+            "folders": [*kept, folder],
+            "retired": [file for file in self.retired_files(name) if posixpath.dirname(file) in kept],
         }
 
     def replace(self, tables: Mapping[str, DataFrame], formats: Mapping[str, str] | None = None) -> None:
@@ -118,23 +121,21 @@ class Draft(Version):
 
         in_parallel(self.spark, rewrite, tables)
 
-    def replace_by_id(
-        self, tables: Mapping[str, DataFrame], id_column: str, ids: DataFrame | None = None
-    ) -> None:
-        """Replace the rows that have one of the given ``ids``, or all rows, rewriting only their buckets."""
-        untouched: tuple[str, ...] = ()
-        if ids is not None and any(map(self.folders, tables)):
-            touched = {row[0] for row in ids.select(_bucket_of(id_column)).distinct().collect()}
-            untouched = tuple(f"/{_BUCKET}={bucket}" for bucket in range(_BUCKETS) if bucket not in touched)
+    def replace_by_id(self, tables: Mapping[str, DataFrame], ids: DataFrame) -> None:
+        """In several tables, replace the rows that match ``ids``. Only the files that hold such rows are rewritten."""
 
         def rewrite(name: str) -> None:
-            stale = [folder for folder in self.folders(name) if not folder.endswith(untouched)]
-            rows = tables[name].withColumn(_BUCKET, _bucket_of(id_column)).hint("rebalance", _BUCKET)
-            if stale and ids is not None:
-                # These rows are read bucket by bucket, so they need no shuffle to be written that way.
-                kept = self.read(name, stale).join(ids, id_column, "left_anti")
-                rows = rows.unionByName(kept.withColumn(_BUCKET, _bucket_of(id_column)), allowMissingColumns=True)
-            self.write(name, rows, stale, partition_by=_BUCKET)
+            if name not in self:
+                self.write(name, tables[name])
+                return
+            stored = self.read(name)
+            located = stored.select(*ids.columns, F.substring_index("_metadata.file_path", "/", -3).alias("file"))
+            stale = [
+                row.file for row in located.join(ids, ids.columns, "left_semi").select("file").distinct().collect()
+            ]
+            kept = stored.where(_is_in_files(stale)).join(ids, ids.columns, "left_anti") if stale else stored.limit(0)
+            self.write(name, tables[name].unionByName(kept, allowMissingColumns=True))
+            self.tables[name]["retired"] += stale
 
         in_parallel(self.spark, rewrite, tables)
 
@@ -161,12 +162,14 @@ class Store:
         """The latest complete version."""
         return Version(self.spark, self.root, self._latest_number())
 
-    def unused_folders(self) -> list[str]:
-        """Table folders that the current version does not need. They may be expired once no job uses them."""
-        version = self.current()
-        needed = {"/".join(folder.split("/")[:2]) for name in version.tables for folder in version.folders(name)}
-        existing = (f"{name}/{child}" for name in version.tables for child in self.root.list(name))
-        return [self.root.path(folder) for folder in existing if folder not in needed]
+    def unused_paths(self) -> list[str]:
+        """Table folders and files that the current version does not need. Expire them once no job uses them."""
+        version, unused = self.current(), []
+        for name in version.tables:
+            folders = (f"{name}/{child}" for child in self.root.list(name))
+            unused += [folder for folder in folders if folder not in version.folders(name)]
+            unused += version.retired_files(name)
+        return [self.root.path(path) for path in unused]
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:

@@ -1,7 +1,9 @@
 """Live tables built on each event's first report (revision 0), however often it is repeated."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,8 +48,15 @@ def _is_on_time() -> Column:
 
 def _once_each(on_time: DataFrame, reordering: timedelta) -> DataFrame:
     """Drop repeats with bounded state. An on-time message that keeps its turn is never behind the watermark."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Streaming deduplication has no step before its shuffle, so a flood of copies would hit one task."""
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
     lag = f"{(MAX_DELAY + reordering).total_seconds() + 1:.0f} seconds"
-    return on_time.withWatermark("occurred_at", lag).dropDuplicates(["event_id", "occurred_at"])
+    thinned = on_time.mapInArrow(thin_out, on_time.schema)
+    return thinned.withWatermark("occurred_at", lag).dropDuplicates(["event_id", "occurred_at"])
 
 
 def follow_pressing(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

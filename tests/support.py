@@ -177,16 +177,9 @@ class Crash(Exception):
     """Stands for the end of the process."""
 
 
-def crash_before_publishing(version: int | None = None):
+def crash_before_publishing():
     """Within the block, a job dies when it has written its data but not yet the version that lists it."""
-    create = Folder.create_text
-
-    def dying(folder: Folder, name: str, text: str) -> None:
-        if version is None or int(Path(name).stem) == version:
-            raise Crash
-        create(folder, name, text)
-
-    return patch.object(Folder, "create_text", dying)
+    return patch.object(Folder, "create_text", side_effect=Crash)
 
 
 def crash_after_publishing():

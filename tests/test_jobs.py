@@ -14,7 +14,7 @@ from matchlake.plans import feeds, warehouse
 from matchlake.schemas import MATCHES, TABLES
 from matchlake.sources import jdbc
 from matchlake.sources.catalog import CatalogDatabase
-from matchlake.sources.inputs import LOG_DATASETS, Inputs
+from matchlake.sources.inputs import LOG_DATASETS, TABLE_DATASETS, Inputs
 from matchlake.sources.store import Store
 from tests.awkward_data import csv_lines, staged
 from tests.support import (
@@ -214,10 +214,13 @@ def test_a_dataset_with_a_broken_key_is_not_published(spark, tmp_path, target):
 
 
 @pytest.mark.parametrize("plan", [warehouse.merge_match_results, warehouse.replace_match_events])
-def test_updates_can_be_repeated_after_a_crash_and_after_success(spark, awkward_dir, target, plan):
-    with pytest.raises(Crash), crash_before_publishing(version=2):
+def test_updates_can_be_repeated_after_a_crash_and_after_success(spark, awkward_dir, tmp_path, target, plan):
+    without_deliveries = {dataset: read_records(awkward_dir, dataset) for dataset in TABLE_DATASETS.values()}
+    plan(spark, write_data(tmp_path / "earlier", **without_deliveries), target)
+    with pytest.raises(Crash), crash_before_publishing():
         plan(spark, awkward_dir, target)
     interrupted = Store(spark, target).current()
+    assert interrupted.number == 1
     for name in interrupted.tables:
         assert_same_rows(rows(interrupted.read(name)), rows(Inputs(spark, awkward_dir).table(name)))
     for _ in range(2):

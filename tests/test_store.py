@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.sources.store import Store
 from matchlake.streaming.runner import LiveTable, summed_by
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 
 @pytest.fixture
@@ -36,13 +36,12 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, store):
 
 
 def test_folders_of_old_versions_are_listed_as_unused(spark, store):
-    written = []
+    locations = []
     for _ in range(2):
         with store.publish() as draft:
-            draft.replace_by_id({"numbers": spark.range(2)}, "id")
-        written.append(store.current().location("numbers"))
-    (unused,) = store.unused_folders()
-    assert written[0].startswith(unused) and not written[1].startswith(unused)
+            draft.replace({"numbers": spark.range(2)})
+        locations.append(store.current().location("numbers"))
+    assert store.unused_paths() == locations[:1]
 
 
 def test_the_slower_of_two_writers_fails(store):
@@ -65,26 +64,19 @@ def test_an_unpublished_table_is_reported(store):
         store.current().read("matches")
 
 
-def test_an_update_by_id_rewrites_only_its_bucket(spark, store):
-    def table(*records):
-        return spark.createDataFrame(list(records), "id long, value string")
+def test_an_update_by_id_rewrites_only_the_files_that_it_touches(spark, store):
+    def file_of(value, *ids):
+        return spark.createDataFrame([(number, value) for number in ids], "id long, value string").coalesce(1)
 
     with store.publish() as draft:
-        draft.replace_by_id(
-            {"t": table((1, "old"), (2, "old"), (3, "old"), (None, "old"), (5000, "old"), (9000, "old"))}, "id"
-        )
-    before = set(store.current().folders("t"))
-    with store.publish() as draft:
-        draft.replace_by_id({"t": table((1, "new"), (1, "newer"))}, "id", spark.range(1, 3))
-    assert len(before) == 3 and len(before & set(store.current().folders("t"))) == 2
-    assert set(rows(store.current().read("t"))) == {
-        (1, "new"),
-        (1, "newer"),
-        (3, "old"),
-        (None, "old"),
-        (5000, "old"),
-        (9000, "old"),
-    }
+        draft.write("t", file_of("old", 1, 2, 3, None))
+        draft.write("t", file_of("old", 8, 9))
+    for value in ("new", "newer"):
+        with store.publish() as draft:
+            draft.replace_by_id({"t": file_of(value, 1, 1)}, spark.range(1, 3))
+    expected = [(1, "newer"), (1, "newer"), (3, "old"), (None, "old"), (8, "old"), (9, "old")]
+    assert_same_rows(rows(store.current().read("t")), expected)
+    assert set(rows(spark.read.parquet(*store.unused_paths()), "id")) == {(1,), (2,), (3,), (None,)}
 
 
 def test_a_live_table_merges_its_folders_without_changing_its_content(spark, store):
