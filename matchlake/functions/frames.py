@@ -15,6 +15,11 @@ def present(*columns: str) -> Column:
     return reduce(and_, (F.col(column).isNotNull() for column in columns))
 
 
+def evaluated_once(costly: Column) -> Column:
+    """``costly`` for use in ``withColumn``, as a generator. Spark would copy a plain column into each filter on it."""
+    return F.explode(F.array(costly))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

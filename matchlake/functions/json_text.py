@@ -7,25 +7,29 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
 
 
-def _sole_value(text: Column) -> Column:
-    """An array that starts with the value of ``text``; null unless all of it is exactly one JSON value.
+def _sole_value(text: Column, value_type: str, marker: Column) -> Column:
+    """An array that starts with the value of ``text``; null unless all of it is one JSON value of that type.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as the
-    first item of a pair whose second item is its own checksum, which only a clean parse arrives at.
+    first item of a pair. The second is a marker made from its checksum, which only a clean parse arrives at.
     """
-    checksum = F.xxhash64(text).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")), "array<string>", _STRICT)
-    return F.get(F.filter(F.array(pair), lambda items: F.slice(items, 2, 2) == F.array(checksum)), 0)
+    ending = F.substr(F.to_json(F.array(marker)), F.lit(2))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), ending), f"array<{value_type}>", _STRICT)
+    return F.get(F.filter(F.array(pair), lambda items: F.slice(items, 2, 2) == F.array(marker)), 0)
+
+
+def _checksum(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def is_json(text: Column) -> Column:
     """Whether the whole text is valid JSON."""
-    return _sole_value(text).isNotNull()
+    return _sole_value(text, "string", _checksum(text)).isNotNull()
 
 
-def compact_array(text: Column) -> Column:
-    """The text without its indentation if it is a valid JSON array, else null."""
-    return F.when(text.rlike(r"\A\s*\["), F.get(_sole_value(text), 0))
+def array_elements(text: Column) -> Column:
+    """The elements of a valid JSON array as texts without indentation or needless escapes; else null."""
+    return F.get(_sole_value(text, "array<string>", F.array(_checksum(text))), 0)
 
 
 def same_json(left: Column, right: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present, union_all
-from matchlake.functions.json_text import compact_array
+from matchlake.functions.json_text import array_elements
 from matchlake.functions.numeric import or_zero
 from matchlake.operators import flatten
 from matchlake.runtime import in_parallel, written
@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 def _landing_report(log: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
     """For each wanted path, the delivery to land. Texts are judged where they are read and never shuffled."""
-    records = F.json_array_length(compact_array(F.col("json_text"))).cast("bigint")
+    records = F.array_size(array_elements(F.col("json_text"))).cast("bigint")
     delivered = (
         log.select("file_path", "delivery_id", records.alias("records"))
         .groupBy("file_path")

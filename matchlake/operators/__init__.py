@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no input or output location."""
+"""Transformations from DataFrames to DataFrames. They know no input or output location.
+
+Most are lazy. Those that rank, iterate or look for hot groups run Spark jobs when they are called, and keep
+intermediate results in the shared scratch space.
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import union_all
-from matchlake.functions.json_text import compact_array, same_json
+from matchlake.functions.json_text import array_elements, same_json
 from matchlake.functions.text import empty_to_null
 from matchlake.operators import flatten
 from matchlake.operators.skew import with_group_summary
@@ -18,7 +18,7 @@ def inspect_deliveries(log: DataFrame, feed: Feed) -> DataFrame:
     A usable delivery is reduced to its number of ``records`` and a ``digest`` of its text. An unusable one
     keeps its text and gets a ``problem``.
     """
-    size = F.when(feed.is_well_named(), F.json_array_length(compact_array(F.col("json_text"))))
+    size = F.when(feed.is_well_named(), F.array_size(array_elements(F.col("json_text"))))
     usable = F.col("records").isNotNull()
     return log.withColumn("records", size).withColumns(
         {
@@ -88,20 +88,20 @@ def field_census(event_files: DataFrame) -> DataFrame:
 def revision_diff(event_log: DataFrame) -> DataFrame:
     """The events that were added, removed or changed between each file's first and last valid delivery."""
     ends = (
-        feeds.with_documents(event_log, EVENT_FEED)
+        feeds.with_elements(event_log, EVENT_FEED)
         .groupBy("file_path")
         .agg(
-            feeds.valid_delivery(F.min_by)["document"].alias("old"),
-            feeds.valid_delivery(F.max_by)["document"].alias("new"),
+            feeds.valid_delivery(F.min_by)["elements"].alias("old"),
+            feeds.valid_delivery(F.max_by)["elements"].alias("new"),
         )
     )
-    revised = ends.where(F.col("old") != F.col("new")).unpivot("file_path", ["old", "new"], "version", "document")
-    events = flatten.records(revised, "string").withColumn(
-        "event_id", empty_to_null(F.from_json("record", "id string")["id"])
+    revised = ends.where(F.col("old") != F.col("new")).unpivot("file_path", ["old", "new"], "version", "elements")
+    events = flatten.elements(revised).withColumn(
+        "event_id", empty_to_null(F.from_json("text", "id string")["id"])
     )
 
     def first_element(version: str) -> Column:
-        return F.min_by("record", F.when(F.col("version") == version, F.col("position"))).alias(version)
+        return F.min_by("text", F.when(F.col("version") == version, F.col("position"))).alias(version)
 
     def xg(version: str) -> Column:
         field = flatten.xg_field(event_log)

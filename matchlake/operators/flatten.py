@@ -1,8 +1,8 @@
 """From feed files to flat rows.
 
-The input is one row per file, as ``sources.feeds`` picks them. Each document is parsed with a declared
+The input is one row per file, as ``sources.feeds`` picks them. Each element is parsed with a declared
 schema, so unknown fields are skipped. Missing values and empty text become null. Every row keeps its
-``file_path``, ``delivery_id`` and ``position``, so that later steps can tell which of two rows came first.
+file's columns and its ``position``, so that later steps can tell which of two rows came first.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.football import PASS, SHOT, THROUGH_BALL
+from matchlake.functions.frames import evaluated_once
 from matchlake.functions.text import empty_to_null, parse_as
 from matchlake.schemas import EVENTS, PASSES, SHOTS, Table
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED
@@ -49,17 +50,25 @@ def xg_field(files: DataFrame) -> str:
     return f"`{files.sparkSession.conf.get(XG_FIELD_SETTING, 'xg')}`"
 
 
-def _parsed(element_type: str) -> Column:
-    return F.from_json("document", f"array<{element_type}>")
+def elements(files: DataFrame) -> DataFrame:
+    """One row per array element: the file's columns, ``position`` from 0 and the element's JSON ``text``."""
+    # The outer form keeps Spark from guarding the explode with a filter that would validate each file again.
+    items = files.select("*", F.posexplode_outer("elements").alias("position", "text"))
+    return items.where(F.col("position").isNotNull()).drop("elements")
 
 
-def _exploded(files: DataFrame, elements: Column) -> DataFrame:
-    return files.select("*", F.posexplode(elements).alias("position", "record")).drop("document")
+def _with_record(items: DataFrame, element_type: str) -> DataFrame:
+    return items.withColumn("record", evaluated_once(F.from_json("text", element_type)))
 
 
 def records(files: DataFrame, element_type: str) -> DataFrame:
-    """One row per array element: the file's columns, ``position`` from 0 and the parsed ``record``."""
-    return _exploded(files, _parsed(element_type))
+    """The ``elements``, each parsed into a ``record`` on its own, so that an odd one cannot cost the others."""
+    return _with_record(elements(files), element_type).drop("text")
+
+
+def _mentions(word: str) -> Column:
+    """A cheap test that spares most elements a parse. Their text is normalised, so no escape hides a word."""
+    return F.col("text").contains(f'"{word}"')
 
 
 def _text(field: str) -> Column:
@@ -124,21 +133,9 @@ def outcome_name(payload: Column) -> Column:
     return empty_to_null(F.try_variant_get(payload, "$.outcome.name", "string"))
 
 
-def flatten_events(files: DataFrame, with_outcome: bool = True) -> DataFrame:
-    """One row per event with the columns of ``events``, ``shots`` and ``passes``.
-
-    ``is_shot`` and ``is_pass`` mark the events that have both the type and its details. The general
-    ``outcome`` costs a second parse, which ``with_outcome=False`` saves.
-    """
-    xg = xg_field(files)
-    typed = _parsed(f"struct<{_EVENT_FIELDS.format(xg=xg)}>")
-    if with_outcome:
-        both = _exploded(files, F.arrays_zip(typed.alias("typed"), _parsed(ANY_FIELDS).alias("fields")))
-        payload = F.try_element_at("record.fields", payload_key(F.col("record.typed.type.name")))
-        events = both.withColumns({"outcome": outcome_name(payload), "record": F.col("record.typed")})
-    else:
-        events = _exploded(files, typed)
-    event_type = F.col("record.type.name")
+def _event_rows(items: DataFrame) -> DataFrame:
+    xg, event_type = xg_field(items), F.col("record.type.name")
+    own_details = F.try_element_at(F.from_json("text", ANY_FIELDS), payload_key(event_type))
     columns = {
         "event_id": _text("id"),
         "event_index": F.col("record.index"),
@@ -151,6 +148,7 @@ def flatten_events(files: DataFrame, with_outcome: bool = True) -> DataFrame:
         "player_id": F.col("record.player.id"),
         "player_name": _text("player.name"),
         **split_location("record.location"),
+        "outcome": F.when(_mentions("outcome"), outcome_name(own_details)),
         "is_shot": event_type.eqNullSafe(SHOT) & F.col("record.shot").isNotNull(),
         "xg": F.col(f"record.shot.{xg}"),
         "shot_outcome": _text("shot.outcome.name"),
@@ -164,7 +162,26 @@ def flatten_events(files: DataFrame, with_outcome: bool = True) -> DataFrame:
         "pass_through_ball": F.col("record.pass.technique.name").eqNullSafe(THROUGH_BALL),
         "pass_switch": F.col("record.pass.switch").eqNullSafe(True),
     }
-    return events.withColumns(columns).drop("record")
+    events = _with_record(items, f"struct<{_EVENT_FIELDS.format(xg=xg)}>")
+    return events.withColumns(columns).drop("text", "record")
+
+
+def flatten_events(files: DataFrame) -> DataFrame:
+    """One row per event with the columns of ``events``, ``shots`` and ``passes``.
+
+    ``is_shot`` and ``is_pass`` mark the events that have both the type and its details, even empty ones.
+    """
+    return _event_rows(elements(files))
+
+
+def extract_shots(files: DataFrame) -> DataFrame:
+    """The rows of the shots table alone."""
+    return _event_rows(elements(files).where(_mentions(SHOT))).where("is_shot").select(SHOTS.columns)
+
+
+def extract_passes(files: DataFrame) -> DataFrame:
+    """The rows of the passes table alone."""
+    return _event_rows(elements(files).where(_mentions(PASS))).where("is_pass").select(PASSES.columns)
 
 
 def flatten_lineups(files: DataFrame) -> DataFrame:

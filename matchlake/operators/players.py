@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions import football
@@ -17,6 +17,8 @@ from matchlake.operators.skew import with_group_summary
 from matchlake.runtime import checkpointed
 from matchlake.schemas import EVENTS, PLAYER, PLAYERS
 
+_FILE = ["file_path", "match_id"]
+
 
 def distinct_players(events: DataFrame) -> DataFrame:
     """The players table: each id with the name and team of its first event, whatever the order of the rows."""
@@ -109,18 +111,16 @@ def player_profile(lineups: DataFrame, shots: DataFrame, passes: DataFrame, even
 def _player_moments(event_files: DataFrame) -> DataFrame:
     """One row per ``moment`` at which a player ``enters``, ``leaves`` or ``shoots``, with the file's last minute."""
     xg = flatten.xg_field(event_files)
-    schema = f"""array<struct<
+    fields = f"""
         period: int, minute: int, type: struct<name: string>, player: struct<id: bigint>,
         shot: struct<{xg}: double>, substitution: struct<replacement: struct<id: bigint>>,
-        tactics: struct<lineup: array<struct<player: struct<id: bigint>>>>>>"""
-    in_play = F.filter(
-        F.from_json("document", schema),
-        lambda event: event["period"].between(1, football.SHOOTOUT_PERIOD - 1) & event["minute"].isNotNull(),
-    )
+        tactics: struct<lineup: array<struct<player: struct<id: bigint>>>>
+    """
     events = (
-        event_files.select("file_path", in_play.alias("events"))
-        .select("file_path", F.array_max("events.minute").alias("last_minute"), "events")
-        .select("file_path", "last_minute", F.inline_outer("events"))
+        flatten.records(event_files, f"struct<{fields}>")
+        .select(*_FILE, "record.*")
+        .where(F.col("period").between(1, football.SHOOTOUT_PERIOD - 1) & present("minute"))
+        .withColumn("last_minute", F.max("minute").over(Window.partitionBy(*_FILE)))
     )
 
     def moment(kind: str, player_id: Column, minute: Column) -> Column:
@@ -135,7 +135,7 @@ def _player_moments(event_files: DataFrame) -> DataFrame:
         .when((kind == football.SHOT) & present("shot"), F.array(moment("shoots", player, minute)))
     )
     started = (kind == football.STARTING_ELEVEN).alias("started")
-    return events.select("file_path", "last_minute", started, F.col(f"shot.{xg}").alias("xg"), F.inline(moments))
+    return events.select(*_FILE, "last_minute", started, F.col(f"shot.{xg}").alias("xg"), F.inline(moments))
 
 
 def player_per_90(event_files: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def player_per_90(event_files: DataFrame) -> DataFrame:
     appearances = (
         _player_moments(event_files)
         .where(present("player_id"))
-        .groupBy("file_path", "last_minute", "player_id")
+        .groupBy(*_FILE, "last_minute", "player_id")
         .agg(
             F.when(F.bool_or("started"), 0).otherwise(F.min(during("enters", "at"))).alias("entered"),
             F.coalesce(F.min(during("leaves", "at")), "last_minute").alias("left"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.csv_text import split_cells
+from matchlake.functions.frames import evaluated_once
 from matchlake.functions.text import parse_as
 from matchlake.schemas import TABLES, Table
 
@@ -28,8 +29,7 @@ def _cells(lines: DataFrame, tables: Collection[Table]) -> DataFrame:
     return (
         lines.where(known & (F.col("line_no") > 1))
         .withColumn("table_name", F.substring_index("file_name", ".", 1))
-        # As a generator the split runs once; in a projection, each later filter would repeat it.
-        .withColumn("cells", F.explode(F.array(split_cells(F.col("csv_text")))))
+        .withColumn("cells", evaluated_once(split_cells(F.col("csv_text"))))
         .withColumn("has_all_cells", F.array_size("cells").eqNullSafe(widths))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.jobs import audit, ingest, transform
 from matchlake.operators import feed_checks, flatten
 from matchlake.runtime import scratch_folder
-from matchlake.schemas import EVENTS, LINEUPS, MATCHES, PASSES, SHOTS
+from matchlake.schemas import EVENTS, LINEUPS, MATCHES
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Feed, first_files, of_season
 from matchlake.sources.inputs import Inputs
 
@@ -43,14 +43,12 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered events that are shots, with their details."""
-    events = flatten.flatten_events(_files(spark, data_dir, EVENT_FEED), with_outcome=False)
-    return events.where("is_shot").select(SHOTS.columns)
+    return flatten.extract_shots(_files(spark, data_dir, EVENT_FEED))
 
 
 def extract_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered events that are passes, with their details."""
-    events = flatten.flatten_events(_files(spark, data_dir, EVENT_FEED), with_outcome=False)
-    return events.where("is_pass").select(PASSES.columns)
+    return flatten.extract_passes(_files(spark, data_dir, EVENT_FEED))
 
 
 def flatten_lineups(spark: SparkSession, data_dir: str) -> DataFrame:

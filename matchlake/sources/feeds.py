@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import union_all
-from matchlake.functions.json_text import compact_array, is_json
+from matchlake.functions.json_text import array_elements, is_json
 
 # The table in which jobs keep the deliveries that they cannot use.
 QUARANTINED_FILES = "quarantined_files"
@@ -85,26 +85,26 @@ def unusable_deliveries(log: DataFrame, feed: Feed) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def with_documents(log: DataFrame, feed: Feed) -> DataFrame:
-    """Well-named deliveries with their ids and ``document``: the JSON array, or null if it is not valid."""
+def with_elements(log: DataFrame, feed: Feed) -> DataFrame:
+    """Well-named deliveries with their ids and ``elements``, which are null unless the text is a valid array."""
     named = log.where(feed.is_well_named())
-    return named.withColumns({**feed.ids(), "document": compact_array(F.col("json_text"))}).drop("json_text")
+    return named.withColumns({**feed.ids(), "elements": array_elements(F.col("json_text"))}).drop("json_text")
 
 
 def valid_delivery(pick: Callable[[Column, Column], Column]) -> Column:
     """An aggregate: a struct of the valid delivery that ``F.min_by`` or ``F.max_by`` picks, or null."""
-    order = F.when(F.col("document").isNotNull(), F.col("delivery_id"))
-    return pick(F.struct("file_path", "delivery_id", "document"), order)
+    order = F.when(F.col("elements").isNotNull(), F.col("delivery_id"))
+    return pick(F.struct("delivery_id", "elements"), order)
 
 
 def _one_file_each(log: DataFrame, feed: Feed, keys: list[str], delivery: Column) -> DataFrame:
     """Each task keeps one candidate per key before the shuffle, however often a file was sent again."""
-    picked = with_documents(log, feed).groupBy(*keys).agg(delivery.alias("picked"))
-    return picked.where(F.col("picked").isNotNull()).select(*feed.path_ids, "picked.*")
+    picked = with_elements(log, feed).groupBy(*keys).agg(delivery.alias("picked"))
+    return picked.where(F.col("picked").isNotNull()).select(*keys, "picked.*")
 
 
 def first_files(log: DataFrame, feed: Feed) -> DataFrame:
-    """Each path's first valid delivery: the feed's ids, ``file_path``, ``delivery_id`` and ``document``."""
+    """Each path's first valid delivery: the feed's ids, ``file_path``, ``delivery_id`` and ``elements``."""
     return _one_file_each(log, feed, ["file_path", *feed.path_ids], valid_delivery(F.min_by))
 
 

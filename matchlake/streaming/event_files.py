@@ -16,7 +16,8 @@ from matchlake.streaming.runner import LiveTable, add_together, follow, latest_b
 TAKEN = LiveTable("taken_files")
 QUARANTINE = LiveTable(feeds.QUARANTINED_FILES, latest_by(["delivery_id"], "delivery_id"))
 
-_FILES_PER_PART = 1000
+# A row of a delivery log is a whole file, so a reader can hold only a few of them at a time.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "64"}
 
 
 def follow_event_files(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -54,7 +55,7 @@ def backfill(log: DataFrame, store: Store, runs: int = 2) -> None:
     remaining = log
     for end in ends or [0]:
         due = F.col("delivery_id") <= end
-        remaining.where(due).write.option("maxRecordsPerFile", _FILES_PER_PART).parquet(inbox, mode="append")
+        remaining.where(due).write.options(**_SMALL_ROW_GROUPS).parquet(inbox, mode="append")
         remaining = log.where(~due)
         follow_event_files(store.spark.readStream.schema(DELIVERY_LOG).parquet(inbox), store).awaitTermination()
 

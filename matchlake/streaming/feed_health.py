@@ -39,8 +39,8 @@ def follow_readiness(streams: Deliveries, store: Store, every: str | None = None
     """Keep, per match, when each feed first delivered it validly, and when the last of the three did."""
     arrivals = []
     for feed, stream in streams.by_feed().items():
-        files = feeds.with_documents(stream, feed)
-        matches = flatten.match_listings(files) if feed is MATCH_FEED else files.where(present("document"))
+        files = feeds.with_elements(stream, feed)
+        matches = flatten.match_listings(files) if feed is MATCH_FEED else files.where(present("elements"))
         arrivals.append(matches.select("match_id", F.col("landed_at").alias(_ARRIVALS[feed])))
     return follow(union_all(arrivals), store, lambda batch, draft: READINESS.add(draft, READINESS.merge(batch)), every)
 

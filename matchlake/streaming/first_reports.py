@@ -147,6 +147,7 @@ def follow_spells(
     with the stored spells that it can reach, which it withdraws, so the spell in progress is visible too.
     """
     usable = _first_reports(messages).where(present("match_id") & _is_on_time())
+    # Rebuilding the time sheds its watermark tag, which has no place in the stored table.
     moment = F.timestamp_micros(F.unix_micros("occurred_at"))
     events = _once_each(usable.select("event_id", "occurred_at", "match_id", "event_type"), reordering).select(
         "match_id",

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchlake.functions.csv_text import join_cells, split_cells
-from matchlake.functions.json_text import compact_array, is_json, same_json
+from matchlake.functions.json_text import array_elements, is_json, same_json
 from matchlake.functions.names import folded_name
 from matchlake.functions.numeric import percent
 from matchlake.functions.text import parse_as
@@ -91,7 +91,7 @@ def test_only_a_whole_valid_text_is_json(spark):
         "[1]]",
         "[1],[2]",
         '[1],"x":[2]',
-        "[1],0]",
+        "[1],0]", '[{"a": [1}]',
         "['a']",
         "[NaN]",
         "[01]",
@@ -101,11 +101,11 @@ def test_only_a_whole_valid_text_is_json(spark):
         "",
         None,
     ]
-    other_values = ["null", "1", '"[1]"', '{"a": []}']
+    other_values = ["null", "1", '""', "{}", '"[1]"', '{"a": []}']
     texts = [*invalid, *other_values, ' [ {"a": "\\u00e9"} ]\n']
     assert evaluate(spark, is_json(F.col("text")), text=texts) == [text not in invalid for text in texts]
-    *rejected, array = evaluate(spark, compact_array(F.col("text")), text=texts)
-    assert set(rejected) == {None} and json.loads(array) == [{"a": "é"}]
+    *rejected, array = evaluate(spark, array_elements(F.col("text")), text=texts)
+    assert set(rejected) == {None} and list(map(json.loads, array)) == [{"a": "é"}]
 
 
 def test_json_values_compare_by_meaning(spark):

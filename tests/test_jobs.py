@@ -129,6 +129,13 @@ def test_the_xg_field_can_have_another_name(spark, tmp_path):
         assert rows(feeds.extract_shots(spark, write_data(tmp_path, event_files=files)), "xg") == [(0.25,)]
 
 
+def test_an_ill_formed_event_does_not_cost_its_file(spark, tmp_path):
+    text = '[{"id": "a", "index": "abc"}, 7, {"id": "b", "type": {"name": "\\u0053hot"}, "shot": {}}]'
+    data_dir = write_data(tmp_path, event_files=deliveries(("events/1.json", text)))
+    assert rows(feeds.flatten_events(spark, data_dir), "event_id") == [("a",), (None,), ("b",)]
+    assert rows(feeds.extract_shots(spark, data_dir), "event_id") == [("b",)]
+
+
 def export(batch_id: int, **tables) -> list[dict]:
     return staged(batch_id, {f"{name}.csv": csv_lines(name, tables.get(name, [])) for name in TABLES})
 
