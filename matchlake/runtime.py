@@ -19,10 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +33,19 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("matchlake").config(map=options).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within a block, apply those of the settings on which the session has made no choice of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

@@ -17,10 +17,9 @@ from matchlake.functions.frames import present, union_all
 from matchlake.functions.numeric import or_zero
 from matchlake.operators import flatten
 from matchlake.operators.passing import completion_rate, pass_conditions
-from matchlake.runtime import held
 from matchlake.schemas import EVENTS, PLAYER
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, add_together, follow, latest_by, summed_by
+from matchlake.streaming.runner import LiveTable, follow, latest_by, summed_by
 
 HISTORY = "history"
 REVISIONS = LiveTable("revisions", latest_by(["event_id"], "revision"))
@@ -58,13 +57,9 @@ def current_events(version: Version) -> DataFrame:
     )
 
 
-def _net_change(updates: DataFrame, draft: Draft, keys: Sequence[str]) -> DataFrame:
+def _net_change(updates: DataFrame, earlier: list[DataFrame], keys: Sequence[str]) -> DataFrame:
     """For each updated event: what it contributes now, and the negative of what it contributed before."""
-    known = [
-        draft.read(name).join(updates, "event_id", "left_semi").withColumn("known", F.lit(True))
-        for name in (HISTORY, REVISIONS.name)
-        if name in draft
-    ]
+    known = [rows.join(updates, "event_id", "left_semi").withColumn("known", F.lit(True)) for rows in earlier]
     if not known:
         return updates.drop("event_id", "revision")
     figures = updates.drop("event_id", "revision", *keys).columns
@@ -84,8 +79,9 @@ def _follow_totals(
     """Keep the sums by ``keys`` of each event's latest contribution."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        with held(REVISIONS.merge(batch)) as updates:
-            add_together(draft, {totals: totals.merge(_net_change(updates, draft, keys)), REVISIONS: updates})
+        earlier = [draft.read(name) for name in (HISTORY, REVISIONS.name) if name in draft]
+        updates = REVISIONS.add(draft, REVISIONS.merge(batch))
+        totals.add(draft, totals.merge(_net_change(updates, earlier, keys)))
 
     return follow(contributions, store, apply, every)
 

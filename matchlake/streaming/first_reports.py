@@ -14,7 +14,7 @@ from matchlake.functions.numeric import total
 from matchlake.operators.pressing import team_match_pressing
 from matchlake.runtime import held
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, add_together, follow, latest_by, summed_by
+from matchlake.streaming.runner import LiveTable, follow, latest_by, summed_by
 
 # A message is on time if it is sent within this long of the event.
 MAX_DELAY = timedelta(minutes=10)
@@ -68,15 +68,12 @@ def follow_pressing(messages: DataFrame, store: Store, every: str | None = None)
     relevant = _first_reports(messages).where(is_type(PRESSURE, BALL_RECOVERY))
 
     def recount(batch: DataFrame, draft: Draft) -> None:
-        with held(PRESS_EVENTS.merge(batch)) as arrived:
-            events = arrived
-            if PRESS_EVENTS.name in draft:
-                earlier = join_groups(
-                    draft.read(PRESS_EVENTS.name), arrived.select(_SIDE).distinct(), _SIDE, "left_semi"
-                )
-                events = PRESS_EVENTS.merge(earlier.unionByName(arrived))
-            counts = team_match_pressing(events).withColumn("version", F.lit(draft.number))
-            add_together(draft, {PRESSING: counts, PRESS_EVENTS: arrived})
+        is_first_batch = PRESS_EVENTS.name not in draft
+        events = PRESS_EVENTS.add(draft, PRESS_EVENTS.merge(batch))
+        if not is_first_batch:
+            touched = events.select(_SIDE).distinct()
+            events = PRESS_EVENTS.merge(join_groups(draft.read(PRESS_EVENTS.name), touched, _SIDE, "left_semi"))
+        PRESSING.add(draft, team_match_pressing(events).withColumn("version", F.lit(draft.number)))
 
     return follow(relevant.select("event_id", *_SIDE, "event_index", "event_type"), store, recount, every)
 

@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.runtime import in_parallel
+from matchlake.runtime import default_settings, in_parallel, is_local
 from matchlake.sources.store import Draft, Store, Version
 
 _LAST_BATCH = "last_batch"
 _FOLDERS_PER_MERGE = 8
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -32,16 +33,21 @@ class LiveTable:
         rows = version.read(self.name)
         return rows if len(version.folders(self.name)) == 1 else self.merge(rows)
 
-    def add(self, draft: Draft, rows: DataFrame) -> None:
-        """Append merged ``rows``. Every 8th version merges the last 8 folders, every 64th 8 of those, and so on."""
-        absorbed, number = 0, draft.number
-        while number % _FOLDERS_PER_MERGE == 0:
-            absorbed += _FOLDERS_PER_MERGE - 1
-            number //= _FOLDERS_PER_MERGE
-        recent = draft.folders(self.name)[-absorbed:] if absorbed else []
-        if recent:
-            rows = self.merge(draft.read(self.name, recent).unionByName(rows))
-        draft.write(self.name, rows, instead_of=recent)
+    def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Append merged ``rows``, and return them as stored."""
+        self._compact(draft)
+        draft.write(self.name, rows)
+        return draft.read(self.name, draft.folders(self.name)[-1:])
+
+    def _compact(self, draft: Draft) -> None:
+        """After every 8 versions merge the last 8 folders into one, after every 64 merge 8 of those, and so on."""
+        due, versions = 1, draft.number - 1
+        while versions and versions % _FOLDERS_PER_MERGE == 0:
+            due += _FOLDERS_PER_MERGE - 1
+            versions //= _FOLDERS_PER_MERGE
+        recent = draft.folders(self.name)[-due:]
+        if len(recent) > 1:
+            draft.write(self.name, self.merge(draft.read(self.name, recent)), instead_of=recent)
 
 
 def add_together(draft: Draft, additions: Mapping[LiveTable, DataFrame]) -> None:
@@ -67,6 +73,15 @@ def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # No job waits for the watermark to show a result, so a batch without data would only tidy up state.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # Every state partition costs files in every batch, and Spark cannot coalesce them.
+        return {**settings, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {**settings, "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK}
+
+
 def follow(
     stream: DataFrame,
     store: Store,
@@ -89,13 +104,14 @@ def follow(
             apply_batch(batch, draft)
             draft.notes[_LAST_BATCH] = batch_id
 
-    return (
+    writer = (
         stream.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
         .option("checkpointLocation", store.root.path("_progress"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with default_settings(store.spark, _stream_settings(store.spark)):
+        return writer.start()
 
 
 def catch_up(*queries: StreamingQuery) -> None:
