@@ -43,6 +43,7 @@ def _add_arguments(command: argparse.ArgumentParser, plan: Plan) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands and help texts come from the plans' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="matchlake", description="Football event data on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, plan in {**PLANS, "sql": run_sql}.items():
@@ -52,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     plan, settings, folder, file_format, rows = map(options.pop, ("plan", "conf", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -1,5 +1,7 @@
 """Load CSV exports into the warehouse, each export whole or not at all."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from matchlake.runtime import held, written
 from matchlake.schemas import TABLES, Table
 from matchlake.sources.store import Store, Version
 
+logger = logging.getLogger(__name__)
+
 LOADED = "loaded"
 
 # An export's status is the first of these that applies.
@@ -63,6 +67,9 @@ def load_warehouse(lines: DataFrame, warehouse_dir: str) -> DataFrame:
         reasons = statuses.where(F.col("status") != LOADED).withColumnRenamed("status", "reason")
         draft.replace_by_id({REJECTED: lines.join(reasons, _BATCH)}, statuses.select(_BATCH))
         draft.replace({STATISTICS: column_statistics(draft.read_all(TABLES))})
+    rejections = dict(reasons.groupBy("reason").count().collect())
+    if rejections:
+        logger.warning("Exports rejected by reason: %s. Their lines are in the table %s.", rejections, REJECTED)
     return _load_report(statuses, store.current())
 
 

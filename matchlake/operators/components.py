@@ -14,15 +14,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """Written out, because Spark splits a hub's share of a join only if neither side ends in an aggregation."""
+    return written(edges.groupBy("high").agg(F.min("low").alias("smallest")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node in its neighbourhood."""
-    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
     return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = _smallest_neighbours(edges)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low"))
 

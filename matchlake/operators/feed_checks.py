@@ -54,14 +54,14 @@ def missing_feed_files(deliveries: Deliveries) -> DataFrame:
     """
     listed = flatten.match_listings(feeds.first_files(deliveries.matches, MATCH_FEED))
     needed = flatten.feed_manifest(listed).withColumn("needed", F.lit(True))
-    present = [
+    delivered = [
         log.where(feed.is_well_named())
         .select("file_path")
         .withColumns({"feed": F.lit(feed.name), **feed.ids(), "needed": F.lit(False)})
         for feed, log in ((EVENT_FEED, deliveries.events), (LINEUP_FEED, deliveries.lineups))
     ]
     problem = F.when(F.bool_and("needed"), "missing").when(~F.bool_or("needed"), "unlisted")
-    paths = union_all([needed, *present]).groupBy("file_path", "feed", "match_id").agg(problem.alias("problem"))
+    paths = union_all([needed, *delivered]).groupBy("file_path", "feed", "match_id").agg(problem.alias("problem"))
     return paths.where(F.col("problem").isNotNull())
 
 
@@ -96,9 +96,7 @@ def revision_diff(event_log: DataFrame) -> DataFrame:
         )
     )
     revised = ends.where(F.col("old") != F.col("new")).unpivot("file_path", ["old", "new"], "version", "elements")
-    events = flatten.elements(revised).withColumn(
-        "event_id", empty_to_null(F.from_json("text", "id string")["id"])
-    )
+    events = flatten.elements(revised).withColumn("event_id", empty_to_null(F.from_json("text", "id string")["id"]))
 
     def first_element(version: str) -> Column:
         return F.min_by("text", F.when(F.col("version") == version, F.col("position"))).alias(version)

@@ -13,6 +13,7 @@ from matchlake.functions.frames import present, tally
 from matchlake.functions.numeric import or_zero, percent, total
 from matchlake.operators.goal_chances import chances_against_target
 
+# Each side with its opponent.
 SIDES = {"home": "away", "away": "home"}
 
 
@@ -80,17 +81,15 @@ def team_match_totals(
 ) -> DataFrame:
     """The additive shooting, passing and pressing figures of each team in each match, in one shuffle."""
     one = F.lit(1)
-    sources = [
-        (
-            shots,
-            {"shot_count": one, "shots_on_target": football.is_on_target(), "shot_goals": is_goal(), "xg": F.col("xg")},
-        ),
-        (passes, {"pass_count": one, "completed_passes": football.is_completed()}),
-        (
-            events.where(is_type(PRESSURE, BALL_RECOVERY)),
-            {"pressures": is_type(PRESSURE), "recoveries": is_type(BALL_RECOVERY)},
-        ),
-    ]
+    shooting = {
+        "shot_count": one,
+        "shots_on_target": football.is_on_target(),
+        "shot_goals": is_goal(),
+        "xg": F.col("xg"),
+    }
+    passing = {"pass_count": one, "completed_passes": football.is_completed()}
+    pressing = {"pressures": is_type(PRESSURE), "recoveries": is_type(BALL_RECOVERY)}
+    sources = [(shots, shooting), (passes, passing), (events.where(is_type(PRESSURE, BALL_RECOVERY)), pressing)]
     if lineups is not None:
         sources.append((lineups, {"players_used": present("first_position")}))
     return tally(["match_id", "team"], sources)
@@ -100,9 +99,8 @@ def match_report(matches: DataFrame, totals: DataFrame) -> DataFrame:
     """A box score for both sides of every match, from ``team_match_totals`` with lineups."""
     before_share = ["shot_count", "shots_on_target", "xg", "pass_count", "completed_passes"]
     after_share = ["pressures", "recoveries", "players_used"]
-    sides = one_row_per_side(
-        _with_sides(matches, totals.withColumn("xg", F.round("xg", 2))), "score", *before_share, *after_share
-    )
+    both_sides = _with_sides(matches, totals.withColumn("xg", F.round("xg", 2)))
+    sides = one_row_per_side(both_sides, "score", *before_share, *after_share)
     return sides.select(
         "match_id",
         "side",

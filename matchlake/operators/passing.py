@@ -31,6 +31,7 @@ def _pass_counts(progressive_yards: float = PROGRESSIVE_YARDS) -> list[Column]:
 
 
 def completion_rate() -> Column:
+    """The rounded percentage of ``total_passes`` that are ``completed_passes``."""
     return percent("completed_passes", "total_passes").alias("completion_rate_pct")
 
 
@@ -98,9 +99,7 @@ def located_passes(passes: DataFrame, events: DataFrame) -> DataFrame:
     return as_doubles(measured).join(as_doubles(_starting_places(events)), "event_id")
 
 
-def goalward_passes(
-    passes: DataFrame, events: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS
-) -> DataFrame:
+def goalward_passes(passes: DataFrame, events: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS) -> DataFrame:
     """Per player, the passes that bring the ball nearer to the goal, beside those that are merely long."""
     gain = pitch.distance_to_goal(pitch.location()) - pitch.distance_to_goal(pitch.pass_end())
     return (
@@ -142,9 +141,7 @@ def pass_network(passes: DataFrame, events: DataFrame) -> DataFrame:
     return links.select("team", "passer", "recipient", "attempts", "completed", returned, "mean_x", "mean_y")
 
 
-def completion_by_role(
-    passes: DataFrame, lineups: DataFrame, min_passes: int = REGULAR_PASSER_PASSES
-) -> DataFrame:
+def completion_by_role(passes: DataFrame, lineups: DataFrame, min_passes: int = REGULAR_PASSER_PASSES) -> DataFrame:
     """Each regular passer's completion rate against the median of their position, and as a percentile."""
     totals = passes.groupBy("player_id").agg(*_pass_counts())
     passers = checkpointed(

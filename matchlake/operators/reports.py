@@ -45,9 +45,7 @@ def top_players_by_xg(shooting: DataFrame, count: int = 10) -> DataFrame:
     return top(shooting.select(*PLAYER, "total_xg", "goals", "goals_minus_xg"), _best_players("total_xg"), count)
 
 
-def top_pass_completion(
-    passing: DataFrame, count: int = 10, min_passes: int = REGULAR_PASSER_PASSES
-) -> DataFrame:
+def top_pass_completion(passing: DataFrame, count: int = 10, min_passes: int = REGULAR_PASSER_PASSES) -> DataFrame:
     """The most accurate of the regular passers."""
     regulars = qualified_passers(passing, min_passes)
     columns = [*PLAYER, "total_passes", "completed_passes", "completion_rate_pct"]

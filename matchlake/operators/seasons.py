@@ -12,6 +12,7 @@ from matchlake.functions.frames import present
 from matchlake.functions.numeric import or_zero, percent, ratio
 from matchlake.operators.matches import one_row_per_side, with_side_xg
 from matchlake.operators.ordering import in_order, ranked_within
+from matchlake.operators.skew import salted_lookup
 from matchlake.runtime import checkpointed, iterate
 
 SEASON = ["competition", "season"]
@@ -140,11 +141,10 @@ def team_strength_ratings(
         F.col("home_shot_count") + F.col("away_shot_count") > 0
     )
     # However often two teams met, they share one row in each direction.
-    meetings = checkpointed(
-        one_row_per_side(observed, "xg")
-        .groupBy("team", "opponent")
-        .agg(F.count("*").alias("met"), F.sum(F.col("xg_for") - F.col("xg_against")).cast("double").alias("margin"))
-    )
+    margin = F.sum(F.col("xg_for") - F.col("xg_against")).cast("double").alias("margin")
+    meetings = one_row_per_side(observed, "xg").groupBy("team", "opponent").agg(F.count("*").alias("met"), margin)
+    meetings = checkpointed(meetings)
+    with_opponents = salted_lookup(meetings, "opponent")
     played = F.sum("met")
     figures = [
         played.alias("played"),
@@ -153,8 +153,7 @@ def team_strength_ratings(
     ]
 
     def adjust(ratings: DataFrame) -> DataFrame:
-        opponents = ratings.select(F.col("team").alias("opponent"), "rating")
-        return meetings.join(opponents.hint("shuffle_hash"), "opponent").groupBy("team").agg(*figures)
+        return with_opponents(ratings.select(F.col("team").alias("opponent"), "rating")).groupBy("team").agg(*figures)
 
     unadjusted = meetings.withColumn("rating", F.lit(0.0)).groupBy("team").agg(*figures)
     return iterate(adjust, unadjusted, iterations - 1)

@@ -1,8 +1,8 @@
 """Hot groups: one team, player, match or file may own a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import join_groups
@@ -47,3 +47,21 @@ def with_group_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str],
     hottest = F.broadcast(hot.orderBy(F.desc(size), *keys).limit(MAX_BROADCAST_GROUPS))
     others = join_groups(rows, hottest, keys, "left_anti")
     return join_groups(rows, hottest, keys).unionByName(join_groups(others, summary, keys))
+
+
+def salted_lookup(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Prepare checkpointed ``rows`` for repeated inner joins with tables that have one line per ``key``.
+
+    The rows of a hot key are dealt into lanes, and that key's line is copied into each of them.
+    """
+    lanes = F.ceil(F.count("*") / _hot_group_rows(rows)).alias("lanes")
+    hot_keys = checkpointed(rows.groupBy(key).agg(lanes).where(F.col("lanes") > 1))
+    if hot_keys.isEmpty():
+        return lambda lines: rows.join(lines.hint("shuffle_hash"), key)
+
+    def in_lanes(frame: DataFrame, lane: Column) -> DataFrame:
+        return frame.join(hot_keys, key, "left").fillna({"lanes": 1}).withColumn("lane", lane).drop("lanes")
+
+    dealt = checkpointed(in_lanes(rows, F.pmod(F.xxhash64(*rows.columns), "lanes")))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    return lambda lines: dealt.join(in_lanes(lines, every_lane).hint("shuffle_hash"), [key, "lane"]).drop("lane")

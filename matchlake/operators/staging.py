@@ -14,6 +14,7 @@ KEY_COLUMNS = ("match_id", "player_id", "event_id")
 
 
 def file_name(table: Table) -> str:
+    """What an export calls the file of a table."""
     return f"{table.name}.csv"
 
 

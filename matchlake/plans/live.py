@@ -7,7 +7,7 @@ from matchlake.runtime import scratch_folder
 from matchlake.sources.feeds import EVENT_FEED
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.store import Store
-from matchlake.streaming import corrections, event_files, feed_health, first_reports
+from matchlake.streaming import corrections, event_files, feed_health, first_reports, spells
 from matchlake.streaming.runner import catch_up
 
 
@@ -62,8 +62,8 @@ def stream_team_momentum(spark: SparkSession, data_dir: str, state_dir: str | No
 def stream_play_spells(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The stretches of unbroken play in each live match."""
     store = _store(spark, state_dir)
-    catch_up(first_reports.follow_spells(Inputs(spark, data_dir).live_stream, store))
-    return first_reports.SPELLS.read(store.current())
+    catch_up(spells.follow_spells(Inputs(spark, data_dir).live_stream, store))
+    return spells.SPELLS.read(store.current())
 
 
 def stream_match_readiness(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH roles AS (
-    SELECT player_id, first_position AS main_position FROM lineups WHERE first_position IS NOT NULL GROUP BY player_id, first_position
+    SELECT player_id, first_position AS main_position FROM lineups WHERE first_position IS NOT NULL
+    GROUP BY player_id, first_position
     QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY count(*) DESC, first_position) = 1
 ), rates AS (
     SELECT player_id, count(*) AS total_passes,

@@ -11,8 +11,10 @@ WITH batches AS (
     GROUP BY batch_id
 )
 SELECT b.batch_id, status,
-       count(*) FILTER (file_name = 'matches.csv') AS match_rows, count(*) FILTER (file_name = 'players.csv') AS player_rows,
+       count(*) FILTER (file_name = 'matches.csv') AS match_rows,
+       count(*) FILTER (file_name = 'players.csv') AS player_rows,
        count(*) FILTER (file_name = 'events.csv') AS event_rows, count(*) FILTER (file_name = 'shots.csv') AS shot_rows,
-       count(*) FILTER (file_name = 'passes.csv') AS pass_rows, count(*) FILTER (file_name = 'lineups.csv') AS lineup_rows
+       count(*) FILTER (file_name = 'passes.csv') AS pass_rows,
+       count(*) FILTER (file_name = 'lineups.csv') AS lineup_rows
 FROM batches b LEFT JOIN staged_lines l ON l.batch_id = b.batch_id AND line_no > 1 AND status = 'loaded'
 GROUP BY ALL

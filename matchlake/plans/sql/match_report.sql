@@ -4,7 +4,8 @@ WITH s AS (
 ), p AS (
     SELECT match_id, team, count(*) AS played, count(*) - count(pass_outcome) AS arrived FROM passes GROUP BY ALL
 ), e AS (
-    SELECT match_id, team, count(*) FILTER (event_type = 'Pressure') AS pressed, count(*) FILTER (event_type = 'Ball Recovery') AS won
+    SELECT match_id, team, count(*) FILTER (event_type = 'Pressure') AS pressed,
+           count(*) FILTER (event_type = 'Ball Recovery') AS won
     FROM match_events GROUP BY ALL
 ), l AS (
     SELECT match_id, team, count(first_position) AS used FROM lineups GROUP BY ALL

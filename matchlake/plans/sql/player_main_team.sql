@@ -1,5 +1,6 @@
 WITH teams AS (
-    SELECT player_id, team, count(DISTINCT match_id) AS games FROM match_events WHERE team IS NOT NULL GROUP BY player_id, team
+    SELECT player_id, team, count(DISTINCT match_id) AS games FROM match_events WHERE team IS NOT NULL
+    GROUP BY player_id, team
     QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY count(DISTINCT match_id) DESC, team) = 1
 ), names AS (
     SELECT player_id, player_name FROM match_events WHERE player_name IS NOT NULL GROUP BY player_id, player_name

@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT player_id, player_name, team, count(*) AS n, count(*) - count(pass_outcome) AS arrived,
-           sum(pass_length) AS yards, count(pass_length) AS measured, count(nullif(pass_through_ball, false)) AS through_balls,
+           sum(pass_length) AS yards, count(pass_length) AS measured,
+           count(nullif(pass_through_ball, false)) AS through_balls,
            count(nullif(pass_switch, false)) AS switches, count(nullif(pass_length > 25, false)) AS progressive_passes
     FROM passes
     GROUP BY ALL

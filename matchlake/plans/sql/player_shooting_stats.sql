@@ -1,7 +1,8 @@
 -- Division is by integers throughout: (2 * a + b) // (2 * b) rounds a / b half up, exactly.
 WITH totals AS (
     SELECT player_id, player_name, team, count(DISTINCT match_id) AS games, count(*) AS n,
-           count(CASE shot_outcome WHEN 'Saved' THEN 1 END) AS saved, count(CASE shot_outcome WHEN 'Goal' THEN 1 END) AS scored,
+           count(CASE shot_outcome WHEN 'Saved' THEN 1 END) AS saved,
+           count(CASE shot_outcome WHEN 'Goal' THEN 1 END) AS scored,
            sum(xg) AS xg
     FROM shots
     GROUP BY ALL

@@ -7,8 +7,10 @@ WITH marked AS (
     WINDOW play AS (PARTITION BY match_id ORDER BY event_index, event_id)
 )
 SELECT match_id, possession_no, team, match_period, min(event_index) AS first_index, max(event_index) AS last_index,
-       count(*) AS actions, count(*) FILTER (event_type = 'Pass') AS pass_count, bool_or(event_type = 'Shot') AS ends_in_shot,
+       count(*) AS actions, count(*) FILTER (event_type = 'Pass') AS pass_count,
+       bool_or(event_type = 'Shot') AS ends_in_shot,
        (max(xg) FILTER (event_type = 'Shot'))::DOUBLE AS xg
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY match_id ORDER BY event_index, event_id) AS possession_no FROM marked)
+FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY match_id ORDER BY event_index, event_id) AS possession_no
+      FROM marked)
 LEFT JOIN (SELECT event_id, xg FROM shots) USING (event_id)
 GROUP BY ALL

@@ -13,6 +13,7 @@ SELECT match_id, if(match_id IN (SELECT match_id FROM stored), 'replaced', 'inse
 FROM taken LEFT JOIN fresh USING (delivery_id)
 GROUP BY match_id, delivery_id
 UNION ALL
-SELECT match_id, 'kept', NULL, count(*) FILTER (kind = 'event'), count(*) FILTER (kind = 'shot'), count(*) FILTER (kind = 'pass')
+SELECT match_id, 'kept', NULL, count(*) FILTER (kind = 'event'), count(*) FILTER (kind = 'shot'),
+       count(*) FILTER (kind = 'pass')
 FROM stored ANTI JOIN taken USING (match_id)
 GROUP BY match_id

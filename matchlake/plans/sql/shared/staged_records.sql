@@ -7,8 +7,10 @@ SELECT batch_id, line_no, table_name, kinds, match_cell, player_cell, event_cell
        regexp_full_match(csv_text || ',', '(("([^"]|"")*"|[^,"][^,]*|),)+')
            AND len(cells) = length(kinds) AS has_all_cells,
        has_all_cells AND list_bool_and(list_transform(cells, lambda cell, i: cell IS NULL OR CASE kinds[i]
-           WHEN 'l' THEN regexp_full_match(cell, '[+-]?\d+(\.0)?') AND try_cast(split_part(cell, '.', 1) AS BIGINT) IS NOT NULL
-           WHEN 'i' THEN regexp_full_match(cell, '[+-]?\d+(\.0)?') AND try_cast(split_part(cell, '.', 1) AS INT) IS NOT NULL
+           WHEN 'l' THEN regexp_full_match(cell, '[+-]?\d+(\.0)?')
+               AND try_cast(split_part(cell, '.', 1) AS BIGINT) IS NOT NULL
+           WHEN 'i' THEN regexp_full_match(cell, '[+-]?\d+(\.0)?')
+               AND try_cast(split_part(cell, '.', 1) AS INT) IS NOT NULL
            WHEN 'n' THEN regexp_full_match(cell, '[-+.eE\d]+') AND try_cast(cell AS DECIMAL(20, 12)) IS NOT NULL
            WHEN 'd' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d') AND try_cast(cell AS DATE) IS NOT NULL
            WHEN 'b' THEN cell IN ('True', 'False')

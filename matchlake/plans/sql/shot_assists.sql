@@ -3,7 +3,8 @@ WITH pairs AS (
            p.pass_outcome IS NULL AND p.team = s.team AND p.pass_recipient = s.player_name AS sets_up
     FROM shots s
     JOIN match_events se ON se.event_id = s.event_id
-    JOIN match_events pe ON pe.match_id = se.match_id AND pe.match_period = se.match_period AND pe.event_index < se.event_index
+    JOIN match_events pe ON pe.match_id = se.match_id AND pe.match_period = se.match_period
+        AND pe.event_index < se.event_index
     JOIN passes p ON p.event_id = pe.event_id
     QUALIFY row_number() OVER (PARTITION BY s.event_id ORDER BY pe.event_index DESC, pe.event_id DESC) = 1
 )

@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT match_id, 'matches' AS feed, make_timestamp(epoch_us(landed_at)) AS landed FROM {{listings}} WHERE match_id IS NOT NULL
+    SELECT match_id, 'matches' AS feed, make_timestamp(epoch_us(landed_at)) AS landed FROM {{listings}}
+    WHERE match_id IS NOT NULL
     UNION ALL
     SELECT path_id, feed, make_timestamp(epoch_us(landed_at)) FROM {{usable_files}} WHERE feed <> 'matches'
 )

@@ -1,8 +1,10 @@
 WITH surviving AS (
-    SELECT player_id, player_name, team, pass_length AS yards, pass_outcome AS outcome, pass_through_ball AS through, pass_switch AS switched
+    SELECT player_id, player_name, team, pass_length AS yards, pass_outcome AS outcome, pass_through_ball AS through,
+           pass_switch AS switched
     FROM passes ANTI JOIN live_events USING (event_id)
     UNION ALL
-    SELECT player_id, player_name, team, pass_detail.yards, pass_detail.outcome, pass_detail.technique = 'Through Ball', pass_detail.is_switch
+    SELECT player_id, player_name, team, pass_detail.yards, pass_detail.outcome,
+           pass_detail.technique = 'Through Ball', pass_detail.is_switch
     FROM {{latest_messages}}
     WHERE event_type = 'Pass' AND pass_detail IS NOT NULL
 )

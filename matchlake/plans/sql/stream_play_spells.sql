@@ -4,7 +4,8 @@ WITH marked AS (
     FROM {{punctual_reports}}
     WHERE match_id IS NOT NULL
 )
-SELECT match_id, make_timestamp(min(micros)) AS spell_start, make_timestamp(max(micros)) AS spell_end, count(*) AS event_count,
+SELECT match_id, make_timestamp(min(micros)) AS spell_start, make_timestamp(max(micros)) AS spell_end,
+       count(*) AS event_count,
        count(*) FILTER (event_type = 'Pass') AS pass_count, count(*) FILTER (event_type = 'Shot') AS shot_count
 FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY match_id ORDER BY micros) AS spell FROM marked)
 GROUP BY match_id, spell

@@ -13,7 +13,8 @@ WITH e AS (
       ON r.match_id = p.match_id AND r.team = p.team AND r.event_index > p.event_index
     GROUP BY ALL
 )
-SELECT team, count(*) AS pressures, count(*) FILTER (in_time) AS timed_successes, count(*) FILTER (in_sequence) AS index_successes,
+SELECT team, count(*) AS pressures, count(*) FILTER (in_time) AS timed_successes,
+       count(*) FILTER (in_sequence) AS index_successes,
        count(*) FILTER (in_time AND in_sequence) AS both_successes,
        ((2000 * timed_successes + pressures) // (2 * pressures)) / 10 AS timed_rate_pct
 FROM judged

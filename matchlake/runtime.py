@@ -92,9 +92,7 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def iterate(
-    step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, save_every: int = 5
-) -> DataFrame:
+def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, save_every: int = 5) -> DataFrame:
     """Apply ``step`` a number of times, cutting the lineage often enough to keep plans and retries short."""
     for done in range(1, times + 1):
         state = step(state)

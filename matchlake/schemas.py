@@ -28,6 +28,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers and ``CREATE TABLE`` take it."""
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
 

@@ -33,6 +33,7 @@ class CatalogDatabase:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_quoted(self._store.root.uri)}")
 
     def qualified(self, name: str) -> str:
+        """The name by which SQL finds one of the tables."""
         return f"{self._name}.{name}"
 
     def declare(self, table: Table) -> None:

@@ -53,9 +53,7 @@ def read_raw_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
     root = Folder(spark, raw_dir)
     if not root.exists(feed.name):
         return spark.createDataFrame([], DELIVERY_LOG).limit(0)
-    files = spark.read.load(
-        root.path(feed.name), "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True
-    )
+    files = spark.read.load(root.path(feed.name), "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
     relative_path = F.substr("path", F.lit(len(root.path("")) + 1))
     return files.select(
         F.xxhash64(relative_path).alias("delivery_id"),

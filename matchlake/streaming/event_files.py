@@ -30,7 +30,7 @@ def follow_event_files(deliveries: DataFrame, store: Store, every: str | None =
     def ingest(batch: DataFrame, draft: Draft) -> None:
         files = feeds.first_files(batch, EVENT_FEED)
         if TAKEN.name in draft:
-            taken = TAKEN.read(draft).select("file_path").join(batch.select("file_path"), "file_path", "left_semi")
+            taken = TAKEN.read(draft).join(batch.select("file_path").distinct(), "file_path", "left_semi")
             files = files.join(taken, "file_path", "left_anti")
         with held(files), held(flatten.flatten_events(files)) as events:
             tables = flatten.event_tables(events, keep=["delivery_id"])

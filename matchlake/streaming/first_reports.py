@@ -12,9 +12,8 @@ from matchlake.functions.football import BALL_RECOVERY, PASS, PRESSURE, SHOT, is
 from matchlake.functions.frames import join_groups, present
 from matchlake.functions.numeric import total
 from matchlake.operators.pressing import team_match_pressing
-from matchlake.runtime import held
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, follow, latest_by, summed_by
+from matchlake.streaming.runner import LiveTable, follow, latest_by
 
 # A message is on time if it is sent within this long of the event.
 MAX_DELAY = timedelta(minutes=10)
@@ -23,14 +22,11 @@ MAX_DELAY = timedelta(minutes=10)
 REORDERING = timedelta(hours=1)
 
 _SIDE = ["match_id", "team"]
-_SPELL = ["match_id", "spell_start", "spell_end"]
-_SPELL_COUNTS = ["event_count", "pass_count", "shot_count"]
 
 PRESS_EVENTS = LiveTable("press_events", lambda rows: rows.distinct())
 PRESSING = LiveTable("pressing", latest_by(_SIDE, "version"))
 WINDOWS = LiveTable("windows", latest_by([*_SIDE, "window_start"], "event_count"))
 SET_ASIDE = LiveTable("messages", latest_by(["event_id"], "revision"))
-SPELLS = LiveTable("spells", summed_by(_SPELL))
 
 
 def delay_seconds() -> Column:
@@ -46,8 +42,11 @@ def _is_on_time() -> Column:
     return delay_seconds().between(0, MAX_DELAY.total_seconds())
 
 
-def _once_each(on_time: DataFrame, reordering: timedelta) -> DataFrame:
-    """Drop repeats with bounded state. An on-time message that keeps its turn is never behind the watermark."""
+def punctual_reports(messages: DataFrame, columns: list[str], reordering: timedelta = REORDERING) -> DataFrame:
+    """The first reports that were sent on time, once each: their id, their time and the given ``columns``.
+
+    A watermark bounds the memory of repeats. An on-time message that keeps its turn is never behind it.
+    """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Streaming deduplication has no step before its shuffle, so a flood of copies would hit one task."""
@@ -55,6 +54,7 @@ def _once_each(on_time: DataFrame, reordering: timedelta) -> DataFrame:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
     lag = f"{(MAX_DELAY + reordering).total_seconds() + 1:.0f} seconds"
+    on_time = _first_reports(messages).where(_is_on_time()).select("event_id", "occurred_at", *columns)
     thinned = on_time.mapInArrow(thin_out, on_time.schema)
     return thinned.withWatermark("occurred_at", lag).dropDuplicates(["event_id", "occurred_at"])
 
@@ -83,10 +83,6 @@ def pressing(version: Version) -> DataFrame:
     return PRESSING.read(version).drop("version")
 
 
-def _momentum_problem() -> Column:
-    return F.when(~present("occurred_at", *_SIDE), "incomplete").when(~_is_on_time(), "not_on_time")
-
-
 def follow_momentum(
     messages: DataFrame,
     store: Store,
@@ -96,9 +92,8 @@ def follow_momentum(
     reordering: timedelta = REORDERING,
 ) -> StreamingQuery:
     """Keep each team's activity in sliding windows. Open windows are stored too, and updated as they fill."""
-    usable = _first_reports(messages).where(_momentum_problem().isNull())
     windows = (
-        _once_each(usable.select("event_id", "occurred_at", *_SIDE, "event_type", "shot_detail.xg"), reordering)
+        punctual_reports(messages.where(present(*_SIDE)), [*_SIDE, "event_type", "shot_detail.xg"], reordering)
         .groupBy(*_SIDE, F.window("occurred_at", length, slide))
         .agg(
             F.count("*").alias("event_count"),
@@ -115,63 +110,6 @@ def follow_momentum(
 
 def follow_set_aside(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the first reports that ``follow_momentum`` leaves out, with the ``reason``."""
-    unusable = _first_reports(messages).withColumn("reason", _momentum_problem()).where(present("reason"))
+    reason = F.when(~present("occurred_at", *_SIDE), "incomplete").when(~_is_on_time(), "not_on_time")
+    unusable = _first_reports(messages).withColumn("reason", reason).where(present("reason"))
     return follow(unusable, store, lambda batch, draft: SET_ASIDE.add(draft, SET_ASIDE.merge(batch)), every)
-
-
-def _united(pieces: DataFrame, *groups: Column) -> DataFrame:
-    return (
-        pieces.groupBy("match_id", *groups)
-        .agg(
-            F.min("spell_start").alias("spell_start"),
-            F.max("spell_end").alias("spell_end"),
-            *(F.sum(count).alias(count) for count in _SPELL_COUNTS),
-        )
-        .select(*_SPELL, *_SPELL_COUNTS)
-    )
-
-
-def follow_spells(
-    messages: DataFrame,
-    store: Store,
-    every: str | None = None,
-    gap_seconds: int = 20,
-    reordering: timedelta = REORDERING,
-) -> StreamingQuery:
-    """Keep each match's spells of play, which a pause of more than ``gap_seconds`` separates.
-
-    A streaming session window shows a spell only once the watermark has passed it. Here each batch is united
-    with the stored spells that it can reach, which it withdraws, so the spell in progress is visible too.
-    """
-    usable = _first_reports(messages).where(present("match_id") & _is_on_time())
-    # Rebuilding the time sheds its watermark tag, which has no place in the stored table.
-    moment = F.timestamp_micros(F.unix_micros("occurred_at"))
-    events = _once_each(usable.select("event_id", "occurred_at", "match_id", "event_type"), reordering).select(
-        "match_id",
-        moment.alias("spell_start"),
-        moment.alias("spell_end"),
-        F.lit(1).alias("event_count"),
-        F.when(is_type(PASS), 1).otherwise(0).alias("pass_count"),
-        F.when(is_type(SHOT), 1).otherwise(0).alias("shot_count"),
-    )
-    gap_micros = gap_seconds * 1_000_000
-    reach = F.unix_micros("spell_end") - F.unix_micros("spell_start") + gap_micros
-    session = F.session_window("spell_start", F.concat(reach, F.lit(" microseconds")))
-
-    def unite(batch: DataFrame, draft: Draft) -> None:
-        # Events within one gap of each other share a spell, so a busy match shrinks before it is sessionised.
-        with held(_united(batch, F.window("spell_start", f"{gap_seconds} seconds"))) as pieces:
-            if SPELLS.name not in draft:
-                SPELLS.add(draft, _united(pieces, session))
-                return
-            earliest = pieces.agg(F.unix_micros(F.min("spell_start"))).first()[0]
-            if earliest is None:
-                return
-            recent = draft.read(SPELLS.name).where(
-                F.col("spell_end") >= F.timestamp_micros(F.lit(earliest - gap_micros))
-            )
-            reached = SPELLS.merge(recent.join(pieces, "match_id", "left_semi"))
-            withdrawn = reached.withColumns({count: -F.col(count) for count in _SPELL_COUNTS})
-            SPELLS.add(draft, SPELLS.merge(_united(reached.unionByName(pieces), session).unionByName(withdrawn)))
-
-    return follow(events, store, unite, every)

@@ -3,8 +3,8 @@
 import pytest
 
 from matchlake.plans.directory import PLANS
-from matchlake.plans.sql import statements
-from tests.support import assert_matches_sql, settings
+from matchlake.plans.sql import statement, statements
+from tests.support import assert_matches_sql, run_sql, settings
 
 STATED = list(statements())
 
@@ -37,6 +37,20 @@ def test_every_statement_belongs_to_a_plan():
     assert set(STATED) <= set(PLANS)
 
 
+@pytest.mark.parametrize(
+    "name, column, kinds",
+    [
+        ("feed_file_audit", "status", 7),
+        ("load_warehouse", "status", 5),
+        ("merge_match_results", "change", 3),
+        ("missing_feed_files", "problem", 2),
+        ("stream_upsert_events", "change", 3),
+    ],
+)
+def test_the_awkward_data_reaches_every_outcome(awkward_dir, name, column, kinds):
+    assert run_sql(f"SELECT count(DISTINCT {column}) FROM ({statement(name)})", awkward_dir)[1] == [(kinds,)]
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, sample_dir, name):
     assert_matches_sql(PLANS[name](spark, sample_dir), name, sample_dir)
