@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.operators import flatten
 from matchlake.operators.statistics import with_row_counts
-from matchlake.runtime import held
+from matchlake.runtime import held, written
 from matchlake.schemas import DELIVERY_LOG, EVENT_TABLES
 from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED
@@ -44,20 +44,27 @@ def follow_event_files(deliveries: DataFrame, store: Store, every: str | None =
     return follow(deliveries, store, ingest, every)
 
 
+def _not_yet_in(inbox: str, log: DataFrame) -> DataFrame:
+    received = log.sparkSession.read.schema(DELIVERY_LOG).parquet(inbox).select("delivery_id")
+    if received.isEmpty():
+        return log
+    return log.join(written(log.select("delivery_id").subtract(received)), "delivery_id", "left_semi")
+
+
 def backfill(log: DataFrame, store: Store, runs: int = 2) -> None:
-    """Work through a stored log in delivery order, in several runs of the stream.
+    """Work through the new deliveries of a stored log in order, in several runs of the stream.
 
-    A log's files need not be in delivery order, so each run first moves the next range of deliveries into
-    the store's ``inbox``. Deliveries that the inbox has received before do no harm.
+    A log's files need not be in delivery order, so each run first copies the next range of deliveries into
+    the store's ``inbox``, which is the folder that the stream watches.
     """
-    inbox = store.root.create_folder("inbox")
-    ends = log.agg(F.percentile_approx("delivery_id", [run / runs for run in range(1, runs + 1)])).first()[0]
-    remaining = log
-    for end in ends or [0]:
-        due = F.col("delivery_id") <= end
-        remaining.where(due).write.options(**_SMALL_ROW_GROUPS).parquet(inbox, mode="append")
-        remaining = log.where(~due)
+    inbox, delivery_id = store.root.create_folder("inbox"), F.col("delivery_id")
+    new = _not_yet_in(inbox, log)
+    cuts = new.agg(F.percentile_approx(delivery_id, [run / runs for run in range(runs + 1)])).first()[0]
+    start, *ends = cuts or [0, 0]
+    for end in sorted(set(ends)):
+        new.where(delivery_id.between(start, end)).write.options(**_SMALL_ROW_GROUPS).parquet(inbox, mode="append")
         follow_event_files(store.spark.readStream.schema(DELIVERY_LOG).parquet(inbox), store).awaitTermination()
+        start = end + 1
 
 
 def ingested_files(version: Version) -> DataFrame:

@@ -109,11 +109,12 @@ def test_momentum_sets_late_and_incomplete_messages_aside(spark, feed, tmp_path)
     ]
 
 
-def test_incremental_ingest_quarantines_each_unusable_delivery_once(spark, awkward_dir, tmp_path):
+def test_incremental_ingest_receives_and_quarantines_each_delivery_once(spark, awkward_dir, tmp_path):
     for runs in (1, 3):
         assert_matches_sql(
             live.incremental_ingest(spark, awkward_dir, str(tmp_path), runs), "incremental_ingest", awkward_dir
         )
+    assert spark.read.parquet(str(tmp_path / "inbox")).count() == Inputs(spark, awkward_dir).deliveries.events.count()
     quarantined = event_files.QUARANTINE.read(Store(spark, str(tmp_path)).current())
     expected = Inputs(spark, awkward_dir).deliveries.unusable().where("feed = 'events'")
     assert sorted(rows(quarantined, "delivery_id", "reason")) == sorted(rows(expected, "delivery_id", "reason"))
