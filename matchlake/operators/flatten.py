@@ -6,6 +6,7 @@ file's columns and its ``position``, so that later steps can tell which of two r
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,10 @@ def split_location(coordinates: Column | str) -> dict[str, Column]:
 
 def payload_key(event_type: Column) -> Column:
     """The key under which a type's details are looked for: ``foul_committed`` for ``Foul Committed``."""
-    return F.translate(F.lower(event_type), " ", "_")
+    # Nearly all types are ASCII, and need not wait for each JVM to load its Unicode case tables.
+    is_ascii = F.octet_length(event_type) == F.length(event_type)
+    lowered = F.when(is_ascii, event_type).otherwise(F.lower(event_type))
+    return F.translate(lowered, f"{ascii_uppercase} ", f"{ascii_lowercase}_")
 
 
 def outcome_name(payload: Column) -> Column:

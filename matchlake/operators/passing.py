@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions import measures, pitch
 from matchlake.functions.football import PROGRESSIVE_YARDS, REGULAR_PASSER_PASSES, is_completed
 from matchlake.functions.frames import by_team_and_overall, present
-from matchlake.functions.numeric import as_doubles, percent, ratio, rounded_ratio, total
+from matchlake.functions.numeric import as_doubles, percent, rounded_ratio, total
 from matchlake.operators.players import main_positions
 from matchlake.operators.skew import with_group_summary
 from matchlake.runtime import checkpointed
@@ -90,13 +90,13 @@ def pass_length_quantiles(passes: DataFrame, rank_error: float = 0.001) -> DataF
 
 
 def _starting_places(events: DataFrame) -> DataFrame:
-    return events.where(present("location_x", "location_y")).select("event_id", "location_x", "location_y")
+    return as_doubles(events.where(present("location_x", "location_y")).select("event_id", "location_x", "location_y"))
 
 
 def located_passes(passes: DataFrame, events: DataFrame) -> DataFrame:
     """The passes whose start, length and angle are all known, as doubles. The start is that of their event."""
     measured = passes.where(present("pass_length", "pass_angle"))
-    return as_doubles(measured).join(as_doubles(_starting_places(events)), "event_id")
+    return as_doubles(measured).join(_starting_places(events), "event_id")
 
 
 def goalward_passes(passes: DataFrame, events: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS) -> DataFrame:
@@ -131,8 +131,8 @@ def pass_network(passes: DataFrame, events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(is_completed()).alias("completed"),
-            ratio(F.sum("location_x"), F.count("location_x")).alias("mean_x"),
-            ratio(F.sum("location_y"), F.count("location_y")).alias("mean_y"),
+            F.avg("location_x").alias("mean_x"),
+            F.avg("location_y").alias("mean_y"),
         )
     )
     pair = Window.partitionBy("team", F.least("passer", "recipient"), F.greatest("passer", "recipient"))

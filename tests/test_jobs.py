@@ -129,6 +129,12 @@ def test_the_xg_field_can_have_another_name(spark, tmp_path):
         assert rows(feeds.extract_shots(spark, write_data(tmp_path, event_files=files)), "xg") == [(0.25,)]
 
 
+def test_outcomes_are_found_for_types_in_any_alphabet(spark, tmp_path):
+    duel = event(1, 1, "Élan Duel", "Alba", 1, {"élan_duel": {"outcome": {"name": "Won"}}})
+    data_dir = write_data(tmp_path, event_files=log({"events/1.json": [duel]}))
+    assert rows(feeds.flatten_events(spark, data_dir), "outcome") == [("Won",)]
+
+
 def test_an_ill_formed_event_does_not_cost_its_file(spark, tmp_path):
     text = '[{"id": "a", "index": "abc"}, 7, {"id": "b", "type": {"name": "\\u0053hot"}, "shot": {}}]'
     data_dir = write_data(tmp_path, event_files=deliveries(("events/1.json", text)))
