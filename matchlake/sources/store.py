@@ -76,8 +76,6 @@ class Version:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
         paths = [self.root.path(folder) for folder in (table["folders"] if folders is None else folders)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
         rows = self.spark.read.load(paths, table["format"], schema, **_FORMAT_OPTIONS[table["format"]])
         return rows.where(~_is_in_files(table["retired"])) if table["retired"] else rows
 
@@ -130,9 +128,9 @@ class Draft(Version):
                 return
             stored = self.read(name)
             located = stored.select(*ids.columns, F.substring_index("_metadata.file_path", "/", -3).alias("file"))
-            stale = [
-                row.file for row in located.join(ids, ids.columns, "left_semi").select("file").distinct().collect()
-            ]
+            touched = located.join(ids, ids.columns, "left_semi").select("file").distinct()
+            # At most one name per file, a list that Spark holds anyway to plan the scan.
+            stale = [row.file for row in touched.collect()]
             kept = stored.where(_is_in_files(stale)).join(ids, ids.columns, "left_anti") if stale else stored.limit(0)
             self.write(name, tables[name].unionByName(kept, allowMissingColumns=True))
             self.tables[name]["retired"] += stale

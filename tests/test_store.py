@@ -1,5 +1,7 @@
 """Versions appear whole or not at all, and updates rewrite little."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,10 @@ def test_an_update_by_id_rewrites_only_the_files_that_it_touches(spark, store):
     expected = [(1, "newer"), (1, "newer"), (3, "old"), (None, "old"), (8, "old"), (9, "old")]
     assert_same_rows(rows(store.current().read("t")), expected)
     assert set(rows(spark.read.parquet(*store.unused_paths()), "id")) == {(1,), (2,), (3,), (None,)}
+    # This damage is made up for the test: readers must not even open a retired file.
+    for path in store.unused_paths():
+        Path(path.removeprefix("file:")).write_text("not Parquet")
+    assert_same_rows(rows(store.current().read("t")), expected)
 
 
 def test_a_live_table_merges_its_folders_without_changing_its_content(spark, store):

@@ -37,7 +37,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("plan", JOBS)
-def test_runs_and_crashes_do_not_change_the_result(spark, tmp_path, plan):
+def test_runs_crashes_and_compaction_do_not_change_the_result(spark, tmp_path, monkeypatch, plan):
+    monkeypatch.setattr("matchlake.streaming.runner._FOLDERS_PER_MERGE", 2)
     streamed, order = JOBS[plan]
     datasets = awkward_data.build(seed=2)
     pending = {name: datasets.pop(name) for name in streamed}
@@ -97,6 +98,11 @@ def test_a_correction_moves_a_goal_and_a_stale_report_does_not_move_it_back(feed
     assert rows(feed(live.stream_match_xg, message("a", 0, revision=3))) == []
 
 
+def test_a_flood_of_copies_counts_once(feed):
+    flood = [message("a", 0)] * 25_000 + [message("b", 1)]
+    assert rows(feed(live.stream_team_momentum, *flood), "event_count") == [(2,)] * 3
+
+
 def test_momentum_sets_late_and_incomplete_messages_aside(spark, feed, tmp_path):
     late = message("late", 0, delay=600.001)
     others = [message("last moment", 0, delay=600), message("early", 0, delay=-1), message("teamless", 0, team=None)]
