@@ -142,8 +142,8 @@ def fit_quality_model(
         yield pa.record_batch(parts, names=["vectors", "output", "bias"])
 
     sample = _training_sample(texts, marks, training).repartition(1).sortWithinPartitions("id", "text")
-    (fitted,) = sample.mapInArrow(fit, "vectors binary, output binary, bias binary").collect()
-    vectors, output, bias = (np.frombuffer(part, np.float32) for part in fitted)
+    fitted = sample.mapInArrow(fit, "vectors binary, output binary, bias binary").first()
+    vectors, output, bias = (np.frombuffer(part, np.float32) for part in fitted or _descend([], [], training))
     return QualityModel(training.features, vectors.reshape(-1, training.dimensions), output.reshape(2, -1), bias)
 
 
