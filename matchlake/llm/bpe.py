@@ -8,7 +8,8 @@ all its positions at once, and the new neighbours enter the index.
 import heapq
 import json
 import os
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from matchlake.llm.arrays import bounded_slices, offsets_of, packed, run_starts, text_slices, unpacked
 from matchlake.llm.columns import text_of, with_fields
@@ -31,6 +33,7 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # The bytes that stand for themselves in a vocabulary file. The others are written as U+0100 onwards, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+_BEYOND_LATIN = regex.compile(r"[^\u0000-\u036F]")
 _SLICE_BYTES = 6 * 2**20
 _SLICE_TOKENS = 2**21
 _NONE = -1
@@ -150,22 +153,34 @@ class _PairIndex:
         return self._symbols[:-1]
 
 
-def _split_pieces(words: list[str], special_ids: dict[str, int]) -> list[list[str]]:
+def _splitter(text: str) -> Callable[[str], list[str]]:
+    """The quickest function that applies the pattern to parts of ``text`` just as the tokenizer's own engine does.
+
+    Engines disagree on the characters that recent versions of Unicode added, so only that engine may see those.
+    """
+    if all(unicodedata.category(character) != "Cn" for character in set(_BEYOND_LATIN.findall(text))):
+        return regex.compile(PIECE).findall
+    engine = pre_tokenizers.Split(Regex(PIECE), "isolated")
+    return lambda part: [piece for piece, _ in engine.pre_tokenize_str(part)]
+
+
+def _split_pieces(words: list[str], special_ids: dict[str, int]) -> Iterator[str]:
     """Special tokens are cut out first, and the text between them is split by the pattern."""
-    pieces_of = regex.compile(PIECE).findall
+    everything = "".join(words)
+    pieces_of = _splitter(everything)
     special = regex.compile(r"(\L<tokens>)", tokens=list(special_ids))
 
     def around_specials(word: str) -> list[str]:
         return [piece for part in special.split(word) for piece in ([part] if part in special_ids else pieces_of(part))]
 
-    everything = "".join(words)
-    return list(map(around_specials if any(token in everything for token in special_ids) else pieces_of, words))
+    has_specials = any(token in everything for token in special_ids)
+    return chain.from_iterable(map(around_specials if has_specials else pieces_of, words))
 
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     data, word_offsets = unpacked(words, np.uint8)
     spellings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-    pieces = pa.array(list(chain.from_iterable(_split_pieces(spellings, vocabulary.special_ids))), pa.large_string())
+    pieces = pa.array(list(_split_pieces(spellings, vocabulary.special_ids)), pa.large_string())
     piece_offsets = unpacked(pieces, np.uint8)[1]
     symbols = vocabulary.byte_ids[data]
     for token, number in vocabulary.special_ids.items():
