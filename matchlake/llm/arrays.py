@@ -7,9 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**18
 
 # An odd 64-bit multiplier with well-spread bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -58,33 +57,59 @@ def unpacked(cells: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.n
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def _stir(values: np.ndarray, times: int = 1) -> np.ndarray:
+    """Spread each value's bits, in place and one to one."""
+    for _ in range(times):
+        values *= _MULTIPLIER
+        values ^= values >> np.uint64(32)
+    return values
+
+
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values."""
     count = max(len(values) - width + 1, 0)
     hashes = np.full(count, width, np.uint64)
     for step in range(width):
         hashes ^= values[step : step + count]
-        hashes *= _MULTIPLIER
-        hashes ^= hashes >> np.uint64(32)
+        _stir(hashes)
     return hashes
 
 
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes: a sum over its seven-byte chunks, each stirred with its size and place."""
+    eight_bytes_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    chunk_counts = (ends - starts + 6) // 7
+    firsts = offsets_of(chunk_counts)[:-1]
+    spans = np.repeat(np.arange(len(starts)), chunk_counts)
+    places = np.arange(len(spans)) - firsts[spans]
+    positions = starts[spans] + 7 * places
+    sizes = np.minimum(ends[spans] - positions, 7).view(np.uint64)
+    chunks = eight_bytes_from[positions] << (64 - 8 * sizes) | sizes
+    return np.add.reduceat(_stir(_stir(chunks, 2) + places.view(np.uint64), 2), firsts)
+
+
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts in reading order: the text of each in ``rows``, and its spelling in ``codes``."""
+    """The words of some texts in reading order, with their ``hashes`` and the ``counts`` per text."""
 
-    spellings: list[str]
+    words_and_gaps: pa.Array
     hashes: np.ndarray
-    codes: np.ndarray
-    rows: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        """The text that each word is in."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    def spellings(self, places: np.ndarray) -> list[str]:
+        return self.words_and_gaps.take(2 * places).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space. Each distinct spelling is hashed once."""
-    parts = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
-    encoded = pc.dictionary_encode(parts.flatten())
-    spellings = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, spellings)), np.uint64, len(spellings))
-    rows = pc.list_parent_indices(parts).to_numpy()
-    return Words(spellings, hashes, encoded.indices.to_numpy()[is_word], rows[is_word])
+    """Split at ASCII white space."""
+    data, offsets = unpacked(pc.binary_join_element_wise(texts.cast(pa.string()), " ", ""), np.uint8)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(np.diff(is_space, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    cells = packed(data, np.append(edges, len(data)))
+    return Words(cells, _span_hashes(data, starts, ends), np.diff(starts.searchsorted(offsets)))

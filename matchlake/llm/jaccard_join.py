@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of documents on word shingles, and the removal of near duplicates by it.
 
 Prefix signatures (see ``shingle_index``) say which documents can be similar. Documents that share signatures are
-gathered in tiles, each document visits only the tiles in which one of its signatures occurs, and there the
+gathered in tiles, each document visits only the tiles to which one of its signatures leads, and there the
 overlaps are counted in full. A large group of near copies becomes many tiles, and so many tasks.
 """
 
@@ -50,10 +50,10 @@ def _verify(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
 
 
 def _visits(postings: DataFrame, tile_documents: int) -> DataFrame:
-    """Each document's own ``tile``, with every ``partner`` tile that holds one of its signatures.
+    """Each document's own ``tile``, with every ``partner`` tile that it must meet.
 
-    A document's anchor is the smallest id with which it shares a signature. Near copies mostly agree on it, so
-    tiles that are cut from one anchor's documents have few partners.
+    A document's anchor is the smallest id with which it shares a signature, and tiles are cut from the documents of
+    one anchor. Near copies mostly agree on it, so a signature leads to few anchors however many documents have it.
     """
     with_postings = salted_lookup(postings, "signature")
     holders = postings.groupBy("signature").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
@@ -61,10 +61,15 @@ def _visits(postings: DataFrame, tile_documents: int) -> DataFrame:
     anchored = written(contested.groupBy("id", "size").agg(F.min("anchor").alias("anchor")))
     needed = F.ceil(F.greatest(F.count("*") / tile_documents, F.sum("size") / TILE_SHINGLES)).alias("tiles")
     crowded = anchored.groupBy("anchor").agg(needed).where(F.col("tiles") > 1)
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.coalesce("tiles", F.lit(1)))).alias("tile")
-    tiles = with_lookup(anchored, "tiles", F.col("anchor"), crowded, spread=F.col("id")).select("id", tile)
-    partners = written(postings.join(tiles, "id").select("signature", F.col("tile").alias("partner")).distinct())
-    return with_postings(partners).select("id", "partner").distinct().join(tiles, "id")
+    home = F.struct("anchor", F.coalesce("tiles", F.lit(1)).alias("tiles")).alias("home")
+    homes = with_lookup(anchored, "tiles", F.col("anchor"), crowded, spread=F.col("id")).select("id", home)
+    hosts = written(postings.join(homes, "id").select("signature", F.col("home").alias("host")).distinct())
+    visits = with_postings(hosts).select("id", "host").distinct().join(homes, "id")
+    return visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("host.tiles") - 1))).select(
+        "id",
+        F.xxhash64("home.anchor", F.pmod(F.xxhash64("id"), "home.tiles")).alias("tile"),
+        F.xxhash64("host.anchor", "part").alias("partner"),
+    )
 
 
 def jaccard_groups(

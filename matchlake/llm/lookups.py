@@ -1,6 +1,6 @@
 """Bringing a computed table back to the wide rows that it describes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchlake.operators.skew import DEFAULT_HOT_GROUP_ROWS, HOT_GROUP_SETTING, MAX_BROADCAST_GROUPS
@@ -12,11 +12,11 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Measured on the rows themselves, because compressed files can understate them many times over."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return (size or 0) <= limit
+def _written_and_measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """The size is taken of the rows themselves, because compressed files can understate them many times over."""
+    measure = Observation()
+    size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES).alias("bytes")
+    return written(table.observe(measure, size)), measure.get["bytes"] or 0
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
@@ -38,9 +38,9 @@ def with_lookup(rows: DataFrame, name: str, key: Column, table: DataFrame, sprea
     any other is joined. If many rows can share a key, give a column that tells them apart as ``spread``.
     """
     key_name = unique_name("key")
-    table = written(table.toDF(key_name, name))
+    table, size = _written_and_measured(table.toDF(key_name, name))
     keyed = rows.withColumn(key_name, key).drop(name)
-    if _fits_broadcast(table):
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return keyed.join(F.broadcast(table), key_name, "left").drop(key_name)
     if spread is None:
         return keyed.join(table, key_name, "left").drop(key_name)

@@ -10,12 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import Words, rolling_hashes, split_words, text_slices
 from matchlake.llm.columns import text_of, with_fields
 
+_SLICE_BYTES = 2**20
+
 # All pairs of one word twice share a row, so that what is learned about stuttering carries over to unseen words.
 _DITTO_BUCKET = 0
 
@@ -30,33 +33,36 @@ class Subwords:
     def _buckets_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(self.buckets)).astype(np.int32)
 
-    def within_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The features of each distinct spelling, marked as ``<word>``: the spelling's code, and the bucket."""
-        marked = [f"<{spelling}>" for spelling in words.spellings]
-        codes = np.arange(len(marked), dtype=np.int32)
+    def within_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A code for each word's spelling; and for every feature of a spelling, as ``<word>``, that code and a bucket."""
+        encoded = pc.dictionary_encode(words.hashes)
+        codes, hashes = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+        examples = np.empty(len(hashes), np.int64)
+        examples[codes] = np.arange(len(codes))
+        marked = [f"<{spelling}>" for spelling in words.spellings(examples)]
         characters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
-        code_at = np.repeat(codes, np.fromiter(map(len, marked), np.int64, len(marked)))
-        owners, buckets = [codes], [self._buckets_of(words.hashes)]
+        owners, buckets = [np.arange(len(marked), dtype=np.int32)], [self._buckets_of(hashes)]
+        code_at = np.repeat(owners[0], np.fromiter(map(len, marked), np.int64, len(marked)))
         for size in self.sizes:
-            hashes = rolling_hashes(characters, size)
-            inside = np.flatnonzero(code_at[: len(hashes)] == code_at[size - 1 :])
+            grams = rolling_hashes(characters, size)
+            inside = np.flatnonzero(code_at[: len(grams)] == code_at[size - 1 :])
             owners.append(code_at[inside])
-            buckets.append(self._buckets_of(hashes[inside]))
-        return np.concatenate(owners), np.concatenate(buckets)
+            buckets.append(self._buckets_of(grams[inside]))
+        return codes, np.concatenate(owners), np.concatenate(buckets)
 
     def word_pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of neighbouring words: its text's row, and the bucket."""
-        buckets = self._buckets_of(rolling_hashes(words.hashes[words.codes], 2))
-        buckets[words.codes[1:] == words.codes[:-1]] = _DITTO_BUCKET
-        inside = words.rows[1:] == words.rows[:-1]
-        return words.rows[1:][inside], buckets[inside]
+        buckets, rows = self._buckets_of(rolling_hashes(words.hashes, 2)), words.rows
+        buckets[words.hashes[1:] == words.hashes[:-1]] = _DITTO_BUCKET
+        inside = rows[1:] == rows[:-1]
+        return rows[1:][inside], buckets[inside]
 
     def bag(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct buckets of a single text, and each one's share of its features."""
         words = split_words(text)
-        owners, subwords = self.within_words(words)
+        codes, owners, subwords = self.within_words(words)
         pairs = self.word_pairs(words)[1]
-        uses = np.concatenate([np.bincount(words.codes, minlength=len(words.spellings))[owners], np.ones(len(pairs))])
+        uses = np.concatenate([np.bincount(codes)[owners], np.ones(len(pairs))])
         buckets, places = np.unique(np.concatenate([subwords, pairs]), return_inverse=True)
         return buckets, (np.bincount(places, uses) / max(uses.sum(), 1)).astype(np.float32)
 
@@ -149,11 +155,11 @@ def fit_quality_model(
 
 def _scores(texts: pa.Array, features: Subwords, leanings: np.ndarray, bias: float) -> np.ndarray:
     words = split_words(texts)
-    owners, subwords = features.within_words(words)
+    codes, owners, subwords = features.within_words(words)
     pair_rows, pairs = features.word_pairs(words)
 
     def total(of_subwords: np.ndarray | None, of_pairs: np.ndarray | None) -> np.ndarray:
-        per_word = np.bincount(owners, of_subwords)[words.codes]
+        per_word = np.bincount(owners, of_subwords)[codes]
         return np.bincount(words.rows, per_word, len(texts)) + np.bincount(pair_rows, of_pairs, len(texts))
 
     log_odds = total(leanings[subwords], leanings[pairs]) / np.maximum(total(None, None), 1) + bias
@@ -174,7 +180,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text_column: str =
     @F.arrow_udf("double")
     def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (pa.array(_scores(part, features, leanings, bias)) for part in text_slices(texts))
+            yield from (pa.array(_scores(part, features, leanings, bias)) for part in text_slices(texts, _SLICE_BYTES))
 
     scored = with_fields(documents, F.struct(quality_score(text_of(text_column)).alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -12,7 +12,7 @@ A block sends each bucket one packet of counts, and gets back the totals of thos
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 from math import ceil
 
 import numpy as np
@@ -25,9 +25,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchlake.llm.arrays import offsets_of, packed, rolling_hashes, run_starts, split_words, text_slices, unpacked
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 
 _ROW_OVERHEAD_BYTES = 64
+_SIEVE_MASK = 2**22 - 1
 _PACKET = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "slots": pa.binary(), "counts": pa.binary()})
 _ENTRY = pa.schema(
     {
@@ -65,10 +66,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted, distinct shingle hashes of each text. A text of under ``width`` words is one shingle."""
     for part in text_slices(texts):
         words = split_words(pc.ascii_lower(part))
-        counts = np.bincount(words.rows, minlength=len(part))
-        starts = offsets_of(counts + width - 1)
+        counts, starts = words.counts, offsets_of(words.counts + width - 1)
         padded = np.zeros(starts[-1], np.uint64)
-        padded[np.arange(len(words.rows)) + words.rows * (width - 1)] = words.hashes[words.codes]
+        padded[np.arange(len(words.hashes)) + words.rows * (width - 1)] = words.hashes
         hashes = rolling_hashes(padded, width)
         for start, count in zip(starts.tolist(), np.maximum(counts - width + 1, counts > 0).tolist()):
             ordered = np.sort(hashes[start : start + count])
@@ -116,8 +116,9 @@ def _documents(block: pa.Table, width: int) -> Iterator[tuple[int, bytes | None,
     """Each id of a block in rising order: its set's fingerprint, the set, and whether it is the first with it."""
     order = pc.sort_indices(block, [("id", "ascending"), ("text", "descending")]).to_numpy()
     block = block.take(order[run_starts(block["id"].to_numpy()[order])])
+    sets = chain.from_iterable(shingle_sets(texts, width) for texts in block["text"].chunks)
     seen = {None}
-    for doc_id, shingles in zip(block["id"].to_pylist(), shingle_sets(block["text"].combine_chunks(), width)):
+    for doc_id, shingles in zip(block["id"].to_pylist(), sets):
         fingerprint = xxhash.xxh3_128_digest(shingles) if len(shingles) else None
         yield doc_id, fingerprint, shingles, fingerprint not in seen
         seen.add(fingerprint)
@@ -136,17 +137,23 @@ def _packets(blocks, buckets, slots: np.ndarray, counts: np.ndarray, offsets: np
 
 def _count_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
     sets = (_counters(shingles, buckets) for _, _, shingles, is_first in _documents(block, width) if is_first)
-    counters, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+    counters = np.concatenate([np.empty(0, np.uint64), *sets])
+    counters.sort()
+    starts = run_starts(counters)
+    counters, counts = counters[starts], np.diff(starts, append=len(counters))
     offsets = np.searchsorted(counters, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
     return _packets(np.full(buckets, block["block"][0].as_py()), np.arange(buckets), counters, counts, offsets)
 
 
 def _total_bucket(packets: pa.Table) -> pa.Table:
     slots, offsets = unpacked(packets["slots"], np.uint32)
-    counter = np.unique(slots, return_inverse=True)[1]
-    totals = np.bincount(counter, unpacked(packets["counts"], np.uint32)[0])[counter]
-    shared = np.flatnonzero(totals > 1)
-    return _packets(packets["block"], packets["bucket"], slots[shared], totals[shared], shared.searchsorted(offsets))
+    counts = unpacked(packets["counts"], np.uint32)[0]
+    ordered = np.sort(slots)
+    repeated = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], slots[counts > 1])
+    counter = pc.index_in(slots, value_set=pa.array(repeated))
+    shared, counter = np.flatnonzero(counter.is_valid()), counter.drop_null().to_numpy()
+    totals = np.bincount(counter, counts[shared])[counter]
+    return _packets(packets["block"], packets["bucket"], slots[shared], totals, shared.searchsorted(offsets))
 
 
 def _index_block(block: pa.Table, packets: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
@@ -155,16 +162,25 @@ def _index_block(block: pa.Table, packets: pa.Table, similarity: Similarity, buc
     totals = unpacked(packets["counts"], np.uint32)[0]
     bucket_bits = np.repeat(packets["bucket"].to_numpy().astype(np.uint64) << np.uint64(32), np.diff(offsets))
     repeated = np.append(bucket_bits | slots, ~np.uint64(0))
-    entries = []
-    for doc_id, fingerprint, shingles, is_first in _documents(block, similarity.width):
-        entry = {"id": doc_id, "size": len(shingles), "fingerprint": fingerprint}
-        counters = _counters(shingles, buckets)
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[slots & _SIEVE_MASK] = True
+
+    def prefix(shingles: np.ndarray) -> dict:
+        """Nothing for a set with too few shared shingles. The sieve tells that of most sets without a search."""
+        counters, needed = _counters(shingles, buckets), similarity.least_overlap(len(shingles))
+        if np.count_nonzero(sieve[counters & np.uint64(_SIEVE_MASK)]) < needed:
+            return {}
         places = repeated.searchsorted(counters)
-        is_shared = repeated[places] == counters
-        if is_first and np.count_nonzero(is_shared) >= similarity.least_overlap(len(shingles)):
-            prefix = signatures(shingles[is_shared], totals[places[is_shared]], len(shingles), similarity)
-            entry |= {"shared": shingles[is_shared].tobytes(), "signatures": prefix.view(np.int64)}
-        entries.append(entry)
+        shared = np.flatnonzero(repeated[places] == counters)
+        if len(shared) < needed:
+            return {}
+        found = signatures(shingles[shared], totals[places[shared]], len(shingles), similarity)
+        return {"shared": shingles[shared].tobytes(), "signatures": found.view(np.int64)}
+
+    entries = [
+        {"id": doc_id, "size": len(shingles), "fingerprint": fingerprint} | (prefix(shingles) if is_first else {})
+        for doc_id, fingerprint, shingles, is_first in _documents(block, similarity.width)
+    ]
     return pa.Table.from_pylist(entries, _ENTRY)
 
 
