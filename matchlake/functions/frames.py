@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.numeric import total
 
+BROADCAST_IDS_SETTING = "spark.matchlake.broadcastIds"
+DEFAULT_BROADCAST_IDS = 4_000_000
+
 
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
@@ -32,6 +35,19 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi", at_most: int | None = None) -> DataFrame:
+    """A semi- or anti-join of bulky ``rows`` with a column of integers, of which there are ``at_most`` so many.
+
+    The ids are counted unless a bound is given. If they are few they are broadcast, and the rows stay in place.
+    Spark would find that out only after it had shuffled the rows.
+    """
+    size = ids.count() if at_most is None else at_most
+    if size == 0:
+        return rows if how == "left_anti" else rows.limit(0)
+    are_few = size <= int(rows.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(DEFAULT_BROADCAST_IDS)))
+    return rows.join(ids.hint("broadcast" if are_few else "shuffle_hash"), ids.columns, how).select(rows.columns)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle for work that costs far more than its bytes suggest, which Spark would pack into too few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import join_groups
-from matchlake.runtime import checkpointed
+from matchlake.runtime import checkpointed, unique_name
 
 HOT_GROUP_SETTING = "spark.matchlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
@@ -49,6 +49,36 @@ def with_group_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str],
     return join_groups(rows, hottest, keys).unionByName(join_groups(others, summary, keys))
 
 
+def _is_broadcast_anyway(lines: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is under the session's limit for a broadcast."""
+    estimate = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= lines.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def skewed_join(
+    rows: DataFrame, lines: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which any share may have one key, to ``lines``, of which each key has few.
+
+    The rows of the hottest keys are dealt into lanes by ``spread``, a column that tells them apart, and those keys'
+    lines are copied into each lane. ``how`` must not ask for the lines that match no row.
+    """
+    if _is_broadcast_anyway(lines):
+        return rows.join(lines, list(keys), how)
+    lanes, lane = unique_name("lanes"), unique_name("lane")
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _hot_group_rows(rows)).alias(lanes))
+    hottest = checkpointed(sizes.where(F.col(lanes) > 1).orderBy(F.desc(lanes)).limit(MAX_BROADCAST_GROUPS))
+    if hottest.isEmpty():
+        return rows.join(lines, list(keys), how)
+
+    def in_lanes(frame: DataFrame, choice: Column) -> DataFrame:
+        return join_groups(frame, F.broadcast(hottest), keys, "left").withColumn(lane, choice).drop(lanes)
+
+    lane_count = F.coalesce(lanes, F.lit(1))
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(spread), lane_count))
+    return dealt.join(in_lanes(lines, F.explode(F.sequence(F.lit(0), lane_count - 1))), [*keys, lane], how).drop(lane)
+
+
 def salted_lookup(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare checkpointed ``rows`` for repeated inner joins with tables that have one line per ``key``.
 

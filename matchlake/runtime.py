@@ -20,7 +20,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,6 +45,30 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def required_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within a block, apply the settings whatever the session has chosen."""
+    chosen = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def sibling_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A new session on the same cluster and catalog, with this one's settings and then the given ones."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | (settings or {})).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.sql import statement
+from matchlake.runtime import required_settings
 from matchlake.schemas import DECIMAL, TABLES
 from matchlake.sources.files import Folder
 from matchlake.sources.inputs import LOG_DATASETS, TABLE_DATASETS
@@ -151,20 +152,8 @@ def assert_matches_sql(result: DataFrame, plan_name: str, folder: str) -> None:
     assert_same_rows(rows(result), expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+# Changes session settings for the length of a block.
+settings = required_settings
 
 
 def physical_plan(result: DataFrame) -> str:
