@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present, tally, union_all
-from matchlake.runtime import checkpointed, held, written
+from matchlake.operators.skew import skewed_join
+from matchlake.runtime import written
 from matchlake.schemas import TABLES, Table
 
 
@@ -76,25 +77,26 @@ def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return tally(["table_name"], sources)
 
 
-def _with_key_faults(rows: DataFrame, table: Table, match_ids: DataFrame | None) -> DataFrame:
+def _with_key_faults(rows: DataFrame, table: Table, arrival: Column, match_ids: DataFrame | None) -> DataFrame:
     reason = F.when(~present(*table.key), "null_key")
     if match_ids is None:
         return rows.withColumn("reason", reason)
-    looked_up = rows.join(match_ids.withColumn("listed", F.lit(True)), "match_id", "left")
-    return looked_up.withColumn("reason", reason.when(~present("listed"), "unlisted_match")).drop("listed")
+    unlisted = written(rows.select("match_id").distinct().join(match_ids, "match_id", "left_anti"))
+    looked_up = skewed_join(rows, unlisted.withColumn("unlisted", F.lit(True)), ["match_id"], arrival, "left")
+    is_unlisted = F.col("unlisted") | F.col("match_id").isNull()
+    return looked_up.withColumn("reason", reason.when(is_unlisted, "unlisted_match")).drop("unlisted")
 
 
 def screen(rows: DataFrame, table: Table, arrival: Sequence[str], match_ids: DataFrame | None = None) -> DataFrame:
-    """Add the ``reason``, if any, to keep a row out of ``table``.
+    """Add the ``reason``, if any, to keep a row out of ``table``. The rows are read several times, so store them first.
 
     It is ``null_key``, or ``unlisted_match`` for a match that is not among ``match_ids``, or ``repeated_key``
     for every other row but the first with its key in the order of ``arrival``.
     """
     order = F.struct(*arrival)
-    with held(_with_key_faults(rows, table, match_ids)) as checked:
-        claims = checked.where(~present("reason")).groupBy(*table.key)
-        # Few keys are contested as a rule, so the join below rarely has to shuffle the wide rows.
-        contested = written(claims.agg(F.min(order).alias("first"), F.count("*").alias("claims")).where("claims > 1"))
-        reason = F.coalesce("reason", F.when(order > F.col("first"), "repeated_key"))
-        screened = checked.join(contested, list(table.key), "left").withColumn("reason", reason)
-        return checkpointed(screened.drop("first", "claims"))
+    checked = _with_key_faults(rows, table, order, match_ids)
+    claims = checked.where(~present("reason")).groupBy(*table.key)
+    # Few matches are unlisted and few keys contested as a rule, so the joins rarely have to shuffle the wide rows.
+    contested = written(claims.agg(F.min(order).alias("first"), F.count("*").alias("claims")).where("claims > 1"))
+    reason = F.coalesce("reason", F.when(order > F.col("first"), "repeated_key"))
+    return skewed_join(checked, contested, table.key, order, "left").withColumn("reason", reason).drop("first", "claims")

@@ -4,6 +4,8 @@ Teams have no id. A side owns the rows that have its match and exactly its name,
 spelled differently owns none. Facts are reduced to one row per match and team before they meet the matches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from matchlake.functions.football import BALL_RECOVERY, PRESSURE, is_goal, is_ty
 from matchlake.functions.frames import present, tally
 from matchlake.functions.numeric import or_zero, percent, total
 from matchlake.operators.goal_chances import chances_against_target
+from matchlake.operators.skew import skewed_join
 
 # Each side with its opponent.
 SIDES = {"home": "away", "away": "home"}
@@ -54,10 +57,11 @@ def with_side_xg(matches: DataFrame, shots: DataFrame, places: int | None = 2) -
     return _with_sides(scored, match_team_xg(shots, places))
 
 
-def match_xg_summary(matches: DataFrame, shots: DataFrame) -> DataFrame:
+def match_xg_summary(matches: DataFrame, shots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Expected against actual goals for every match. The difference is signed, so the sides can cancel."""
     goals, xg = F.col("home_goals").cast("bigint") + F.col("away_goals"), F.col("home_xg") + F.col("away_xg")
     return with_side_xg(matches, shots).select(
+        *keep,
         "match_id",
         "match_date",
         "home_team",
@@ -73,7 +77,7 @@ def match_xg_summary(matches: DataFrame, shots: DataFrame) -> DataFrame:
 def shots_with_match(shots: DataFrame, matches: DataFrame) -> DataFrame:
     """The shots of known matches, with the date and a ``match_label`` that is null if a team is unknown."""
     label = F.concat("home_team", F.lit(" vs "), "away_team").alias("match_label")
-    return shots.join(matches.select("match_id", "match_date", label), "match_id")
+    return skewed_join(shots, matches.select("match_id", "match_date", label), ["match_id"], "event_id")
 
 
 def team_match_totals(
@@ -159,14 +163,10 @@ def expected_points(matches: DataFrame, shots: DataFrame) -> DataFrame:
     the number of those equals the number of away shots, so one distribution answers for both sides.
     """
     sides = one_row_per_side(matches).select("match_id", "team", (F.col("side") == "away").alias("away"))
-    trials = (
-        shots.where(football.has_valid_xg())
-        .join(sides, ["match_id", "team"])
-        .select(
-            "match_id",
-            F.when(F.col("away"), 1 - F.col("xg")).otherwise(F.col("xg")).alias("chance"),
-            F.col("away").cast("int").alias("target"),
-        )
+    trials = skewed_join(shots.where(football.has_valid_xg()), sides, ["match_id", "team"], "event_id").select(
+        "match_id",
+        F.when(F.col("away"), 1 - F.col("xg")).otherwise(F.col("xg")).alias("chance"),
+        F.col("away").cast("int").alias("target"),
     )
     home, draw, away = or_zero("p_above"), F.coalesce("p_equal", F.lit(1.0)), or_zero("p_below")
     return matches.join(chances_against_target(trials, ["match_id"]), "match_id", "left").select(

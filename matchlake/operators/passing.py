@@ -1,5 +1,7 @@
 """Passing: volume, completion, chance creation, direction and who passes to whom."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +37,16 @@ def completion_rate() -> Column:
     return percent("completed_passes", "total_passes").alias("completion_rate_pct")
 
 
-def player_passing_stats(passes: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS) -> DataFrame:
-    """The passing KPIs of each player."""
-    totals = passes.groupBy(*PLAYER).agg(
+def player_passing_stats(
+    passes: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The passing KPIs of each player within the columns ``by``."""
+    totals = passes.groupBy(*by, *PLAYER).agg(
         *_pass_counts(progressive_yards),
         rounded_ratio(F.sum("pass_length"), F.count("pass_length"), 1).alias("avg_pass_length"),
     )
     return totals.select(
+        *by,
         *PLAYER,
         "total_passes",
         "completed_passes",
@@ -53,9 +58,10 @@ def player_passing_stats(passes: DataFrame, progressive_yards: float = PROGRESSI
     )
 
 
-def chance_creators(passing: DataFrame) -> DataFrame:
+def chance_creators(passing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The players who made a key pass, for which a through ball stands in."""
     return passing.where(F.col("through_balls") > 0).select(
+        *keep,
         *PLAYER,
         F.col("through_balls").alias("key_passes"),
         "total_passes",

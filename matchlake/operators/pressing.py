@@ -5,12 +5,15 @@ A pressure succeeds if the same team recovers the ball in the same match within
 rewards. The range condition becomes an equality, and the rows of one match spread over all tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.football import BALL_RECOVERY, PRESS_WINDOW_EVENTS, PRESSURE, clock_millis, is_type
 from matchlake.functions.frames import present
 from matchlake.functions.numeric import percent, rounded_ratio, total
+from matchlake.operators.skew import skewed_join
 
 _SPOT = ["match_id", "team", "press_index"]
 
@@ -61,54 +64,49 @@ def team_match_pressing(events: DataFrame, within_events: int = PRESS_WINDOW_EVE
     )
 
 
-def team_pressing_stats(events: DataFrame, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
-    """The pressing KPIs of each team, over the matches in which it pressed. The rate is pooled."""
+def pooled_pressing(per_match: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``team_match_pressing``, added up for each team within the columns ``by``."""
     pressures = F.sum("pressures")
-    return (
-        team_match_pressing(events, within_events)
-        .groupBy("team")
-        .agg(
-            F.count("match_id").alias("matches"),
-            pressures.alias("total_pressures"),
-            rounded_ratio(pressures, F.count("*"), 1).alias("avg_pressures_per_match"),
-            percent(F.sum("successful_pressures"), pressures).alias("press_success_rate_pct"),
-        )
+    return per_match.groupBy(*by, "team").agg(
+        F.count("match_id").alias("matches"),
+        pressures.alias("total_pressures"),
+        rounded_ratio(pressures, F.count("*"), 1).alias("avg_pressures_per_match"),
+        percent(F.sum("successful_pressures"), pressures).alias("press_success_rate_pct"),
     )
 
 
+def team_pressing_stats(events: DataFrame, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
+    """The pressing KPIs of each team, over the matches in which it pressed. The rate is pooled."""
+    return pooled_pressing(team_match_pressing(events, within_events))
+
+
 def _timed_pressures(events: DataFrame, within_millis: int) -> DataFrame:
     """Counts of pressures by spot, with ``timed``: whether a later recovery follows in time.
 
     The clock is cut into blocks as long as the time allowed. A pressure can then be answered from the rest
     of its own block, or from the next block up to the same offset. Each is a running maximum of the
-    recoveries' indexes, over a window partition that spans only a few seconds.
+    recoveries' indexes, over a window partition that has at most one row for each of a block's milliseconds.
     """
     millis, index = F.col("millis"), F.col("event_index")
     blocks_back = F.when(is_type(PRESSURE), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
     recovery = F.when(is_type(BALL_RECOVERY), index)
-    instants = (
-        events.withColumn("blocks_back", F.explode(blocks_back))
-        .groupBy(
-            "match_id",
-            "team",
-            "match_period",
-            (F.floor(millis / within_millis) - F.col("blocks_back")).alias("block"),
-            (millis % within_millis).alias("offset"),
-            F.when(is_type(PRESSURE), index).alias("press_index"),
-        )
-        .agg(
-            F.count_if(is_type(PRESSURE)).alias("pressures"),
-            F.max(F.when(F.col("blocks_back") == 0, recovery)).alias("in_this_block"),
-            F.max(F.when(F.col("blocks_back") == 1, recovery)).alias("in_next_block"),
-        )
+    moments = events.withColumn("blocks_back", F.explode(blocks_back)).withColumns(
+        {"block": F.floor(millis / within_millis) - F.col("blocks_back"), "offset": millis % within_millis}
+    )
+    instant = ["match_id", "team", "match_period", "block", "offset"]
+    instants = moments.groupBy(*instant).agg(
+        F.max(F.when(F.col("blocks_back") == 0, recovery)).alias("in_this_block"),
+        F.max(F.when(F.col("blocks_back") == 1, recovery)).alias("in_next_block"),
     )
-    block = Window.partitionBy("match_id", "team", "match_period", "block")
+    block = Window.partitionBy(*instant[:-1])
     last_recovery = F.greatest(
         F.max("in_this_block").over(block.orderBy(F.desc("offset"))),
         F.max("in_next_block").over(block.orderBy("offset")),
     )
-    timed = (last_recovery > F.col("press_index")).eqNullSafe(True)
-    return instants.select(*_SPOT, "pressures", timed.alias("timed")).where(F.col("pressures") > 0)
+    pressures = moments.where(is_type(PRESSURE)).select(*instant, index.alias("press_index"), "event_id")
+    answered = skewed_join(pressures, instants.select(*instant, last_recovery.alias("answer")), instant, "event_id")
+    timed = (F.col("answer") > F.col("press_index")).eqNullSafe(True)
+    return answered.groupBy(*_SPOT, timed.alias("timed")).agg(F.count("*").alias("pressures"))
 
 
 def timed_pressing_success(

@@ -4,6 +4,8 @@ Reports add up and rank the views' rounded figures, so they agree with what a re
 order is total: ties go to the player, team or match that sorts first, and the place of nulls is stated.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,10 +92,10 @@ def match_gap_table(summary: DataFrame) -> DataFrame:
     return matches_by_date(by_gap, "date_place")
 
 
-def tournament_overview(summary: DataFrame) -> DataFrame:
+def tournament_overview(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline figures. Unlike the KPIs, the mean xG is rounded half to even."""
     xg = F.sum(F.col("home_xg") + F.col("away_xg"))
-    return summary.agg(
+    return summary.groupBy(*by).agg(
         F.count("*").alias("total_matches"),
         (total("home_goals") + total("away_goals")).alias("total_goals"),
         F.bround(exact_ratio(xg, F.count("*")), 2).alias("avg_xg"),

@@ -1,5 +1,7 @@
 """Shooting: volume, accuracy and finishing against expected goals (xG)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from matchlake.operators.goal_chances import chances_against_target
 from matchlake.schemas import PLAYER
 
 
-def player_shooting_stats(shots: DataFrame) -> DataFrame:
-    """The shooting KPIs of each player. ``matches_played`` counts only matches with a shot."""
-    totals = shots.groupBy(*PLAYER).agg(
+def player_shooting_stats(shots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The shooting KPIs of each player within the columns ``by``. ``matches_played`` counts matches with a shot."""
+    totals = shots.groupBy(*by, *PLAYER).agg(
         F.count_distinct("match_id").alias("matches_played"),
         F.count("*").alias("total_shots"),
         F.count_if(is_on_target()).alias("shots_on_target"),

@@ -45,8 +45,9 @@ def _transitions(matches: DataFrame, events: DataFrame, passes: DataFrame, shots
     attempts = shots.where(present("location_x", "location_y")).select(
         "match_id", start, F.when(is_goal(), _GOAL).otherwise(_LOST).alias("state")
     )
-    actions = union_all([moves, attempts]).join(matches.select("match_id", "competition"), "match_id")
-    return actions.groupBy("competition", "zone", "state").agg(F.count("*").alias("actions"))
+    per_match = union_all([moves, attempts]).groupBy("match_id", "zone", "state").count()
+    actions = per_match.join(matches.select("match_id", "competition"), "match_id")
+    return actions.groupBy("competition", "zone", "state").agg(F.sum("count").alias("actions"))
 
 
 def zone_threat(
