@@ -110,6 +110,11 @@ def game_states(events: DataFrame, shots: DataFrame, passes: DataFrame, horizon:
     )
 
 
+def with_chances(states: DataFrame, saved: Version) -> DataFrame:
+    """Add a saved model's ``chances`` that no goal comes soon, that the acting team scores, and that it concedes."""
+    return _classifier().predict(states, saved)
+
+
 def action_values(scored: DataFrame, saved: Version) -> DataFrame:
     """The player, ``offensive_value`` and ``defensive_value`` of each game state that has its ``chances``."""
     starting_states = scored.select(*PLAYER, "turnover", F.col("chances").alias("after"), "before.*")
@@ -118,7 +123,7 @@ def action_values(scored: DataFrame, saved: Version) -> DataFrame:
         before = F.when(F.col("turnover"), F.col("chances")[for_opponent]).otherwise(F.col("chances")[outcome])
         return F.col("after")[outcome] - F.when(present("event_type"), before).otherwise(0.0)
 
-    return _classifier().predict(starting_states, saved).select(
+    return with_chances(starting_states, saved).select(
         *PLAYER,
         change(_SCORES, _CONCEDES).alias("offensive_value"),
         (-change(_CONCEDES, _SCORES)).alias("defensive_value"),
@@ -126,8 +131,11 @@ def action_values(scored: DataFrame, saved: Version) -> DataFrame:
 
 
 def action_value_model(events: DataFrame, shots: DataFrame, passes: DataFrame, store: Store) -> DataFrame:
-    """Players ranked by the total value of their actions, in goals."""
-    scored = _classifier().fit_and_score(checkpointed(game_states(events, shots, passes)), store)
+    """Players ranked by the total value of their actions, in goals.
+
+    A goal is its own label, so the stored evaluation covers only the other actions.
+    """
+    scored = _classifier().fit_and_score(checkpointed(game_states(events, shots, passes)), store, _is_goal())
     value = F.col("offensive_value") + F.col("defensive_value")
     players = (
         action_values(scored.where(present("player_id")), store.current())

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present
+from matchlake.functions.numeric import or_zero
 from matchlake.runtime import checkpointed
 from matchlake.sources.store import Draft, Store, Version
 
@@ -27,8 +28,8 @@ logger = logging.getLogger(__name__)
 
 EVALUATION = "evaluation"
 
-# The most frequent categories get a weight. Rarer, null and unseen ones count as the average category.
-_MAX_CATEGORIES = 64
+# The values of a text input are hashed into this many slots, each with a weight. An unused slot weighs nothing.
+_CATEGORY_SLOTS = 2048
 
 # This much of the baseline is mixed into each prediction, which keeps it strictly between 0 and 1.
 _BASELINE_SHARE = 1e-4
@@ -48,41 +49,45 @@ class Classifier:
     classes: int = 2
     prior_precision: float = 1.0
 
-    def _terms(self, vocabulary: list[list[str]]) -> list[Column]:
-        indicators = (F.col(column).eqNullSafe(value) for column, value in vocabulary)
-        return [term.cast("double") for term in (*self.features.values(), *indicators)]
+    def _terms(self) -> dict[str, Column]:
+        return {f"_term_{index}": feature.cast("double") for index, feature in enumerate(self.features.values())}
 
-    def _vocabulary(self, cells: DataFrame) -> list[list[str]]:
-        if not self.categories:
-            return []
-        values = cells.unpivot("count", list(self.categories), "input", "value").where(present("value"))
-        frequencies = values.groupBy("input", "value").agg(F.sum("count").alias("count"))
-        commonest = frequencies.orderBy(F.desc("count"), "input", "value").take(_MAX_CATEGORIES)
-        return [[row["input"], row["value"]] for row in commonest]
+    def _slots(self) -> dict[str, Column]:
+        return {f"_slot_{name}": F.pmod(F.xxhash64(name), F.lit(_CATEGORY_SLOTS)) for name in self.categories}
 
     def _fit(self, cells: DataFrame, size: int) -> dict:
-        vocabulary = self._vocabulary(cells)
-        vectors = cells.select("label", "count", array_to_vector(F.array(*self._terms(vocabulary))).alias("features"))
+        terms, slots = self._terms(), self._slots()
+        cells, widths = cells.withColumns(terms | slots), [1 + len(terms)]
+        indicators = [f"{slot}_indicator" for slot in slots]
+        if slots:
+            encoder = OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False).fit(cells)
+            cells, widths = encoder.transform(cells), widths + encoder.categorySizes
+        vectors = VectorAssembler(inputCols=[*terms, *indicators], outputCol="features").transform(cells)
         # A fixed Gaussian prior: it steadies rare categories and fades as the data grows.
         learner = LogisticRegression(weightCol="count", regParam=self.prior_precision / size, standardization=False)
-        model = learner.fit(vectors)
+        model = learner.fit(vectors.select("label", "count", "features"))
         weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
         if self.classes == 2:
             weights = np.vstack([np.zeros_like(weights), weights])
-        return {"features": list(self.features), "vocabulary": vocabulary, "weights": weights.tolist()}
+        of_terms, *of_slots = (part.tolist() for part in np.hsplit(weights, np.cumsum(widths)[:-1]))
+        return {"features": list(self.features), "weights": of_terms, "slot_weights": of_slots}
 
-    def train(self, training: DataFrame, draft: Draft) -> None:
-        """Fit and save the model. If a class never occurs there is nothing to learn but the baseline."""
+    def train(self, training: DataFrame, draft: Draft, baseline_from: DataFrame | None = None) -> None:
+        """Fit and save the model. If a class never occurs there is nothing to learn but the baseline.
+
+        If examples were added to the real ones, ``baseline_from`` has the real ones.
+        """
         grid = [
             (F.col(name) if step is None else F.rint(F.col(name).cast("double") / step) * step).alias(name)
             for name, step in self.inputs.items()
         ]
         cells = checkpointed(training.groupBy("label", *grid).count())
         counts = dict(cells.groupBy("label").sum("count").collect())
-        size = sum(counts.values())
-        model = {"baseline": [(counts.get(label, 0) + 1) / (size + self.classes) for label in range(self.classes)]}
+        real = counts if baseline_from is None else dict(baseline_from.groupBy("label").count().collect())
+        smoothed_size = sum(real.values()) + self.classes
+        model = {"baseline": [(real.get(label, 0) + 1) / smoothed_size for label in range(self.classes)]}
         if len(counts) == self.classes:
-            model.update(self._fit(cells, size))
+            model.update(self._fit(cells, sum(counts.values())))
         draft.notes["model"] = f"{draft.new_folder('model')}.json"
         draft.root.create_text(draft.notes["model"], json.dumps(model))
 
@@ -91,29 +96,41 @@ class Classifier:
         model = load_model(saved)
         if "weights" not in model:
             return rows.withColumn("chances", F.lit(model["baseline"]))
-        terms = {f"_term_{index}": term for index, term in enumerate([F.lit(1.0), *self._terms(model["vocabulary"])])}
-        odds = {
-            f"_odds_{label}": F.exp(F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))))
-            for label, weights in enumerate(model["weights"])
-        }
+        terms, slots = self._terms(), self._slots()
+
+        def log_odds(label: int) -> Column:
+            linear = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(model["weights"][label], ["1", *terms]))
+            tables = (F.from_json(F.lit(json.dumps(table[label])), "array<double>") for table in model["slot_weights"])
+            return sum((or_zero(F.get(table, slot)) for table, slot in zip(tables, slots)), F.expr(linear))
+
+        odds = {f"_odds_{label}": F.exp(log_odds(label)) for label in range(self.classes)}
         all_odds = F.expr(" + ".join(odds))
         chances = (
             (1 - _BASELINE_SHARE) * F.col(name) / all_odds + _BASELINE_SHARE * share
             for name, share in zip(odds, model["baseline"])
         )
-        return rows.withColumns(terms).withColumns(odds).withColumn("chances", F.array(*chances)).drop(*terms, *odds)
+        scored = rows.withColumns(terms | slots).withColumns(odds).withColumn("chances", F.array(*chances))
+        return scored.drop(*terms, *slots, *odds)
 
-    def fit_and_score(self, examples: DataFrame, store: Store) -> DataFrame:
-        """Publish a model and its evaluation, and score all examples with the saved model."""
+    def fit_and_score(self, examples: DataFrame, store: Store, given_away: Column | None = None) -> DataFrame:
+        """Publish a model and its evaluation, and score all examples with the saved model.
+
+        Examples whose label is ``given_away`` by their features are left out of the evaluation.
+        """
         with store.publish() as draft:
-            self.train(examples.where(~F.col("held_out")), draft)
+            training = examples.where(~F.col("held_out"))
+            is_open = F.lit(True) if given_away is None else ~given_away
+            self.train(training, draft, None if given_away is None else training.where(is_open))
             scored = self.predict(examples, draft)
-            evaluate(scored.where("held_out"), draft)
+            evaluate(scored.where(F.col("held_out") & is_open), draft)
         return scored
 
 
 def load_model(saved: Version) -> dict:
-    """A saved model: its ``baseline`` and, if it could be fitted, the ``weights`` of each class, intercept first."""
+    """A saved model: its ``baseline`` and, if it could be fitted, the ``weights`` of each class, intercept first.
+
+    ``slot_weights`` has, for each text input and class, the weights of its slots.
+    """
     return json.loads(saved.root.read_text(saved.notes["model"]))
 
 

@@ -11,6 +11,7 @@ from matchlake.functions.numeric import or_zero
 from matchlake.models.classifier import Classifier, evaluate
 from matchlake.operators.matches import SIDES, one_row_per_side, with_side_xg
 from matchlake.operators.seasons import contests
+from matchlake.operators.skew import skewed_join
 from matchlake.runtime import held
 from matchlake.sources.store import Store, Version
 
@@ -60,7 +61,8 @@ def _with_leads(matches: DataFrame, records: DataFrame, in_records: bool) -> Dat
     own result, and the model would learn to trust them too much.
     """
     for side in SIDES:
-        matches = matches.join(records.toDF(*(f"{side}_{name}" for name in records.columns)), f"{side}_team", "left")
+        own_records = records.toDF(*(f"{side}_{name}" for name in records.columns))
+        matches = skewed_join(matches, own_records, [f"{side}_team"], F.struct("home_team", "away_team"), "left")
 
     def strength(side: str, measure: str) -> Column:
         edge, played = or_zero(f"{side}_{measure}_edge"), or_zero(f"{side}_played")
@@ -89,7 +91,7 @@ def match_result_forecast(matches: DataFrame, shots: DataFrame, store: Store, fr
             .withColumn("venue", F.explode(F.lit([1.0, -1.0])))
             .withColumn("label", (1 + F.col("venue") * (F.col("label") - 1)).cast("int"))
         )
-        _classifier().train(mirrored, draft)
+        _classifier().train(mirrored, draft, baseline_from=played)
         scored = forecast(labelled.where(F.col("match_date") >= from_date), draft)
         evaluate(scored, draft)
     return scored.select(

@@ -3,7 +3,6 @@
 from functools import reduce
 from operator import add
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,14 +17,13 @@ from matchlake.runtime import checkpointed
 from matchlake.sources.store import Store
 
 MIN_EVENTS = 50
+SETTLED_SHARE = 0.99
 
 _SHARES = {"pass_share": PASS, "carry_share": CARRY, "pressure_share": PRESSURE, "shot_share": SHOT}
 _MEANS = {"mean_x": "location_x", "mean_y": "location_y"}
 FEATURES = [*_SHARES, *_MEANS]
 
 _SEED = 7
-_MAX_PASSES = 100
-_SETTLED = 1e-3
 _SAME_POINT = 1e-9
 
 Scaling = dict[str, dict[str, float]]
@@ -74,32 +72,41 @@ def _assigned(players: DataFrame, centres: Centres) -> DataFrame:
     return measured.withColumn("cluster", F.array_position("distances", F.col("distance")).cast("int") - 1)
 
 
+def _is_settled(assigned: DataFrame, means: Centres) -> bool:
+    """Whether enough players are no nearer to another cluster's mean than to their own."""
+    at_home = F.get("distances", F.col("cluster")) <= F.array_min("distances")
+    share = assigned.withColumn("distances", _distances(means)).agg(F.avg(at_home.cast("int"))).first()[0]
+    return share >= SETTLED_SHARE
+
+
 def _settle(players: DataFrame, centres: Centres, styles: int) -> tuple[DataFrame, Centres]:
-    """Finish k-means so that no style is left empty, and return the assignment with its clusters' true means."""
+    """Go on with k-means until it has settled and no style is empty. Returns the assignment and its true means."""
     mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(len(FEATURES)))).alias("mean")
     farthest = F.max(F.struct("distance", "vector")).alias("farthest")
-    passes = 0
-    while True:
+    tried = []
+    # Each pass lowers the cost, so only rounding could bring earlier centres back.
+    while centres not in tried:
+        tried.append(centres)
         assigned = _assigned(players, centres)
         clusters = sorted(assigned.groupBy("cluster").agg(mean, farthest).collect())
         means = [cluster["mean"] for cluster in clusters]
         outlier = max(cluster["farthest"] for cluster in clusters)
-        passes += 1
         if len(means) < styles and outlier["distance"] > _SAME_POINT:
             centres = [*means, outlier["vector"]]
-        elif len(means) == len(centres) and (passes >= _MAX_PASSES or np.allclose(means, centres, atol=_SETTLED)):
+        elif len(means) == len(centres) and _is_settled(assigned, means):
             return assigned, means
         else:
             centres = means
+    raise RuntimeError("The playing styles do not settle.")
 
 
 def _k_means(players: DataFrame, styles: int) -> Centres:
-    """Centres for ``styles`` clusters, or the distinct vectors themselves if there are no more than that."""
+    """Starting centres for ``styles`` clusters, or the distinct vectors themselves if there are no more than that."""
     examples = players.select("vector").distinct().orderBy("vector").take(styles + 1)
     if len(examples) <= styles:
         return [example["vector"] for example in examples]
     # Each seeding step finds at least one new centre, even where a single outlier holds all the cost.
-    learner = KMeans(k=styles, initSteps=styles, seed=_SEED, maxIter=_MAX_PASSES, tol=_SETTLED)
+    learner = KMeans(k=styles, initSteps=styles, seed=_SEED)
     model = learner.fit(players.select(array_to_vector("vector").alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -73,16 +73,38 @@ def test_without_a_goal_in_training_every_shot_gets_the_baseline(spark, store):
     assert rows(xg.xg_model(frame(spark, "shots", shots), store), "model_xg") == [(1 / 5,)] * 4
 
 
-def gain_over_baseline(store) -> float:
-    _, loss, baseline_loss = store.current().notes[EVALUATION].values()
+def test_the_rarest_of_many_categories_is_learned_too(spark, store):
+    manners = [(f"T{number}", "Saved") for number in range(80) for _ in range(30)] + [("Rare", "Goal")] * 20
+    place = {"match_id": 1, "location_x": 100.0, "location_y": 40.0}
+    shots = [{"event_id": name, "shot_technique": name, "shot_outcome": outcome, **place} for name, outcome in manners]
+    chances = dict(rows(xg.xg_model(frame(spark, "shots", shots), store), "event_id", "model_xg"))
+    assert chances.pop("Rare") > 0.5 > max(chances.values())
+
+
+def gain_over_baseline(store, training_labels, labels, chances) -> float:
+    """Work out both log losses, check that the stored evaluation has the same, and return the relative gain."""
+    baseline = (np.bincount(training_labels, minlength=3) + 1) / (len(training_labels) + 3)
+    loss = -np.log(np.array(chances)[np.arange(len(labels)), list(labels)]).mean()
+    baseline_loss = -np.log(baseline[list(labels)]).mean()
+    assert list(store.current().notes[EVALUATION].values()) == pytest.approx([len(labels), loss, baseline_loss])
     return 1 - loss / baseline_loss
 
 
+def forecast_gain(store, matches: list[dict], forecasts) -> float:
+    needed = ["match_date", "home_team", "away_team", "home_score", "away_score"]
+    known = [[match[name] for name in needed] for match in matches if all(match[name] is not None for name in needed)]
+    training = [1 - np.sign(own - other) for day, home, away, own, other in known if day < CUT_OFF and home != away]
+    played = rows(forecasts.dropna())
+    labels = [forecast.OUTCOMES.index(row[1]) for row in played]
+    return gain_over_baseline(store, training, labels, [row[2:] for row in played])
+
+
 def test_forecasts_use_nothing_from_the_cut_off_on(spark, large_sample_dir, store):
     data = Inputs(spark, large_sample_dir)
     chances = ["match_id", "p_home", "p_draw", "p_away"]
-    original = rows(forecast.match_result_forecast(data.matches, data.shots, store, CUT_OFF), *chances)
-    assert gain_over_baseline(store) > 0
+    forecasts = forecast.match_result_forecast(data.matches, data.shots, store, CUT_OFF)
+    original = rows(forecasts, *chances)
+    assert forecast_gain(store, read_records(large_sample_dir, "match_results"), forecasts) > 0
     assert all(min(row[1:]) > 0 and math.isclose(sum(row[1:]), 1) for row in original)
     is_earlier = F.col("match_date") < CUT_OFF
     unplayed = data.matches.withColumn("home_score", F.when(is_earlier, F.col("home_score")))
@@ -102,8 +124,9 @@ def test_forecasts_find_the_strong_teams_of_a_simulated_league(spark, store):
         matches.append(
             {"match_id": match_id, "match_date": day, "home_team": f"T{home}", "away_team": f"T{away}", **scores}
         )
-    forecast.match_result_forecast(frame(spark, "match_results", matches), frame(spark, "shots", []), store, CUT_OFF)
-    assert gain_over_baseline(store) > 0.05
+    league = frame(spark, "match_results", matches)
+    forecasts = forecast.match_result_forecast(league, frame(spark, "shots", []), store, CUT_OFF)
+    assert forecast_gain(store, matches, forecasts) > 0.05
 
 
 def test_without_earlier_matches_all_results_are_equally_likely(spark, store):
@@ -212,7 +235,11 @@ def test_action_values_reward_scorers(spark, sample_dir, store):
     assert (
         ranking["place"].tolist() == list(range(1, len(ranking) + 1)) and ranking["total_value"].is_monotonic_decreasing
     )
-    assert gain_over_baseline(store) > 0.05
+    data = Inputs(spark, sample_dir)
+    states = action_value.game_states(data.events, data.shots, data.passes).where("event_type != 'Shot' OR NOT succeeded")
+    training = [label for (label,) in rows(states.where("NOT held_out"), "label")]
+    held_out = action_value.with_chances(states.where("held_out"), store.current())
+    assert gain_over_baseline(store, training, *zip(*rows(held_out, "label", "chances"))) > 0.05
     goals = defaultdict(int)
     for shot in read_records(sample_dir, "shots"):
         goals[shot["player_id"], shot["player_name"], shot["team"]] += shot["shot_outcome"] == "Goal"
