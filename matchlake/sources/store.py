@@ -13,17 +13,22 @@ import json
 import posixpath
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.runtime import in_parallel
+from matchlake.functions.frames import join_groups, union_all
+from matchlake.runtime import checkpointed, in_parallel
 from matchlake.sources.csv_files import CSV_OPTIONS
 from matchlake.sources.files import Folder
 
+MAX_RETIRED_FILES = 1000
+
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 
@@ -119,21 +124,34 @@ class Draft(Version):
 
         in_parallel(self.spark, rewrite, tables)
 
+    def _to_rewrite(self, name: str, ids: DataFrame) -> tuple[list[str], list[str]]:
+        """The folders, and the single files of other folders, that must go so that no row matches ``ids``.
+
+        A folder goes whole if it would have no other rows left, or if too many files would have to be listed.
+        """
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        located = self.read(name).select(*ids.columns, file).distinct()
+        marked = join_groups(located, ids.withColumn("_matches", F.lit(True)), ids.columns, "left")
+        files = checkpointed(marked.groupBy("file").agg((F.count("_matches") > 0).alias("is_stale")))
+        per_folder = files.groupBy(F.substring_index("file", "/", 2).alias("folder"))
+        mixed = per_folder.agg(F.count_if("is_stale").alias("stale"), F.bool_and("is_stale").alias("is_spent"))
+        retired = Counter(map(posixpath.dirname, self.retired_files(name)))
+        needs = sorted((row.stale + retired[row.folder], row.folder) for row in mixed.where("NOT is_spent").collect())
+        listed = accumulate(count for count, _ in needs)
+        staying = [folder for (_, folder), count in zip(needs, listed) if count <= MAX_RETIRED_FILES]
+        stale = files.where(F.col("is_stale") & F.substring_index("file", "/", 2).isin(staying))
+        return sorted(set(self.folders(name)) - set(staying)), [row.file for row in stale.collect()]
+
     def replace_by_id(self, tables: Mapping[str, DataFrame], ids: DataFrame) -> None:
         """In several tables, replace the rows that match ``ids``. Only the files that hold such rows are rewritten."""
 
         def rewrite(name: str) -> None:
-            if name not in self:
-                self.write(name, tables[name])
-                return
-            stored = self.read(name)
-            located = stored.select(*ids.columns, F.substring_index("_metadata.file_path", "/", -3).alias("file"))
-            touched = located.join(ids, ids.columns, "left_semi").select("file").distinct()
-            # At most one name per file, a list that Spark holds anyway to plan the scan.
-            stale = [row.file for row in touched.collect()]
-            kept = stored.where(_is_in_files(stale)).join(ids, ids.columns, "left_anti") if stale else stored.limit(0)
-            self.write(name, tables[name].unionByName(kept, allowMissingColumns=True))
-            self.tables[name]["retired"] += stale
+            folders, files = self._to_rewrite(name, ids) if name in self else ([], [])
+            outgoing = [self.read(name, folders)] if folders else []
+            outgoing += [self.read(name).where(_is_in_files(files))] if files else []
+            kept = (join_groups(rows, ids, ids.columns, "left_anti") for rows in outgoing)
+            self.write(name, union_all([tables[name], *kept]), instead_of=folders)
+            self.tables[name]["retired"] += files
 
         in_parallel(self.spark, rewrite, tables)
 

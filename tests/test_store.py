@@ -71,8 +71,7 @@ def test_an_update_by_id_rewrites_only_the_files_that_it_touches(spark, store):
         return spark.createDataFrame([(number, value) for number in ids], "id long, value string").coalesce(1)
 
     with store.publish() as draft:
-        draft.write("t", file_of("old", 1, 2, 3, None))
-        draft.write("t", file_of("old", 8, 9))
+        draft.write("t", file_of("old", 1, 2, 3, None, 8, 9).repartitionById(2, F.expr("if(id > 3, 1, 0)")))
     for value in ("new", "newer"):
         with store.publish() as draft:
             draft.replace_by_id({"t": file_of(value, 1, 1)}, spark.range(1, 3))
@@ -81,10 +80,24 @@ def test_an_update_by_id_rewrites_only_the_files_that_it_touches(spark, store):
     assert set(rows(spark.read.parquet(*store.unused_paths()), "id")) == {(1,), (2,), (3,), (None,)}
     # This damage is made up for the test: readers must not even open a retired file.
     for path in store.unused_paths():
-        Path(path.removeprefix("file:")).write_text("not Parquet")
+        unused = Path(path.removeprefix("file:"))
+        for file in unused.glob("*.parquet") if unused.is_dir() else [unused]:
+            file.write_text("not Parquet")
     assert_same_rows(rows(store.current().read("t")), expected)
 
 
+def test_many_reloads_leave_the_lists_of_folders_and_retired_files_short(spark, store, monkeypatch):
+    monkeypatch.setattr("matchlake.sources.store.MAX_RETIRED_FILES", 2)
+    with store.publish() as draft:
+        draft.write("t", spark.range(0, 6, 1, 6))
+    for reload in range(50):
+        one_id = spark.range(reload % 4, reload % 4 + 1, 1, 1)
+        with store.publish() as draft:
+            draft.replace_by_id({"t": one_id}, one_id)
+        assert len(draft.folders("t")) <= 4 and len(draft.retired_files("t")) <= 2
+    assert sorted(rows(store.current().read("t"))) == [(number,) for number in range(6)]
+
+
 def test_a_live_table_merges_its_folders_without_changing_its_content(spark, store):
     totals = LiveTable("totals", summed_by(["id"]))
     for step in range(18):
