@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -40,25 +41,44 @@ class Database:
     def refill(self, tables: Mapping[str, DataFrame], attempts: int = 2) -> None:
         """Empty the tables, creating those that are absent, and fill them in the given order: parents first.
 
-        JDBC cannot take back the insert of a task that Spark ran twice. So each table's rows are counted,
-        and a table that is off is filled again.
+        Rows are deleted, children first, so a table keeps its keys, indexes and grants. JDBC cannot take back the
+        insert of a task that Spark ran twice. So each table's rows are counted, and one that is off is filled again.
         """
-        for name in reversed(tables):
-            self._replace_rows(name, tables[name].limit(0))
+        for name, rows in tables.items():
+            self._append(name, rows.limit(0))
+        self._empty(*reversed(tables))
         for name, rows in tables.items():
             expected = rows.count()
             for _ in range(attempts):
-                self._replace_rows(name, rows)
+                self._append(name, rows)
                 copied = self.query(f"SELECT COUNT(*) AS row_count FROM {name}").first()[0]
                 if copied == expected:
                     break
+                self._empty(name)
             else:
-                raise IncompleteCopy(f"{name} has {copied} rows in the database and {expected} in its source.")
+                raise IncompleteCopy(f"{name} had {copied} rows in the database and {expected} in its source.")
             logger.info("Copied %d rows into %s", copied, name)
 
-    def _replace_rows(self, table: str, rows: DataFrame) -> None:
-        tuning = {"numPartitions": self.connections, "batchsize": self.page_size, "truncate": "true"}
-        rows.write.format("jdbc").options(**{**tuning, **self.options}, dbtable=table).mode("overwrite").save()
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll({key: str(value) for key, value in self.options.items() if key != "url"})
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _empty(self, *tables: str) -> None:
+        self.execute(*(f"DELETE FROM {table}" for table in tables))
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        tuning = {"numPartitions": self.connections, "batchsize": self.page_size}
+        rows.write.format("jdbc").options(**{**tuning, **self.options}, dbtable=table).mode("append").save()
 
 
 def configured_options(spark: SparkSession) -> dict[str, str]:
