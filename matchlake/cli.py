@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.jobs.views import publish_views
 from matchlake.operators.players import with_players_table
+from matchlake.operators.seasons import SEASON
 from matchlake.plans.directory import PLANS, Plan
 from matchlake.runtime import build_session
 from matchlake.sources.csv_files import CSV_OPTIONS
 from matchlake.sources.inputs import Inputs
 
 
-def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+def run_sql(spark: SparkSession, data_dir: str, query: str, **tournament: str) -> DataFrame:
     """Answer a SQL query over the six tables and the five KPI views."""
-    tables = with_players_table(Inputs(spark, data_dir).tables())
+    tables = with_players_table(Inputs(spark, data_dir, **tournament).tables())
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     publish_views(tables)
@@ -30,7 +31,10 @@ def _add_arguments(command: argparse.ArgumentParser, plan: Plan) -> None:
     command.add_argument("data_dir", help="the folder to read from")
     for parameter in list(inspect.signature(plan).parameters.values())[2:]:
         kind = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
-        if parameter.default is parameter.empty:
+        if parameter.kind is parameter.VAR_KEYWORD:
+            for name in SEASON:
+                command.add_argument(f"--{name}", help=f"use only the matches of the {name} with this name")
+        elif parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=kind)
         else:
             flag = "--" + parameter.name.replace("_", "-")

@@ -10,6 +10,7 @@ CARRY = "Carry"
 DRIBBLE = "Dribble"
 PRESSURE = "Pressure"
 BALL_RECOVERY = "Ball Recovery"
+OWN_GOAL = "Own Goal Against"
 STARTING_ELEVEN = "Starting XI"
 SUBSTITUTION = "Substitution"
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
 
@@ -32,8 +34,33 @@ def array_elements(text: Column) -> Column:
     return F.get(_sole_value(text, "array<string>", F.array(_checksum(text))), 0)
 
 
+def object_fields(element: Column) -> Column:
+    """The ``key`` and ``value`` of each field of one of the ``array_elements``; of a repeated key, the last.
+
+    A value is null for JSON's null, bare text for a string, and JSON text for anything else.
+    """
+
+    def without_repeats(fields: Column) -> Column:
+        def is_last(field: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(fields["key"], place + 2, F.size(fields)), field["key"])
+
+        has_repeats = F.size(F.array_distinct(fields["key"])) < F.size(fields)
+        return F.when(has_repeats, F.filter(fields, is_last)).otherwise(fields)
+
+    return F.transform(F.array(F.map_entries(F.from_json(element, "map<string, string>"))), without_repeats)[0]
+
+
+def holds_object(element: Column, field: Column) -> Column:
+    """Whether a field is an object with keys. A string that spells one has its quotes escaped in the element."""
+    quoted_key = F.btrim(F.to_json(F.array(field["key"])), F.lit("[]"))
+    return field["value"].startswith('{"') & element.contains(F.concat(quoted_key, F.lit(":"), field["value"]))
+
+
 def same_json(left: Column, right: Column) -> Column:
-    """Whether two texts hold the same value, whatever their key order, escapes and spelling of numbers."""
+    """Whether two texts hold the same value, whatever their key order, escapes and spelling of numbers.
+
+    Objects that repeat a key are understood only under the settings ``REPEATED_KEYS``.
+    """
 
     def tokens(text: Column) -> Column:
         return F.regexp_extract_all(F.to_json(F.try_parse_json(text)), F.lit(_TOKEN), 0)

@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import present, union_all
+from matchlake.functions.frames import filter_by_ids, present, union_all
 from matchlake.functions.json_text import array_elements
 from matchlake.functions.numeric import or_zero
 from matchlake.operators import flatten
 from matchlake.runtime import in_parallel, written
 from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries, Feed
-from matchlake.sources.raw_folder import land_files
+from matchlake.sources.raw_folder import land_files, not_landed
 
 logger = logging.getLogger(__name__)
 
@@ -39,9 +39,11 @@ def _landing_report(log: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _land(log: DataFrame, wanted: DataFrame, feed: Feed, raw_dir: str) -> DataFrame:
+def land_wanted(log: DataFrame, wanted: DataFrame, feed: Feed, raw_dir: str) -> DataFrame:
+    """Land the first valid delivery of each ``wanted`` path that is not there yet, and report on all of them."""
     report = written(_landing_report(log, wanted, feed))
-    new_files = land_files(log.join(report, "delivery_id", "left_semi"), raw_dir)
+    due = not_landed(report.where(present("delivery_id")), raw_dir, feed).select("delivery_id")
+    new_files = land_files(filter_by_ids(log, due), raw_dir)
     logger.info("Landed %d new files of the %s feed in %s", new_files, feed.name, raw_dir)
     return report
 
@@ -54,13 +56,13 @@ def ingest_feeds(
     A path is ``landed``, ``rejected`` if no delivery of it was a valid JSON array, or ``missing``.
     """
     match_log = feeds.of_season(deliveries.matches, competition_id, season_id).where(MATCH_FEED.is_well_named())
-    lists = _land(match_log, match_log.select("file_path").distinct(), MATCH_FEED, raw_dir)
+    lists = land_wanted(match_log, match_log.select("file_path").distinct(), MATCH_FEED, raw_dir)
     matches = written(flatten.listed_matches(feeds.first_files(match_log, MATCH_FEED)))
 
     def land_feed(feed: Feed) -> DataFrame:
         log, wanted = deliveries.by_feed()[feed], matches.select(feed.path().alias("file_path"))
         if competition_id is not None or season_id is not None:
             log = log.join(wanted, "file_path", "left_semi")
-        return _land(log, wanted, feed, raw_dir)
+        return land_wanted(log, wanted, feed, raw_dir)
 
     return union_all([lists, *in_parallel(lists.sparkSession, land_feed, [EVENT_FEED, LINEUP_FEED])])

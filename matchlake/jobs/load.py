@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present, union_all
 from matchlake.functions.numeric import or_zero
+from matchlake.jobs.views import republished
 from matchlake.operators import integrity, staging
-from matchlake.operators.statistics import column_statistics, with_row_counts
-from matchlake.runtime import held, written
+from matchlake.operators.skew import skewed_join
+from matchlake.operators.statistics import column_sketches, merged_statistics, with_row_counts
+from matchlake.runtime import held, in_parallel, written
 from matchlake.schemas import TABLES, Table
 from matchlake.sources.store import Store, Version
 
@@ -22,6 +24,7 @@ STATUSES = ["missing_file", "bad_record", "bad_key", "orphan", LOADED]
 
 REJECTED = "rejected_lines"
 BAD_RECORDS = "bad_records"
+SKETCHES = "sketches"
 STATISTICS = "statistics"
 
 _BATCH = ["batch_id"]
@@ -45,28 +48,31 @@ def _load_report(statuses: DataFrame, warehouse: Version) -> DataFrame:
     """A rejected export counts no rows, even if those of an earlier load of it are still stored."""
     counts = [table.count_name for table in TABLES.values()]
     if_loaded = {count: or_zero(F.when(F.col("status") == LOADED, F.col(count))) for count in counts}
-    return with_row_counts(statuses, "batch_id", warehouse.read_all(TABLES)).withColumns(if_loaded)
+    just_written = {name: warehouse.read(name, warehouse.folders(name)[-1:]) for name in TABLES}
+    return with_row_counts(statuses, "batch_id", just_written).withColumns(if_loaded)
 
 
 def load_warehouse(lines: DataFrame, warehouse_dir: str) -> DataFrame:
     """Check every export, publish the sound ones in one step, and report each one's status and rows.
 
     Stored rows carry their ``batch_id``, and an export that is loaded again replaces its own rows. The lines
-    of rejected exports are kept in ``rejected_lines``, and ``statistics`` describes the new version.
+    of rejected exports are kept in ``rejected_lines``. ``statistics`` describes the tables that have rows; it is
+    merged from the ``sketches`` that are kept per export, so a load does not read the columns of earlier ones.
     """
     store = Store(lines.sparkSession, warehouse_dir)
-    with held(staging.parse_records(lines).drop("csv_text")) as records, store.publish() as draft:
+    with held(staging.parse_records(lines).drop("csv_text")) as records, republished(store) as draft:
         statuses = written(batch_statuses(lines, records))
         sound = statuses.where(F.col("status") == LOADED).select(_BATCH)
-        accepted = records.join(sound, _BATCH, "left_semi")
+        reasons = statuses.where(F.col("status") != LOADED).withColumnRenamed("status", "reason")
+        accepted = skewed_join(records, sound, _BATCH, "line_no", "left_semi")
+        rejected = skewed_join(lines.drop("cells"), reasons, _BATCH, "line_no")
         tables = {
             name: accepted.where(F.col("table_name") == name).select("batch_id", *table.columns)
             for name, table in TABLES.items()
         }
-        draft.replace_by_id(tables, sound)
-        reasons = statuses.where(F.col("status") != LOADED).withColumnRenamed("status", "reason")
-        draft.replace_by_id({REJECTED: lines.join(reasons, _BATCH)}, statuses.select(_BATCH))
-        draft.replace({STATISTICS: column_statistics(draft.read_all(TABLES))})
+        updates = [({**tables, SKETCHES: column_sketches(tables, _BATCH)}, sound), ({REJECTED: rejected}, statuses)]
+        in_parallel(store.spark, lambda update: draft.replace_by_id(update[0], update[1].select(_BATCH)), updates)
+        draft.replace({STATISTICS: merged_statistics(draft.read(SKETCHES))})
     rejections = dict(reasons.groupBy("reason").count().collect())
     if rejections:
         logger.warning("Exports rejected by reason: %s. Their lines are in the table %s.", rejections, REJECTED)
@@ -77,5 +83,5 @@ def conform_staged(lines: DataFrame, table: Table, quarantine_dir: str) -> DataF
     """One table's good records in the warehouse's types. The others go to ``bad_records`` with their problem."""
     records = staging.parse_records(lines, [table])
     with Store(lines.sparkSession, quarantine_dir).publish() as draft:
-        draft.replace({BAD_RECORDS: records.where(present("problem")).select(*lines.columns, "problem")})
+        draft.replace({BAD_RECORDS: records.where(present("problem")).select(*lines.drop("cells").columns, "problem")})
     return records.where(F.col("problem").isNull()).select("batch_id", "line_no", *table.columns)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present, union_all
-from matchlake.jobs.views import publish_views
+from matchlake.jobs.unpack import UnpackedFeeds, unpack_feeds
+from matchlake.jobs.views import bind_views, republished
 from matchlake.operators import flatten, integrity
 from matchlake.operators.players import with_players_table
 from matchlake.operators.statistics import with_row_counts
 from matchlake.runtime import checkpointed, in_parallel, written
 from matchlake.schemas import EVENT_TABLES, EVENTS, LINEUPS, MATCHES, TABLES
-from matchlake.sources import feeds
-from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries
+from matchlake.sources.feeds import QUARANTINED_FILES, Deliveries
 from matchlake.sources.store import Store, Version
 
 QUARANTINED_ROWS = "quarantined_rows"
@@ -27,21 +27,18 @@ def publish_dataset(tables: Mapping[str, DataFrame], warehouse_dir: str) -> Data
     report = checkpointed(integrity.key_report(tables))
     is_sound = report.where((F.col("bad_keys") > 0) | (F.col("broken_links") > 0)).isEmpty()
     if is_sound:
-        with Store(report.sparkSession, warehouse_dir).publish() as draft:
+        with republished(Store(report.sparkSession, warehouse_dir)) as draft:
             draft.replace({name: tables[name].select(table.columns) for name, table in TABLES.items()})
     return report.withColumn("published", F.lit(is_sound))
 
 
-def _screened_feeds(deliveries: Deliveries) -> dict[str, DataFrame]:
+def _screened_feeds(flat: UnpackedFeeds) -> dict[str, DataFrame]:
     """The flat matches, events and lineups, each row with the ``reason`` to leave it out, if there is one."""
     arrival = ["delivery_id", "position"]
-    listings = flatten.flatten_matches(feeds.first_files(deliveries.matches, MATCH_FEED))
+    listings, sheets = in_parallel(flat.events.sparkSession, written, [flat.matches, flat.lineups])
     matches = integrity.screen(listings, MATCHES, arrival)
-    listed = written(matches.where(~present("reason")).select("match_id"))
-    children = [
-        (flatten.flatten_events(feeds.first_files(deliveries.events, EVENT_FEED)), EVENTS, arrival),
-        (flatten.flatten_lineups(feeds.first_files(deliveries.lineups, LINEUP_FEED)), LINEUPS, [*arrival, "slot"]),
-    ]
+    listed = listings.select("match_id").distinct()
+    children = [(flat.events, EVENTS, arrival), (sheets, LINEUPS, [*arrival, "slot"])]
     events, lineups = in_parallel(matches.sparkSession, lambda child: integrity.screen(*child, listed), children)
     return {MATCHES.name: matches, EVENTS.name: events, LINEUPS.name: lineups}
 
@@ -57,21 +54,21 @@ def refresh_warehouse(deliveries: Deliveries, warehouse_dir: str) -> Version:
 
     The same version holds what was left out, with the reasons: ``quarantined_files`` and ``quarantined_rows``.
     """
-    screened = _screened_feeds(deliveries)
+    flat = unpack_feeds(deliveries)
+    screened = _screened_feeds(flat)
     admitted = {name: rows.where(~present("reason")) for name, rows in screened.items()}
     tables = {
         MATCHES.name: flatten.conform(admitted[MATCHES.name], MATCHES),
         LINEUPS.name: flatten.conform(admitted[LINEUPS.name], LINEUPS),
         **flatten.event_tables(admitted[EVENTS.name]),
         QUARANTINED_ROWS: union_all(_quarantined(name, rows) for name, rows in screened.items()),
-        feeds.QUARANTINED_FILES: deliveries.unusable(),
+        QUARANTINED_FILES: flat.unusable,
     }
     store = Store(deliveries.events.sparkSession, warehouse_dir)
     with store.publish() as draft:
         draft.replace(with_players_table(tables))
-    published = store.current()
-    publish_views(published.read_all(TABLES))
-    return published
+    bind_views(store.spark, warehouse_dir)
+    return store.current()
 
 
 def refresh_report(published: Version) -> DataFrame:

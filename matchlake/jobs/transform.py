@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import union_all
+from matchlake.jobs.unpack import unpack_feeds
 from matchlake.operators import flatten
-from matchlake.operators.players import distinct_players
-from matchlake.runtime import held
-from matchlake.schemas import EVENTS, LINEUPS, MATCHES, PLAYERS, TABLES, Table
-from matchlake.sources import feeds
+from matchlake.operators.players import with_players_table
+from matchlake.schemas import LINEUPS, MATCHES, PLAYERS, TABLES, Table
 from matchlake.sources.csv_files import for_export
-from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries
+from matchlake.sources.feeds import QUARANTINED_FILES, Deliveries
 from matchlake.sources.store import Store
 
 
@@ -31,17 +30,12 @@ def transform_feeds(deliveries: Deliveries, output_dir: str) -> DataFrame:
     Files that cannot be used go to the table ``quarantined_files`` with a reason.
     """
     store = Store(deliveries.events.sparkSession, output_dir)
-    matches = flatten.flatten_matches(feeds.first_files(deliveries.matches, MATCH_FEED))
-    lineups = flatten.flatten_lineups(feeds.first_files(deliveries.lineups, LINEUP_FEED))
-    parsed = flatten.flatten_events(feeds.first_files(deliveries.events, EVENT_FEED))
-    with held(parsed) as events, store.publish() as draft:
-        tables = flatten.event_tables(events)
-        tables[MATCHES.name] = flatten.conform(matches, MATCHES)
-        tables[PLAYERS.name] = distinct_players(tables[EVENTS.name])
-        tables[LINEUPS.name] = flatten.conform(lineups, LINEUPS)
-        exports = {name: for_export(rows) for name, rows in tables.items()}
-        draft.replace(
-            {**exports, feeds.QUARANTINED_FILES: deliveries.unusable()}, formats=dict.fromkeys(exports, "csv")
-        )
+    flat = unpack_feeds(deliveries)
+    tables = flatten.event_tables(flat.events)
+    tables[MATCHES.name] = flatten.conform(flat.matches, MATCHES)
+    tables[LINEUPS.name] = flatten.conform(flat.lineups, LINEUPS)
+    exports = {name: for_export(rows) for name, rows in with_players_table(tables).items()}
+    with store.publish() as draft:
+        draft.replace({**exports, QUARANTINED_FILES: flat.unusable}, formats=dict.fromkeys(exports, "csv"))
     published = store.current()
     return union_all(_measure(published.read(name), table) for name, table in TABLES.items())

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present, tally
+from matchlake.jobs.unpack import unpack_events
+from matchlake.jobs.views import republished
 from matchlake.operators import flatten
 from matchlake.operators.ordering import top_within
 from matchlake.runtime import held, written
 from matchlake.schemas import MATCHES, TABLES
 from matchlake.sources import feeds
-from matchlake.sources.feeds import EVENT_FEED, MATCH_FEED
+from matchlake.sources.feeds import MATCH_FEED
 from matchlake.sources.store import Store, Version
 
 
@@ -20,7 +22,7 @@ def _publish_updates(
 ) -> Version:
     """Replace the stored rows of some matches. A table that is not stored yet is copied and updated in one pass."""
     store = Store(match_ids.sparkSession, location)
-    with store.publish() as draft:
+    with republished(store) as draft:
         new_rows = {
             name: rows if name in draft else rows.unionByName(originals[name].join(match_ids, "match_id", "left_anti"))
             for name, rows in updates.items()
@@ -58,12 +60,9 @@ def replace_match_events(tables: Mapping[str, DataFrame], event_log: DataFrame,
     The stored tables start as copies of ``tables``. Returns, per match, its ``change`` from those
     (replaced, inserted or kept), the delivery that was taken and its stored rows.
     """
-    with held(feeds.latest_file_per_match(event_log, EVENT_FEED)) as files:
-        taken = written(files.select("match_id", "delivery_id"))
-        identified = flatten.flatten_events(files).where(present("event_id"))
-        first_of_each = top_within(identified, ["match_id", "event_id"], ["position"], 1)
-        with held(first_of_each) as events:
-            stored = _publish_updates(tables, flatten.event_tables(events), taken.select("match_id"), warehouse_dir)
+    events, taken, _ = unpack_events(event_log, key="match_id", pick=F.max)
+    with held(top_within(events.where(present("event_id")), ["match_id", "event_id"], ["position"], 1)) as distinct:
+        stored = _publish_updates(tables, flatten.event_tables(distinct), taken.select("match_id"), warehouse_dir)
     one = F.lit(1)
     counts = {name: TABLES[name].count_name for name in tables}
     figures = tally(

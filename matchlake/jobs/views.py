@@ -1,6 +1,8 @@
 """The five KPI views, by name, for SQL users and reports."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,13 @@ from matchlake.operators.passing import player_passing_stats
 from matchlake.operators.pressing import team_pressing_stats
 from matchlake.operators.reports import top_chance_creators
 from matchlake.operators.shooting import player_shooting_stats
+from matchlake.schemas import EVENT_TABLES
+from matchlake.sources.files import Folder
+from matchlake.sources.inputs import Inputs
+from matchlake.sources.store import Draft, Store
+
+# The session remembers here which folder and tournament its views show.
+_BINDING = "spark.matchlake.views.binding"
 
 # The columns whose sum ties each view back to its source table.
 CONTROL_COLUMNS = {
@@ -23,6 +32,7 @@ CONTROL_COLUMNS = {
 
 def withdraw_views(spark: SparkSession) -> None:
     """Drop the views, and with them their cached results."""
+    spark.conf.unset(_BINDING)
     for name in CONTROL_COLUMNS:
         spark.catalog.dropTempView(name)
 
@@ -44,6 +54,22 @@ def publish_views(tables: Mapping[str, DataFrame]) -> None:
         spark.catalog.cacheTable(name)
 
 
+def bind_views(spark: SparkSession, data_dir: str, **tournament: str | None) -> None:
+    """Define the views over a data folder. They follow every version that this session publishes there."""
+    publish_views(Inputs(spark, data_dir, **tournament).tables("matches", *EVENT_TABLES))
+    spark.conf.set(_BINDING, json.dumps({"data_dir": Folder(spark, data_dir).uri, **tournament}))
+
+
+@contextmanager
+def republished(warehouse: Store) -> Iterator[Draft]:
+    """Publish the next version of a warehouse, and move the session's views to it if they show that warehouse."""
+    with warehouse.publish() as draft:
+        yield draft
+    binding = json.loads(warehouse.spark.conf.get(_BINDING, "{}"))
+    if binding.get("data_dir") == warehouse.root.uri:
+        bind_views(warehouse.spark, **binding)
+
+
 def control_totals(spark: SparkSession) -> DataFrame:
     """The row count and control total of each published view, obtained through SQL."""
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import union_all
-from matchlake.functions.json_text import array_elements, same_json
+from matchlake.functions.frames import filter_by_ids, union_all
+from matchlake.functions.json_text import REPEATED_KEYS, array_elements, object_fields, same_json
 from matchlake.functions.text import empty_to_null
 from matchlake.operators import flatten
 from matchlake.operators.skew import with_group_summary
+from matchlake.runtime import checkpointed, required_settings, written
 from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries, Feed
 
@@ -67,49 +68,50 @@ def missing_feed_files(deliveries: Deliveries) -> DataFrame:
 
 def field_census(event_files: DataFrame) -> DataFrame:
     """How often each event type carries each top-level key, and whether flattening reads its outcome."""
-    type_name = F.try_variant_get(F.col("record")["type"], "$.name", "string")
-    fields = (
-        flatten.records(event_files, flatten.ANY_FIELDS)
-        .withColumn("event_type", empty_to_null(type_name))
-        .select("event_type", F.explode("record").alias("field_name", "value"))
-    )
-    value = F.col("value")
+    type_name = F.from_json("text", "type struct<name: string>")["type"]["name"]
+    events = flatten.elements(event_files).withColumn("event_type", empty_to_null(type_name))
+    fields = events.select("event_type", "text", F.explode(object_fields(F.col("text"))).alias("field"))
     return (
-        fields.groupBy("event_type", "field_name")
+        fields.groupBy("event_type", F.col("field.key").alias("field_name"))
         .agg(
             F.count("*").alias("event_count"),
-            F.count_if(value.isNull() | F.is_variant_null(value)).alias("null_count"),
-            F.count(flatten.outcome_name(value)).alias("outcome_count"),
+            F.count_if(F.col("field.value").isNull()).alias("null_count"),
+            F.count(flatten.outcome_name(F.col("field"))).alias("outcome_count"),
         )
         .withColumn("is_outcome_key", F.col("field_name").eqNullSafe(flatten.payload_key(F.col("event_type"))))
     )
 
 
-def revision_diff(event_log: DataFrame) -> DataFrame:
-    """The events that were added, removed or changed between each file's first and last valid delivery."""
-    ends = (
-        feeds.with_elements(event_log, EVENT_FEED)
-        .groupBy("file_path")
-        .agg(
-            feeds.valid_delivery(F.min_by)["elements"].alias("old"),
-            feeds.valid_delivery(F.max_by)["elements"].alias("new"),
+def _revised_files(event_log: DataFrame) -> DataFrame:
+    """The first and the last valid delivery of each path in which they differ, with ``is_old`` for the first."""
+    contested, _ = feeds.contested_deliveries(event_log, EVENT_FEED, "file_path")
+    delivery = F.struct("delivery_id", F.sha2("json_text", 256).alias("digest")).alias("delivery")
+    ends = contested.select("file_path", delivery).groupBy("file_path")
+    ends = ends.agg(F.min("delivery").alias("old"), F.max("delivery").alias("new")).where("old.digest != new.digest")
+    ends = checkpointed(ends)
+    return union_all(
+        feeds.with_elements(filter_by_ids(event_log, ends.select(f"{end}.delivery_id")), EVENT_FEED).withColumn(
+            "is_old", F.lit(end == "old")
         )
+        for end in ("old", "new")
     )
-    revised = ends.where(F.col("old") != F.col("new")).unpivot("file_path", ["old", "new"], "version", "elements")
-    events = flatten.elements(revised).withColumn("event_id", empty_to_null(F.from_json("text", "id string")["id"]))
+
+
+def revision_diff(event_log: DataFrame) -> DataFrame:
+    """The events that were added, removed or changed between each file's first and last valid delivery."""
+    event_id = empty_to_null(F.from_json("text", "id string")["id"])
+    events = flatten.elements(_revised_files(event_log)).withColumn("event_id", event_id)
 
     def first_element(version: str) -> Column:
-        return F.min_by("text", F.when(F.col("version") == version, F.col("position"))).alias(version)
+        return F.min_by("text", F.when(F.col("is_old") == (version == "old"), F.col("position"))).alias(version)
 
     def xg(version: str) -> Column:
         field = flatten.xg_field(event_log)
         return F.expr(f"from_json({version}, 'shot struct<{field}: double>').shot.{field} AS {version}_xg")
 
     old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(~same_json(old, new), "changed")
-    return (
-        events.groupBy("file_path", "event_id")
-        .agg(first_element("old"), first_element("new"))
-        .select("file_path", "event_id", change.alias("change"), xg("old"), xg("new"))
-        .dropna(subset=["event_id", "change"])
-    )
+    pairs = events.groupBy("file_path", "event_id").agg(first_element("old"), first_element("new"))
+    with required_settings(event_log.sparkSession, REPEATED_KEYS):
+        change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(~same_json(old, new), "changed")
+        compared = pairs.select("file_path", "event_id", change.alias("change"), xg("old"), xg("new"))
+        return written(compared.dropna(subset=["event_id", "change"]))

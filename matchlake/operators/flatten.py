@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.football import PASS, SHOT, THROUGH_BALL
 from matchlake.functions.frames import evaluated_once
+from matchlake.functions.json_text import holds_object, object_fields
 from matchlake.functions.text import empty_to_null, parse_as
 from matchlake.schemas import EVENTS, PASSES, SHOTS, Table
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED
@@ -42,20 +43,20 @@ _TEAM_SHEET_FIELDS = """
                          positions: array<struct<position: string>>>>
 """
 
-# Each event type keeps its details under a key of its own, and the set of types is open.
-ANY_FIELDS = "map<string, variant>"
-
 
 def xg_field(files: DataFrame) -> str:
     """The name of the xG field inside a shot, quoted for use in a schema or a path."""
     return f"`{files.sparkSession.conf.get(XG_FIELD_SETTING, 'xg')}`"
 
 
-def elements(files: DataFrame) -> DataFrame:
-    """One row per array element: the file's columns, ``position`` from 0 and the element's JSON ``text``."""
+def elements(files: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per array element: the file's columns, ``position`` from 0 and the element's JSON ``text``.
+
+    With ``outer``, a file that has no elements keeps one row, whose position is null.
+    """
     # The outer form keeps Spark from guarding the explode with a filter that would validate each file again.
-    items = files.select("*", F.posexplode_outer("elements").alias("position", "text"))
-    return items.where(F.col("position").isNotNull()).drop("elements")
+    items = files.select("*", F.posexplode_outer("elements").alias("position", "text")).drop("elements")
+    return items if outer else items.where(F.col("position").isNotNull())
 
 
 def _with_record(items: DataFrame, element_type: str) -> DataFrame:
@@ -132,14 +133,15 @@ def payload_key(event_type: Column) -> Column:
     return F.translate(lowered, f"{ascii_uppercase} ", f"{ascii_lowercase}_")
 
 
-def outcome_name(payload: Column) -> Column:
-    """``outcome.name`` of a variant; null unless both the payload and its outcome are objects."""
-    return empty_to_null(F.try_variant_get(payload, "$.outcome.name", "string"))
+def outcome_name(field: Column) -> Column:
+    """``outcome.name`` in one of an element's ``object_fields``; null unless its value and outcome are objects."""
+    could_have = field["value"].contains('"outcome"') & holds_object(F.col("text"), field)
+    return empty_to_null(F.when(could_have, F.from_json(field["value"], f"outcome {_NAMED}")["outcome"]["name"]))
 
 
 def _event_rows(items: DataFrame) -> DataFrame:
     xg, event_type = xg_field(items), F.col("record.type.name")
-    own_details = F.try_element_at(F.from_json("text", ANY_FIELDS), payload_key(event_type))
+    own_details = F.filter(object_fields(F.col("text")), lambda field: field["key"] == payload_key(event_type))
     columns = {
         "event_id": _text("id"),
         "event_index": F.col("record.index"),
@@ -152,7 +154,7 @@ def _event_rows(items: DataFrame) -> DataFrame:
         "player_id": F.col("record.player.id"),
         "player_name": _text("player.name"),
         **split_location("record.location"),
-        "outcome": F.when(_mentions("outcome"), outcome_name(own_details)),
+        "outcome": F.when(_mentions("outcome"), F.get(F.transform(own_details, outcome_name), 0)),
         "is_shot": event_type.eqNullSafe(SHOT) & F.col("record.shot").isNotNull(),
         "xg": F.col(f"record.shot.{xg}"),
         "shot_outcome": _text("shot.outcome.name"),
@@ -170,12 +172,13 @@ def _event_rows(items: DataFrame) -> DataFrame:
     return events.withColumns(columns).drop("text", "record")
 
 
-def flatten_events(files: DataFrame) -> DataFrame:
+def flatten_events(files: DataFrame, outer: bool = False) -> DataFrame:
     """One row per event with the columns of ``events``, ``shots`` and ``passes``.
 
     ``is_shot`` and ``is_pass`` mark the events that have both the type and its details, even empty ones.
+    ``outer`` is as for ``elements``.
     """
-    return _event_rows(elements(files))
+    return _event_rows(elements(files, outer))
 
 
 def extract_shots(files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Competitions and seasons: standings, form, subtotals and ratings."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -12,19 +12,22 @@ from matchlake.functions.frames import present
 from matchlake.functions.numeric import or_zero, percent, ratio
 from matchlake.operators.matches import one_row_per_side, with_side_xg
 from matchlake.operators.ordering import in_order, ranked_within
-from matchlake.operators.skew import salted_lookup
-from matchlake.runtime import checkpointed, iterate
+from matchlake.operators.skew import salted_lookup, skewed_join
+from matchlake.runtime import checkpointed, iterate, written
 
 SEASON = ["competition", "season"]
 
 
-def within(tables: Mapping[str, DataFrame], competition: str | None, season: str | None) -> dict[str, DataFrame]:
-    """``matches`` and its child tables, limited to a competition and a season. ``None`` admits all."""
+def of_tournament(rows: DataFrame, competition: str | None, season: str | None) -> DataFrame:
+    """The rows of a competition and a season. ``None`` admits all."""
     conditions = [F.col(column) == name for column, name in zip(SEASON, (competition, season)) if name is not None]
-    if not conditions:
-        return dict(tables)
-    chosen = reduce(DataFrame.where, conditions, tables["matches"])
-    return {name: rows.join(chosen.select("match_id"), "match_id", "left_semi") for name, rows in tables.items()}
+    return reduce(lambda chosen, condition: chosen.where(condition), conditions, rows)
+
+
+def of_matches(rows: DataFrame, matches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a table with the given ``key`` that belong to one of the ``matches``."""
+    chosen = written(matches.select("match_id"))
+    return skewed_join(rows, chosen, ["match_id"], F.struct(*key), "left_semi").select(rows.columns)
 
 
 def contests(matches: DataFrame) -> DataFrame:
@@ -32,7 +35,8 @@ def contests(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("home_team") != F.col("away_team"))
 
 
-def _results(matches: DataFrame) -> DataFrame:
+def results(matches: DataFrame) -> DataFrame:
+    """The contests that have a final score."""
     return contests(matches).where(present("home_score", "away_score"))
 
 
@@ -40,7 +44,7 @@ def league_table(matches: DataFrame, shots: DataFrame) -> DataFrame:
     """The standings of every competition and season: by points, goal difference, goals and then name."""
     scored, conceded = F.col("goals_for"), F.col("goals_against")
     teams = (
-        one_row_per_side(with_side_xg(_results(matches), shots), "goals", "xg")
+        one_row_per_side(with_side_xg(results(matches), shots), "goals", "xg")
         .groupBy(*SEASON, "team")
         .agg(
             F.count("*").alias("played"),
@@ -59,7 +63,7 @@ def league_table(matches: DataFrame, shots: DataFrame) -> DataFrame:
 
 def team_form(matches: DataFrame, shots: DataFrame, last: int = 5) -> DataFrame:
     """After each match, the team's mean goals and xG, for and against, over its ``last`` matches."""
-    dated = _results(matches).where(present("match_date"))
+    dated = results(matches).where(present("match_date"))
     figures = ["goals_for", "goals_against", "xg_for", "xg_against"]
     identity = ["team", "match_id", "match_date", "opponent"]
     sides = one_row_per_side(with_side_xg(dated, shots), "goals", "xg").select(*identity, *figures)

@@ -24,13 +24,17 @@ def _by_table(numbers: dict[str, int]) -> Column:
 
 
 def _cells(lines: DataFrame, tables: Collection[Table]) -> DataFrame:
-    """The records of the given tables' files, with ``table_name``, ``cells`` and ``has_all_cells``."""
+    """The records of the given tables' files, with ``table_name``, ``cells`` and ``has_all_cells``.
+
+    Lines that come from a CSV reader have their cells already.
+    """
+    cells = F.col("cells") if "cells" in lines.columns else split_cells(F.col("csv_text"))
     known = F.col("file_name").isin([file_name(table) for table in tables])
     widths = _by_table({table.name: len(table.types) for table in tables})
     return (
         lines.where(known & (F.col("line_no") > 1))
         .withColumn("table_name", F.substring_index("file_name", ".", 1))
-        .withColumn("cells", evaluated_once(split_cells(F.col("csv_text"))))
+        .withColumn("cells", evaluated_once(cells))
         .withColumn("has_all_cells", F.array_size("cells").eqNullSafe(widths))
     )
 

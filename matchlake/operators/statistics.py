@@ -1,6 +1,6 @@
 """Counts that describe stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +22,23 @@ def _profile(column: str) -> Column:
         'column_name', '{column}',
         'row_count', count(*),
         'null_count', count(*) - count({column}),
-        'distinct_count', hll_sketch_estimate(hll_sketch_agg({fingerprint})))""")
+        'sketch', hll_sketch_agg({fingerprint}))""")
 
 
-def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and column, from one scan of each table. Distinct counts are within a few percent."""
+def column_sketches(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """For each table, column and value of ``by``: counts and a sketch of the values, which can all be merged."""
     return union_all(
-        rows.agg(F.array(*map(_profile, rows.columns)).alias("profiles")).select(
-            F.lit(name).alias("table_name"), F.inline("profiles")
-        )
+        rows.groupBy(*by)
+        .agg(F.array(*map(_profile, rows.columns)).alias("profiles"))
+        .select(*by, F.lit(name).alias("table_name"), F.inline("profiles"))
         for name, rows in tables.items()
     )
+
+
+def merged_statistics(sketches: DataFrame) -> DataFrame:
+    """One row per table and column of some ``column_sketches``. Distinct counts are within a few percent."""
+    return sketches.groupBy("table_name", "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_count").alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_count"),
+    )

@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.numeric import as_doubles
-from matchlake.operators import matches, pagerank, passing, players, pressing, seasons, sequences, shooting, zones
+from matchlake.operators import (
+    game_states,
+    matches,
+    pagerank,
+    passing,
+    players,
+    pressing,
+    replays,
+    seasons,
+    sequences,
+    shooting,
+    zones,
+)
 from matchlake.runtime import scratch_folder
 from matchlake.sources.feeds import EVENT_FEED, first_files
 from matchlake.sources.inputs import Inputs
@@ -40,6 +52,12 @@ def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(seasons.league_table(data.matches, data.shots))
 
 
+def season_simulation(spark: SparkSession, data_dir: str, times: int = 10_000) -> DataFrame:
+    """Each team's title chance, and how lucky its standing was, from replaying its season by the shots' xG."""
+    data = Inputs(spark, data_dir)
+    return replays.season_simulation(data.matches, data.shots, times)
+
+
 def team_form(spark: SparkSession, data_dir: str, last: int = 5) -> DataFrame:
     """Each team's mean goals and xG over its most recent matches, after every match."""
     data = Inputs(spark, data_dir)
@@ -143,6 +161,12 @@ def timed_pressing_success(spark: SparkSession, data_dir: str, within_millis: in
     return as_doubles(pressing.timed_pressing_success(Inputs(spark, data_dir).events, within_millis))
 
 
+def game_state_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team shoots, passes and presses when it leads, is level or trails."""
+    data = Inputs(spark, data_dir)
+    return as_doubles(game_states.game_state_splits(data.events, data.shots, data.passes))
+
+
 def event_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match: missing, repeated and skipped indexes, and events off the pitch or without a type."""
     return sequences.event_sequence_audit(Inputs(spark, data_dir).events)

@@ -1,4 +1,7 @@
-"""Leaderboards and the data behind each dashboard page."""
+"""Leaderboards and the data behind each dashboard page.
+
+Every plan covers all matches, or those of the ``competition`` and ``season`` that it is given as ``tournament``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,77 +15,81 @@ from matchlake.operators.shooting import player_shooting_stats
 from matchlake.sources.inputs import Inputs
 
 
-def _shooting(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
-    return reports.for_team(player_shooting_stats(Inputs(spark, data_dir).shots), team)
+def _shooting(spark: SparkSession, data_dir: str, team: str | None = None, **tournament: str) -> DataFrame:
+    return reports.for_team(player_shooting_stats(Inputs(spark, data_dir, **tournament).shots), team)
 
 
-def _passing(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
-    return reports.for_team(player_passing_stats(Inputs(spark, data_dir).passes), team)
+def _passing(spark: SparkSession, data_dir: str, team: str | None = None, **tournament: str) -> DataFrame:
+    return reports.for_team(player_passing_stats(Inputs(spark, data_dir, **tournament).passes), team)
 
 
-def _pressing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return team_pressing_stats(Inputs(spark, data_dir).events)
+def _pressing(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
+    return team_pressing_stats(Inputs(spark, data_dir, **tournament).events)
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Inputs(spark, data_dir)
+def _summary(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
+    data = Inputs(spark, data_dir, **tournament)
     return matches.match_xg_summary(data.matches, data.shots)
 
 
-def tournament_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def tournament_overview(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """The number of matches and goals, and the mean xG of a match."""
-    return as_doubles(reports.tournament_overview(_summary(spark, data_dir)))
+    return as_doubles(reports.tournament_overview(_summary(spark, data_dir, **tournament)))
 
 
-def team_match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_match_sides(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """One row for each side of each match, with its xG and goals."""
-    return as_doubles(reports.team_match_sides(_summary(spark, data_dir)))
+    return as_doubles(reports.team_match_sides(_summary(spark, data_dir, **tournament)))
 
 
-def team_xg_vs_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_xg_vs_goals(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """All teams ranked by total xG, beside the goals they scored."""
-    return as_doubles(reports.team_xg_vs_goals(_summary(spark, data_dir)))
+    return as_doubles(reports.team_xg_vs_goals(_summary(spark, data_dir, **tournament)))
 
 
-def matches_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_by_date(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """The match summary in calendar order."""
-    return as_doubles(reports.matches_by_date(_summary(spark, data_dir)))
+    return as_doubles(reports.matches_by_date(_summary(spark, data_dir, **tournament)))
 
 
-def match_gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_gap_table(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """All matches, numbered by how far goals and xG lie apart and also by date."""
-    return as_doubles(reports.match_gap_table(_summary(spark, data_dir)))
+    return as_doubles(reports.match_gap_table(_summary(spark, data_dir, **tournament)))
 
 
-def top_xg_discrepancies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_xg_discrepancies(spark: SparkSession, data_dir: str, count: int = 10, **tournament: str) -> DataFrame:
     """The matches with the widest gap between goals and xG."""
-    return as_doubles(reports.top_xg_discrepancies(_summary(spark, data_dir), count))
+    return as_doubles(reports.top_xg_discrepancies(_summary(spark, data_dir, **tournament), count))
 
 
-def top_players_by_xg(spark: SparkSession, data_dir: str, team: str | None = None, count: int = 10) -> DataFrame:
+def top_players_by_xg(
+    spark: SparkSession, data_dir: str, team: str | None = None, count: int = 10, **tournament: str
+) -> DataFrame:
     """The players with the highest total xG, optionally within one team."""
-    return as_doubles(reports.top_players_by_xg(_shooting(spark, data_dir, team), count))
+    return as_doubles(reports.top_players_by_xg(_shooting(spark, data_dir, team, **tournament), count))
 
 
-def xg_vs_goals_points(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
+def xg_vs_goals_points(spark: SparkSession, data_dir: str, team: str | None = None, **tournament: str) -> DataFrame:
     """The scatter chart of players' xG against their goals, optionally for one team."""
-    return as_doubles(reports.xg_vs_goals_points(_shooting(spark, data_dir, team)))
+    return as_doubles(reports.xg_vs_goals_points(_shooting(spark, data_dir, team, **tournament)))
 
 
-def shooting_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def shooting_page(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """The shooting chart and top ten, precomputed for all teams together and for each one."""
-    return as_doubles(reports.shooting_page(_shooting(spark, data_dir)))
+    return as_doubles(reports.shooting_page(_shooting(spark, data_dir, **tournament)))
 
 
-def shots_with_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def shots_with_match(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """Every shot of a known match, with that match's date and label."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, **tournament)
     return as_doubles(matches.shots_with_match(data.shots, data.matches))
 
 
-def player_shot_map(spark: SparkSession, data_dir: str, player_name: str = "Tavrik Quillmere") -> DataFrame:
+def player_shot_map(
+    spark: SparkSession, data_dir: str, player_name: str = "Tavrik Quillmere", **tournament: str
+) -> DataFrame:
     """One player's shots in time order, with what is needed to draw them on a pitch."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, **tournament)
     return as_doubles(reports.player_shot_map(data.shots, data.matches, player_name))
 
 
@@ -92,46 +99,55 @@ def top_pass_completion(
     team: str | None = None,
     count: int = 10,
     min_passes: int = REGULAR_PASSER_PASSES,
+    **tournament: str,
 ) -> DataFrame:
     """The regular passers with the best completion rate, optionally within one team."""
-    return as_doubles(reports.top_pass_completion(_passing(spark, data_dir, team), count, min_passes))
+    return as_doubles(reports.top_pass_completion(_passing(spark, data_dir, team, **tournament), count, min_passes))
 
 
 def through_ball_leaders(
-    spark: SparkSession, data_dir: str, team: str | None = None, count: int = PASSING_BOARDS["through_balls"]
+    spark: SparkSession,
+    data_dir: str,
+    team: str | None = None,
+    count: int = PASSING_BOARDS["through_balls"],
+    **tournament: str,
 ) -> DataFrame:
     """The players with the most through balls, optionally within one team."""
-    return as_doubles(reports.passing_leaders(_passing(spark, data_dir, team), "through_balls", count))
+    return as_doubles(reports.passing_leaders(_passing(spark, data_dir, team, **tournament), "through_balls", count))
 
 
 def switch_leaders(
-    spark: SparkSession, data_dir: str, team: str | None = None, count: int = PASSING_BOARDS["switches"]
+    spark: SparkSession,
+    data_dir: str,
+    team: str | None = None,
+    count: int = PASSING_BOARDS["switches"],
+    **tournament: str,
 ) -> DataFrame:
     """The players who switch play most often, optionally within one team."""
-    return as_doubles(reports.passing_leaders(_passing(spark, data_dir, team), "switches", count))
+    return as_doubles(reports.passing_leaders(_passing(spark, data_dir, team, **tournament), "switches", count))
 
 
-def passing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_page(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """The four passing leaderboards, precomputed for all teams together and for each one."""
-    return reports.passing_page(_passing(spark, data_dir))
+    return reports.passing_page(_passing(spark, data_dir, **tournament))
 
 
-def team_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_options(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """The entries of the team filters on the shooting and passing pages."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, **tournament)
     return reports.team_options({"shooting": data.shots, "passing": data.passes})
 
 
-def pressing_intensity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressing_intensity_ranking(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """All teams ranked by pressures per match."""
-    return as_doubles(reports.pressing_ranking(_pressing(spark, data_dir), "avg_pressures_per_match"))
+    return as_doubles(reports.pressing_ranking(_pressing(spark, data_dir, **tournament), "avg_pressures_per_match"))
 
 
-def pressing_success_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressing_success_ranking(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """All teams ranked by the share of their pressures that succeed."""
-    return as_doubles(reports.pressing_ranking(_pressing(spark, data_dir), "press_success_rate_pct"))
+    return as_doubles(reports.pressing_ranking(_pressing(spark, data_dir, **tournament), "press_success_rate_pct"))
 
 
-def pressing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressing_page(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """All teams with their places in both pressing rankings."""
-    return as_doubles(reports.pressing_page(_pressing(spark, data_dir)))
+    return as_doubles(reports.pressing_page(_pressing(spark, data_dir, **tournament)))

@@ -1,4 +1,7 @@
-"""The five KPI views, their building blocks and the BI measures on top of them."""
+"""The five KPI views, their building blocks and the BI measures on top of them.
+
+Every plan covers all matches, or those of the ``competition`` and ``season`` that it is given as ``tournament``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,70 +11,81 @@ from matchlake.operators import matches, passing, pressing, reports, sequences,
 from matchlake.sources.inputs import Inputs
 
 
-def player_shooting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_shooting_stats(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """Shots, goals and expected goals per player, team and spelling."""
-    return as_doubles(shooting.player_shooting_stats(Inputs(spark, data_dir).shots))
+    return as_doubles(shooting.player_shooting_stats(Inputs(spark, data_dir, **tournament).shots))
 
 
-def player_passing_stats(spark: SparkSession, data_dir: str, progressive_yards: float = PROGRESSIVE_YARDS) -> DataFrame:
+def player_passing_stats(
+    spark: SparkSession, data_dir: str, progressive_yards: float = PROGRESSIVE_YARDS, **tournament: str
+) -> DataFrame:
     """Pass volume, completion, length and special passes per player, team and spelling."""
-    return as_doubles(passing.player_passing_stats(Inputs(spark, data_dir).passes, progressive_yards))
+    return as_doubles(passing.player_passing_stats(Inputs(spark, data_dir, **tournament).passes, progressive_yards))
 
 
-def team_pressing_stats(spark: SparkSession, data_dir: str, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
+def team_pressing_stats(
+    spark: SparkSession, data_dir: str, within_events: int = PRESS_WINDOW_EVENTS, **tournament: str
+) -> DataFrame:
     """How much each team presses, and how often that wins the ball back."""
-    return as_doubles(pressing.team_pressing_stats(Inputs(spark, data_dir).events, within_events))
+    return as_doubles(pressing.team_pressing_stats(Inputs(spark, data_dir, **tournament).events, within_events))
 
 
-def match_xg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_xg_summary(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """Both sides' goals and expected goals in every match."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, **tournament)
     return as_doubles(matches.match_xg_summary(data.matches, data.shots))
 
 
-def top_chance_creators(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
+def top_chance_creators(spark: SparkSession, data_dir: str, team: str | None = None, **tournament: str) -> DataFrame:
     """Everyone who played a through ball, ranked by how many, optionally within one team."""
-    passes = reports.for_team(Inputs(spark, data_dir).passes, team)
+    passes = reports.for_team(Inputs(spark, data_dir, **tournament).passes, team)
     return as_doubles(reports.top_chance_creators(passing.player_passing_stats(passes)))
 
 
-def shots_on_target_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+def shots_on_target_pct(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """How often each player's shots were saved or went in."""
-    return as_doubles(shooting.shots_on_target_pct(shooting.player_shooting_stats(Inputs(spark, data_dir).shots)))
+    players = shooting.player_shooting_stats(Inputs(spark, data_dir, **tournament).shots)
+    return as_doubles(shooting.shots_on_target_pct(players))
 
 
-def shooting_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def shooting_measures(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """Goals and xG per player-match, and goals beyond xG, by team and overall."""
-    return as_doubles(shooting.shooting_measures(shooting.player_shooting_stats(Inputs(spark, data_dir).shots)))
+    players = shooting.player_shooting_stats(Inputs(spark, data_dir, **tournament).shots)
+    return as_doubles(shooting.shooting_measures(players))
 
 
-def pass_completion_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_completion_pct(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """The share of all passes that arrived, by team and overall."""
-    return passing.pass_completion_pct(passing.player_passing_stats(Inputs(spark, data_dir).passes))
+    return passing.pass_completion_pct(passing.player_passing_stats(Inputs(spark, data_dir, **tournament).passes))
 
 
-def qualified_passers(spark: SparkSession, data_dir: str, min_passes: int = REGULAR_PASSER_PASSES) -> DataFrame:
+def qualified_passers(
+    spark: SparkSession, data_dir: str, min_passes: int = REGULAR_PASSER_PASSES, **tournament: str
+) -> DataFrame:
     """The passing KPIs of the players who pass often enough to be compared."""
-    return as_doubles(
-        passing.qualified_passers(passing.player_passing_stats(Inputs(spark, data_dir).passes), min_passes)
-    )
+    players = passing.player_passing_stats(Inputs(spark, data_dir, **tournament).passes)
+    return as_doubles(passing.qualified_passers(players, min_passes))
 
 
-def match_team_xg(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_team_xg(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """Shots and expected goals per match and team."""
-    return as_doubles(matches.match_team_xg(Inputs(spark, data_dir).shots))
+    return as_doubles(matches.match_team_xg(Inputs(spark, data_dir, **tournament).shots))
 
 
-def events_of_type(spark: SparkSession, data_dir: str, event_type: str = PRESSURE) -> DataFrame:
+def events_of_type(spark: SparkSession, data_dir: str, event_type: str = PRESSURE, **tournament: str) -> DataFrame:
     """The match, team and index of every event of one type."""
-    return sequences.events_of_type(Inputs(spark, data_dir).events, event_type)
+    return sequences.events_of_type(Inputs(spark, data_dir, **tournament).events, event_type)
 
 
-def pressure_success(spark: SparkSession, data_dir: str, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
+def pressure_success(
+    spark: SparkSession, data_dir: str, within_events: int = PRESS_WINDOW_EVENTS, **tournament: str
+) -> DataFrame:
     """Every pressure, marked by whether its team recovered the ball soon after."""
-    return pressing.pressure_success(Inputs(spark, data_dir).events, within_events)
+    return pressing.pressure_success(Inputs(spark, data_dir, **tournament).events, within_events)
 
 
-def team_match_pressing(spark: SparkSession, data_dir: str, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
+def team_match_pressing(
+    spark: SparkSession, data_dir: str, within_events: int = PRESS_WINDOW_EVENTS, **tournament: str
+) -> DataFrame:
     """Pressures and their successes per match and team."""
-    return pressing.team_match_pressing(Inputs(spark, data_dir).events, within_events)
+    return pressing.team_match_pressing(Inputs(spark, data_dir, **tournament).events, within_events)

@@ -1,15 +1,16 @@
 """The warehouse: loading, checking, updating, laying out and exporting its tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.functions.numeric import as_doubles
-from matchlake.jobs import export, layout, load, refresh, updates, views
-from matchlake.operators import integrity, players, seasons, staging
-from matchlake.runtime import scratch_folder, unique_name
+from matchlake.jobs import export, layout, load, refresh, repair, schedule, serving, tournaments, updates, views
+from matchlake.operators import consistency, integrity, players, staging
+from matchlake.runtime import scratch_folder, sibling_session, unique_name
 from matchlake.schemas import EVENT_TABLES, PASSES, TABLES
 from matchlake.sources import jdbc
 from matchlake.sources.catalog import CatalogDatabase
-from matchlake.sources.feeds import EVENT_FEED, MATCH_FEED
+from matchlake.sources.feeds import EVENT_FEED, MATCH_FEED, Deliveries
 from matchlake.sources.inputs import TABLE_DATASETS, Inputs
 
 
@@ -19,33 +20,81 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return refresh.refresh_report(refresh.refresh_warehouse(Inputs(spark, data_dir).deliveries, warehouse_dir))
 
 
+def refresh_once(
+    spark: SparkSession,
+    data_dir: str,
+    raw_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    cut_off: str | None = None,
+) -> DataFrame:
+    """Land the new deliveries, load the matches that are now complete, and return the log of all such runs.
+
+    With a ``cut_off``, such as ``2025-04-01T00:00:00Z``, the run sees only what was delivered before then.
+    """
+    logs = Inputs(spark, data_dir).deliveries
+    if cut_off is not None:
+        logs = Deliveries(*(log.where(F.col("landed_at") < F.to_timestamp(F.lit(cut_off))) for log in logs))
+    raw_dir, warehouse_dir = raw_dir or scratch_folder(spark, "raw"), warehouse_dir or scratch_folder(spark, "warehouse")
+    return schedule.refresh_once(logs, raw_dir, warehouse_dir)
+
+
+def scheduled_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    raw_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    first_cut_off: str = "2025-04-01T00:00:00Z",
+) -> DataFrame:
+    """Rehearse a schedule of ``refresh_once``: a run up to a cut-off, a run on everything, and one with nothing new."""
+    folders = raw_dir or scratch_folder(spark, "raw"), warehouse_dir or scratch_folder(spark, "warehouse")
+    refresh_once(spark, data_dir, *folders, first_cut_off)
+    refresh_once(spark, data_dir, *folders)
+    return refresh_once(spark, data_dir, *folders)
+
+
 def publish_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the six tables as a new version of the warehouse if all keys hold, and report on each table."""
     tables = players.with_players_table(Inputs(spark, data_dir).tables())
     return refresh.publish_dataset(tables, warehouse_dir or scratch_folder(spark, "warehouse"))
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load each sound CSV export into the warehouse, and report why the others were rejected."""
-    return load.load_warehouse(
-        Inputs(spark, data_dir).staged_lines, warehouse_dir or scratch_folder(spark, "warehouse")
-    )
+def load_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Load each sound CSV export into the warehouse, and report why the others were rejected.
+
+    A folder of CSV files replaces the rows that were loaded from the same folder, or under the given ``batch_id``.
+    """
+    lines = Inputs(spark, data_dir).staged_lines(batch_id)
+    return load.load_warehouse(lines, warehouse_dir or scratch_folder(spark, "warehouse"))
 
 
 def conform_staged_passes(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The staged pass records as typed rows; those that do not parse are quarantined."""
     quarantine_dir = quarantine_dir or scratch_folder(spark, "quarantine")
-    return as_doubles(load.conform_staged(Inputs(spark, data_dir).staged_lines, PASSES, quarantine_dir))
+    return as_doubles(load.conform_staged(Inputs(spark, data_dir).staged_lines(), PASSES, quarantine_dir))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of each staged export."""
-    return integrity.primary_key_violations(staging.parse_keys(Inputs(spark, data_dir).staged_lines), ["batch_id"])
+    return integrity.primary_key_violations(staging.parse_keys(Inputs(spark, data_dir).staged_lines()), ["batch_id"])
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches and events that a staged export points to but does not contain."""
-    return integrity.foreign_key_violations(staging.parse_keys(Inputs(spark, data_dir).staged_lines), ["batch_id"])
+    return integrity.foreign_key_violations(staging.parse_keys(Inputs(spark, data_dir).staged_lines()), ["batch_id"])
+
+
+def warehouse_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shots and passes that disagree with their events, and the events that disagree with matches or lineups."""
+    findings = consistency.consistency_findings(Inputs(spark, data_dir).tables())
+    return findings.replace(TABLE_DATASETS, subset="table_name")
+
+
+def repair_team_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the tables with respelled and missing team names restored, and count what became of each name."""
+    changes = repair.repair_team_names(Inputs(spark, data_dir).tables(), output_dir or scratch_folder(spark, "repaired"))
+    return changes.replace(TABLE_DATASETS, subset="table_name")
 
 
 def distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +113,40 @@ def create_warehouse(
     warehouse_dir: str | None = None,
     loads: int = 2,
 ) -> DataFrame:
-    """Declare and fill the six catalog tables, and report their sizes.
+    """Declare the six catalog tables and the five KPI views, fill the tables, and report their sizes.
 
     Every load after the first must leave the sizes as they are, which the default of two demonstrates.
     """
     catalog = _catalog_database(spark, database, warehouse_dir)
     tables = players.with_players_table(Inputs(spark, data_dir).tables())
     for _ in range(loads):
-        for table in TABLES.values():
-            catalog.declare(table)
+        catalog.declare_warehouse()
         catalog.reload(tables)
     return catalog.sizes()
 
 
+def serve_bi_database(
+    spark: SparkSession, data_dir: str, database: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load and analyse a database of six tables and five views, and read a team scorecard from another session."""
+    catalog = _catalog_database(spark, database, warehouse_dir)
+    serving.serve(players.with_players_table(Inputs(spark, data_dir).tables()), catalog)
+    return as_doubles(serving.team_scorecard(sibling_session(spark), catalog))
+
+
+def tournament_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    competition: str | None = None,
+    season: str | None = None,
+) -> DataFrame:
+    """Store the KPI views and headline figures of every tournament, or of one, and rank all that are stored."""
+    tables = Inputs(spark, data_dir).tables("matches", *EVENT_TABLES)
+    output_dir = output_dir or scratch_folder(spark, "tournaments")
+    return tournaments.leaderboards(tournaments.publish_reports(tables, output_dir, competition, season))
+
+
 def analyze_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Register the tables in the catalog where they lie, and keep statistics for every column with them."""
     catalog, data = _catalog_database(spark, database, None), Inputs(spark, data_dir)
@@ -90,9 +160,10 @@ def publish_kpi_views(
 ) -> DataFrame:
     """Define the five cached KPI views for ``spark.sql``, and report a control total for each.
 
-    The views cover all matches, or those of the competition and season with the given names.
+    The views cover all matches, or those of the competition and season with the given names. If the data folder is
+    a warehouse, they follow each new version that this session publishes there.
     """
-    views.publish_views(seasons.within(Inputs(spark, data_dir).tables("matches", *EVENT_TABLES), competition, season))
+    views.bind_views(spark, data_dir, competition=competition, season=season)
     return views.control_totals(spark)
 
 

@@ -11,6 +11,7 @@ from matchlake.functions.frames import union_all
 from matchlake.runtime import in_parallel
 from matchlake.schemas import TABLES, Table
 from matchlake.sources.store import Store
+from matchlake.sources.views import view_definitions
 
 _STATISTICS = pa.schema(
     [("table_name", pa.string()), ("column_name", pa.string())]
@@ -42,6 +43,13 @@ class CatalogDatabase:
         path = loaded.location(table.name) if table.name in loaded else self._store.root.create_folder("no_rows")
         self.attach(table.name, table, path)
 
+    def declare_warehouse(self) -> None:
+        """Create the six tables and the five KPI views, if absent. The views follow every reload."""
+        for table in TABLES.values():
+            self.declare(table)
+        for name, query in view_definitions(self._name).items():
+            self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
+
     def attach(self, name: str, table: Table, path: str) -> None:
         """Declare a table over Parquet files that already exist. They are only ever read."""
         self._spark.sql(
@@ -53,7 +61,8 @@ class CatalogDatabase:
         """Replace all rows of declared tables.
 
         The tables are pointed at the new files only when all of those are written, so a failed reload
-        leaves the old rows in place.
+        leaves the old rows in place. As always in Spark, another session that has read a table before must
+        run ``REFRESH TABLE`` to see the new ones.
         """
         with self._store.publish() as draft:
             draft.replace({name: rows.select(TABLES[name].columns) for name, rows in tables.items()})
@@ -72,15 +81,20 @@ class CatalogDatabase:
             for name, rows in stored.items()
         )
 
+    def collect_statistics(self, names: list[str]) -> None:
+        """Have the catalog collect and keep statistics of all columns of some tables."""
+        statements = [f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS" for name in names]
+        in_parallel(self._spark, self._spark.sql, statements)
+
     def analyze(self, names: list[str]) -> DataFrame:
-        """Have the catalog collect and keep statistics, and return one row per column as it recorded them."""
-        per_table = in_parallel(self._spark, self._analyze_table, names)
+        """Collect statistics, and return one row per column as the catalog recorded them."""
+        self.collect_statistics(names)
+        per_table = in_parallel(self._spark, self._recorded_statistics, names)
         rows = [dict(zip(_STATISTICS.names, row)) for columns in per_table for row in columns]
         return self._spark.createDataFrame(pa.Table.from_pylist(rows, _STATISTICS))
 
-    def _analyze_table(self, name: str) -> list[tuple]:
+    def _recorded_statistics(self, name: str) -> list[tuple]:
         sql, table = self._spark.sql, self.qualified(name)
-        sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
         row_count = json.loads(sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])["statistics"]["num_rows"]
 
         def recorded(column: str) -> tuple:

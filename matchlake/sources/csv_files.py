@@ -1,14 +1,14 @@
 """CSV exports of the warehouse tables."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from matchlake.functions.csv_text import join_cells
-from matchlake.schemas import DECIMAL, STAGED_LINES, TABLES, Table
+from matchlake.functions.frames import union_all
+from matchlake.schemas import DECIMAL, TABLES, Table
 
 # Standard quoting, under which commas, quotes, outer spaces and line breaks survive a round trip.
 CSV_OPTIONS = {
@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Whether cells may hold line breaks. Only if they cannot can several tasks share one file.
+LINE_BREAKS_SETTING = "spark.matchlake.csvLineBreaks"
+
 _UNPARSED = "_unparsed"
 
 
@@ -41,20 +44,22 @@ def _file_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
     as_text = StructType([StructField(name, StringType()) for name in [*header, _UNPARSED]])
-    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_UNPARSED, columnPruning="false")
-    # A record that does not fit the header is passed on as a single cell, which fits no table either.
-    unparsed = F.when(F.col(_UNPARSED).isNotNull(), join_cells([F.col(_UNPARSED)]))
+    options = CSV_OPTIONS | {"multiLine": spark.conf.get(LINE_BREAKS_SETTING, "true")}
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=_UNPARSED, columnPruning="false")
+    # A record that does not fit the header is passed on without cells, and so fits no table either.
+    cells = [F.col(column) for column in table.columns]
     records = reader.csv(path, as_text).select(
         (F.monotonically_increasing_id() + 2).alias("line_no"),
-        F.coalesce(unparsed, join_cells([F.col(column) for column in table.columns])).alias("csv_text"),
+        F.coalesce(_UNPARSED, join_cells(cells)).alias("csv_text"),
+        F.when(F.col(_UNPARSED).isNull(), F.array(*(F.coalesce(cell, F.lit("")) for cell in cells))).alias("cells"),
     )
-    return records.union(spark.range(1, 2, 1, 1).select("id", F.lit(",".join(table.columns))))
+    return records.union(spark.range(1, 2, 1, 1).select("id", F.lit(",".join(table.columns)), F.lit(table.columns)))
 
 
-def stage_export(spark: SparkSession, paths: Mapping[str, str], batch_id: int = 0) -> DataFrame:
-    """Read an export, given as a CSV file or folder per table name, as staged lines for the loader."""
-    files = [
-        _file_lines(spark, path, TABLES[name]).select(F.lit(batch_id), F.lit(f"{name}.csv"), "*")
+def stage_export(spark: SparkSession, paths: Mapping[str, str], batch_id: int) -> DataFrame:
+    """Read an export, given as a CSV file or folder per table name, as staged lines with their ``cells``."""
+    batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+    return union_all(
+        _file_lines(spark, path, TABLES[name]).select(batch, F.lit(f"{name}.csv").alias("file_name"), "*")
         for name, path in paths.items()
-    ]
-    return reduce(DataFrame.union, files, spark.createDataFrame([], STAGED_LINES).limit(0))
+    )

@@ -4,15 +4,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from matchlake.functions.frames import union_all
+from matchlake.functions.frames import evaluated_once, filter_by_ids, present
 from matchlake.functions.json_text import array_elements, is_json
+from matchlake.functions.numeric import total
+from matchlake.runtime import checkpointed, sibling_session
 
 # The table in which jobs keep the deliveries that they cannot use.
 QUARANTINED_FILES = "quarantined_files"
 
+# Where a row is a whole file of some megabytes, a reader cannot hold Spark's usual 4,096 of them at once.
+FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -57,9 +63,14 @@ class Deliveries(NamedTuple):
     def by_feed(self) -> dict[Feed, DataFrame]:
         return dict(zip(FEEDS, self))
 
-    def unusable(self) -> DataFrame:
-        """The ``unusable_deliveries`` of all three feeds."""
-        return union_all(unusable_deliveries(log, feed) for feed, log in self.by_feed().items())
+
+def read_bulky_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read Parquet whose rows hold whole files, without changing how the session reads anything else.
+
+    A scan keeps the settings of the session that defined it, and a union belongs to the session of its first part.
+    """
+    scan = sibling_session(spark, FEW_ROWS_AT_ONCE).read.schema(schema).parquet(path)
+    return spark.range(0).select().limit(0).unionByName(scan, allowMissingColumns=True)
 
 
 def of_season(match_log: DataFrame, competition_id: int | None, season_id: int | None) -> DataFrame:
@@ -88,31 +99,48 @@ def unusable_deliveries(log: DataFrame, feed: Feed) -> DataFrame:
 def with_elements(log: DataFrame, feed: Feed) -> DataFrame:
     """Well-named deliveries with their ids and ``elements``, which are null unless the text is a valid array."""
     named = log.where(feed.is_well_named())
-    return named.withColumns({**feed.ids(), "elements": array_elements(F.col("json_text"))}).drop("json_text")
+    elements = evaluated_once(array_elements(F.col("json_text")))
+    return named.withColumns(feed.ids()).withColumn("elements", elements).drop("json_text")
+
+
+def contested_deliveries(log: DataFrame, feed: Feed, key: str) -> tuple[DataFrame, int]:
+    """The valid deliveries that share their ``key`` with another delivery, and a bound on their number.
 
+    Rivals are found by name, so the many files that came only once are not parsed for this.
+    """
+    named = log.where(feed.is_well_named()).withColumns(feed.ids()).withColumn("claim", F.xxhash64(key))
+    claims = named.groupBy("claim").count().where(F.col("count") > 1)
+    rivals = claims.agg(total("count")).first()[0]
+    contested = filter_by_ids(named, claims.select("claim"), at_most=rivals)
+    is_valid = evaluated_once(array_elements(F.col("json_text")).isNotNull())
+    return contested.withColumn("is_valid", is_valid).where("is_valid").drop("claim", "is_valid"), rivals
 
-def valid_delivery(pick: Callable[[Column, Column], Column]) -> Column:
-    """An aggregate: a struct of the valid delivery that ``F.min_by`` or ``F.max_by`` picks, or null."""
-    order = F.when(F.col("elements").isNotNull(), F.col("delivery_id"))
-    return pick(F.struct("delivery_id", "elements"), order)
 
+def without_superseded(
+    log: DataFrame, feed: Feed, key: str = "file_path", pick: Callable[[str], Column] = F.min
+) -> DataFrame:
+    """Of each ``key``'s valid deliveries, leave only the one whose id ``pick`` chooses. Unusable ones all stay.
 
-def _one_file_each(log: DataFrame, feed: Feed, keys: list[str], delivery: Column) -> DataFrame:
-    """Each task keeps one candidate per key before the shuffle, however often a file was sent again."""
-    picked = with_elements(log, feed).groupBy(*keys).agg(delivery.alias("picked"))
-    return picked.where(F.col("picked").isNotNull()).select(*keys, "picked.*")
+    The choice is made on ids, so no text is sorted or shuffled for it, however often a file was sent again.
+    """
+    contested, rivals = contested_deliveries(log, feed, key)
+    if rivals == 0:
+        return log
+    contested = checkpointed(contested.select(key, "delivery_id"))
+    winners = contested.groupBy(key).agg(pick("delivery_id").alias("delivery_id"))
+    losers = contested.join(winners, "delivery_id", "left_anti").select("delivery_id")
+    return filter_by_ids(log, losers, "left_anti", at_most=rivals)
+
+
+def _valid_files(log: DataFrame, feed: Feed) -> DataFrame:
+    return with_elements(log, feed).where(present("elements")).drop("landed_at")
 
 
 def first_files(log: DataFrame, feed: Feed) -> DataFrame:
     """Each path's first valid delivery: the feed's ids, ``file_path``, ``delivery_id`` and ``elements``."""
-    return _one_file_each(log, feed, ["file_path", *feed.path_ids], valid_delivery(F.min_by))
+    return _valid_files(without_superseded(log, feed), feed)
 
 
 def latest_files(log: DataFrame, feed: Feed) -> DataFrame:
     """Each path's last valid delivery, for jobs that apply corrections."""
-    return _one_file_each(log, feed, ["file_path", *feed.path_ids], valid_delivery(F.max_by))
-
-
-def latest_file_per_match(log: DataFrame, feed: Feed) -> DataFrame:
-    """Each match's last valid delivery, even if its id is spelled in several ways (``7`` and ``007``)."""
-    return _one_file_each(log, feed, ["match_id"], valid_delivery(F.max_by))
+    return _valid_files(without_superseded(log, feed, pick=F.max), feed)

@@ -1,12 +1,14 @@
 """The inputs of the named queries, found in a data folder."""
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.operators.seasons import of_matches, of_tournament
 from matchlake.schemas import DELIVERY_LOG, LIVE_MESSAGES, STAGED_LINES, TABLES
 from matchlake.sources.csv_files import stage_export
-from matchlake.sources.feeds import EVENT_FEED, FEEDS, LINEUP_FEED, MATCH_FEED, Deliveries, Feed
+from matchlake.sources.feeds import EVENT_FEED, FEEDS, LINEUP_FEED, MATCH_FEED, Deliveries, Feed, read_bulky_rows
 from matchlake.sources.files import Folder
 from matchlake.sources.raw_folder import read_raw_feed
 from matchlake.sources.store import Store, Version
@@ -21,16 +23,22 @@ TABLE_DATASETS = {
 }
 LOG_DATASETS = {MATCH_FEED: "match_files", EVENT_FEED: "event_files", LINEUP_FEED: "lineup_files"}
 
+# A stream works off a backlog in micro-batches of about this many bytes of input files.
+BATCH_BYTES_SETTING = "spark.matchlake.maxBytesPerTrigger"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 
 class Inputs:
     """Reads a data folder with declared schemas.
 
     The folder holds Parquet datasets called ``<name>.parquet``, or else the output of the job that comes
-    before: a raw folder of JSON files, a CSV export or a published warehouse.
+    before: a raw folder of JSON files, a CSV export or a published warehouse. The warehouse tables are limited
+    to the matches of a ``competition`` and a ``season``, if those are named.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, competition: str | None = None, season: str | None = None):
         self._spark = spark
+        self._tournament = competition, season
         self._root = Folder(spark, data_dir)
 
     def _path(self, dataset: str) -> str:
@@ -43,8 +51,10 @@ class Inputs:
         return self._spark.read.schema(schema).parquet(self._path(dataset))
 
     def _stream(self, dataset: str, schema: str) -> DataFrame:
+        batch_bytes = self._spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        reader = self._spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         # The file source takes a folder or a pattern; as a pattern, the dataset may also be a single file.
-        return self._spark.readStream.schema(schema).parquet(self._path(f"{{{dataset}}}"))
+        return reader.parquet(self._path(f"{{{dataset}}}"))
 
     @cached_property
     def _published(self) -> Version:
@@ -58,12 +68,18 @@ class Inputs:
         """Where the files of a warehouse table are."""
         return self._published.location(name) if self._is_published(name) else self._path(TABLE_DATASETS[name])
 
-    def table(self, name: str) -> DataFrame:
-        """A warehouse table other than ``players``, which follows from the events."""
+    def _whole_table(self, name: str) -> DataFrame:
         if self._is_published(name):
             return self._published.read(name).select(TABLES[name].columns)
         return self._read(TABLE_DATASETS[name], TABLES[name].ddl)
 
+    def table(self, name: str) -> DataFrame:
+        """A warehouse table other than ``players``, which follows from the events."""
+        if self._tournament == (None, None):
+            return self._whole_table(name)
+        matches = of_tournament(self._whole_table("matches"), *self._tournament)
+        return matches if name == "matches" else of_matches(self._whole_table(name), matches, TABLES[name].key)
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several warehouse tables by name; all five by default, parents first."""
         return {name: self.table(name) for name in names or TABLE_DATASETS}
@@ -92,20 +108,23 @@ class Inputs:
         """The delivery log of one feed."""
         if not self._has(LOG_DATASETS[feed]) and any(self._root.exists(other.name) for other in FEEDS):
             return read_raw_feed(self._spark, self._root.uri, feed)
-        return self._read(LOG_DATASETS[feed], DELIVERY_LOG)
+        return read_bulky_rows(self._spark, self._path(LOG_DATASETS[feed]), DELIVERY_LOG)
 
     @property
     def deliveries(self) -> Deliveries:
         return Deliveries(*map(self.log, FEEDS))
 
-    @property
-    def staged_lines(self) -> DataFrame:
-        """The lines of the CSV exports that wait to be loaded."""
+    def staged_lines(self, batch_id: int | None = None) -> DataFrame:
+        """The lines of the CSV exports that wait to be loaded.
+
+        A folder of CSV files is one export. Unless it is given a ``batch_id``, that follows from the folder's path.
+        """
         if not self._has("staged_lines"):
             files = {name: self._root.path(f"{name}.csv") for name in TABLES if self._root.exists(f"{name}.csv")}
             paths = files or {name: self._published.location(name) for name in TABLES if name in self._published}
             if paths:
-                return stage_export(self._spark, paths)
+                own_id = int.from_bytes(hashlib.sha256(self._root.uri.encode()).digest()[:7], "big")
+                return stage_export(self._spark, paths, own_id if batch_id is None else batch_id)
         return self._read("staged_lines", STAGED_LINES)
 
     @property

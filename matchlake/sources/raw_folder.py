@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.frames import spread_by
 from matchlake.runtime import ship_with_tasks
 from matchlake.schemas import DELIVERY_LOG
 from matchlake.sources.feeds import Feed
@@ -18,6 +20,10 @@ from matchlake.sources.files import Folder
 ship_with_tasks(__name__)
 
 
+def _root_uri(spark: SparkSession, raw_dir: str) -> str:
+    return quote(Folder(spark, raw_dir).uri, safe=":/@")
+
+
 def _write_if_absent(file_system: pyarrow.fs.FileSystem, target: str, text: pa.StringScalar) -> bool:
     if file_system.get_file_info(target).type != pyarrow.fs.FileType.NotFound:
         return False
@@ -37,7 +43,7 @@ def land_files(files: DataFrame, raw_dir: str) -> int:
     Existing files stay as they are. A new file gets its name only when it is complete, so a task that is
     lost or run twice leaves nothing half-written where a reader would look.
     """
-    root_uri = quote(Folder(files.sparkSession, raw_dir).uri, safe=":/@")
+    root_uri = _root_uri(files.sparkSession, raw_dir)
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
@@ -61,3 +67,22 @@ def read_raw_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("json_text"),
     )
+
+
+def not_landed(paths: DataFrame, raw_dir: str, feed: Feed) -> DataFrame:
+    """The rows whose ``file_path`` the raw folder lacks. Only names are listed; no file is opened."""
+    return paths.join(read_raw_feed(paths.sparkSession, raw_dir, feed).select("file_path"), "file_path", "left_anti")
+
+
+def with_landed_text(paths: DataFrame, raw_dir: str) -> DataFrame:
+    """Add the ``json_text`` of each row's ``file_path``. Unlike a join with the feed, this opens no other file."""
+    root_uri = _root_uri(paths.sparkSession, raw_dir)
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        for path in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with file_system.open_input_file(f"{root}/{path}") as file:
+                yield pa.array([file.read()], pa.binary())
+
+    return spread_by(paths, "file_path").withColumn("json_text", content("file_path").cast("string"))

@@ -2,7 +2,7 @@
 
 An event's highest revision wins however late it comes, so no watermark can bound what must be remembered.
 The known revisions are therefore kept in a stored table rather than in executor state, beside a ``history``
-table that is copied once and never rewritten. A micro-batch writes in proportion to its own size.
+table. Both are sorted by event, so a small micro-batch reads little of them, and it writes only its own rows.
 """
 
 from collections.abc import Sequence
@@ -17,51 +17,66 @@ from matchlake.functions.frames import present, union_all
 from matchlake.functions.numeric import or_zero
 from matchlake.operators import flatten
 from matchlake.operators.passing import completion_rate, pass_conditions
+from matchlake.runtime import held
 from matchlake.schemas import EVENTS, PLAYER
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, follow, latest_by, summed_by
+from matchlake.streaming.runner import LiveTable, follow, latest_by, stored_rows_of, summed_by
 
 HISTORY = "history"
-REVISIONS = LiveTable("revisions", latest_by(["event_id"], "revision"))
+REVISIONS = LiveTable("revisions", latest_by(["event_id"], "revision"), sorted_by="event_id")
+MIN_ROWS_TO_FOLD = 100_000
 
 _SIDE = ["match_id", "team"]
 SCOREBOARD = LiveTable("scoreboard", summed_by(_SIDE))
 PASSING = LiveTable("passing", summed_by(PLAYER))
 
 
+def _with_revisions(history: DataFrame, revised: DataFrame) -> DataFrame:
+    return history.join(revised.select("event_id"), "event_id", "left_anti").unionByName(revised)
+
+
+def _store_history(draft: Draft, rows: DataFrame) -> None:
+    draft.replace({HISTORY: rows.orderBy("event_id")})
+    draft.notes.update(history_rows=draft.read(HISTORY).count(), revised_rows=0)
+
+
 def follow_events(messages: DataFrame, events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert live messages into a stored events table, which starts as a copy of ``events``."""
+    """Upsert live messages into a stored events table, which starts as a copy of ``events``.
+
+    Revisions are folded into the history whenever they have grown to a tenth of it. Readers therefore merge only
+    a small remainder, and the rewriting costs a fixed amount per message.
+    """
     if HISTORY not in store.current():
         with store.publish() as draft:
-            draft.write(HISTORY, events)
+            _store_history(draft, events.withColumns({"revision": F.lit(None).cast("int"), "change": F.lit("kept")}))
     outcome = F.when(is_type(SHOT), F.col("shot_detail.outcome")).when(is_type(PASS), F.col("pass_detail.outcome"))
     rows = messages.withColumns({**flatten.split_location("coords"), "outcome": outcome})
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        REVISIONS.add(draft, REVISIONS.merge(batch))
+        with held(REVISIONS.merge(batch)) as latest:
+            history = draft.read(HISTORY).select("event_id", F.col("revision").alias("folded"), "change")
+            compared = latest.join(stored_rows_of(latest, "event_id", history), "event_id", "left")
+            newer = compared.where(F.col("folded").isNull() | (F.col("revision") > F.col("folded"))).drop("folded")
+            change = F.when(F.col("change") != "inserted", "updated").otherwise("inserted")
+            draft.notes["revised_rows"] += REVISIONS.add(draft, newer.withColumn("change", change)).count()
+        if draft.notes["revised_rows"] > max(MIN_ROWS_TO_FOLD, draft.notes["history_rows"] / 10):
+            _store_history(draft, current_events(draft))
+            draft.replace({REVISIONS.name: draft.read(REVISIONS.name).limit(0)})
 
     return follow(rows.select(*EVENTS.columns, "revision"), store, upsert, every)
 
 
 def current_events(version: Version) -> DataFrame:
     """The stored events table, with each row's ``revision`` and its ``change``: inserted, updated or kept."""
-    details = [column for column in EVENTS.columns if column not in EVENTS.key]
-    history = version.read(HISTORY).withColumn("was_stored", F.lit(True))
-    revised = REVISIONS.read(version).withColumnsRenamed({column: f"new_{column}" for column in details})
-    is_revised = present("revision")
-    return history.join(revised, "event_id", "full").select(
-        "event_id",
-        *(F.when(is_revised, F.col(f"new_{column}")).otherwise(F.col(column)).alias(column) for column in details),
-        "revision",
-        F.when(~is_revised, "kept").when(F.col("was_stored"), "updated").otherwise("inserted").alias("change"),
-    )
+    history = version.read(HISTORY)
+    return _with_revisions(history, REVISIONS.read(version)) if REVISIONS.name in version else history
 
 
 def _net_change(updates: DataFrame, earlier: list[DataFrame], keys: Sequence[str]) -> DataFrame:
     """For each updated event: what it contributes now, and the negative of what it contributed before."""
-    known = [rows.join(updates, "event_id", "left_semi").withColumn("known", F.lit(True)) for rows in earlier]
-    if not known:
+    if not earlier:
         return updates.drop("event_id", "revision")
+    known = stored_rows_of(updates, "event_id", union_all(earlier)).withColumn("known", F.lit(True))
     figures = updates.drop("event_id", "revision", *keys).columns
     # History has no revision, and a null sorts below every number.
     rank = F.struct("revision")
@@ -69,7 +84,7 @@ def _net_change(updates: DataFrame, earlier: list[DataFrame], keys: Sequence[str
     withdrawn = F.max_by(
         F.struct(*keys, *((-F.col(name)).alias(name) for name in figures)), F.when(F.col("known"), rank)
     )
-    moves = union_all([updates, *known]).groupBy("event_id").agg(F.array(added, withdrawn).alias("moves"))
+    moves = union_all([updates, known]).groupBy("event_id").agg(F.array(added, withdrawn).alias("moves"))
     return moves.select(F.inline(F.array_compact("moves")))
 
 
@@ -112,7 +127,7 @@ def follow_passing(messages: DataFrame, passes: DataFrame, store: Store, every:
     """Keep each player's passing counts: those of ``passes``, as amended and extended by live messages."""
     if HISTORY not in store.current():
         with store.publish() as draft:
-            draft.write(HISTORY, passes.select("event_id", *PLAYER, *_indicators(F.lit(True), pass_conditions())))
+            _store_history(draft, passes.select("event_id", *PLAYER, *_indicators(F.lit(True), pass_conditions())))
             PASSING.add(draft, PASSING.merge(draft.read(HISTORY).drop("event_id")))
     as_passes = messages.withColumns(
         {

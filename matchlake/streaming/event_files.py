@@ -1,70 +1,68 @@
 """Incremental ingest: append each newly delivered event file to the events, shots and passes tables."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchlake.functions.frames import filter_by_ids, present
+from matchlake.jobs.unpack import unpack_events
 from matchlake.operators import flatten
 from matchlake.operators.statistics import with_row_counts
-from matchlake.runtime import held, written
-from matchlake.schemas import DELIVERY_LOG, EVENT_TABLES
+from matchlake.runtime import checkpointed, written
+from matchlake.schemas import EVENT_TABLES
 from matchlake.sources import feeds
-from matchlake.sources.feeds import EVENT_FEED
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, add_together, follow, latest_by
+from matchlake.streaming.runner import LiveTable, add_together, follow, stored_rows_of
+
+TAKEN = LiveTable("taken_files", sorted_by="file_path")
+QUARANTINE = LiveTable(feeds.QUARANTINED_FILES)
 
-TAKEN = LiveTable("taken_files")
-QUARANTINE = LiveTable(feeds.QUARANTINED_FILES, latest_by(["delivery_id"], "delivery_id"))
 
-# A row of a delivery log is a whole file, so a reader can hold only a few of them at a time.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "64"}
+def _announced(log: DataFrame, notices: DataFrame) -> DataFrame:
+    count, first, last = notices.agg(F.count("*"), F.min("delivery_id"), F.max("delivery_id")).first()
+    in_range = log.where(F.col("delivery_id").between(F.lit(first), F.lit(last)))
+    return filter_by_ids(in_range, notices.select("delivery_id"), at_most=count)
 
 
-def follow_event_files(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_event_files(
+    deliveries: DataFrame, store: Store, every: str | None = None, log: DataFrame | None = None
+) -> StreamingQuery:
     """Take each path's first valid delivery from a stream in delivery order.
 
     The flat rows, which keep their ``delivery_id``, are published in the same step as the list of taken
     files. A file is therefore in all tables or in none, and later deliveries of its path are ignored.
+    If the deliveries are stored in a ``log``, the stream need only announce their ids.
     """
 
     def ingest(batch: DataFrame, draft: Draft) -> None:
-        files = feeds.first_files(batch, EVENT_FEED)
+        events, files, unusable = unpack_events(batch if log is None else _announced(log, batch))
         if TAKEN.name in draft:
-            taken = TAKEN.read(draft).join(batch.select("file_path").distinct(), "file_path", "left_semi")
-            files = files.join(taken, "file_path", "left_anti")
-        with held(files), held(flatten.flatten_events(files)) as events:
-            tables = flatten.event_tables(events, keep=["delivery_id"])
-            additions = {
-                **{LiveTable(name): rows for name, rows in tables.items()},
-                TAKEN: files.select("file_path", "match_id", "delivery_id"),
-                QUARANTINE: QUARANTINE.merge(feeds.unusable_deliveries(batch, EVENT_FEED)),
-            }
-            add_together(draft, additions)
-
-    return follow(deliveries, store, ingest, every)
-
+            taken = stored_rows_of(files, "file_path", TAKEN.read(draft))
+            repeats = checkpointed(files.join(taken, "file_path", "left_semi").select("delivery_id"))
+            events, files = (filter_by_ids(rows, repeats, "left_anti") for rows in (events, files))
+        tables = {LiveTable(name): rows for name, rows in flatten.event_tables(events, keep=["delivery_id"]).items()}
+        add_together(draft, {**tables, TAKEN: files, QUARANTINE: unusable})
 
-def _not_yet_in(inbox: str, log: DataFrame) -> DataFrame:
-    received = log.sparkSession.read.schema(DELIVERY_LOG).parquet(inbox).select("delivery_id")
-    if received.isEmpty():
-        return log
-    return log.join(written(log.select("delivery_id").subtract(received)), "delivery_id", "left_semi")
+    return follow(deliveries, store, ingest, every, feeds.FEW_ROWS_AT_ONCE)
 
 
 def backfill(log: DataFrame, store: Store, runs: int = 2) -> None:
     """Work through the new deliveries of a stored log in order, in several runs of the stream.
 
-    A log's files need not be in delivery order, so each run first copies the next range of deliveries into
-    the store's ``inbox``, which is the folder that the stream watches.
+    A log's files need not be in delivery order, so each run first announces the next range of ids in the store's
+    ``inbox``, which is the folder that the stream watches. The cuts between runs are estimates, and so the first
+    and the last range are open.
     """
-    inbox, delivery_id = store.root.create_folder("inbox"), F.col("delivery_id")
-    new = _not_yet_in(inbox, log)
-    cuts = new.agg(F.percentile_approx(delivery_id, [run / runs for run in range(runs + 1)])).first()[0]
-    start, *ends = cuts or [0, 0]
-    for end in sorted(set(ends)):
-        new.where(delivery_id.between(start, end)).write.options(**_SMALL_ROW_GROUPS).parquet(inbox, mode="append")
-        follow_event_files(store.spark.readStream.schema(DELIVERY_LOG).parquet(inbox), store).awaitTermination()
-        start = end + 1
+    inbox, delivery_id, spark = store.root.create_folder("inbox"), F.col("delivery_id"), store.spark
+    notices = log.select(delivery_id)
+    new = written(notices.subtract(spark.read.schema(notices.schema).parquet(inbox)))
+    estimates = new.agg(F.percentile_approx(delivery_id, [run / runs for run in range(runs)])).first()[0]
+    for above, up_to in pairwise([None, *sorted(set((estimates or [])[1:])), None]):
+        after_start = present("delivery_id") if above is None else delivery_id > above
+        new.where(after_start if up_to is None else after_start & (delivery_id <= up_to)).write.parquet(inbox, "append")
+        follow_event_files(spark.readStream.schema(notices.schema).parquet(inbox), store, log=log).awaitTermination()
 
 
 def ingested_files(version: Version) -> DataFrame:

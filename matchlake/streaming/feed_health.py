@@ -32,7 +32,7 @@ def _daily_totals(rows: DataFrame) -> DataFrame:
 
 READINESS = LiveTable("readiness", _earliest_arrivals)
 LATENESS = LiveTable("lateness", _daily_totals)
-SEEN = LiveTable("seen_messages")
+SEEN = LiveTable("seen_messages", sorted_by="sent_date")
 
 
 def follow_readiness(streams: Deliveries, store: Store, every: str | None = None) -> StreamingQuery:
@@ -42,7 +42,11 @@ def follow_readiness(streams: Deliveries, store: Store, every: str | None = None
         files = feeds.with_elements(stream, feed)
         matches = flatten.match_listings(files) if feed is MATCH_FEED else files.where(present("elements"))
         arrivals.append(matches.select("match_id", F.col("landed_at").alias(_ARRIVALS[feed])))
-    return follow(union_all(arrivals), store, lambda batch, draft: READINESS.add(draft, READINESS.merge(batch)), every)
+
+    def note_arrivals(batch: DataFrame, draft: Draft) -> None:
+        READINESS.add(draft, READINESS.merge(batch))
+
+    return follow(union_all(arrivals), store, note_arrivals, every, feeds.FEW_ROWS_AT_ONCE)
 
 
 def _mark_unseen(messages: DataFrame, draft: Draft) -> DataFrame:

@@ -1,31 +1,28 @@
 """Live tables built on each event's first report (revision 0), however often it is repeated."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions.football import BALL_RECOVERY, PASS, PRESSURE, SHOT, is_type
-from matchlake.functions.frames import join_groups, present
+from matchlake.functions.frames import present
 from matchlake.functions.numeric import total
 from matchlake.operators.pressing import team_match_pressing
+from matchlake.runtime import checkpointed
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, follow, latest_by
+from matchlake.streaming.runner import LiveTable, follow, latest_by, stored_rows_of, summed_by
 
 # A message is on time if it is sent within this long of the event.
 MAX_DELAY = timedelta(minutes=10)
 
-# The windowed jobs expect messages in the order in which they were sent, give or take this much.
-REORDERING = timedelta(hours=1)
-
 _SIDE = ["match_id", "team"]
 
-PRESS_EVENTS = LiveTable("press_events", lambda rows: rows.distinct())
+REPORTS = LiveTable("reports", sorted_by="occurred_at")
+PRESS_EVENTS = LiveTable("press_events", lambda rows: rows.distinct(), sorted_by="match_id")
 PRESSING = LiveTable("pressing", latest_by(_SIDE, "version"))
-WINDOWS = LiveTable("windows", latest_by([*_SIDE, "window_start"], "event_count"))
+WINDOWS = LiveTable("windows", summed_by([*_SIDE, "window_start"]))
 SET_ASIDE = LiveTable("messages", latest_by(["event_id"], "revision"))
 
 
@@ -42,27 +39,29 @@ def _is_on_time() -> Column:
     return delay_seconds().between(0, MAX_DELAY.total_seconds())
 
 
-def punctual_reports(messages: DataFrame, columns: list[str], reordering: timedelta = REORDERING) -> DataFrame:
-    """The first reports that were sent on time, once each: their id, their time and the given ``columns``.
+def punctual_reports(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """The first reports that were sent on time: their id, their time and the given ``columns``."""
+    return _first_reports(messages).where(_is_on_time()).select("event_id", "occurred_at", *columns)
 
-    A watermark bounds the memory of repeats. An on-time message that keeps its turn is never behind it.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Streaming deduplication has no step before its shuffle, so a flood of copies would hit one task."""
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def record_unseen(reports: DataFrame, draft: Draft) -> DataFrame:
+    """Store and return those of a batch's ``punctual_reports`` that no earlier batch had, once each.
 
-    lag = f"{(MAX_DELAY + reordering).total_seconds() + 1:.0f} seconds"
-    on_time = _first_reports(messages).where(_is_on_time()).select("event_id", "occurred_at", *columns)
-    thinned = on_time.mapInArrow(thin_out, on_time.schema)
-    return thinned.withWatermark("occurred_at", lag).dropDuplicates(["event_id", "occurred_at"])
+    Copies share their time, so only the stretch of the stored reports that the batch spans is read.
+    """
+    unseen = reports.distinct()
+    if REPORTS.name in draft:
+        first, last = reports.select(*(F.unix_micros(end("occurred_at")) for end in (F.min, F.max))).first()
+        span = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
+        seen = REPORTS.read(draft).where(F.col("occurred_at").between(*span))
+        unseen = checkpointed(unseen).join(seen, "event_id", "left_anti")
+    return REPORTS.add(draft, unseen)
 
 
 def follow_pressing(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep pressures and successes per match and team.
 
-    A recovery may come before its pressure or hours after it, so both are stored, and every side that a
+    A recovery may come before its pressure or hours after it, so both are stored, and every match that a
     batch touches is counted again by the batch rule.
     """
     relevant = _first_reports(messages).where(is_type(PRESSURE, BALL_RECOVERY))
@@ -71,8 +70,7 @@ def follow_pressing(messages: DataFrame, store: Store, every: str | None = None)
         is_first_batch = PRESS_EVENTS.name not in draft
         events = PRESS_EVENTS.add(draft, PRESS_EVENTS.merge(batch))
         if not is_first_batch:
-            touched = events.select(_SIDE).distinct()
-            events = PRESS_EVENTS.merge(join_groups(draft.read(PRESS_EVENTS.name), touched, _SIDE, "left_semi"))
+            events = PRESS_EVENTS.merge(stored_rows_of(events, "match_id", draft.read(PRESS_EVENTS.name)))
         PRESSING.add(draft, team_match_pressing(events).withColumn("version", F.lit(draft.number)))
 
     return follow(relevant.select("event_id", *_SIDE, "event_index", "event_type"), store, recount, every)
@@ -84,28 +82,27 @@ def pressing(version: Version) -> DataFrame:
 
 
 def follow_momentum(
-    messages: DataFrame,
-    store: Store,
-    every: str | None = None,
-    length: str = "15 minutes",
-    slide: str = "5 minutes",
-    reordering: timedelta = REORDERING,
+    messages: DataFrame, store: Store, every: str | None = None, length: str = "15 minutes", slide: str = "5 minutes"
 ) -> StreamingQuery:
-    """Keep each team's activity in sliding windows. Open windows are stored too, and updated as they fill."""
-    windows = (
-        punctual_reports(messages.where(present(*_SIDE)), [*_SIDE, "event_type", "shot_detail.xg"], reordering)
-        .groupBy(*_SIDE, F.window("occurred_at", length, slide))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(is_type(PASS)).alias("pass_count"),
-            F.count_if(is_type(PRESSURE)).alias("pressures"),
-            F.count_if(is_type(SHOT)).alias("shot_count"),
-            total(F.when(is_type(SHOT), F.col("xg"))).alias("xg"),
+    """Keep each team's activity in sliding windows. A batch adds to its windows, however old they are."""
+
+    def add_to_windows(batch: DataFrame, draft: Draft) -> None:
+        additions = (
+            record_unseen(batch, draft)
+            .withColumn("window_start", F.window("occurred_at", length, slide)["start"])
+            .groupBy(*_SIDE, "window_start")
+            .agg(
+                F.count("*").alias("event_count"),
+                F.count_if(is_type(PASS)).alias("pass_count"),
+                F.count_if(is_type(PRESSURE)).alias("pressures"),
+                F.count_if(is_type(SHOT)).alias("shot_count"),
+                total(F.when(is_type(SHOT), F.col("xg"))).alias("xg"),
+            )
         )
-    )
-    figures = windows.drop(*_SIDE, "window").columns
-    updates = windows.select(*_SIDE, F.col("window.start").alias("window_start"), *figures)
-    return follow(updates, store, lambda batch, draft: WINDOWS.add(draft, batch), every, output_mode="update")
+        WINDOWS.add(draft, additions)
+
+    reports = punctual_reports(messages.where(present(*_SIDE)), [*_SIDE, "event_type", "shot_detail.xg"])
+    return follow(reports, store, add_to_windows, every)
 
 
 def follow_set_aside(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -5,16 +5,19 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.runtime import default_settings, in_parallel, is_local
+from matchlake.functions.frames import join_groups
+from matchlake.runtime import in_parallel, required_settings
 from matchlake.sources.store import Draft, Store, Version
 
+MAX_FILTER_KEYS = 200
+
 _LAST_BATCH = "last_batch"
 _FOLDERS_PER_MERGE = 8
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_KEY_FILTERS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_FILTER_KEYS)}
 
 
 @dataclass(frozen=True)
@@ -23,10 +26,12 @@ class LiveTable:
 
     ``merge`` reduces rows from any run of consecutive batches to equivalent ones: the latest per key, say,
     or a sum per key. Each batch's rows are merged before they are added, and readers merge across batches.
+    Files are sorted by the column ``sorted_by``, in which later batches look rows up.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sorted_by: str | None = None
 
     def read(self, version: Version) -> DataFrame:
         """The table's current content."""
@@ -36,7 +41,7 @@ class LiveTable:
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Append merged ``rows``, and return them as stored."""
         self._compact(draft)
-        draft.write(self.name, rows)
+        draft.write(self.name, rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows)
         return draft.read(self.name, draft.folders(self.name)[-1:])
 
     def _compact(self, draft: Draft) -> None:
@@ -47,7 +52,8 @@ class LiveTable:
             versions //= _FOLDERS_PER_MERGE
         recent = draft.folders(self.name)[-due:]
         if len(recent) > 1:
-            draft.write(self.name, self.merge(draft.read(self.name, recent)), instead_of=recent)
+            merged = self.merge(draft.read(self.name, recent))
+            draft.write(self.name, merged.orderBy(self.sorted_by) if self.sorted_by else merged, instead_of=recent)
 
 
 def add_together(draft: Draft, additions: Mapping[LiveTable, DataFrame]) -> None:
@@ -73,13 +79,17 @@ def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    # No job waits for the watermark to show a result, so a batch without data would only tidy up state.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if is_local(spark):
-        # Every state partition costs files in every batch, and Spark cannot coalesce them.
-        return {**settings, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return {**settings, "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK}
+def stored_rows_of(batch: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows that share their ``key`` with a row of the batch, null included.
+
+    The keys of a small batch become a filter, by which Parquet skips most of a table that is sorted by them.
+    """
+    keys = batch.select(key).distinct()
+    values = [value for (value,) in keys.take(MAX_FILTER_KEYS + 1)]
+    if len(values) > MAX_FILTER_KEYS:
+        return join_groups(stored, keys, [key], "left_semi")
+    is_listed = F.col(key).isin([value for value in values if value is not None])
+    return stored.where(is_listed | F.col(key).isNull() if None in values else is_listed)
 
 
 def follow(
@@ -87,30 +97,29 @@ def follow(
     store: Store,
     apply_batch: Callable[[DataFrame, Draft], None],
     every: str | None = None,
-    output_mode: str = "append",
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Publish one version of ``store`` per micro-batch.
 
     The query stops when it has caught up, unless ``every`` names an interval at which to keep polling. Each
-    version records its batch, so a batch that Spark repeats after a crash is not applied again.
+    version records its batch, so a batch that Spark repeats after a crash is not applied again. All that
+    a job remembers is in its stored tables, so no watermark drops a message and no executor holds state.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.current().notes.get(_LAST_BATCH, -1):
-            # Stateful operators save their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
             return
-        with store.publish() as draft:
+        with Store(batch.sparkSession, store.root.uri).publish() as draft:
             apply_batch(batch, draft)
             draft.notes[_LAST_BATCH] = batch_id
 
     writer = (
         stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
         .option("checkpointLocation", store.root.path("_progress"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with default_settings(store.spark, _stream_settings(store.spark)):
+    # The query takes a copy of the session's settings when it starts.
+    with required_settings(store.spark, _KEY_FILTERS | (settings or {})):
         return writer.start()
 
 

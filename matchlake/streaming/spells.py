@@ -14,7 +14,7 @@ from matchlake.functions.football import PASS, SHOT, is_type
 from matchlake.functions.frames import present
 from matchlake.runtime import held
 from matchlake.sources.store import Draft, Store
-from matchlake.streaming.first_reports import REORDERING, punctual_reports
+from matchlake.streaming.first_reports import punctual_reports, record_unseen
 from matchlake.streaming.runner import LiveTable, follow, summed_by
 
 _SPELL = ["match_id", "spell_start", "spell_end"]
@@ -24,8 +24,8 @@ SPELLS = LiveTable("spells", summed_by(_SPELL))
 
 
 def _as_spells(events: DataFrame) -> DataFrame:
-    """Each event as a spell of its own. Rebuilding its time sheds the watermark tag, which is not to be stored."""
-    moment = F.timestamp_micros(F.unix_micros("occurred_at"))
+    """Each event as a spell of its own."""
+    moment = F.col("occurred_at")
     return events.select(
         "match_id",
         moment.alias("spell_start"),
@@ -65,19 +65,13 @@ def _changes(pieces: DataFrame, draft: Draft, gap_micros: int) -> DataFrame:
     return SPELLS.merge(_bridged(reached.unionByName(pieces), gap_micros).unionByName(withdrawn))
 
 
-def follow_spells(
-    messages: DataFrame,
-    store: Store,
-    every: str | None = None,
-    gap_seconds: int = 20,
-    reordering: timedelta = REORDERING,
-) -> StreamingQuery:
+def follow_spells(messages: DataFrame, store: Store, every: str | None = None, gap_seconds: int = 20) -> StreamingQuery:
     """Keep each match's spells of play, which a pause of more than ``gap_seconds`` separates."""
-    events = punctual_reports(messages.where(present("match_id")), ["match_id", "event_type"], reordering)
 
     def unite(batch: DataFrame, draft: Draft) -> None:
+        events = _as_spells(record_unseen(batch, draft))
         # Events within one gap of each other share a spell, so a busy match shrinks before it is sessionised.
-        with held(_united_by(batch, F.window("spell_start", f"{gap_seconds} seconds"))) as pieces:
+        with held(_united_by(events, F.window("spell_start", f"{gap_seconds} seconds"))) as pieces:
             SPELLS.add(draft, _changes(pieces, draft, gap_seconds * 1_000_000))
 
-    return follow(_as_spells(events), store, unite, every)
+    return follow(punctual_reports(messages.where(present("match_id")), ["match_id", "event_type"]), store, unite, every)

@@ -6,7 +6,7 @@ import pytest
 
 from matchlake.operators.passing import LENGTH_QUANTILES
 from matchlake.operators.seasons import active_players
-from matchlake.operators.statistics import column_statistics
+from matchlake.operators.statistics import column_sketches, merged_statistics
 from matchlake.plans import analysis, warehouse
 from matchlake.sources.inputs import TABLE_DATASETS, Inputs
 from matchlake.sources.store import Store
@@ -39,7 +39,7 @@ def test_catalog_statistics_are_right_and_stay_with_the_tables(spark, data_dir,
 
 def test_column_statistics(spark, data_dir):
     tables = {TABLE_DATASETS[name]: table for name, table in Inputs(spark, data_dir).tables().items()}
-    assert_statistics_hold(column_statistics(tables), data_dir)
+    assert_statistics_hold(merged_statistics(column_sketches(tables, by=["match_id"])), data_dir)
 
 
 def test_distinct_players_follow_from_the_stored_sketches(spark, data_dir, tmp_path):

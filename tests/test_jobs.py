@@ -68,6 +68,24 @@ def test_ingest_finishes_an_interrupted_run_and_touches_no_existing_file(spark,
     assert sorted(rows(feeds.ingest_feeds(spark, data_dir, target))) == report and files_in(target) == first_run
 
 
+def test_a_second_ingest_ships_no_text(spark, tmp_path, target, monkeypatch):
+    data_dir, shipped = write_data(tmp_path / "data", **LOGS), []
+    feeds.ingest_feeds(spark, data_dir, target)
+    monkeypatch.setattr("matchlake.jobs.ingest.land_files", lambda files, _: shipped.append(files.count()) or 0)
+    assert feeds.ingest_feeds(spark, data_dir, target).count() == 5 and shipped == [0, 0, 0]
+
+
+def test_a_recurring_refresh_finishes_after_a_crash_and_then_rewrites_nothing(spark, tmp_path, target):
+    data_dir, raw_dir = write_data(tmp_path / "data", **LOGS), str(tmp_path / "raw")
+    with pytest.raises(Crash), crash_before_publishing():
+        warehouse.refresh_once(spark, data_dir, raw_dir, target)
+    warehouse.refresh_once(spark, data_dir, raw_dir, target)
+    loaded = Store(spark, target).current()
+    runs = warehouse.refresh_once(spark, data_dir, raw_dir, target)
+    assert sorted(rows(runs)) == [(run_no, 5, 0, 0, 2, 5, 22, 5, 3, 4) for run_no in (1, 2)]
+    assert all(Store(spark, target).current().folders(name) == loaded.folders(name) for name in TABLES)
+
+
 def test_ingest_of_one_season(spark, tmp_path, target):
     lists = log({"matches/43/3.json": LISTINGS[:1], "matches/43/30.json": LISTINGS[1:]})
     feeds.ingest_feeds(spark, write_data(tmp_path / "data", **LOGS | {"match_files": lists}), target, 43, 3)
@@ -173,12 +191,24 @@ def test_plain_csv_files_are_read_by_column_name(spark, tmp_path, target):
     for name in TABLES:
         (tmp_path / f"{name}.csv").write_text(csv_lines(name, [])[0] + "\n")
     (tmp_path / "players.csv").write_text('team,note,player_name,player_id\r\n"Alba, ""B""",x,NA,5503.0\r\n')
-    assert rows(warehouse.load_warehouse(spark, str(tmp_path), target), "status") == [("loaded",)]
+    assert rows(warehouse.load_warehouse(spark, str(tmp_path), target, batch_id=0), "status") == [("loaded",)]
     assert stored(spark, target, "players") == [(0, 5503, "NA", 'Alba, "B"')]
     (tmp_path / "players.csv").write_text("team,note,player_name,player_id\n7,cut,off\n")
     assert rows(warehouse.load_warehouse(spark, str(tmp_path), target), "status") == [("bad_record",)]
 
 
+def test_two_csv_folders_load_side_by_side_and_each_replaces_only_itself(spark, tmp_path, target):
+    for folder, match_id in [("first", 1), ("second", 2), ("first", 3)]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        for name in TABLES:
+            lines = csv_lines(name, [{"match_id": match_id}] * (name == "matches"))
+            (tmp_path / folder / f"{name}.csv").write_text("\n".join(lines))
+        with settings(spark, {"spark.matchlake.csvLineBreaks": "false"}):
+            warehouse.load_warehouse(spark, str(tmp_path / folder), target)
+    assert sorted(stored(spark, target, "matches", "match_id")) == [(2,), (3,)]
+    assert ("matches", "match_id", 2, 0, 2) in stored(spark, target, "statistics")
+
+
 def test_good_and_bad_pass_records_add_up(spark, awkward_dir, target):
     good = rows(warehouse.conform_staged_passes(spark, awkward_dir, target), "batch_id", "line_no")
     bad = stored(spark, target, "bad_records", "batch_id", "line_no")
@@ -298,13 +328,13 @@ def test_values_survive_two_exports_to_a_database(spark, awkward_dir):
 
 def test_an_export_whose_rows_were_doubled_is_filled_again_or_fails(spark, monkeypatch):
     database = jdbc.Database(spark, jdbc.embedded_options(spark))
-    write, calls = jdbc.Database._replace_rows, []
+    write, calls = jdbc.Database._append, []
 
     def doubling_once(self, table, records):
         calls.append(table)
         write(self, table, records.union(records) if len(calls) == 2 else records)
 
-    monkeypatch.setattr(jdbc.Database, "_replace_rows", doubling_once)
+    monkeypatch.setattr(jdbc.Database, "_append", doubling_once)
     database.refill({"numbers": spark.range(3)})
     assert rows(database.query("SELECT COUNT(*) AS n FROM numbers")) == [(3,)]
     calls.clear()

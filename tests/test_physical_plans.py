@@ -26,8 +26,6 @@ def operators(plan: str, name: str) -> int:
         (kpis.player_shooting_stats, 1, 2),
         (kpis.team_pressing_stats, 1, 3),
         (dashboard.top_players_by_xg, 1, 1),
-        (feeds.flatten_events, 1, 1),
-        (feeds.extract_shots, 1, 1),
         (warehouse.distinct_players, 1, 1),
         (warehouse.primary_key_violations, 1, 1),
         (warehouse.foreign_key_violations, 1, 1),
@@ -69,5 +67,13 @@ def test_looking_for_missing_files_reads_only_the_match_lists_text(spark, sample
     assert len(re.findall(r"ReadSchema: .*json_text", physical_plan(feeds.missing_feed_files(spark, sample_dir)))) == 1
 
 
+@pytest.mark.parametrize("query", [feeds.flatten_events, feeds.extract_shots, feeds.extract_passes])
+def test_only_ids_cross_an_exchange_when_events_are_flattened(spark, sample_dir, query):
+    plan = physical_plan(query(spark, sample_dir))
+    moved = re.findall(r"^\(\d+\) (?:\w*Exchange|Sort)\nInput \[\d+\]: \[(.*)\]", plan, flags=re.MULTILINE)
+    assert operators(plan, "Scan parquet") == 1
+    assert moved and set(re.findall(r"(\w+)#", " ".join(moved))) <= {"file_path", "delivery_id", "min"}
+
+
 def test_a_file_is_validated_once_and_parsed_once(spark, sample_dir):
     assert physical_plan(feeds.extract_shots(spark, sample_dir)).count("from_json(") == 2

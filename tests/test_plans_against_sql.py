@@ -2,6 +2,7 @@
 
 import pytest
 
+from matchlake.functions.frames import BROADCAST_IDS_SETTING
 from matchlake.plans.directory import PLANS
 from matchlake.plans.sql import statement, statements
 from tests.support import assert_matches_sql, run_sql, settings
@@ -13,6 +14,7 @@ SKEW_AWARE = [
     "completion_by_role",
     "feed_file_audit",
     "frequent_event_patterns",
+    "game_state_splits",
     "league_table",
     "match_gap_table",
     "passing_page",
@@ -66,6 +68,23 @@ def test_with_hot_groups(spark, awkward_dir, hot_groups, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "feed_revision_diff",
+        "load_warehouse",
+        "refresh_end_to_end",
+        "repair_team_names",
+        "shots_with_match",
+        "timed_pressing_success",
+        "warehouse_consistency_audit",
+    ],
+)
+def test_with_hot_keys_and_nothing_small_enough_to_broadcast(spark, awkward_dir, hot_groups, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_IDS_SETTING: "0"}):
+        assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["stream_feed_lateness", "stream_team_momentum", "conform_staged_passes", "flatten_matches"]
 )
@@ -81,6 +100,8 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, name, empty_dir)
     elif name == "analyze_tables":
         assert {tuple(row[2:]) for row in result.collect()} == {(0, 0, 0)}
+    elif name == "refresh_once":
+        assert result.collect() == [(1, *[0] * 9)]
     elif name == "approx_pass_length_quantiles":
         assert result.collect() == [(True, None, 0, None, None, None, None)]
     else:

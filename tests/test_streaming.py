@@ -1,12 +1,13 @@
 """Streaming jobs give the same result however the input is cut into runs, and whenever they crash."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchlake.plans import live
-from matchlake.sources.inputs import Inputs
+from matchlake.plans import feeds, live
+from matchlake.sources.feeds import EVENT_FEED, unusable_deliveries
+from matchlake.sources.inputs import BATCH_BYTES_SETTING, Inputs
 from matchlake.sources.store import Store
 from matchlake.streaming import corrections, event_files, first_reports
 from tests import awkward_data
@@ -16,9 +17,13 @@ from tests.support import (
     assert_matches_sql,
     crash_after_publishing,
     crash_before_publishing,
+    deliveries,
+    physical_plan,
     rows,
+    settings,
     write_data,
 )
+from tests.two_matches import LOGS as DELIVERED
 
 LOGS = ["match_files", "event_files", "lineup_files"]
 
@@ -29,8 +34,8 @@ JOBS = {
     live.stream_passing_stats: (["live_events"], None),
     live.stream_pressure_success: (["live_events"], None),
     live.stream_feed_lateness: (["live_events"], None),
-    live.stream_team_momentum: (["live_events"], "sent_at"),
-    live.stream_play_spells: (["live_events"], "sent_at"),
+    live.stream_team_momentum: (["live_events"], None),
+    live.stream_play_spells: (["live_events"], None),
     live.stream_match_readiness: (LOGS, None),
     live.incremental_ingest: (["event_files"], "delivery_id"),
 }
@@ -122,7 +127,7 @@ def test_incremental_ingest_receives_and_quarantines_each_delivery_once(spark, a
         )
     assert spark.read.parquet(str(tmp_path / "inbox")).count() == Inputs(spark, awkward_dir).deliveries.events.count()
     quarantined = event_files.QUARANTINE.read(Store(spark, str(tmp_path)).current())
-    expected = Inputs(spark, awkward_dir).deliveries.unusable().where("feed = 'events'")
+    expected = unusable_deliveries(Inputs(spark, awkward_dir).log(EVENT_FEED), EVENT_FEED)
     assert sorted(rows(quarantined, "delivery_id", "reason")) == sorted(rows(expected, "delivery_id", "reason"))
 
 
@@ -136,3 +141,99 @@ def test_a_job_can_keep_running(spark, tmp_path):
             assert rows(corrections.scoreboard(store.current()), "shot_count") == [(shots,)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(("plan", "expected"), [(live.stream_team_momentum, 15), (live.stream_play_spells, 5)])
+def test_no_message_is_lost_when_batches_come_in_reverse_order(spark, tmp_path, plan, expected):
+    data_dir, state_dir = write_data(tmp_path / "data"), str(tmp_path / "state")
+    for days_ago in range(5):
+        add_part(data_dir, "live_events", [message(str(days_ago), -86_400 * days_ago), message("0", 0)])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert rows(plan(spark, data_dir, state_dir), "event_count") == [(1,)] * expected
+    assert Store(spark, state_dir).current().number >= 5
+
+
+@pytest.mark.parametrize(("first_id", "runs"), [(2**60 + 1, 1), (2**63 - 5, 2), (-(2**60) - 7, 3), (-2, 2)])
+def test_incremental_ingest_takes_every_file_whatever_its_id(spark, tmp_path, first_id, runs):
+    log = deliveries(*((f"events/{number}.json", "[{}]") for number in range(5)), first_id=first_id)
+    taken = live.incremental_ingest(spark, write_data(tmp_path, event_files=log), runs=runs)
+    assert sorted(rows(taken, "delivery_id", "event_rows")) == [(first_id + number, 1) for number in range(5)]
+
+
+def test_incremental_ingest_takes_every_file_of_a_raw_folder_or_a_stream(spark, tmp_path):
+    data_dir, raw_dir = write_data(tmp_path / "data", **DELIVERED), str(tmp_path / "raw")
+    feeds.ingest_feeds(spark, data_dir, raw_dir)
+    store = Store(spark, str(tmp_path / "state"))
+    event_files.follow_event_files(Inputs(spark, data_dir).delivery_streams.events, store).awaitTermination()
+    for taken in (live.incremental_ingest(spark, raw_dir), event_files.ingested_files(store.current())):
+        assert sorted(rows(taken, "match_id", "event_rows")) == [(1001, 13), (1002, 9)]
+
+
+def test_folded_revisions_still_beat_stale_ones_and_a_filter_reaches_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "MIN_ROWS_TO_FOLD", 1)
+    data_dir = write_data(tmp_path / "data", match_events=[{"event_id": name, "match_id": 1} for name in "ab"])
+    store = Store(spark, str(tmp_path / "state"))
+    for batch in ([("a", 2, None), ("c", 0, "Alba")], [("a", 1, "Stale"), ("c", 1, "Borea")]):
+        add_part(data_dir, "live_events", [message(name, 0, revision=number, team=team) for name, number, team in batch])
+        events = live.stream_upsert_events(spark, data_dir, store.root.uri)
+    expected = [("a", "updated", 2, None), ("b", "kept", None, None), ("c", "inserted", 1, "Borea")]
+    assert sorted(rows(events, "event_id", "change", "revision", "team")) == expected
+    assert [store.current().read(name).count() for name in ("history", "revisions")] == [3, 1]
+    plan = physical_plan(events.where("match_id = 1"))
+    assert "EqualTo(match_id,1)" in plan and "FullOuter" not in plan
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_state(spark, tmp_path, monkeypatch):
+    data = Inputs(spark, write_data(tmp_path / "data", live_events=[message(str(number), 0) for number in range(100, 112)]))
+    ids = spark.range(400_000).selectExpr("string(id) AS event_id")
+    look_up, scanned = corrections.stored_rows_of, []
+
+    def measured(*arguments):
+        found = look_up(*arguments)
+        assert len(found.collect()) == 12
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return found
+
+    monkeypatch.setattr(corrections, "stored_rows_of", measured)
+    store, history = Store(spark, str(tmp_path / "state")), data.passes.unionByName(ids, allowMissingColumns=True)
+    corrections.follow_passing(data.live_stream, history, store).awaitTermination()
+    assert rows(corrections.passing_stats(store.current()), "total_passes") == [(400_000 - 12,)]
+    assert len(scanned) == 1 and scanned[0] <= 40_000
+
+
+def test_a_correction_can_turn_a_pass_into_something_else(feed):
+    long, short = ({"pass_detail": {"yards": yards, "outcome": outcome}} for yards, outcome in [(25.1, "Out"), (25.0, None)])
+    columns = ["total_passes", "progressive_passes", "completion_rate_pct"]
+    assert rows(feed(live.stream_passing_stats, message("a", 0, **long), message("b", 0, **short)), *columns) == [(2, 1, 50.0)]
+    correction = message("a", 0, revision=1, event_type="Carry", **long)
+    assert rows(feed(live.stream_passing_stats, correction), *columns) == [(1, 0, 100.0)]
+
+
+def test_a_recovery_rewards_pressures_that_arrive_after_it(feed):
+    recoveries = [message(f"r{index}", 0, event_type="Ball Recovery", event_index=index) for index in (7, 8)]
+    assert rows(feed(live.stream_pressure_success, *recoveries)) == []
+    pressures = [message(f"p{index}", 0, event_type="Pressure", event_index=index) for index in (1, 2, 6, 6, 8)]
+    assert rows(feed(live.stream_pressure_success, *pressures)) == [(1, "Alba", 4, 2)]
+
+
+def test_lateness_is_counted_on_the_day_of_sending(feed):
+    on_time, late = message("a", 0, delay=600), message("b", 0, delay=1200.5)
+    feed(live.stream_feed_lateness, on_time, late)
+    report = feed(live.stream_feed_lateness, late, message("a", 0, delay=900, revision=1), message("c", 0, occurred_at=None))
+    assert sorted(rows(report)) == [(date(2025, 8, 2), 3, 0, 1, 2, 0, 1, 600.0), (date(2025, 8, 3), 2, 1, 0, 1, 1, 0, 1200.5)]
+
+
+def test_a_match_is_ready_when_the_last_of_its_feeds_is_first_valid(spark, tmp_path):
+    def landing(path: str, texts: dict[int, str]) -> list[dict]:
+        log = deliveries(*((path, text) for text in texts.values()))
+        return [entry | {"landed_at": KICK_OFF + timedelta(hours=hour)} for entry, hour in zip(log, texts)]
+
+    data_dir = write_data(
+        tmp_path,
+        match_files=landing("matches/1/1.json", {0: '[{"match_id": 1}, {"match_id": 2}]'}),
+        event_files=landing("events/1.json", {1: "[{", 9: "[]", 5: "[]"}),
+        lineup_files=landing("lineups/1.json", {2: "[]"}),
+    )
+    ready_at = (KICK_OFF + timedelta(hours=5)).replace(tzinfo=None)
+    assert sorted(rows(live.stream_match_readiness(spark, data_dir), "match_id", "ready_at")) == [(1, ready_at), (2, None)]

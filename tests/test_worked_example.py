@@ -24,7 +24,7 @@ def cup(spark, delivered, tmp_path_factory):
     )
     feeds.ingest_feeds(spark, delivered, raw)
     feeds.transform_feeds(spark, raw, export)
-    assert rows(warehouse.load_warehouse(spark, export, loaded)) == [(0, "loaded", 2, 5, 22, 5, 3, 4)]
+    assert rows(warehouse.load_warehouse(spark, export, loaded, batch_id=0)) == [(0, "loaded", 2, 5, 22, 5, 3, 4)]
     return loaded
 
 
