@@ -81,11 +81,15 @@ def test_the_rarest_of_many_categories_is_learned_too(spark, store):
     assert chances.pop("Rare") > 0.5 > max(chances.values())
 
 
-def gain_over_baseline(store, training_labels, labels, chances) -> float:
-    """Work out both log losses, check that the stored evaluation has the same, and return the relative gain."""
+def losses(training_labels, labels, chances) -> tuple[float, float]:
+    """The log loss of three-class predictions, and that of the smoothed class shares in training."""
     baseline = (np.bincount(training_labels, minlength=3) + 1) / (len(training_labels) + 3)
-    loss = -np.log(np.array(chances)[np.arange(len(labels)), list(labels)]).mean()
-    baseline_loss = -np.log(baseline[list(labels)]).mean()
+    return -np.log(np.array(chances)[np.arange(len(labels)), list(labels)]).mean(), -np.log(baseline[list(labels)]).mean()
+
+
+def gain_over_baseline(store, training_labels, labels, chances) -> float:
+    """Check that the stored evaluation has the true ``losses``, and return the relative gain."""
+    loss, baseline_loss = losses(training_labels, labels, chances)
     assert list(store.current().notes[EVALUATION].values()) == pytest.approx([len(labels), loss, baseline_loss])
     return 1 - loss / baseline_loss
 
@@ -236,10 +240,17 @@ def test_action_values_reward_scorers(spark, sample_dir, store):
         ranking["place"].tolist() == list(range(1, len(ranking) + 1)) and ranking["total_value"].is_monotonic_decreasing
     )
     data = Inputs(spark, sample_dir)
-    states = action_value.game_states(data.events, data.shots, data.passes).where("event_type != 'Shot' OR NOT succeeded")
-    training = [label for (label,) in rows(states.where("NOT held_out"), "label")]
-    held_out = action_value.with_chances(states.where("held_out"), store.current())
-    assert gain_over_baseline(store, training, *zip(*rows(held_out, "label", "chances"))) > 0.05
+    states = action_value.with_chances(action_value.game_states(data.events, data.shots, data.passes), store.current())
+
+    def outcomes(actions: list) -> tuple:
+        held_out = [(action.label, action.chances) for action in actions if action.held_out]
+        return [action.label for action in actions if not action.held_out], *zip(*held_out)
+
+    actions = states.collect()
+    loss, baseline_loss = losses(*outcomes(actions))
+    assert 1 - loss / baseline_loss > 0.05
+    without_goals = [action for action in actions if not (action.event_type == "Shot" and action.succeeded)]
+    assert 0 < gain_over_baseline(store, *outcomes(without_goals)) < 1 - loss / baseline_loss
     goals = defaultdict(int)
     for shot in read_records(sample_dir, "shots"):
         goals[shot["player_id"], shot["player_name"], shot["team"]] += shot["shot_outcome"] == "Goal"

@@ -94,7 +94,8 @@ def test_many_reloads_leave_the_lists_of_folders_and_retired_files_short(spark,
         one_id = spark.range(reload % 4, reload % 4 + 1, 1, 1)
         with store.publish() as draft:
             draft.replace_by_id({"t": one_id}, one_id)
-        assert len(draft.folders("t")) <= 4 and len(draft.retired_files("t")) <= 2
+        # At most one folder for each of the four reloaded ids, and one for the others.
+        assert len(draft.folders("t")) <= 5 and len(draft.retired_files("t")) <= 2
     assert sorted(rows(store.current().read("t"))) == [(number,) for number in range(6)]
 
 
