@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.link_groups import link_groups, with_leaders
+from matchlake.llm.link_groups import hold_meetings, link_groups, with_leaders
 from matchlake.runtime import written
 
 _PRODUCTS_AT_ONCE = 2**21
@@ -135,6 +135,7 @@ def embedding_groups(
         .withColumns({"tile": F.pmod(F.xxhash64("id"), "tiles"), "width": F.size("vector")})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
-    groups = link_groups(members, attendance, lambda left, right: _compare(left, right, threshold), ["cell", "width"])
+    found = hold_meetings(attendance, lambda left, right: _compare(left, right, threshold), scope=["cell", "width"])
+    groups = link_groups(members, found)
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     return groups.select(F.col("id").alias(id_column), "n_links", "component_id", kept)

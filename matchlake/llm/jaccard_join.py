@@ -5,6 +5,8 @@ gathered in tiles, each document visits only the tiles to which one of its signa
 overlaps are counted in full. A large group of near copies becomes many tiles, and so many tasks.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import unpacked
 from matchlake.llm.columns import text_of
-from matchlake.llm.link_groups import link_groups, with_leaders
+from matchlake.llm.link_groups import hold_meetings, link_groups, outcomes, with_leaders
 from matchlake.llm.lookups import with_lookup
 from matchlake.llm.shingle_index import Similarity, index_shingles
 from matchlake.operators.skew import salted_lookup
@@ -20,6 +22,7 @@ from matchlake.runtime import default_settings, unique_name, written
 
 TILE_DOCUMENTS = 512
 TILE_SHINGLES = 500_000
+OPENING_TILES = 8
 
 _SLAB_COLUMNS = 4096
 _EAGER_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -49,27 +52,47 @@ def _verify(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
     return 100 * overlaps >= percent * unions
 
 
-def _visits(postings: DataFrame, tile_documents: int) -> DataFrame:
-    """Each document's own ``tile``, with every ``partner`` tile that it must meet.
+class _Candidates:
+    """Who must meet whom, from the ``signatures`` of some sets.
 
     A document's anchor is the smallest id with which it shares a signature, and tiles are cut from the documents of
     one anchor. Near copies mostly agree on it, so a signature leads to few anchors however many documents have it.
     """
-    with_postings = salted_lookup(postings, "signature")
-    holders = postings.groupBy("signature").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
-    contested = with_postings(written(holders.where(F.col("holders") > 1).drop("holders")))
-    anchored = written(contested.groupBy("id", "size").agg(F.min("anchor").alias("anchor")))
-    needed = F.ceil(F.greatest(F.count("*") / tile_documents, F.sum("size") / TILE_SHINGLES)).alias("tiles")
-    crowded = anchored.groupBy("anchor").agg(needed).where(F.col("tiles") > 1)
-    home = F.struct("anchor", F.coalesce("tiles", F.lit(1)).alias("tiles")).alias("home")
-    homes = with_lookup(anchored, "tiles", F.col("anchor"), crowded, spread=F.col("id")).select("id", home)
-    hosts = written(postings.join(homes, "id").select("signature", F.col("home").alias("host")).distinct())
-    visits = with_postings(hosts).select("id", "host").distinct().join(homes, "id")
-    return visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("host.tiles") - 1))).select(
-        "id",
-        F.xxhash64("home.anchor", F.pmod(F.xxhash64("id"), "home.tiles")).alias("tile"),
-        F.xxhash64("host.anchor", "part").alias("partner"),
-    )
+
+    def __init__(self, sets: DataFrame, tile_documents: int):
+        self._tile_documents = tile_documents
+        self._postings = written(sets.select("id", "size", F.explode("signatures").alias("signature")))
+        self._with_postings = salted_lookup(self._postings, "signature")
+
+    def anchored(self) -> DataFrame:
+        """The ``id``, ``size`` and ``anchor`` of each document that shares a signature. No ``root`` is known yet."""
+        holders = self._postings.groupBy("signature").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
+        contested = self._with_postings(written(holders.where(F.col("holders") > 1).drop("holders")))
+        anchored = written(contested.groupBy("id", "size").agg(F.min("anchor").alias("anchor")))
+        return anchored.withColumn("root", F.lit(None).cast("bigint"))
+
+    def placed(self, anchored: DataFrame) -> DataFrame:
+        """Add the ``home`` that documents of one anchor and root share, and the ``part`` of it that each one is in."""
+        needed = F.ceil(F.greatest(F.count("*") / self._tile_documents, F.sum("size") / TILE_SHINGLES)).alias("tiles")
+        family = F.struct("anchor", "root")
+        crowded = anchored.groupBy(family).agg(needed).where(F.col("tiles") > 1)
+        sized = with_lookup(anchored, "tiles", family, crowded, spread=F.col("id")).fillna({"tiles": 1})
+        return sized.withColumns({"home": F.struct("anchor", "root", "tiles"), "part": F.pmod(F.hash("id"), "tiles")})
+
+    def visits(self, placed: DataFrame, opening_only: bool = False) -> DataFrame:
+        """Each document's ``tile`` with every ``partner`` that it must meet, but for those of its own ``root``.
+
+        With ``opening_only``, two tiles meet only if one of them is among the first few of its home.
+        """
+        homes = placed.select("id", "home", "part")
+        hosts = written(self._postings.join(homes, "id").select("signature", F.col("home").alias("host")).distinct())
+        visits = self._with_postings(hosts).select("id", "host").distinct().join(homes, "id")
+        limit = F.when(F.lit(opening_only) & (F.col("part") >= OPENING_TILES), OPENING_TILES)
+        return (
+            visits.where(F.coalesce(F.col("home.root") != F.col("host.root"), F.lit(True)))
+            .withColumn("host_part", F.explode(F.sequence(F.lit(0), F.least("host.tiles", limit) - 1)))
+            .select("id", F.xxhash64("home", "part").alias("tile"), F.xxhash64("host", "host_part").alias("partner"))
+        )
 
 
 def jaccard_groups(
@@ -77,27 +100,43 @@ def jaccard_groups(
     similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
     tile_documents: int = TILE_DOCUMENTS,
 ) -> DataFrame:
-    """One row per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per document: its id, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words are split at ASCII white space, with A to Z in lower case. ``n_links`` counts the other documents that
     are similar, and ``component_id`` is the smallest id that a chain of such links reaches. No link is missed;
     shingles are compared by 64-bit hashes.
 
+    Counting the links of a crowd of near copies takes a meeting for every two of its tiles. The components alone
+    are much cheaper and just as exact: the crowd meets only its first few tiles, and after that only those
+    documents meet that are not yet known to be connected.
+
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and links with nothing.
     Texts of any length are compared whole. Rows without an id are left out, and rows that share an id are one
     document with the greatest of their texts. Other columns are ignored. No rows give no rows.
     """
-    texts = documents.select(F.col(id_column).cast("bigint").alias("id"), text_of(text_column).alias("text"))
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    texts = documents.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text"))
     with default_settings(documents.sparkSession, _EAGER_SHUFFLE_CLEANUP):
         index = written(index_shingles(texts.where(F.col("id").isNotNull()), similarity))
     members = with_leaders(index)
     leaders = members.where((F.col("id") == F.col("leader")) & F.col("shared").isNotNull())
-    postings = written(leaders.select("id", "size", F.explode("signatures").alias("signature")))
-    attendance = _visits(postings, tile_documents).join(leaders.select("id", "copies", "size", "shared"), "id")
-    groups = link_groups(members, attendance, lambda left, right: _verify(left, right, similarity.percent))
-    return groups.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
+
+    def meet(visits: DataFrame) -> DataFrame:
+        attendance = visits.join(leaders.select("id", "copies", "size", "shared"), "id")
+        return hold_meetings(attendance, partial(_verify, percent=similarity.percent))
+
+    candidates = _Candidates(leaders, tile_documents)
+    placed = candidates.placed(candidates.anchored())
+    found = meet(candidates.visits(placed, opening_only=not count_links))
+    others = placed.where(F.col("part") >= OPENING_TILES).select("id", "size", "anchor")
+    if not count_links and not others.isEmpty():
+        rooted = written(others.join(outcomes(found).drop("links"), "id", "left"))
+        found = found.union(meet(candidates.visits(candidates.placed(rooted))))
+    names = [F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id"]
+    return link_groups(members, found).select([*names, "n_links"] if count_links else names)
 
 
 def drop_near_duplicates(
@@ -109,7 +148,7 @@ def drop_near_duplicates(
     the greatest text stands for all.
     """
     identity, rows_kept = F.col(id_column).cast("bigint"), unique_name("rows_kept")
-    groups = jaccard_groups(documents, similarity, id_column, text_column)
+    groups = jaccard_groups(documents, similarity, id_column, text_column, count_links=False)
     losers = groups.where(F.col(id_column) != F.col("component_id")).select(id_column, F.lit(0))
     repeated = written(documents.groupBy(identity.alias("id")).count().where("id IS NOT NULL AND count > 1"))
     exceptions = repeated.union(losers).groupBy("id").agg(F.min("count"))

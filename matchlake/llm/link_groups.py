@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import spread_by
+from matchlake.functions.frames import spread_by, union_all
 from matchlake.llm.lookups import with_lookup
 from matchlake.operators.components import smallest_connected
 from matchlake.runtime import written
@@ -58,27 +58,31 @@ def _hold_meeting(items: pa.Table, compare: Comparison) -> pa.Table:
     return pa.table({"id": ids, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def link_groups(members: DataFrame, attendance: DataFrame, compare: Comparison, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to the result of ``with_leaders``.
+def hold_meetings(attendance: DataFrame, compare: Comparison, scope: Sequence[str] = ()) -> DataFrame:
+    """A line for each meeting and each ``id`` that has ``links`` in it, with the ``root`` that it reaches there.
 
     ``attendance`` has a row for each leader (``id``, ``copies``, ``tile``) and each ``partner`` tile that it must
     meet, its own included. Tiles meet only if they agree in the columns ``scope``. ``compare`` gets the rows of
     both tiles and returns the matrix of their links; it must report a pair in one meeting only.
     """
-    keys = [*scope, "low", "high"]
+    keys, schema = [*scope, "low", "high"], "id long, root long, links long"
     paired = attendance.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     meetings = spread_by(paired, *keys).groupBy(*keys)
-    found = written(meetings.applyInArrow(lambda items: _hold_meeting(items, compare), "id long, root long, links long"))
+    return written(meetings.applyInArrow(lambda items: _hold_meeting(items, compare), schema))
+
+
+def outcomes(found: DataFrame) -> DataFrame:
+    """The lines of ``hold_meetings`` combined: each linked ``id``'s ``links`` in all, and its component's ``root``."""
     roots = smallest_connected(found.select("id", "root")).withColumnRenamed("node", "id")
-    outcomes = (
-        found.drop("root")
-        .unionByName(roots, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.struct(F.sum("links").alias("links"), F.min("root").alias("root")))
-    )
+    return union_all([found, roots]).groupBy("id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+
+
+def link_groups(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``n_links`` and ``component_id`` to the result of ``with_leaders``, from that of ``hold_meetings``."""
+    by_leader = outcomes(found).select("id", F.struct("links", "root"))
     columns = {
         "n_links": F.col("copies") - 1 + F.coalesce("outcome.links", F.lit(0)),
         "component_id": F.coalesce("outcome.root", "leader"),
     }
-    decided = with_lookup(members, "outcome", F.col("leader"), outcomes, spread=F.col("id"))
+    decided = with_lookup(members, "outcome", F.col("leader"), by_leader, spread=F.col("id"))
     return decided.withColumns(columns).drop("outcome", "leader", "copies")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from matchlake.llm import queries
 from matchlake.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from matchlake.llm.link_groups import hold_meetings
 from matchlake.llm.shingle_index import Similarity, signatures
 from tests.llm.support import (
     ODD_TEXTS,
@@ -63,6 +64,21 @@ def test_combinations_small_tiles_and_hot_keys_do_not_change_the_result(spark, a
     assert_same_rows(rows(found), brute_force(dict(enumerate(texts)), similarity))
 
 
+def test_components_stay_exact_when_connected_documents_are_not_compared(spark, monkeypatch):
+    crowd = [f"{prose(0, 100)} copy{number}" for number in range(400)]
+    texts, attendances = crowd + drifting_copies(3), []
+
+    def counted(attendance, compare):
+        attendances.append(attendance.where(f"id < {len(crowd)}").count())
+        return hold_meetings(attendance, compare)
+
+    monkeypatch.setattr("matchlake.llm.jaccard_join.hold_meetings", counted)
+    monkeypatch.setattr("matchlake.llm.jaccard_join.OPENING_TILES", 1)
+    found = jaccard_groups(documents(spark, texts), count_links=False, tile_documents=5)
+    assert_same_rows(rows(found), [row[:3] for row in brute_force(dict(enumerate(texts)))])
+    assert len(attendances) == 2 and sum(attendances) < 4 * len(crowd)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 300), st.integers(30, 100), st.floats(0, 1), st.booleans(), st.integers(0, 2**32))
 def test_sets_that_are_just_similar_share_a_signature(common, percent, split, differences_first, seed):
