@@ -23,8 +23,7 @@ from matchlake.llm.columns import (
 RULES = ("navigation", "boilerplate", "punctuation")
 
 SYMBOL = r"[#*$%&|<>]"
-END_MARKS = ".!?…。！？؟।:"
-CLOSING_MARKS = "\"')]”’»」"
+SENTENCE_END = r"""[.!?…؟।]["')\]”’»]*(?:\s|$)|[。！？]|:$"""
 MARK_RUN = r"[!?#*$%&<>]{2,}"
 MENU_SEPARATOR = r"[|>›•·]"
 
@@ -63,7 +62,8 @@ class QualityLimits:
 
     A line is a menu, or noisy, if it has two or more separators, or runs of marks, and at least one for every
     ``chars_per_mark`` characters. A notice is at most ``max_notice_chars`` long; a longer line that mentions a
-    privacy policy is prose.
+    privacy policy is prose. A sentence must end in a line's second half and within ``max_tail_chars`` of its end,
+    so a paragraph may close with an address or a name.
     """
 
     min_words: int = 20
@@ -72,6 +72,7 @@ class QualityLimits:
     max_lost_percent: int = 50
     chars_per_mark: int = 40
     max_notice_chars: int = 200
+    max_tail_chars: int = 80
 
 
 def _broken_rule(line: Column, limits: QualityLimits) -> Column:
@@ -83,12 +84,12 @@ def _broken_rule(line: Column, limits: QualityLimits) -> Column:
     is_short = F.length(line) <= limits.max_notice_chars
     is_label = is_short & line.rlike(rf"(?i)^\W*(?:{'|'.join(NAVIGATION_LABELS)})\W*$")
     is_notice = is_short & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b")
-    ends_sentence = F.right(F.btrim(line, F.lit(CLOSING_MARKS)), F.lit(1)).isin(*END_MARKS)
+    tail = F.right(line, F.least(F.ceil(F.length(line) / 2), F.lit(limits.max_tail_chars)))
     return (
         F.when(line == "", None)
         .when(is_label | crowded_with(MENU_SEPARATOR), "navigation")
         .when(is_notice, "boilerplate")
-        .when(~ends_sentence | crowded_with(MARK_RUN), "punctuation")
+        .when(~tail.rlike(SENTENCE_END) | crowded_with(MARK_RUN), "punctuation")
     )
 
 
@@ -106,7 +107,8 @@ def _repeated_words(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        return array_sum(F.transform(found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(width))))
+        added = F.transform(found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(width)))
+        return array_sum(added)
 
     # Distinct hashes prove distinct windows, which spares most texts the sort.
     hashes = window_hashes(F.transform(words, lambda word: F.xxhash64(word)), width)

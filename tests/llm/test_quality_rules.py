@@ -35,8 +35,9 @@ def test_measures_equal_brute_force_on_odd_repetitive_and_long_texts(spark):
     [
         ("navigation", ["Home | News | About.", "Shop > Shoes > Boots", " « Previous ", "READ MORE..."]),
         ("boilerplate", ["© 2020 Example. All Rights Reserved.", "This site uses cookies."]),
-        ("punctuation", ["a heading", "BUY!! NOW!! CHEAP!!", "a### b$$$ c%%%.", '"'.ljust(3)]),
-        (None, ["", 'She said: "Go."\r', "これは文です。", "Is 2 > 1?", f"{prose(2, 60)} The privacy policy changed."]),
+        ("punctuation", ["a heading", "1. Introduction", "BUY!! NOW!! CHEAP!!", "a### b$$$ c%%%.", '"'.ljust(3)]),
+        (None, ["", 'She said: "Go."\r', "これは文です。", "Is 2 > 1?", "As follows:"]),
+        (None, [f"{prose(2, 60)} The privacy policy changed.", f"{prose(2, 30)} ana@example.com"]),
     ],
 )
 def test_each_rule_removes_its_own_lines(spark, rule, lines):
