@@ -34,7 +34,7 @@ class Subwords:
         return (hashes % np.uint64(self.buckets)).astype(np.int32)
 
     def within_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A code for each word's spelling; and for every feature of a spelling, as ``<word>``, that code and a bucket."""
+        """A code for each word's spelling; then the code and the bucket of every feature of a ``<spelling>``."""
         encoded = pc.dictionary_encode(words.hashes)
         codes, hashes = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
         examples = np.empty(len(hashes), np.int64)

@@ -31,8 +31,9 @@ FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN lines USING (doc_id)
 """
 
 URL_RULE_MATCHES = r"""
-WITH rules (rule_host, rule_path) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')),
-parts AS (
+WITH rules (rule_host, rule_path) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+), parts AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
@@ -45,8 +46,10 @@ GROUP BY page_id, host, path
 
 ARCHIVE_RECORD_TYPES = """
 SELECT page_id, strlen(payload) AS payload_bytes,
-       CASE WHEN page_id = newest THEN 'response' ELSE 'revisit' END AS record_type, nullif(newest, page_id) AS refers_to
-FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS newest FROM pages)
+       CASE WHEN page_id = newest THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(newest, page_id) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS newest
+      FROM pages)
 """
 
 LINES_WITHOUT_BOILERPLATE = r"""
@@ -62,7 +65,8 @@ WITH lines AS (
     JOIN sites ON sites.source IS NOT DISTINCT FROM counted.source
 )
 SELECT doc_id, source, count(line) AS n_lines, count(*) FILTER (removed) AS n_removed_lines,
-       CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') END AS text
+       CASE WHEN count(line) > 0
+            THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') END AS text
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id, source
 """

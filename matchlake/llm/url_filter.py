@@ -96,7 +96,10 @@ def _vocabulary_hits(url: Column, vocabulary: UrlVocabulary) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary(), url_column: str = "url"
+    pages: DataFrame,
+    rules: Sequence[UrlRule] = (),
+    vocabulary: UrlVocabulary = UrlVocabulary(),
+    url_column: str = "url",
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the longest ``rule`` that fits, the terms found and the ``verdict``.
 

@@ -119,4 +119,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Missing headers give nulls, and a folder without archives gives no rows.
     """
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    return listing.select(F.col("_metadata.file_path").alias("file")).mapInArrow(_read_files, from_arrow_schema(_RECORD))
+    files = listing.select(F.col("_metadata.file_path").alias("file"))
+    return files.mapInArrow(_read_files, from_arrow_schema(_RECORD))

@@ -21,7 +21,8 @@ SCHEMAS = {
 }
 
 # Made up for the tests: texts without words, and white space and letters that are easy to mistake for others.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "a b c\x1cd\x85e", "ÉCOLE école İ K", "\x00 😀 😀\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one"]
+ODD_TEXTS += ["a\u00a0b\u2003c\x1cd\x85e", "ÉCOLE école \u0130 \u212a", "\x00 😀 😀\n"]
 
 
 def table(spark: SparkSession, name: str, records: Iterable[tuple]) -> DataFrame:

@@ -29,7 +29,8 @@ def plain_search(doc_id: int, text: str | None) -> tuple:
 
 def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     chance = random.Random(0)
-    parts = ["CC BY-NC", "cc by", "nc", "Under_the", "MIT\nlicense", "the mit", "apache.license", "version 2", "é", "20"]
+    parts = ["CC BY-NC", "cc by", "nc", "Under_the", "MIT\nlicense", "the mit", "apache.license", "version 2"]
+    parts += ["é", "20"]
     jumbles = [" ".join(chance.choices(parts, k=length)) for length in range(120)]
     lookalikes = ["under the MİT license", "cc by ncé", "cc by nc"]
     texts = [*ODD_TEXTS, *jumbles, *lookalikes, "cc by nc " * 3_000, f"{prose(0, 150_000)} CC BY-NC"]
@@ -56,7 +57,8 @@ def test_votes_on_neighbouring_diagonals_find_an_edited_notice(spark):
 
 def test_every_template_earns_its_label(spark, tmp_path):
     edited = NOTICES[0].text.replace("any person", "anyone")
-    texts = [f"{prose(1, 30)} {text} {prose(2, 30)}" for text in [*(template.text for template in TEMPLATES), edited, ""]]
+    wordings = [*(template.text for template in TEMPLATES), edited, ""]
+    texts = [f"{prose(1, 30)} {wording} {prose(2, 30)}" for wording in wordings]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     *exact, near, plain = queries.license_report(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert all(template.label in row.labels.split(",") and row.score == 1 for template, row in zip(TEMPLATES, exact))

@@ -27,7 +27,8 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     predicted = dict(rows(queries.quality_scores(spark, sample_dir).where("held_out"), "doc_id", "predicted"))
     labels = [label for label in read_records(sample_dir, "labels") if label["doc_id"] in predicted]
     for quality in (0, 1):
-        assert np.mean([predicted[label["doc_id"]] == quality for label in labels if label["quality"] == quality]) > 0.95
+        hits = [predicted[label["doc_id"]] == quality for label in labels if label["quality"] == quality]
+        assert np.mean(hits) > 0.95
 
 
 def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):

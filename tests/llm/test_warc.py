@@ -15,8 +15,12 @@ from tests.llm.support import assert_agrees_with_sql, table, with_clashes
 from tests.support import assert_same_rows, rows
 
 
+def sha1(payload: bytes) -> bytes:
+    return hashlib.sha1(payload).digest()
+
+
 def response(page_id: int, payload: bytes) -> bytes:
-    return format_record(page_id, "http://a.test/", payload, hashlib.sha1(payload).digest(), None, "2020-01-01T00:00:00Z")
+    return format_record(page_id, "http://a.test/", payload, sha1(payload), None, "2020-01-01T00:00:00Z")
 
 
 def problems(*members: bytes) -> list[str | None]:
@@ -29,7 +33,7 @@ def test_payloads_round_trip_exactly(spark, tmp_path):
     folder = str(tmp_path / "with space 100%")
     assert write_archives(table(spark, "pages", pages), folder) == len(pages)
     expected = [
-        (page_id, url, text.encode(), len(text.encode()), base64.b32encode(hashlib.sha1(text.encode()).digest()).decode())
+        (page_id, url, text.encode(), len(text.encode()), base64.b32encode(sha1(text.encode())).decode())
         for page_id, url, text in pages
     ]
     found = read_archives(spark, folder).where("problem IS NULL")
@@ -88,7 +92,8 @@ def test_each_kind_of_damage_costs_only_its_own_record():
 
 def test_a_record_of_another_writer_is_read():
     digest = hashlib.sha256(b"notes").hexdigest()
-    text = f"WARC/1.0\r\nwarc-type:\r\n warcinfo\r\nWARC-Block-Digest: sha256:{digest}\r\nCONTENT-LENGTH:5\r\n\r\nnotes\r\n\r\n"
+    text = f"WARC/1.0\r\nwarc-type:\r\n warcinfo\r\nWARC-Block-Digest: sha256:{digest}\r\nCONTENT-LENGTH:5"
+    text += "\r\n\r\nnotes\r\n\r\n"
     (record,) = read_records(io.BytesIO(gzip.compress(text.encode())))
     assert (record["record_type"], record["payload"], record["page_id"]) == ("warcinfo", b"notes", None)
 
