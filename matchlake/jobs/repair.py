@@ -20,8 +20,6 @@ def repair_team_names(tables: Mapping[str, DataFrame], output_dir: str) -> DataF
     }
     with republished(Store(tables["matches"].sparkSession, output_dir)) as draft:
         draft.replace({**tables, **copies})
-    changes = union_all(
-        rows.select(F.lit(name).alias("table_name"), "match_id", F.col("team").alias("old_team"), "new_team", "repair_kind")
-        for name, rows in repaired.items()
-    )
+    change = ["match_id", F.col("team").alias("old_team"), "new_team", "repair_kind"]
+    changes = union_all(rows.select(F.lit(name).alias("table_name"), *change) for name, rows in repaired.items())
     return changes.groupBy(*changes.columns).agg(F.count("*").alias("row_count"))

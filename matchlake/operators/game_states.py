@@ -16,7 +16,8 @@ def game_state_splits(events: DataFrame, shots: DataFrame, passes: DataFrame) ->
     A goal swings the score one towards its team, and an own goal one away. A team's lead is its own swings less
     everyone else's, which takes two running sums however many teams a match names.
     """
-    used = events.where(F.col("match_period").between(1, SHOOTOUT_PERIOD - 1) & present("match_id", "event_index", "team"))
+    in_play = F.col("match_period").between(1, SHOOTOUT_PERIOD - 1)
+    used = events.where(in_play & present("match_id", "event_index", "team"))
     attempts = shots.select("event_id", "xg", is_goal().alias("scored"))
     detailed = (
         used.select("match_id", *EVENT_ORDER, "team", "event_type")

@@ -99,4 +99,5 @@ def screen(rows: DataFrame, table: Table, arrival: Sequence[str], match_ids: Dat
     # Few matches are unlisted and few keys contested as a rule, so the joins rarely have to shuffle the wide rows.
     contested = written(claims.agg(F.min(order).alias("first"), F.count("*").alias("claims")).where("claims > 1"))
     reason = F.coalesce("reason", F.when(order > F.col("first"), "repeated_key"))
-    return skewed_join(checked, contested, table.key, order, "left").withColumn("reason", reason).drop("first", "claims")
+    screened = skewed_join(checked, contested, table.key, order, "left")
+    return screened.withColumn("reason", reason).drop("first", "claims")

@@ -29,7 +29,9 @@ CELLS_PER_RUN = 1_000_000
 _TEAM = [*SEASON, "team"]
 _COUNTS = ("p_first", "p_higher", "p_lower")
 _RUN = pa.schema(
-    dict.fromkeys(_TEAM, pa.string()) | dict.fromkeys(["run", "played", "points"], pa.int64()) | {"replayed": pa.binary()}
+    dict.fromkeys(_TEAM, pa.string())
+    | dict.fromkeys(["run", "played", "points"], pa.int64())
+    | {"replayed": pa.binary()}
 )
 
 
@@ -76,8 +78,9 @@ def season_simulation(matches: DataFrame, shots: DataFrame, replays: int = 10_00
     """
     played = results(matches)
     # Rounded, so that the order in which the chances were summed cannot change a draw.
-    chances = [F.round(name, 9).alias(name) for name in ("p_home", "p_draw")]
-    sides = one_row_per_side(played.join(expected_points(played, shots).select("match_id", *chances), "match_id"), "score")
+    rounded = (F.round(name, 9).alias(name) for name in ("p_home", "p_draw"))
+    chances = expected_points(played, shots).select("match_id", *rounded)
+    sides = one_row_per_side(played.join(chances, "match_id"), "score")
     scored, conceded = F.col("score_for"), F.col("score_against")
     points = F.when(scored > conceded, WIN_POINTS).when(scored == conceded, 1).otherwise(0).alias("points")
     sides = checkpointed(sides.select(*_TEAM, "match_id", "side", "p_home", "p_draw", points))

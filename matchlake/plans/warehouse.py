@@ -34,8 +34,8 @@ def refresh_once(
     logs = Inputs(spark, data_dir).deliveries
     if cut_off is not None:
         logs = Deliveries(*(log.where(F.col("landed_at") < F.to_timestamp(F.lit(cut_off))) for log in logs))
-    raw_dir, warehouse_dir = raw_dir or scratch_folder(spark, "raw"), warehouse_dir or scratch_folder(spark, "warehouse")
-    return schedule.refresh_once(logs, raw_dir, warehouse_dir)
+    folders = raw_dir or scratch_folder(spark, "raw"), warehouse_dir or scratch_folder(spark, "warehouse")
+    return schedule.refresh_once(logs, *folders)
 
 
 def scheduled_refresh(
@@ -93,7 +93,8 @@ def warehouse_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 def repair_team_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tables with respelled and missing team names restored, and count what became of each name."""
-    changes = repair.repair_team_names(Inputs(spark, data_dir).tables(), output_dir or scratch_folder(spark, "repaired"))
+    output_dir = output_dir or scratch_folder(spark, "repaired")
+    changes = repair.repair_team_names(Inputs(spark, data_dir).tables(), output_dir)
     return changes.replace(TABLE_DATASETS, subset="table_name")
 
 

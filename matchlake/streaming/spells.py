@@ -4,8 +4,6 @@ A streaming session window shows a spell only once the watermark has passed it.
 united with the stored spells that it can reach, which it withdraws, so the spell in progress is visible too.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,4 +72,5 @@ def follow_spells(messages: DataFrame, store: Store, every: str | None = None, g
         with held(_united_by(events, F.window("spell_start", f"{gap_seconds} seconds"))) as pieces:
             SPELLS.add(draft, _changes(pieces, draft, gap_seconds * 1_000_000))
 
-    return follow(punctual_reports(messages.where(present("match_id")), ["match_id", "event_type"]), store, unite, every)
+    reports = punctual_reports(messages.where(present("match_id")), ["match_id", "event_type"])
+    return follow(reports, store, unite, every)

@@ -112,13 +112,15 @@ def test_form_forgets_the_sixth_match_back_and_rounds_each_matchs_xg(run):
 def test_the_table_is_ordered_by_points_difference_goals_and_name(run):
     wins = {"Alba": (1, 0), "alba": (1, 0), "Borea": (3, 2), "Corva": (2, 0)}
     matches = [match(day, team, "Zed", *score) for day, (team, score) in enumerate(wins.items(), start=1)]
-    table = run(analysis.league_table, match_results=[*matches, match(5, "Zed", "Zed", 9, 0), match(6, "Zed", "Alba", 9)])
+    matches += [match(5, "Zed", "Zed", 9, 0), match(6, "Zed", "Alba", 9)]
+    table = run(analysis.league_table, match_results=matches)
     expected = [(1, "Corva", 1), (2, "Borea", 1), (3, "Alba", 1), (4, "alba", 1), (5, "Zed", 4)]
     assert sorted(rows(table, "place", "team", "played")) == expected
 
 
 def test_subtotals_are_rounded_once_and_told_from_null_names(run):
-    shots = [{"match_id": match_id, "team": team, "xg": 0.005} for match_id, team in [(1, "Alba"), (1, None), (9, "Alba")]]
+    owners = [(1, "Alba"), (1, None), (9, "Alba")]
+    shots = [{"match_id": match_id, "team": team, "xg": 0.005} for match_id, team in owners]
     rollup = run(analysis.season_kpi_rollup, match_results=[match(1, "Alba", "Borea")], shots=shots)
     subtotals = [(grain, None, 2, 0.01) for grain in ("season", "competition", "all")]
     expected = [("team", "Alba", 1, 0.01), ("team", None, 1, 0.01), *subtotals]
@@ -128,7 +130,8 @@ def test_subtotals_are_rounded_once_and_told_from_null_names(run):
 def test_a_side_owns_only_the_rows_with_exactly_its_name(run):
     owners = [(1, "Alba")] + [(1, "Borea")] * 15 + [(1, "alba"), (2, None)]
     passes = [{"match_id": match_id, "team": team} for match_id, team in owners]
-    report = run(analysis.match_report, match_results=[match(1, "Alba", "Borea"), match(2, None, "Alba")], passes=passes)
+    matches = [match(1, "Alba", "Borea"), match(2, None, "Alba")]
+    report = run(analysis.match_report, match_results=matches, passes=passes)
     expected = [(1, "away", 15, 93.8), (1, "home", 1, 6.3), (2, "away", 0, None), (2, "home", 0, None)]
     assert sorted(rows(report, "match_id", "side", "pass_count", "pass_share_pct")) == expected
 
@@ -148,7 +151,8 @@ def test_a_long_pass_backwards_or_past_the_goal_is_not_progressive(run):
     played = [(60.0, 30.0, 0.0, None), (60.0, 26.0, round(math.pi, 12), None), (110.0, 30.0, 0.0, "Out")]
     names = ["location_x", "pass_length", "pass_angle", "pass_outcome"]
     passes = [action(index, "Pass", location_y=40.0, **dict(zip(names, values))) for index, values in enumerate(played)]
-    assert rows(run(analysis.goalward_passes, match_events=passes, passes=passes)) == [(None, None, "Alba", 3, 3, 1, 1, 4.0)]
+    players = run(analysis.goalward_passes, match_events=passes, passes=passes)
+    assert rows(players) == [(None, None, "Alba", 3, 3, 1, 1, 4.0)]
 
 
 def test_a_link_of_the_pass_network_knows_its_way_back(run):
@@ -180,7 +184,8 @@ def test_the_shooting_page_filters_before_it_ranks(run):
 
 
 def test_each_passing_board_has_its_own_entry_rule(run):
-    page = run(dashboard.passing_page, passes=[{"player_id": 1}] * 50 + [{"player_id": 2, "pass_through_ball": True}] * 49)
+    passes = [{"player_id": 1}] * 50 + [{"player_id": 2, "pass_through_ball": True}] * 49
+    page = run(dashboard.passing_page, passes=passes)
     assert sorted(rows(page, "board", "place", "player_id", "score")) == [
         ("completion", 1, 1, 100.0),
         ("creators", 1, 2, 49.0),
@@ -245,7 +250,10 @@ def test_the_audit_names_every_problem_of_a_row(run):
 
 def test_kpis_and_boards_can_be_limited_to_a_tournament(spark, tmp_path):
     tournaments = [("Cup", "2023"), ("Cup", "2024"), ("League", "2024")]
-    matches = [match(day, "Alba", "Borea", day, 0, competition=c, season=s) for day, (c, s) in enumerate(tournaments, 1)]
+    matches = [
+        match(day, "Alba", "Borea", day, 0, competition=competition, season=season)
+        for day, (competition, season) in enumerate(tournaments, start=1)
+    ]
     shots = [action(day, "Shot", match_id=day, xg=day / 10) for day in (1, 2, 3, 4)]
     data_dir = write_data(tmp_path, match_results=matches, shots=shots)
     assert rows(kpis.player_shooting_stats(spark, data_dir, competition="Cup"), "total_xg") == [(0.3,)]

@@ -84,7 +84,8 @@ def test_the_rarest_of_many_categories_is_learned_too(spark, store):
 def losses(training_labels, labels, chances) -> tuple[float, float]:
     """The log loss of three-class predictions, and that of the smoothed class shares in training."""
     baseline = (np.bincount(training_labels, minlength=3) + 1) / (len(training_labels) + 3)
-    return -np.log(np.array(chances)[np.arange(len(labels)), list(labels)]).mean(), -np.log(baseline[list(labels)]).mean()
+    predicted = np.array(chances)[np.arange(len(labels)), list(labels)]
+    return -np.log(predicted).mean(), -np.log(baseline[list(labels)]).mean()
 
 
 def gain_over_baseline(store, training_labels, labels, chances) -> float:

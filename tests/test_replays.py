@@ -41,11 +41,14 @@ def test_chances_are_near_the_exact_ones_however_the_work_is_cut(spark, tmp_path
 
     columns = ["home_team", "away_team", "home_score", "away_score"]
     matches = [dict(zip(columns, game), match_id=-number) for number, game in enumerate(LEAGUE)]
-    attempts = [(-number, game[side], xg) for number, game in enumerate(LEAGUE) for side in (0, 1) for xg in game[4 + side]]
+    attempts = [
+        (-number, game[side], xg) for number, game in enumerate(LEAGUE) for side in (0, 1) for xg in game[4 + side]
+    ]
     shots = [dict(zip(["match_id", "team", "xg"], shot), event_id=str(number)) for number, shot in enumerate(attempts)]
     data_dir = write_data(tmp_path, match_results=matches, shots=shots)
     simulated = sorted(rows(analysis.season_simulation(spark, data_dir).drop("competition", "season")))
-    assert [row[:4] for row in simulated] == [("Alba", 3, 1, 3), ("Borea", 2, 4, 1), ("Corva", 2, 4, 1), ("Dune", 1, 1, 3)]
+    table = [("Alba", 3, 1, 3), ("Borea", 2, 4, 1), ("Corva", 2, 4, 1), ("Dune", 1, 1, 3)]
+    assert [row[:4] for row in simulated] == table
     found = {(row[0], kind): chance for row in simulated for kind, chance in enumerate(row[4:])}
     assert found == pytest.approx(dict(exact), abs=0.02)
 

@@ -32,7 +32,8 @@ def no_views_afterwards(spark):
     ],
 )
 def test_cached_views_follow_every_job_that_publishes(spark, tmp_path, job, datasets, view, sizes):
-    target, first_job = str(tmp_path / "warehouse"), job if job is warehouse.load_warehouse else warehouse.publish_dataset
+    target = str(tmp_path / "warehouse")
+    first_job = job if job is warehouse.load_warehouse else warehouse.publish_dataset
     first_job(spark, write_data(tmp_path / "first", match_results=[MATCH], match_events=[SHOT], shots=[SHOT]), target)
     warehouse.publish_kpi_views(spark, target)
     before = spark.table(view).count()

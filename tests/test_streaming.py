@@ -174,7 +174,8 @@ def test_folded_revisions_still_beat_stale_ones_and_a_filter_reaches_the_history
     data_dir = write_data(tmp_path / "data", match_events=[{"event_id": name, "match_id": 1} for name in "ab"])
     store = Store(spark, str(tmp_path / "state"))
     for batch in ([("a", 2, None), ("c", 0, "Alba")], [("a", 1, "Stale"), ("c", 1, "Borea")]):
-        add_part(data_dir, "live_events", [message(name, 0, revision=number, team=team) for name, number, team in batch])
+        messages = [message(name, 0, revision=number, team=team) for name, number, team in batch]
+        add_part(data_dir, "live_events", messages)
         events = live.stream_upsert_events(spark, data_dir, store.root.uri)
     expected = [("a", "updated", 2, None), ("b", "kept", None, None), ("c", "inserted", 1, "Borea")]
     assert sorted(rows(events, "event_id", "change", "revision", "team")) == expected
@@ -184,7 +185,8 @@ def test_folded_revisions_still_beat_stale_ones_and_a_filter_reaches_the_history
 
 
 def test_a_small_batch_reads_a_small_part_of_the_stored_state(spark, tmp_path, monkeypatch):
-    data = Inputs(spark, write_data(tmp_path / "data", live_events=[message(str(number), 0) for number in range(100, 112)]))
+    batch = [message(str(number), 0) for number in range(100, 112)]
+    data = Inputs(spark, write_data(tmp_path / "data", live_events=batch))
     ids = spark.range(400_000).selectExpr("string(id) AS event_id")
     look_up, scanned = corrections.stored_rows_of, []
 
@@ -203,10 +205,11 @@ def test_a_small_batch_reads_a_small_part_of_the_stored_state(spark, tmp_path, m
 
 
 def test_a_correction_can_turn_a_pass_into_something_else(feed):
-    long, short = ({"pass_detail": {"yards": yards, "outcome": outcome}} for yards, outcome in [(25.1, "Out"), (25.0, None)])
+    long = message("a", 0, pass_detail={"yards": 25.1, "outcome": "Out"})
+    short = message("b", 0, pass_detail={"yards": 25.0})
     columns = ["total_passes", "progressive_passes", "completion_rate_pct"]
-    assert rows(feed(live.stream_passing_stats, message("a", 0, **long), message("b", 0, **short)), *columns) == [(2, 1, 50.0)]
-    correction = message("a", 0, revision=1, event_type="Carry", **long)
+    assert rows(feed(live.stream_passing_stats, long, short), *columns) == [(2, 1, 50.0)]
+    correction = long | {"revision": 1, "event_type": "Carry"}
     assert rows(feed(live.stream_passing_stats, correction), *columns) == [(1, 0, 100.0)]
 
 
@@ -220,8 +223,11 @@ def test_a_recovery_rewards_pressures_that_arrive_after_it(feed):
 def test_lateness_is_counted_on_the_day_of_sending(feed):
     on_time, late = message("a", 0, delay=600), message("b", 0, delay=1200.5)
     feed(live.stream_feed_lateness, on_time, late)
-    report = feed(live.stream_feed_lateness, late, message("a", 0, delay=900, revision=1), message("c", 0, occurred_at=None))
-    assert sorted(rows(report)) == [(date(2025, 8, 2), 3, 0, 1, 2, 0, 1, 600.0), (date(2025, 8, 3), 2, 1, 0, 1, 1, 0, 1200.5)]
+    correction, untimed = message("a", 0, delay=900, revision=1), message("c", 0, occurred_at=None)
+    assert sorted(rows(feed(live.stream_feed_lateness, late, correction, untimed))) == [
+        (date(2025, 8, 2), 3, 0, 1, 2, 0, 1, 600.0),
+        (date(2025, 8, 3), 2, 1, 0, 1, 1, 0, 1200.5),
+    ]
 
 
 def test_a_match_is_ready_when_the_last_of_its_feeds_is_first_valid(spark, tmp_path):
@@ -236,4 +242,5 @@ def test_a_match_is_ready_when_the_last_of_its_feeds_is_first_valid(spark, tmp_p
         lineup_files=landing("lineups/1.json", {2: "[]"}),
     )
     ready_at = (KICK_OFF + timedelta(hours=5)).replace(tzinfo=None)
-    assert sorted(rows(live.stream_match_readiness(spark, data_dir), "match_id", "ready_at")) == [(1, ready_at), (2, None)]
+    readiness = live.stream_match_readiness(spark, data_dir)
+    assert sorted(rows(readiness, "match_id", "ready_at")) == [(1, ready_at), (2, None)]
