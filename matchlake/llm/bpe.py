@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a vocabulary in the JSON format of the ``tokenizers`` library.
 
-A task does not merge word by word. It lays out the distinct words of a slice of its partition as one linked list,
+A task does not merge word by word. It lays out the distinct pieces of a slice of its partition as one linked list,
 and indexes every pair of neighbours under the rank of its merge. Ranks are then applied in rising order, each to
 all its positions at once, and the new neighbours enter the index.
 """
@@ -8,8 +8,7 @@ all its positions at once, and the new neighbours enter the index.
 import heapq
 import json
 import os
-import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -17,25 +16,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
 from matchlake.llm.arrays import bounded_slices, offsets_of, packed, run_starts, text_slices, unpacked
+from matchlake.llm.bpe_pieces import split_pieces
 from matchlake.llm.columns import text_of, with_fields
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The pieces of byte-level BPE, which no merge crosses: contractions, letters, digits, other marks and white space.
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # The bytes that stand for themselves in a vocabulary file. The others are written as U+0100 onwards, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_BEYOND_LATIN = regex.compile(r"[^\u0000-\u036F]")
 _SLICE_BYTES = 6 * 2**20
-_SLICE_TOKENS = 2**21
+_SLICE_TOKENS = 2**18
 _NONE = -1
 
 
@@ -71,8 +65,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = json.loads(file.read_text(encoding="utf-8"))
     _require_plain_byte_level(definition)
-    hidden = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    hidden = enumerate((byte for byte in range(256) if byte not in _PRINTABLE_BYTES), start=0x100)
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in hidden}
     ids = definition["model"]["vocab"]
     special_ids = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
     tokens = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if token not in special_ids}
@@ -103,7 +97,8 @@ class _PairIndex:
         self._keys = np.append(keys[self._key_ranks], np.iinfo(np.int64).max)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._enter(np.arange(len(symbols), dtype=np.int32))
+        for start in range(0, len(symbols), _SLICE_TOKENS):
+            self._enter(np.arange(start, min(start + _SLICE_TOKENS, len(symbols)), dtype=np.int32))
 
     @staticmethod
     def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -153,56 +148,28 @@ class _PairIndex:
         return self._symbols[:-1]
 
 
-def _splitter(text: str) -> Callable[[str], list[str]]:
-    """The quickest function that applies the pattern to parts of ``text`` just as the tokenizer's own engine does.
-
-    Engines disagree on the characters that recent versions of Unicode added, so only that engine may see those.
-    """
-    if all(unicodedata.category(character) != "Cn" for character in set(_BEYOND_LATIN.findall(text))):
-        return regex.compile(PIECE).findall
-    engine = pre_tokenizers.Split(Regex(PIECE), "isolated")
-    return lambda part: [piece for piece, _ in engine.pre_tokenize_str(part)]
-
-
-def _split_pieces(words: list[str], special_ids: dict[str, int]) -> Iterator[str]:
-    """Special tokens are cut out first, and the text between them is split by the pattern."""
-    everything = "".join(words)
-    pieces_of = _splitter(everything)
-    special = regex.compile(r"(\L<tokens>)", tokens=list(special_ids))
-
-    def around_specials(word: str) -> list[str]:
-        return [piece for part in special.split(word) for piece in ([part] if part in special_ids else pieces_of(part))]
-
-    has_specials = any(token in everything for token in special_ids)
-    return chain.from_iterable(map(around_specials if has_specials else pieces_of, words))
-
-
-def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    data, word_offsets = unpacked(words, np.uint8)
-    spellings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-    pieces = pa.array(list(_split_pieces(spellings, vocabulary.special_ids)), pa.large_string())
-    piece_offsets = unpacked(pieces, np.uint8)[1]
+def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    data, offsets = unpacked(pieces, np.uint8)
     symbols = vocabulary.byte_ids[data]
     for token, number in vocabulary.special_ids.items():
-        starts = piece_offsets[pc.indices_nonzero(pc.equal(pieces, token)).to_numpy()]
-        symbols[np.add.outer(starts, np.arange(len(token.encode())))] = _NONE
-        symbols[starts] = number
-    symbols = _PairIndex(symbols, piece_offsets, vocabulary.merges).merged()
+        if (place := pieces.index(token.encode()).as_py()) >= 0:
+            symbols[offsets[place] : offsets[place + 1]] = _NONE
+            symbols[offsets[place]] = number
+    symbols = _PairIndex(symbols, offsets, vocabulary.merges).merged()
     standing = np.flatnonzero(symbols != _NONE)
-    return pa.ListArray.from_arrays(standing.searchsorted(word_offsets), symbols[standing])
+    return pa.ListArray.from_arrays(standing.searchsorted(offsets), symbols[standing])
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """The token ids of texts that are not null."""
-    data, text_offsets = unpacked(texts, np.uint8)
-    # A piece always ends before a space that follows a visible ASCII character, so equal words are encoded once.
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pc.dictionary_encode(packed(data, cuts))
-    ids = _encode_words(words.dictionary, vocabulary).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(text_offsets)), ids.values)
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The token ids of texts that are not null, a few texts at a time. Equal pieces are encoded once."""
+    if len(texts) == 0:
+        return
+    pieces, counts = zip(*(split_pieces(part, vocabulary.special_ids) for part in text_slices(texts)))
+    distinct = pc.dictionary_encode(pa.concat_arrays(pieces))
+    encoded = _encode_pieces(distinct.dictionary, vocabulary)
+    for (start, stop), per_text in zip(pairwise(offsets_of(list(map(len, pieces)))), counts):
+        ids = encoded.take(distinct.indices[start:stop])
+        yield pa.ListArray.from_arrays(ids.offsets.take(offsets_of(per_text)), ids.values)
 
 
 def decode_ids(id_lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -228,12 +195,10 @@ def encode(
 
     @F.arrow_udf("token_ids array<int>" + (", decoded string" if round_trip else ""))
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, _SLICE_BYTES):
-                fields = {"token_ids": encode_texts(part, vocabulary)}
-                if round_trip:
-                    fields["decoded"] = decode_ids(fields["token_ids"], vocabulary)
-                yield pa.StructArray.from_arrays(fields.values(), list(fields))
+        slices = (part for texts in batches for part in text_slices(texts, _SLICE_BYTES))
+        for ids in chain.from_iterable(encode_texts(part, vocabulary) for part in slices):
+            fields = {"token_ids": ids} | ({"decoded": decode_ids(ids, vocabulary)} if round_trip else {})
+            yield pa.StructArray.from_arrays(fields.values(), list(fields))
 
     encoded = with_fields(documents, bpe_encode(text_of(text_column)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
