@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchlake.llm.columns import text_of
 from matchlake.llm.lookups import with_lookup
 from matchlake.llm.warc_records import format_record, read_records
 from matchlake.sources.files import Folder
@@ -43,9 +42,10 @@ _RECORD = pa.schema(
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` that a page revisits. It is chosen on digests, so no payload is shuffled for that."""
-    eligible = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    newest = eligible.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
-    repeated = newest.where((F.col("pages") > 1) & F.col("original.page_id").isNotNull()).drop("pages")
+    copies = pages.groupBy("digest", F.length("payload").alias("bytes"))
+    newest = copies.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
+    is_revisited = F.when(F.col("pages") > 1, F.col("bytes") >= min_revisit_bytes)
+    repeated = newest.where(is_revisited & F.col("original.page_id").isNotNull()).select("digest", "original")
     found = with_lookup(pages, "original", F.col("digest"), repeated, spread=F.col("page_id"))
     is_other_page = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return found.withColumn("original", F.when(is_other_page, F.col("original")))
@@ -88,7 +88,7 @@ def write_archives(
     payloads = pages.select(
         F.col("page_id").cast("bigint"),
         F.make_valid_utf8("url").alias("url"),
-        text_of("html").cast("binary").alias("payload"),
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
     planned = _with_originals(payloads.withColumn("digest", F.unhex(F.sha1("payload"))), min_revisit_bytes)
     return planned.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0

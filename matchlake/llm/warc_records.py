@@ -137,9 +137,9 @@ def _parse_record(member: bytes) -> dict:
     if record["record_type"] == "revisit":
         digest = stated_digest and stated_digest.rpartition(":")[2]
         return record | {"payload_bytes": _integer(http_headers.get("content-length")), "payload_digest": digest}
-    if _contradicts(stated_digest, payload):
-        return record | {"problem": "wrong_payload_digest"}
     digest = _base32(hashlib.sha1(payload).digest())
+    if stated_digest != f"sha1:{digest}" and _contradicts(stated_digest, payload):
+        return record | {"problem": "wrong_payload_digest"}
     return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
