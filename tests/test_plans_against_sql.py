@@ -71,7 +71,7 @@ def test_with_hot_groups(spark, awkward_dir, hot_groups, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "feed_revision_diff",
+        "flatten_events",
         "load_warehouse",
         "refresh_end_to_end",
         "repair_team_names",
