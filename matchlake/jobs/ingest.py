@@ -57,7 +57,8 @@ def ingest_feeds(
     """
     match_log = feeds.of_season(deliveries.matches, competition_id, season_id).where(MATCH_FEED.is_well_named())
     lists = land_wanted(match_log, match_log.select("file_path").distinct(), MATCH_FEED, raw_dir)
-    matches = written(flatten.listed_matches(feeds.first_files(match_log, MATCH_FEED)))
+    landed_lists = feeds.with_elements(filter_by_ids(match_log, lists.select("delivery_id")), MATCH_FEED)
+    matches = written(flatten.listed_matches(landed_lists))
 
     def land_feed(feed: Feed) -> DataFrame:
         log, wanted = deliveries.by_feed()[feed], matches.select(feed.path().alias("file_path"))

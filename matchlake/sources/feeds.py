@@ -16,8 +16,9 @@ from matchlake.runtime import checkpointed, sibling_session
 # The table in which jobs keep the deliveries that they cannot use.
 QUARANTINED_FILES = "quarantined_files"
 
-# Where a row is a whole file of some megabytes, a reader cannot hold Spark's usual 4,096 of them at once.
-FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
+# Where a row is a whole file of some megabytes, a reader cannot hold Spark's usual 4,096 of them at once. Indented
+# JSON also shrinks some thirtyfold in Parquet, so a thirtieth of the usual bytes is worth a task of its own.
+FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "16", "spark.sql.files.openCostInBytes": "128k"}
 
 
 @dataclass(frozen=True)
