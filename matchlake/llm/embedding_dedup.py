@@ -1,7 +1,8 @@
 """Near duplicates among embeddings, after Abbas et al., "SemDeDup" (2023).
 
 Spherical k-means cuts the sphere into cells, and vectors are compared only within a cell. Each vector joins its few
-nearest cells, so that a pair on both sides of a border still meets. A crowded cell is cut into tiles.
+nearest cells, so that a pair on both sides of a border still meets. A crowd of near copies gets a single cell,
+because borders through it would part most of its pairs. A crowded cell is cut into tiles, which all meet.
 """
 
 from dataclasses import dataclass
@@ -25,9 +26,9 @@ _SAMPLE_ROWS_PER_CELL = 16
 class CellIndex:
     """How vectors are brought together.
 
-    ``n`` vectors get about ``2 * sqrt(n)`` cells, but at most ``max_cells``. The centres are fitted on a seeded
+    ``n`` vectors get up to ``2 * sqrt(n)`` cells, but at most ``max_cells``. The centres are fitted on a seeded
     sample of 16 vectors a cell, so ``max_cells`` bounds both that sample and what is sent to the tasks. Every vector
-    is then put into its ``probes`` nearest cells; more probes find more links at a higher cost.
+    is then put into up to ``probes`` of its nearest cells; more probes find more links at a higher cost.
     """
 
     max_cells: int = 8192
@@ -58,7 +59,16 @@ def _nearest_cells(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndar
     return np.concatenate(nearest)
 
 
-def _fit_centres(vectors: DataFrame, index: CellIndex) -> np.ndarray:
+def _spaced(centres: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Of centres that are near copies of each other, keep the one with the largest cell."""
+    centres, kept = centres[np.argsort(-sizes, kind="stable")], np.ones(len(centres), bool)
+    for place, centre in enumerate(centres):
+        if kept[place]:
+            kept[place + 1 :] &= centres[place + 1 :] @ centre < threshold
+    return centres[kept]
+
+
+def _fit_centres(vectors: DataFrame, threshold: float, index: CellIndex) -> np.ndarray:
     """Spherical k-means: a centre is the direction of the sum of its cell's unit vectors."""
     total = vectors.count()
     if total == 0:
@@ -71,16 +81,29 @@ def _fit_centres(vectors: DataFrame, index: CellIndex) -> np.ndarray:
     rows = _unit_rows(sample, pc.mode(pc.list_value_length(sample))[0]["mode"].as_py())
     centres = rows[:cells]
     for _ in range(index.iterations):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_cells(rows, centres, 1)[:, 0], rows)
-        centres = np.where(sums.any(axis=1, keepdims=True), _normalised(sums), centres)
+        sums, nearest = np.zeros_like(centres), _nearest_cells(rows, centres, 1)[:, 0]
+        np.add.at(sums, nearest, rows)
+        moved = np.where(sums.any(axis=1, keepdims=True), _normalised(sums), centres)
+        centres = _spaced(moved, np.bincount(nearest, minlength=len(moved)), threshold)
     return centres
 
 
-def _cells_of(vector: Column, centres: np.ndarray, probes: int) -> Column:
+def _probed_cells(rows: np.ndarray, centres: np.ndarray, probes: int, threshold: float) -> np.ndarray:
+    """Each row's nearest cells, with the very nearest in place of those that are too far away to matter.
+
+    By the triangle inequality, a linked vector's own centre is at most two link angles further off than the row's.
+    """
+    cells = _nearest_cells(rows, centres, probes)
+    cosines = np.stack([np.einsum("ij,ij->i", rows, centres[probe]) for probe in cells.T], axis=1)
+    angles, link_angle = (np.arccos(np.clip(cosine, -1, 1)) for cosine in (cosines, threshold))
+    own = np.take_along_axis(cells, angles.argmin(axis=1, keepdims=True), axis=1)
+    return np.where(angles <= angles.min(axis=1, keepdims=True) + 2 * link_angle, cells, own)
+
+
+def _cells_of(vector: Column, centres: np.ndarray, probes: int, threshold: float) -> Column:
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = _nearest_cells(_unit_rows(vectors, centres.shape[1]), centres, probes)
+        cells = _probed_cells(_unit_rows(vectors, centres.shape[1]), centres, probes, threshold)
         return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
 
     return nearest_cells(vector)
@@ -127,8 +150,8 @@ def embedding_groups(
     members = with_leaders(written(vectors.withColumn("fingerprint", fingerprint)))
     leaders = members.where((F.col("id") == F.col("leader")) & F.col("vector").isNotNull()).drop("leader")
 
-    cells = _cells_of(F.col("vector"), _fit_centres(leaders, index), index.probes)
-    placed = written(leaders.withColumn("cells", cells)).withColumn("cell", F.explode("cells"))
+    cells = _cells_of(F.col("vector"), _fit_centres(leaders, threshold, index), index.probes, threshold)
+    placed = written(leaders.withColumn("cells", cells)).withColumn("cell", F.explode(F.array_distinct("cells")))
     tile_counts = placed.groupBy("cell").agg(F.ceil(F.count("*") / index.tile_vectors).alias("tiles"))
     attendance = (
         placed.join(F.broadcast(tile_counts), "cell")

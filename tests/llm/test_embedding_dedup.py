@@ -43,6 +43,22 @@ def test_a_crowded_cell_is_tiled_and_every_link_counts_once(spark, as_if_large):
     assert_same_rows(rows(found), brute_force(vectors))
 
 
+def test_crowds_of_near_copies_keep_their_links(spark):
+    chance = np.random.default_rng(2)
+    # In the first crowd all pairs link, in the second about half, and in the third only a few.
+    crowds = [
+        at_cosine(np.repeat(unit(chance.normal(size=(1, 64))), size, axis=0), cosine, chance)
+        for size, cosine in [(1500, 0.995), (1000, 0.975), (500, 0.968)]
+    ]
+    vectors = np.concatenate([*crowds, unit(chance.normal(size=(1500, 64)))])
+    groups = embedding_groups(table(spark, "embeddings", enumerate(vectors.tolist())))
+    found = np.array([links for _, links in sorted(rows(groups, "vec_id", "n_links"))])
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert (found <= expected).all()
+    for crowd in (slice(0, 1500), slice(1500, 2500), slice(2500, 3000)):
+        assert found[crowd].sum() >= 0.99 * expected[crowd].sum() > 0
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     usable = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (22, [1.0, 0.0]), (22, [1.0, 0.0]), (None, [1.0, 0.0])]
