@@ -141,8 +141,10 @@ def _count_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
     counters.sort()
     starts = run_starts(counters)
     counters, counts = counters[starts], np.diff(starts, append=len(counters))
-    offsets = np.searchsorted(counters, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
-    return _packets(np.full(buckets, block["block"][0].as_py()), np.arange(buckets), counters, counts, offsets)
+    receivers = counters >> np.uint64(32)
+    firsts = run_starts(receivers)
+    sender = np.full(len(firsts), block["block"][0].as_py())
+    return _packets(sender, receivers[firsts], counters, counts, np.append(firsts, len(counters)))
 
 
 def _total_bucket(packets: pa.Table) -> pa.Table:
