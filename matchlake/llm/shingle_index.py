@@ -27,6 +27,9 @@ from matchlake.llm.arrays import offsets_of, packed, rolling_hashes, run_starts,
 
 BLOCK_BYTES = 8 * 2**20
 
+# A shuffle costs its tasks on one side times those on the other. Beyond this many, a task takes blocks in turn.
+MAX_TASKS = 2**15
+
 _ROW_OVERHEAD_BYTES = 64
 _SIEVE_MASK = 2**22 - 1
 _PACKET = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "slots": pa.binary(), "counts": pa.binary()})
@@ -193,10 +196,12 @@ def index_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles, packed, and its ``signatures``. Of equal sets, at least the one with the smallest id gets them.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    parts = max(ceil(total_bytes / BLOCK_BYTES), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(ceil(total_bytes / BLOCK_BYTES), usual_tasks)
+    tasks = max(min(parts, MAX_TASKS), usual_tasks)
 
     def grouped(rows: DataFrame, number: str):
-        return rows.repartitionById(parts, F.col(number)).groupBy(number)
+        return rows.repartitionById(tasks, F.col(number)).groupBy(number)
 
     packet = from_arrow_schema(_PACKET)
     blocks = grouped(texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), "block")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from matchlake.llm import queries
 from matchlake.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from matchlake.llm.link_groups import hold_meetings
-from matchlake.llm.shingle_index import Similarity, signatures
+from matchlake.llm.shingle_index import Similarity, index_shingles, signatures
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -64,6 +64,16 @@ def test_combinations_small_tiles_and_hot_keys_do_not_change_the_result(spark, a
     assert_same_rows(rows(found), brute_force(dict(enumerate(texts)), similarity))
 
 
+def test_many_blocks_share_a_bounded_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr("matchlake.llm.shingle_index.BLOCK_BYTES", 2**10)
+    monkeypatch.setattr("matchlake.llm.shingle_index.MAX_TASKS", 9)
+    texts = drifting_copies(4)
+    corpus = documents(spark, texts)
+    index = index_shingles(corpus.selectExpr("doc_id AS id", "text"), Similarity())
+    assert set(rows(index.selectExpr("spark_partition_id()"))) == {(task,) for task in range(9)}
+    assert_same_rows(rows(jaccard_groups(corpus)), brute_force(dict(enumerate(texts))))
+
+
 def test_components_stay_exact_when_connected_documents_are_not_compared(spark, monkeypatch):
     crowd = [f"{prose(0, 100)} copy{number}" for number in range(400)]
     texts, attendances = crowd + drifting_copies(3), []
