@@ -69,10 +69,14 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. It sees a seeded sample of whole texts: at most ``max_rows``, and ``max_bytes`` in all."""
+    """How a model is fitted. It sees a seeded sample of whole texts: at most ``max_rows``, and ``max_bytes`` in all.
+
+    A document of over ``max_document_bytes`` is not drawn, because a few such would leave no room for the others.
+    """
 
     max_rows: int = 5000
     max_bytes: int = 16 * 2**20
+    max_document_bytes: int = 2**18
     features: Subwords = Subwords()
     dimensions: int = 8
     epochs: int = 5
@@ -116,7 +120,7 @@ def _training_sample(texts: DataFrame, labels: DataFrame, training: Training) ->
     known = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
     sizes = texts.groupBy("id").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows"))
     order = [F.xxhash64(F.lit(training.seed), "id"), F.col("id")]
-    eligible = sizes.where((F.col("bytes") <= training.max_bytes) & (F.col("rows") <= training.max_rows))
+    eligible = sizes.where((F.col("bytes") <= training.max_document_bytes) & (F.col("rows") <= training.max_rows))
     drawn = eligible.join(known, "id").orderBy(*order).limit(training.max_rows)
     so_far = Window.orderBy(*order)
     fits = (F.sum("bytes").over(so_far) <= training.max_bytes) & (F.sum("rows").over(so_far) <= training.max_rows)

@@ -61,6 +61,13 @@ def test_without_examples_every_score_is_a_tie_that_counts_as_good(spark, texts,
     assert rows(score_quality(documents(spark, ["a b"]), untrained), "score", "predicted") == [(0.5, 1)]
 
 
+def test_very_long_labelled_texts_do_not_crowd_out_the_other_examples(spark):
+    texts, training = [*TEXTS, *[prose(100, 60_000)] * 20], Training(max_bytes=2**19)
+    labels = table(spark, "labels", [(doc_id, doc_id % 2) for doc_id in range(len(texts))])
+    one, other = (fit_quality_model(documents(spark, corpus), labels, training) for corpus in (texts, TEXTS))
+    assert one.vectors.any() and np.array_equal(one.vectors, other.vectors)
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     labels = table(spark, "labels", LABELS)
     for name, known in {"all": labels, "training": labels.where(~is_held_out())}.items():
