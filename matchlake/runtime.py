@@ -142,9 +142,11 @@ def held(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
+) -> list[Result]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [task.result() for task in running]
 
