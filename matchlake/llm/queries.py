@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 
 from matchlake.llm import bpe, warc
 from matchlake.llm.embedding_dedup import embedding_groups
+from matchlake.llm.filter_audit import TEXT_FILTERS, audit_filters, text_failures
 from matchlake.llm.jaccard_join import jaccard_groups
 from matchlake.llm.license_scan import find_licenses
 from matchlake.llm.license_templates import BASE_PHRASES, TEMPLATES
 from matchlake.llm.line_dedup import remove_boilerplate
 from matchlake.llm.quality_classifier import score_quality
 from matchlake.llm.quality_rules import RULES, apply_quality_rules
-from matchlake.llm.recipe import MIXTURE, URL_RULES, is_held_out, mix_by_words, quality_model, read_table
+from matchlake.llm.recipe import (
+    MIXTURE,
+    URL_RULES,
+    is_held_out,
+    mix_by_words,
+    quality_model,
+    read_table,
+    toxicity_model,
+)
+from matchlake.llm.source_divergence import source_divergence
+from matchlake.llm.toxicity import score_toxicity
 from matchlake.llm.url_filter import judge_urls
 from matchlake.runtime import scratch_folder
 
@@ -98,6 +109,34 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "n_lines", "n_removed_lines", "text")
 
 
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source: its distance to every other source, and the 50 terms that it overuses most."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned toxicity score, and whether its label was held out of training."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    held_out = is_held_out("toxic").alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "n_windows", "n_toxic_windows")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five text filters removes in each of their 120 orders, good and toxic texts apart.
+
+    A document is good, or toxic, if any of its labels says so. One without a label is neither.
+    """
+    marks = [F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")]
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    judged = text_failures(read_table(spark, data_dir, "documents"), keep=["lang"])
+    return audit_filters(
+        judged.join(labels, "doc_id", "left"),
+        filters={letter: F.col(failure) for letter, failure in TEXT_FILTERS.items()},
+        part=F.coalesce("lang", F.lit("")),
+        marks={"good": F.col("good"), "toxic": F.col("toxic")},
+    )
+
+
 def _joined(name: str, values: Column | None = None) -> Column:
     """The distinct ``values``, by default those in the column ``name``, sorted and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(name if values is None else values)), ",").alias(name)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from matchlake.llm.columns import count_of, text_of
 from matchlake.llm.mixing import Level, Mixture, mix
 from matchlake.llm.quality_classifier import QualityModel, fit_quality_model
+from matchlake.llm.toxicity import ToxicityModel
+from matchlake.llm.toxicity_training import fit_toxicity_model
 from matchlake.llm.url_filter import UrlRule
 
 URL_RULES = (
@@ -31,14 +33,18 @@ MIXTURE = Mixture(
     max_epochs=2,
 )
 
+# For each label, the number of folds into which the ids are hashed, and the fold that is held out.
+HELD_OUT_FOLDS = {"quality": (3, 1), "toxic": (5, 0)}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """True for a fixed third of the ids, whose labels are kept for judging the classifier."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+def is_held_out(label: str = "quality") -> Column:
+    """True for a fixed share of the ids, whose ``label`` is kept for judging its classifier."""
+    folds, fold = HELD_OUT_FOLDS[label]
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -47,6 +53,12 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity network on a data folder's labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out("toxic"))
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def mix_by_words(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Give each document the ``domain`` of its source, and mix with words as tokens."""
     curated = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items())

@@ -70,3 +70,74 @@ SELECT doc_id, source, count(line) AS n_lines, count(*) FILTER (removed) AS n_re
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id, source
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT document) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), overall AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q FROM kept
+), own AS MATERIALIZED (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT lang, source, term, count(document) AS n
+          FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL)
+), gaps AS (
+    SELECT lang, one.source, other.source AS item, sum(abs(one.p - other.p)) AS value
+    FROM own one JOIN own other USING (lang, term)
+    GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN gaps USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM own JOIN overall USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, good, toxic,
+           concat(if(len(words) < 200, 'A', ''), if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts
+), orders AS (
+    WITH RECURSIVE prefixes (filter_order) AS (
+        SELECT ''
+        UNION ALL
+        SELECT filter_order || letter FROM prefixes JOIN unnest(['A', 'B', 'C', 'D', 'E']) AS letters (letter)
+        ON NOT contains(filter_order, letter)
+    )
+    SELECT filter_order, unnest(range(1, 6))::INT AS step FROM prefixes WHERE length(filter_order) = 5
+), steps AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (arrives AND NOT here) AS kept, count(*) FILTER (arrives AND here) AS removed,
+           count(*) FILTER (here AND NOT arrives) AS redundant, count(*) FILTER (fails = letter) AS unique_fails,
+           count(*) FILTER (arrives AND here AND good) AS good_lost,
+           count(*) FILTER (arrives AND here AND toxic) AS toxic_lost
+    FROM (SELECT *, filter_order[step] AS letter, contains(fails, letter) AS here,
+                 translate(fails, left(filter_order, step - 1), '') = fails AS arrives
+          FROM judged, orders)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley FROM steps
+"""

@@ -15,7 +15,7 @@ SCHEMAS = {
     "documents": pa.schema(
         {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
     ),
-    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
+    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}),
 }
