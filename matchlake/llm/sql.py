@@ -139,5 +139,6 @@ WITH texts AS (
           FROM judged, orders)
     GROUP BY ALL
 )
-SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley FROM steps
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley, letter AS "filter"
+FROM steps
 """
