@@ -1,4 +1,8 @@
-"""Land delivered files in the raw folder: match lists first, then the files that their matches need."""
+"""Land delivered files in the raw folder: match lists first, then the files that their matches need.
+
+The raw folder remembers which paths have landed and which deliveries were valid. A run therefore lists no folder and
+parses no delivery twice, and a run with nothing new changes nothing.
+"""
 
 import logging
 
@@ -11,22 +15,34 @@ from matchlake.functions.numeric import or_zero
 from matchlake.operators import flatten
 from matchlake.runtime import in_parallel, written
 from matchlake.sources import feeds
-from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries, Feed
-from matchlake.sources.raw_folder import land_files, not_landed
+from matchlake.sources.feeds import FEEDS, MATCH_FEED, Deliveries, Feed
+from matchlake.sources.raw_folder import RawFeed
 
 logger = logging.getLogger(__name__)
 
 
-def _landing_report(log: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
-    """For each wanted path, the delivery to land. Texts are judged where they are read and never shuffled."""
-    records = F.array_size(array_elements(F.col("json_text"))).cast("bigint")
-    delivered = (
-        log.select("file_path", "delivery_id", records.alias("records"))
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min(F.when(present("records"), F.struct("delivery_id", "records"))).alias("landed"),
-        )
+def _verdicts(log: DataFrame, raw: RawFeed) -> DataFrame:
+    """Each delivery's number of ``records``, null unless it is a valid array. Only new deliveries are parsed.
+
+    Texts are judged where they are read. Another log may use the same ids, so a delivery is also known by a ``stamp``.
+    """
+    stamp = F.xxhash64("file_path", "landed_at").alias("stamp")
+    records = F.array_size(array_elements(F.col("json_text"))).cast("bigint").alias("records")
+    earlier = raw.verdicts.read()
+    if earlier is None:
+        return raw.verdicts.add(log.select("delivery_id", stamp, "file_path", records))
+    offers = log.select("delivery_id", stamp)
+    unjudged, count = feeds.deliveries_with_ids(log, offers.join(earlier, offers.columns, "left_anti"))
+    if count:
+        raw.verdicts.add(unjudged.select("delivery_id", stamp, "file_path", records))
+    return raw.verdicts.read().join(offers, offers.columns, "left_semi")
+
+
+def _landing_report(verdicts: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
+    """For each wanted path, the delivery to land."""
+    delivered = verdicts.groupBy("file_path").agg(
+        F.count("*").alias("deliveries"),
+        F.min(F.when(present("records"), F.struct("delivery_id", "records"))).alias("landed"),
     )
     status = F.when(present("landed"), "landed").when(present("deliveries"), "rejected").otherwise("missing")
     return wanted.join(delivered, "file_path", "left").select(
@@ -39,12 +55,13 @@ def _landing_report(log: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def land_wanted(log: DataFrame, wanted: DataFrame, feed: Feed, raw_dir: str) -> DataFrame:
+def land_wanted(log: DataFrame, wanted: DataFrame, raw: RawFeed) -> DataFrame:
     """Land the first valid delivery of each ``wanted`` path that is not there yet, and report on all of them."""
-    report = written(_landing_report(log, wanted, feed))
-    due = not_landed(report.where(present("delivery_id")), raw_dir, feed).select("delivery_id")
-    new_files = land_files(filter_by_ids(log, due), raw_dir)
-    logger.info("Landed %d new files of the %s feed in %s", new_files, feed.name, raw_dir)
+    report = written(_landing_report(_verdicts(log, raw), wanted, raw.feed))
+    due, count = feeds.deliveries_with_ids(log, raw.not_landed(report.where(present("delivery_id"))))
+    if count:
+        raw.land(due)
+    logger.info("Landed %d new files of the %s feed in %s", count, raw.feed.name, raw.root.uri)
     return report
 
 
@@ -55,15 +72,38 @@ def ingest_feeds(
 
     A path is ``landed``, ``rejected`` if no delivery of it was a valid JSON array, or ``missing``.
     """
+    spark = deliveries.matches.sparkSession
+    raw_lists, *raw_files = (RawFeed(spark, raw_dir, feed) for feed in FEEDS)
     match_log = feeds.of_season(deliveries.matches, competition_id, season_id).where(MATCH_FEED.is_well_named())
-    lists = land_wanted(match_log, match_log.select("file_path").distinct(), MATCH_FEED, raw_dir)
+    lists = land_wanted(match_log, match_log.select("file_path").distinct(), raw_lists)
     landed_lists = feeds.with_elements(filter_by_ids(match_log, lists.select("delivery_id")), MATCH_FEED)
     matches = written(flatten.listed_matches(landed_lists))
 
-    def land_feed(feed: Feed) -> DataFrame:
-        log, wanted = deliveries.by_feed()[feed], matches.select(feed.path().alias("file_path"))
-        if competition_id is not None or season_id is not None:
-            log = log.join(wanted, "file_path", "left_semi")
-        return land_wanted(log, wanted, feed, raw_dir)
+    def land_feed(raw: RawFeed) -> DataFrame:
+        log, wanted = deliveries.by_feed()[raw.feed], matches.select(raw.feed.path().alias("file_path"))
+        is_one_season = competition_id is not None or season_id is not None
+        return land_wanted(deliveries_of(log, wanted) if is_one_season else log, wanted, raw)
+
+    return union_all([lists, *in_parallel(spark, land_feed, raw_files)])
 
-    return union_all([lists, *in_parallel(lists.sparkSession, land_feed, [EVENT_FEED, LINEUP_FEED])])
+
+def deliveries_of(log: DataFrame, paths: DataFrame) -> DataFrame:
+    """The deliveries of some paths. They are found by name and id, so no text is shuffled."""
+    offers = log.select("delivery_id", "file_path").join(paths, "file_path", "left_semi")
+    return feeds.deliveries_with_ids(log, offers)[0]
+
+
+def reconcile_raw_folder(deliveries: Deliveries, raw_dir: str) -> DataFrame:
+    """Make the manifest agree with the files, then land every wanted file that is not there.
+
+    Each path has its ``status`` from ``RawFeed.reconcile``, or ``new``, and the ``bytes`` that it has now, or null.
+    """
+    spark = deliveries.matches.sparkSession
+    raw_feeds = [RawFeed(spark, raw_dir, feed) for feed in FEEDS]
+    findings = in_parallel(spark, RawFeed.reconcile, raw_feeds)
+    ingest_feeds(deliveries, raw_dir)
+    status = F.coalesce("status", F.lit("new")).alias("status")
+    return union_all(
+        found.join(raw.landed(), "file_path", "full").withColumn("feed", F.lit(raw.feed.name))
+        for raw, found in zip(raw_feeds, findings)
+    ).select("file_path", "feed", status, "bytes")

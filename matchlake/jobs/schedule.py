@@ -4,19 +4,21 @@ The raw folder and the warehouse are the only state. A run works out what to do
 wanted, so after a stop at any point the next run does what is left.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import filter_by_ids, present
+from matchlake.functions.frames import present
 from matchlake.functions.json_text import array_elements
-from matchlake.jobs.ingest import land_wanted
+from matchlake.jobs.ingest import deliveries_of, land_wanted
 from matchlake.jobs.views import republished
 from matchlake.operators import flatten
 from matchlake.operators.players import with_players_table
 from matchlake.runtime import in_parallel, written
 from matchlake.schemas import LINEUPS, MATCHES, PLAYERS, TABLES
-from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries, Feed, with_elements
-from matchlake.sources.raw_folder import not_landed, read_raw_feed, with_landed_text
+from matchlake.sources.feeds import EVENT_FEED, FEEDS, LINEUP_FEED, MATCH_FEED, Deliveries, Feed, with_elements
+from matchlake.sources.raw_folder import RawFeed
 from matchlake.sources.store import Draft, Store
 
 RUN_LOG = "runs"
@@ -24,35 +26,33 @@ RUN_LOG = "runs"
 _FILE_COUNTS = ("files_skipped", "files_landed", "files_waiting")
 
 
-def _land_new(log: DataFrame, wanted: DataFrame, feed: Feed, raw_dir: str) -> tuple[int, int, int]:
+def _land_new(log: DataFrame, wanted: DataFrame, raw: RawFeed) -> tuple[int, int, int]:
     """Land the wanted paths that are not there yet, parsing no delivery of any other. Returns the ``_FILE_COUNTS``."""
-    due = written(not_landed(wanted, raw_dir, feed))
+    due = written(raw.not_landed(wanted))
     due_count, landed = due.count(), 0
     if due_count:
-        offers = log.select("delivery_id", "file_path").join(due, "file_path", "left_semi").select("delivery_id")
-        landed = land_wanted(filter_by_ids(log, offers), due, feed, raw_dir).where(present("delivery_id")).count()
+        landed = land_wanted(deliveries_of(log, due), due, raw).where(present("delivery_id")).count()
     return wanted.count() - due_count, landed, due_count - landed
 
 
-def _listed_matches(store: Store, raw_dir: str) -> DataFrame:
+def _listed_matches(lists: RawFeed) -> DataFrame:
     """Each match of the landed lists, as its first entry describes it."""
-    entries = flatten.flatten_matches(with_elements(read_raw_feed(store.spark, raw_dir, MATCH_FEED), MATCH_FEED))
+    entries = flatten.flatten_matches(with_elements(lists.with_text(lists.landed()), MATCH_FEED))
     first = F.min_by(F.struct(*MATCHES.columns), F.struct("file_path", "position")).alias("entry")
     return written(entries.where(present("match_id")).groupBy("match_id").agg(first).select("entry.*"))
 
 
-def _newly_complete(listed: DataFrame, raw_dir: str, draft: Draft) -> DataFrame:
+def _newly_complete(listed: DataFrame, raw: Mapping[Feed, RawFeed], draft: Draft) -> DataFrame:
     matches = listed.join(draft.read(MATCHES.name), "match_id", "left_anti") if MATCHES.name in draft else listed
     for feed in (EVENT_FEED, LINEUP_FEED):
-        landed = read_raw_feed(draft.spark, raw_dir, feed).select("file_path")
-        matches = matches.join(landed, feed.path() == F.col("file_path"), "left_semi")
+        matches = matches.join(raw[feed].landed(), feed.path() == F.col("file_path"), "left_semi")
     return written(matches)
 
 
-def _add_matches(matches: DataFrame, raw_dir: str, draft: Draft) -> None:
+def _add_matches(matches: DataFrame, raw: Mapping[Feed, RawFeed], draft: Draft) -> None:
     def files(feed: Feed) -> DataFrame:
-        texts = with_landed_text(matches.select("match_id", feed.path().alias("file_path")), raw_dir)
-        return texts.select("match_id", array_elements(F.col("json_text")).alias("elements"))
+        entries = matches.select("match_id", feed.path().alias("file_path")).join(raw[feed].landed(), "file_path")
+        return raw[feed].with_text(entries).select("match_id", array_elements(F.col("json_text")).alias("elements"))
 
     tables = with_players_table(flatten.event_tables(written(flatten.flatten_events(files(EVENT_FEED)))))
     tables[MATCHES.name] = flatten.conform(matches, MATCHES)
@@ -69,18 +69,19 @@ def refresh_once(deliveries: Deliveries, raw_dir: str, warehouse_dir: str) -> Da
     The log's line counts the wanted files by what became of them, and the rows that the warehouse then has.
     """
     store = Store(deliveries.events.sparkSession, warehouse_dir)
+    raw = {feed: RawFeed(store.spark, raw_dir, feed) for feed in FEEDS}
     lists = deliveries.matches.where(MATCH_FEED.is_well_named()).select("file_path").distinct()
-    list_counts = _land_new(deliveries.matches, lists, MATCH_FEED, raw_dir)
-    listed = _listed_matches(store, raw_dir)
+    list_counts = _land_new(deliveries.matches, lists, raw[MATCH_FEED])
+    listed = _listed_matches(raw[MATCH_FEED])
 
     def land_feed(feed: Feed) -> tuple[int, int, int]:
-        return _land_new(deliveries.by_feed()[feed], listed.select(feed.path().alias("file_path")), feed, raw_dir)
+        return _land_new(deliveries.by_feed()[feed], listed.select(feed.path().alias("file_path")), raw[feed])
 
     file_counts = map(sum, zip(list_counts, *in_parallel(store.spark, land_feed, [EVENT_FEED, LINEUP_FEED])))
     with republished(store) as draft:
-        complete = _newly_complete(listed, raw_dir, draft)
+        complete = _newly_complete(listed, raw, draft)
         if MATCHES.name not in draft or not complete.isEmpty():
-            _add_matches(complete, raw_dir, draft)
+            _add_matches(complete, raw, draft)
         sizes = in_parallel(store.spark, lambda name: (TABLES[name].count_name, draft.read(name).count()), TABLES)
         counts = (F.lit(count).cast("bigint").alias(name) for name, count in [*zip(_FILE_COUNTS, file_counts), *sizes])
         draft.notes["runs"] = draft.notes.get("runs", 0) + 1

@@ -26,6 +26,15 @@ def ingest_feeds(
     return ingest.ingest_feeds(Inputs(spark, data_dir).deliveries, raw_dir, competition_id, season_id)
 
 
+def reconcile_raw_folder(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Mend a raw folder that was changed by hand: record what was added to it, and land what it lacks.
+
+    This is the only job that lists a raw folder that has a manifest. It reports each path's ``status`` before the run,
+    which is ``new`` for one that lands for the first time, and the ``bytes`` that its file has afterwards, if any.
+    """
+    return ingest.reconcile_raw_folder(Inputs(spark, data_dir).deliveries, raw_dir or scratch_folder(spark, "raw"))
+
+
 def transform_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the feeds as six CSV tables, and report their rows, keys and teams."""
     return transform.transform_feeds(Inputs(spark, data_dir).deliveries, output_dir or scratch_folder(spark, "export"))

@@ -74,6 +74,16 @@ def read_bulky_rows(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.range(0).select().limit(0).unionByName(scan, allowMissingColumns=True)
 
 
+def deliveries_with_ids(log: DataFrame, ids: DataFrame) -> tuple[DataFrame, int]:
+    """The deliveries that have the ``delivery_id`` of some rows, and the number of those rows.
+
+    The range of the ids becomes a filter, by which Parquet skips the old part of a log when only new ids are wanted.
+    """
+    count, first, last = ids.agg(F.count("*"), F.min("delivery_id"), F.max("delivery_id")).first()
+    in_range = log.where(F.col("delivery_id").between(F.lit(first), F.lit(last)))
+    return filter_by_ids(in_range, ids.select("delivery_id"), at_most=count), count
+
+
 def of_season(match_log: DataFrame, competition_id: int | None, season_id: int | None) -> DataFrame:
     """The deliveries of one competition's or season's match lists; ``None`` admits every id."""
     competition, season = ("%" if wanted is None else int(wanted) for wanted in (competition_id, season_id))

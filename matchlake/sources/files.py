@@ -2,9 +2,19 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class UnsupportedLocation(ValueError):
+    """A location that Spark, or the tasks that open files themselves, cannot reach as the session is set up."""
+
+
+def hadoop_configuration(spark: SparkSession):
+    """The settings with which the session's own readers open files: the cluster's, and the session's on top."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder on a Hadoop file system. The names given to its methods are relative to it."""
 
@@ -12,7 +22,10 @@ class Folder:
         self._jvm = spark._jvm
         self._as_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._as_path(str(location))
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        try:
+            self._files = root.getFileSystem(hadoop_configuration(spark))
+        except Py4JJavaError as error:
+            raise UnsupportedLocation(f"Spark cannot open {location}: {error.java_exception.getMessage()}") from error
         self.uri = self._files.makeQualified(root).toString()
 
     def path(self, name: str) -> str:
@@ -21,11 +34,19 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._as_path(self.path(name)))
 
-    def list(self, name: str) -> list[str]:
-        """The sorted names inside a subfolder; none if it does not exist."""
+    def mount_target(self) -> str:
+        """Where a folder that is named through a mount table really is. It need not exist yet."""
+        known = self._as_path(self.uri)
+        while not self._files.exists(known):
+            known = known.getParent()
+        return self._files.resolvePath(known).toString() + self.uri.removeprefix(known.toString())
+
+    def list(self, name: str, pattern: str = "*") -> list[str]:
+        """The sorted names inside a subfolder that fit a glob pattern; none if it does not exist."""
         if not self.exists(name):
             return []
-        entries = self._files.listStatus(self._as_path(self.path(name)))
+        fitting = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(self._as_path(self.path(name)), fitting)
         return sorted(entry.getPath().getName() for entry in entries)
 
     def create_folder(self, name: str) -> str:

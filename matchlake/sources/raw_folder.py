@@ -1,88 +1,172 @@
-"""The raw folder: feed files stored exactly as delivered, each under its own path."""
+"""The raw folder: feed files stored exactly as delivered, each under its own path, and a manifest of them.
+
+A large raw folder has tens of millions of files, far too many to list on every run. So ``_manifest/<feed>`` holds a
+table of the landed files, and both the test for what has landed and the readers use that table. A file is recorded only
+after it is complete. If a run stops in between, the next one finds the file in place and just records it.
+"""
 
-import posixpath
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote
+from math import ceil
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import spread_by
-from matchlake.runtime import ship_with_tasks
+from matchlake.functions.frames import present
+from matchlake.functions.numeric import total
+from matchlake.runtime import ship_with_tasks, written
 from matchlake.schemas import DELIVERY_LOG
 from matchlake.sources.feeds import Feed
 from matchlake.sources.files import Folder
+from matchlake.sources.live_tables import LiveTable
+from matchlake.sources.store import Store
+from matchlake.sources.task_files import OpenFolder, task_folder
 
 ship_with_tasks(__name__)
 
+MANIFEST = "_manifest"
 
-def _root_uri(spark: SparkSession, raw_dir: str) -> str:
-    return quote(Folder(spark, raw_dir).uri, safe=":/@")
+_ENTRY = ["file_path", "bytes", "landed_at"]
+_TASK_BYTES = 128 * 2**20
 
 
-def _write_if_absent(file_system: pyarrow.fs.FileSystem, target: str, text: pa.StringScalar) -> bool:
-    if file_system.get_file_info(target).type != pyarrow.fs.FileType.NotFound:
-        return False
-    folder, name = posixpath.split(target)
-    # Attempts that run side by side use different names, while a rerun takes over what a stopped run left.
-    partial = posixpath.join(folder, f".{name}.attempt{TaskContext.get().attemptNumber()}")
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(partial) as stream:
-        stream.write(text.as_buffer())
-    file_system.move(partial, target)
-    return True
+class Ledger:
+    """A table in a store of its own, to which each run adds what it did."""
 
+    _TABLE = LiveTable("entries")
 
-def land_files(files: DataFrame, raw_dir: str) -> int:
-    """Write each ``json_text`` as UTF-8 under its ``file_path``, from the executors, and count the new files.
+    def __init__(self, spark: SparkSession, location: str):
+        self._store = Store(spark, location)
 
-    Existing files stay as they are. A new file gets its name only when it is complete, so a task that is
-    lost or run twice leaves nothing half-written where a reader would look.
-    """
-    root_uri = _root_uri(files.sparkSession, raw_dir)
+    def read(self) -> DataFrame | None:
+        """All entries so far, or ``None`` before the first run."""
+        version = self._store.current()
+        return version.read(self._TABLE.name) if version.number else None
 
-    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            is_new = [_write_if_absent(file_system, f"{root}/{path}", text) for path, text in zip(*batch.columns)]
-            yield pa.record_batch({"is_new": pa.array(is_new, pa.bool_())})
+    def add(self, entries: DataFrame) -> DataFrame:
+        """Add all the entries or none, and return them as stored."""
+        with self._store.publish() as draft:
+            return self._TABLE.add(draft, entries)
 
-    return files.select("file_path", "json_text").mapInArrow(land, "is_new boolean").where("is_new").count()
+    def replace(self, entries: DataFrame) -> None:
+        with self._store.publish() as draft:
+            draft.replace({self._TABLE.name: entries})
 
 
-def read_raw_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
-    """A feed's ``*.json`` files as a delivery log with one delivery each, so any feed job can take them."""
-    root = Folder(spark, raw_dir)
+def _ledger(spark: SparkSession, root: Folder, feed: Feed, name: str) -> Ledger:
+    return Ledger(spark, root.path(f"{MANIFEST}/{feed.name}/{name}"))
+
+
+def _listed(spark: SparkSession, root: Folder, feed: Feed) -> DataFrame:
+    """The ``*.json`` files that are really in a feed's folder, with their text."""
     if not root.exists(feed.name):
-        return spark.createDataFrame([], DELIVERY_LOG).limit(0)
+        return spark.createDataFrame([], f"{DELIVERY_LOG}, bytes bigint").limit(0)
     files = spark.read.load(root.path(feed.name), "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    relative_path = F.substr("path", F.lit(len(root.path("")) + 1))
     return files.select(
-        F.xxhash64(relative_path).alias("delivery_id"),
-        relative_path.alias("file_path"),
+        F.substr("path", F.lit(len(root.path("")) + 1)).alias("file_path"),
+        F.col("length").alias("bytes"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("json_text"),
     )
 
 
-def not_landed(paths: DataFrame, raw_dir: str, feed: Feed) -> DataFrame:
-    """The rows whose ``file_path`` the raw folder lacks. Only names are listed; no file is opened."""
-    return paths.join(read_raw_feed(paths.sparkSession, raw_dir, feed).select("file_path"), "file_path", "left_anti")
+def _write_if_absent(folder: OpenFolder, path: str, text: pa.Buffer) -> int:
+    """Returns the size of the file that is there afterwards."""
+    if (size := folder.size(path)) is not None:
+        return size
+    # Attempts that run side by side use different names, while a rerun takes over what a stopped run left.
+    folder.write(path, [text], f"attempt{TaskContext.get().attemptNumber()}")
+    return text.size
 
 
-def with_landed_text(paths: DataFrame, raw_dir: str) -> DataFrame:
-    """Add the ``json_text`` of each row's ``file_path``. Unlike a join with the feed, this opens no other file."""
-    root_uri = _root_uri(paths.sparkSession, raw_dir)
+class RawFeed:
+    """One feed's files in a raw folder. A location that tasks cannot reach is refused here, before any work.
 
-    @F.arrow_udf("binary")
-    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
-        for path in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with file_system.open_input_file(f"{root}/{path}") as file:
-                yield pa.array([file.read()], pa.binary())
+    ``verdicts`` is where ingest remembers which deliveries it has validated.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, feed: Feed):
+        self.spark, self.feed, self.root = spark, feed, Folder(spark, raw_dir)
+        self._for_tasks = task_folder(spark, self.root.uri)
+        self._manifest = _ledger(spark, self.root, feed, "files")
+        self.verdicts = _ledger(spark, self.root, feed, "verdicts")
+
+    def _listing(self) -> DataFrame:
+        return _listed(self.spark, self.root, self.feed).select(_ENTRY)
+
+    def landed(self) -> DataFrame:
+        """The manifest: ``file_path``, ``bytes`` and ``landed_at``. Files that precede it are listed into it, once."""
+        recorded = self._manifest.read()
+        if recorded is not None:
+            return recorded
+        return self._manifest.add(self._listing()) if self.root.exists(self.feed.name) else self._listing()
+
+    def not_landed(self, paths: DataFrame) -> DataFrame:
+        """The rows whose ``file_path`` the manifest lacks."""
+        return paths.join(self.landed(), "file_path", "left_anti")
+
+    def land(self, files: DataFrame) -> None:
+        """Write and record files that have ``not_landed``: each ``json_text`` as UTF-8 under its ``file_path``.
+
+        Existing files stay as they are. A new file gets its name only when it is complete, so a task that is
+        lost or run twice leaves nothing half-written where a reader would look.
+        """
+        for_tasks = self._for_tasks
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = for_tasks.connect()
+            for paths, texts in (batch.columns for batch in batches):
+                sizes = [_write_if_absent(folder, path.as_py(), text.as_buffer()) for path, text in zip(paths, texts)]
+                yield pa.record_batch({"file_path": paths, "bytes": pa.array(sizes, pa.int64())})
+
+        entries = files.select("file_path", "json_text").mapInArrow(write, "file_path string, bytes long")
+        self._manifest.add(entries.withColumn("landed_at", F.current_timestamp()))
+
+    def with_text(self, entries: DataFrame) -> DataFrame:
+        """Add the ``json_text`` to rows of the manifest. They are dealt to tasks by size; no other file is opened."""
+        for_tasks = self._for_tasks
+
+        @F.arrow_udf("binary")
+        def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            folder = for_tasks.connect()
+            for path in chain.from_iterable(batch.to_pylist() for batch in batches):
+                with folder.open(path) as file:
+                    yield pa.array([file.read()], pa.binary())
+
+        files, size = entries.agg(F.count("*"), total("bytes")).first()
+        tasks = max(1, min(files, max(ceil(size / _TASK_BYTES), self.spark.sparkContext.defaultParallelism)))
+        return entries.repartition(tasks, "file_path").withColumn("json_text", content("file_path").cast("string"))
+
+    def reconcile(self) -> DataFrame:
+        """List the folder, make the manifest agree with it, and return every path's ``status`` before that.
+
+        A path is ``recorded``, ``unrecorded``, ``vanished`` or ``changed`` in size. A file without bytes counts as
+        vanished, because Spark does not list it.
+        """
+        recorded, found = self._manifest.read(), self._listing()
+        known = (found.limit(0) if recorded is None else recorded).toDF("file_path", "recorded_bytes", "since")
+        status = (
+            F.when(~present("recorded_bytes"), "unrecorded")
+            .when(~present("bytes"), "vanished")
+            .when(F.col("bytes") != F.col("recorded_bytes"), "changed")
+            .otherwise("recorded")
+        )
+        compared = written(known.join(found, "file_path", "full").withColumn("status", status))
+        is_recorded = F.col("status") == "recorded"
+        if not compared.where(~is_recorded).isEmpty():
+            landed_at = F.when(is_recorded, F.col("since")).otherwise(F.col("landed_at"))
+            self._manifest.replace(compared.where(present("bytes")).withColumn("landed_at", landed_at).select(_ENTRY))
+        return compared.select("file_path", "status")
 
-    return spread_by(paths, "file_path").withColumn("json_text", content("file_path").cast("string"))
+
+def read_raw_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> DataFrame:
+    """A feed's files as a delivery log with one delivery each, so any feed job can take them.
+
+    They are those of the manifest. A folder without one is listed by Spark, and nothing is written to it.
+    """
+    root = Folder(spark, raw_dir)
+    recorded = _ledger(spark, root, feed, "files").read()
+    files = _listed(spark, root, feed) if recorded is None else RawFeed(spark, raw_dir, feed).with_text(recorded)
+    return files.select(F.xxhash64("file_path").alias("delivery_id"), "file_path", "landed_at", "json_text")

@@ -19,8 +19,9 @@ from matchlake.operators import flatten
 from matchlake.operators.passing import completion_rate, pass_conditions
 from matchlake.runtime import held
 from matchlake.schemas import EVENTS, PLAYER
+from matchlake.sources.live_tables import LiveTable, latest_by, summed_by
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, follow, latest_by, stored_rows_of, summed_by
+from matchlake.streaming.runner import follow, stored_rows_of
 
 HISTORY = "history"
 REVISIONS = LiveTable("revisions", latest_by(["event_id"], "revision"), sorted_by="event_id")

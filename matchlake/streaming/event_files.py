@@ -13,19 +13,14 @@ from matchlake.operators.statistics import with_row_counts
 from matchlake.runtime import checkpointed, written
 from matchlake.schemas import EVENT_TABLES
 from matchlake.sources import feeds
+from matchlake.sources.live_tables import LiveTable, add_together
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, add_together, follow, stored_rows_of
+from matchlake.streaming.runner import follow, stored_rows_of
 
 TAKEN = LiveTable("taken_files", sorted_by="file_path")
 QUARANTINE = LiveTable(feeds.QUARANTINED_FILES)
 
 
-def _announced(log: DataFrame, notices: DataFrame) -> DataFrame:
-    count, first, last = notices.agg(F.count("*"), F.min("delivery_id"), F.max("delivery_id")).first()
-    in_range = log.where(F.col("delivery_id").between(F.lit(first), F.lit(last)))
-    return filter_by_ids(in_range, notices.select("delivery_id"), at_most=count)
-
-
 def follow_event_files(
     deliveries: DataFrame, store: Store, every: str | None = None, log: DataFrame | None = None
 ) -> StreamingQuery:
@@ -37,7 +32,7 @@ def follow_event_files(
     """
 
     def ingest(batch: DataFrame, draft: Draft) -> None:
-        events, files, unusable = unpack_events(batch if log is None else _announced(log, batch))
+        events, files, unusable = unpack_events(batch if log is None else feeds.deliveries_with_ids(log, batch)[0])
         if TAKEN.name in draft:
             taken = stored_rows_of(files, "file_path", TAKEN.read(draft))
             repeats = checkpointed(files.join(taken, "file_path", "left_semi").select("delivery_id"))

@@ -9,9 +9,10 @@ from matchlake.operators import flatten
 from matchlake.runtime import held
 from matchlake.sources import feeds
 from matchlake.sources.feeds import EVENT_FEED, LINEUP_FEED, MATCH_FEED, Deliveries
+from matchlake.sources.live_tables import LiveTable, add_together
 from matchlake.sources.store import Draft, Store
 from matchlake.streaming.first_reports import MAX_DELAY, delay_seconds
-from matchlake.streaming.runner import LiveTable, add_together, follow
+from matchlake.streaming.runner import follow
 
 _ARRIVALS = {MATCH_FEED: "listed_at", EVENT_FEED: "events_at", LINEUP_FEED: "lineups_at"}
 _DAILY_COUNTS = ["row_count", "repeats", "corrections", "first_reports", "late", "untimed"]

@@ -11,8 +11,9 @@ from matchlake.functions.frames import present
 from matchlake.functions.numeric import total
 from matchlake.operators.pressing import team_match_pressing
 from matchlake.runtime import checkpointed
+from matchlake.sources.live_tables import LiveTable, latest_by, summed_by
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import LiveTable, follow, latest_by, stored_rows_of, summed_by
+from matchlake.streaming.runner import follow, stored_rows_of
 
 # A message is on time if it is sent within this long of the event.
 MAX_DELAY = timedelta(minutes=10)

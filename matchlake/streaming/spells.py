@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlake.functions.football import PASS, SHOT, is_type
 from matchlake.functions.frames import present
 from matchlake.runtime import held
+from matchlake.sources.live_tables import LiveTable, summed_by
 from matchlake.sources.store import Draft, Store
 from matchlake.streaming.first_reports import punctual_reports, record_unseen
-from matchlake.streaming.runner import LiveTable, follow, summed_by
+from matchlake.streaming.runner import follow
 
 _SPELL = ["match_id", "spell_start", "spell_end"]
 _COUNTS = ["event_count", "pass_count", "shot_count"]

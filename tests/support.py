@@ -19,6 +19,7 @@ from matchlake.runtime import required_settings
 from matchlake.schemas import DECIMAL, TABLES
 from matchlake.sources.files import Folder
 from matchlake.sources.inputs import LOG_DATASETS, TABLE_DATASETS
+from matchlake.sources.raw_folder import MANIFEST
 
 _TEXT, _LONG, _INT, _FLAG = pa.string(), pa.int64(), pa.int32(), pa.bool_()
 _NUMBER, _TIME = pa.decimal128(20, 12), pa.timestamp("us", "UTC")
@@ -103,6 +104,16 @@ def deliveries(*files: tuple[str, str | None], first_id: int = 1) -> list[dict]:
     ]
 
 
+def files_in(folder: Path | str) -> dict[str, bytes]:
+    """Every file under a folder, hidden ones too, with its content."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def feed_files_in(raw_dir: Path | str) -> dict[str, bytes]:
+    """The files of a raw folder, but for its manifest."""
+    return {name: content for name, content in files_in(raw_dir).items() if not name.startswith(f"{MANIFEST}/")}
+
+
 def read_records(folder: str, dataset: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{dataset}.parquet")).to_pylist()
 
@@ -166,9 +177,19 @@ class Crash(Exception):
     """Stands for the end of the process."""
 
 
-def crash_before_publishing():
-    """Within the block, a job dies when it has written its data but not yet the version that lists it."""
-    return patch.object(Folder, "create_text", side_effect=Crash)
+def crash_before_publishing(within: str = ""):
+    """In the block, a job dies when it has written its data but not yet the version that lists it.
+
+    Only stores whose path contains ``within`` are affected.
+    """
+    create = Folder.create_text
+
+    def dying(folder: Folder, name: str, text: str) -> None:
+        if within in folder.uri:
+            raise Crash
+        create(folder, name, text)
+
+    return patch.object(Folder, "create_text", dying)
 
 
 def crash_after_publishing():

@@ -15,6 +15,7 @@ from matchlake.schemas import MATCHES, TABLES
 from matchlake.sources import jdbc
 from matchlake.sources.catalog import CatalogDatabase
 from matchlake.sources.inputs import LOG_DATASETS, TABLE_DATASETS, Inputs
+from matchlake.sources.raw_folder import RawFeed
 from matchlake.sources.store import Store
 from tests.awkward_data import csv_lines, staged
 from tests.support import (
@@ -23,6 +24,8 @@ from tests.support import (
     assert_same_rows,
     crash_before_publishing,
     deliveries,
+    feed_files_in,
+    files_in,
     physical_plan,
     read_records,
     rows,
@@ -41,10 +44,6 @@ def stored(spark, location, name, *columns) -> list[tuple]:
     return rows(Store(spark, location).current().read(name), *columns)
 
 
-def files_in(folder) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def test_ingest_lands_exactly_the_reported_deliveries(spark, awkward_dir, target):
     landed = rows(
         feeds.ingest_feeds(spark, awkward_dir, target).where("status = 'landed'"), "file_path", "feed", "delivery_id"
@@ -54,7 +53,7 @@ def test_ingest_lands_exactly_the_reported_deliveries(spark, awkward_dir, target
         for feed, dataset in LOG_DATASETS.items()
         for record in read_records(awkward_dir, dataset)
     }
-    assert files_in(target) == {path: texts[feed, delivery_id].encode() for path, feed, delivery_id in landed}
+    assert feed_files_in(target) == {path: texts[feed, delivery_id].encode() for path, feed, delivery_id in landed}
 
 
 def test_ingest_finishes_an_interrupted_run_and_touches_no_existing_file(spark, tmp_path, target):
@@ -64,20 +63,20 @@ def test_ingest_finishes_an_interrupted_run_and_touches_no_existing_file(spark,
     existing.write_text("[]")
     report = sorted(rows(feeds.ingest_feeds(spark, data_dir, target)))
     first_run = files_in(target)
-    assert len(first_run) == 5 and existing.read_text() == "[]"
+    assert len(feed_files_in(target)) == 5 and existing.read_text() == "[]"
     assert sorted(rows(feeds.ingest_feeds(spark, data_dir, target))) == report and files_in(target) == first_run
 
 
 def test_a_second_ingest_ships_no_text(spark, tmp_path, target, monkeypatch):
     data_dir, shipped = write_data(tmp_path / "data", **LOGS), []
     feeds.ingest_feeds(spark, data_dir, target)
-    monkeypatch.setattr("matchlake.jobs.ingest.land_files", lambda files, _: shipped.append(files.count()) or 0)
-    assert feeds.ingest_feeds(spark, data_dir, target).count() == 5 and shipped == [0, 0, 0]
+    monkeypatch.setattr(RawFeed, "land", lambda _, files: shipped.append(files))
+    assert feeds.ingest_feeds(spark, data_dir, target).count() == 5 and shipped == []
 
 
 def test_a_recurring_refresh_finishes_after_a_crash_and_then_rewrites_nothing(spark, tmp_path, target):
     data_dir, raw_dir = write_data(tmp_path / "data", **LOGS), str(tmp_path / "raw")
-    with pytest.raises(Crash), crash_before_publishing():
+    with pytest.raises(Crash), crash_before_publishing(within=target):
         warehouse.refresh_once(spark, data_dir, raw_dir, target)
     warehouse.refresh_once(spark, data_dir, raw_dir, target)
     loaded = Store(spark, target).current()
@@ -89,7 +88,7 @@ def test_a_recurring_refresh_finishes_after_a_crash_and_then_rewrites_nothing(sp
 def test_ingest_of_one_season(spark, tmp_path, target):
     lists = log({"matches/43/3.json": LISTINGS[:1], "matches/43/30.json": LISTINGS[1:]})
     feeds.ingest_feeds(spark, write_data(tmp_path / "data", **LOGS | {"match_files": lists}), target, 43, 3)
-    assert sorted(files_in(target)) == ["events/1001.json", "lineups/1001.json", "matches/43/3.json"]
+    assert sorted(feed_files_in(target)) == ["events/1001.json", "lineups/1001.json", "matches/43/3.json"]
 
 
 def test_text_and_numbers_survive_export_and_load(spark, tmp_path, target):

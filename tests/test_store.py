@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.sources.live_tables import LiveTable, summed_by
 from matchlake.sources.store import Store
-from matchlake.streaming.runner import LiveTable, summed_by
 from tests.support import assert_same_rows, rows
 
 

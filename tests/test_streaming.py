@@ -43,7 +43,7 @@ JOBS = {
 
 @pytest.mark.parametrize("plan", JOBS)
 def test_runs_crashes_and_compaction_do_not_change_the_result(spark, tmp_path, monkeypatch, plan):
-    monkeypatch.setattr("matchlake.streaming.runner._FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr("matchlake.sources.live_tables._FOLDERS_PER_MERGE", 2)
     streamed, order = JOBS[plan]
     datasets = awkward_data.build(seed=2)
     pending = {name: datasets.pop(name) for name in streamed}
