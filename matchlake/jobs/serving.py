@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import tally
+from matchlake.jobs.views import SERVED_AS, republished, warehouse_database
 from matchlake.operators.matches import one_row_per_side
 from matchlake.schemas import TABLES
-from matchlake.sources.catalog import CatalogDatabase
+from matchlake.sources.catalog import STATISTICS_LEVELS, CatalogDatabase
+from matchlake.sources.store import Store
 
 
 def serve(tables: Mapping[str, DataFrame], database: CatalogDatabase) -> None:
@@ -18,6 +20,18 @@ def serve(tables: Mapping[str, DataFrame], database: CatalogDatabase) -> None:
     database.collect_statistics(list(TABLES))
 
 
+def serve_in_place(warehouse: Store, name: str, statistics: str = "columns") -> CatalogDatabase:
+    """Show a warehouse as a catalog database. Every job that publishes there from now on keeps that current.
+
+    ``statistics`` is one of the ``STATISTICS_LEVELS``, and says what is collected for each table that a job changes.
+    """
+    if statistics not in STATISTICS_LEVELS:
+        raise ValueError(f"Statistics are of {' or '.join(STATISTICS_LEVELS)}, not of {statistics!r}.")
+    with republished(warehouse) as draft:
+        draft.notes[SERVED_AS] = {"database": name, "statistics": statistics}
+    return warehouse_database(warehouse, name)
+
+
 def team_scorecard(session: SparkSession, database: CatalogDatabase) -> DataFrame:
     """Each team's totals, from nothing but the players table and the views, which ``session`` opens by name."""
 

@@ -1,4 +1,4 @@
-"""The KPI views, headline figures and leaderboards of every tournament, computed in one job and stored together."""
+"""The KPI views, headline figures and leaderboards of every tournament, computed in one job and stored apart."""
 
 from collections.abc import Mapping
 
@@ -18,26 +18,45 @@ from matchlake.operators.skew import skewed_join
 from matchlake.runtime import in_parallel, written
 from matchlake.schemas import PLAYER
 from matchlake.sources.store import Store, Version
+from matchlake.sources.tournament_folders import folders_of, is_by_tournament, tournament_key, write_by_tournament
+
+# Each stored report, and the columns that tell a tournament's rows in it apart.
+REPORTS = {
+    "player_shooting_stats": PLAYER,
+    "player_passing_stats": PLAYER,
+    "team_pressing_stats": ["team"],
+    "match_xg_summary": ["match_id"],
+    "top_chance_creators": ["place"],
+    "tournament_overview": [],
+}
 
 _SUBJECT = ["match_id", *PLAYER]
 
 
-def _reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    matches = tables["matches"]
+def _with_tournament(rows: DataFrame, matches: DataFrame, spread: str) -> DataFrame:
+    return skewed_join(rows, matches.select("match_id", *SEASON), ["match_id"], spread)
+
+
+def tournament_pressing_stats(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """The pressing KPIs of each team in each tournament."""
+    return pooled_pressing(_with_tournament(team_match_pressing(events), matches, "team"), SEASON)
 
-    def with_tournament(rows: DataFrame, spread: str) -> DataFrame:
-        return skewed_join(rows, matches.select("match_id", *SEASON), ["match_id"], spread)
 
-    reused = [
-        player_passing_stats(with_tournament(tables["passes"], "event_id"), by=SEASON),
+def _reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Sorting a table into folders reads it twice, so the aggregates are stored first."""
+    matches = tables["matches"]
+    aggregates = [
+        player_shooting_stats(_with_tournament(tables["shots"], matches, "event_id"), by=SEASON),
+        player_passing_stats(_with_tournament(tables["passes"], matches, "event_id"), by=SEASON),
+        tournament_pressing_stats(matches, tables["events"]),
         match_xg_summary(matches, tables["shots"], keep=SEASON),
     ]
-    passing, summary = in_parallel(matches.sparkSession, written, reused)
+    shooting, passing, pressing, summary = in_parallel(matches.sparkSession, written, aggregates)
     creators_first = [F.desc("key_passes"), *map(F.asc_nulls_last, PLAYER)]
     return {
-        "player_shooting_stats": player_shooting_stats(with_tournament(tables["shots"], "event_id"), by=SEASON),
+        "player_shooting_stats": shooting,
         "player_passing_stats": passing,
-        "team_pressing_stats": pooled_pressing(with_tournament(team_match_pressing(tables["events"]), "team"), SEASON),
+        "team_pressing_stats": pressing,
         "match_xg_summary": summary,
         "top_chance_creators": ranked_within(chance_creators(passing, keep=SEASON), SEASON, creators_first),
         "tournament_overview": tournament_overview(summary, by=SEASON),
@@ -47,29 +66,38 @@ def _reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def publish_reports(
     tables: Mapping[str, DataFrame], output_dir: str, competition: str | None = None, season: str | None = None
 ) -> Version:
-    """Store the five views and the overview, each with the columns ``competition`` and ``season`` in front.
+    """Store the ``REPORTS``, each with the columns ``competition`` and ``season`` and a folder per tournament.
 
-    If a competition or a season is named, only its rows are computed and replaced.
+    If a competition or a season is named, only its folders are replaced, and ``tables`` need hold only its rows.
     """
-    chosen = of_tournament(tables["matches"], competition, season)
-    reports = {name: as_doubles(rows) for name, rows in _reports({**tables, "matches": chosen}).items()}
+    chosen, is_partial = of_tournament(tables["matches"], competition, season), (competition, season) != (None, None)
     store = Store(chosen.sparkSession, output_dir)
     with store.publish() as draft:
-        if "tournament_overview" in draft and (competition, season) != (None, None):
-            outdated = of_tournament(draft.read("tournament_overview"), competition, season)
-            draft.replace_by_id(reports, outdated.select(SEASON))
-        else:
-            draft.replace(reports)
+        if is_partial and not is_by_tournament(draft, *draft.tables):
+            raise ValueError(f"{output_dir} is not partitioned by tournament. Write all tournaments first.")
+        reports = _reports({**tables, "matches": chosen})
+
+        def write(name: str) -> None:
+            outgoing = folders_of(draft, name, competition, season) if is_partial else draft.folders(name)
+            rows = as_doubles(reports[name]).select("*", tournament_key())
+            write_by_tournament(draft, name, rows, REPORTS[name], outgoing)
+
+        in_parallel(store.spark, write, REPORTS)
     return store.current()
 
 
-def leaderboards(published: Version, count: int = 10) -> DataFrame:
-    """Each stored tournament's five boards. Creators and pressing list everyone, the others the first ``count``."""
+def leaderboards(
+    published: Version, competition: str | None = None, season: str | None = None, count: int = 10
+) -> DataFrame:
+    """Five boards for each chosen tournament. Creators and pressing list everyone, the others the first ``count``."""
+
+    def read(name: str) -> DataFrame:
+        return published.read(name, folders_of(published, name, competition, season))
 
     def entrants(board: str, rows: DataFrame, score: Column, subject: list[str]) -> DataFrame:
         return rows.select(*SEASON, F.lit(board).alias("board"), *subject, score.cast("double").alias("score"))
 
-    read, board = published.read, [*SEASON, "board"]
+    board = [*SEASON, "board"]
     limited = [
         entrants("shooters", read("player_shooting_stats"), F.col("total_xg"), PLAYER),
         entrants("passers", qualified_passers(read("player_passing_stats")), F.col("completion_rate_pct"), PLAYER),

@@ -13,6 +13,7 @@ from matchlake.operators.pressing import team_pressing_stats
 from matchlake.operators.reports import top_chance_creators
 from matchlake.operators.shooting import player_shooting_stats
 from matchlake.schemas import EVENT_TABLES
+from matchlake.sources.catalog import CatalogDatabase
 from matchlake.sources.files import Folder
 from matchlake.sources.inputs import Inputs
 from matchlake.sources.store import Draft, Store
@@ -20,6 +21,9 @@ from matchlake.sources.store import Draft, Store
 # The session remembers here which folder and tournament its views show.
 _BINDING = "spark.matchlake.views.binding"
 
+# A warehouse notes here which catalog database shows it, and with what statistics.
+SERVED_AS = "served_as"
+
 # The columns whose sum ties each view back to its source table.
 CONTROL_COLUMNS = {
     "player_shooting_stats": ["goals"],
@@ -60,11 +64,18 @@ def bind_views(spark: SparkSession, data_dir: str, **tournament: str | None) ->
     spark.conf.set(_BINDING, json.dumps({"data_dir": Folder(spark, data_dir).uri, **tournament}))
 
 
+def warehouse_database(warehouse: Store, name: str) -> CatalogDatabase:
+    """The catalog database that shows a warehouse where it lies."""
+    return CatalogDatabase(warehouse.spark, name, warehouse.root.path("_catalog"))
+
+
 @contextmanager
 def republished(warehouse: Store) -> Iterator[Draft]:
-    """Publish the next version of a warehouse, and move the session's views to it if they show that warehouse."""
+    """Publish the next version of a warehouse, and move what shows it: its catalog database, the session's views."""
     with warehouse.publish() as draft:
         yield draft
+    if served := draft.notes.get(SERVED_AS):
+        warehouse_database(warehouse, served["database"]).show_warehouse(draft, served["statistics"])
     binding = json.loads(warehouse.spark.conf.get(_BINDING, "{}"))
     if binding.get("data_dir") == warehouse.root.uri:
         bind_views(warehouse.spark, **binding)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.football import PRESS_WINDOW_EVENTS, PRESSURE, PROGRESSIVE_YARDS, REGULAR_PASSER_PASSES
 from matchlake.functions.numeric import as_doubles
+from matchlake.jobs import tournaments
 from matchlake.operators import matches, passing, pressing, reports, sequences, shooting
 from matchlake.sources.inputs import Inputs
 
@@ -30,6 +31,12 @@ def team_pressing_stats(
     return as_doubles(pressing.team_pressing_stats(Inputs(spark, data_dir, **tournament).events, within_events))
 
 
+def tournament_pressing_stats(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
+    """The pressing KPIs of each team in each competition and season, to see how a team's pressing changes."""
+    data = Inputs(spark, data_dir, **tournament)
+    return as_doubles(tournaments.tournament_pressing_stats(data.matches, data.events))
+
+
 def match_xg_summary(spark: SparkSession, data_dir: str, **tournament: str) -> DataFrame:
     """Both sides' goals and expected goals in every match."""
     data = Inputs(spark, data_dir, **tournament)

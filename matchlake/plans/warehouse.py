@@ -4,7 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.numeric import as_doubles
-from matchlake.jobs import export, layout, load, refresh, repair, schedule, serving, tournaments, updates, views
+from matchlake.jobs import (
+    export,
+    layout,
+    load,
+    partition,
+    refresh,
+    repair,
+    schedule,
+    serving,
+    tournaments,
+    updates,
+    views,
+)
 from matchlake.operators import consistency, integrity, players, staging
 from matchlake.runtime import scratch_folder, sibling_session, unique_name
 from matchlake.schemas import EVENT_TABLES, PASSES, TABLES
@@ -12,6 +24,7 @@ from matchlake.sources import jdbc
 from matchlake.sources.catalog import CatalogDatabase
 from matchlake.sources.feeds import EVENT_FEED, MATCH_FEED, Deliveries
 from matchlake.sources.inputs import TABLE_DATASETS, Inputs
+from matchlake.sources.store import Store
 
 
 def refresh_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -135,6 +148,25 @@ def serve_bi_database(
     return as_doubles(serving.team_scorecard(sibling_session(spark), catalog))
 
 
+def serve_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    raw_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    statistics: str = "columns",
+) -> DataFrame:
+    """Open a warehouse to BI tools without copying it, refresh it once, and count its tables through the catalog.
+
+    From then on, every job that publishes to the warehouse keeps the database's tables, views and statistics current.
+    With ``statistics`` of ``sizes`` instead of ``columns``, a changed table is not scanned for that.
+    """
+    warehouse_dir = warehouse_dir or scratch_folder(spark, "warehouse")
+    catalog = serving.serve_in_place(Store(spark, warehouse_dir), database or unique_name("matchlake"), statistics)
+    refresh_once(spark, data_dir, raw_dir, warehouse_dir)
+    return catalog.sizes()
+
+
 def tournament_reports(
     spark: SparkSession,
     data_dir: str,
@@ -142,17 +174,44 @@ def tournament_reports(
     competition: str | None = None,
     season: str | None = None,
 ) -> DataFrame:
-    """Store the KPI views and headline figures of every tournament, or of one, and rank all that are stored."""
-    tables = Inputs(spark, data_dir).tables("matches", *EVENT_TABLES)
+    """Store the KPI views and headline figures of every tournament, or of the chosen ones, and rank their boards.
+
+    A run for one tournament replaces only its own files. If the data folder is the output of
+    ``partition_by_tournament``, it also reads only its own.
+    """
+    tables = Inputs(spark, data_dir, competition, season).tables("matches", *EVENT_TABLES)
     output_dir = output_dir or scratch_folder(spark, "tournaments")
-    return tournaments.leaderboards(tournaments.publish_reports(tables, output_dir, competition, season))
+    published = tournaments.publish_reports(tables, output_dir, competition, season)
+    return tournaments.leaderboards(published, competition, season)
+
+
+def partition_by_tournament(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    competition: str | None = None,
+    season: str | None = None,
+) -> DataFrame:
+    """Copy the tables, or renew the chosen tournaments in a copy, with a folder per tournament, and count their rows.
+
+    The copy is a data folder on which every query for a competition or a season reads no other's files.
+    """
+    output_dir = output_dir or scratch_folder(spark, "partitioned")
+    copy = partition.partition_by_tournament(Inputs(spark, data_dir).tables(), output_dir, competition, season)
+    return partition.describe_partitions(copy)
 
 
-def analyze_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def analyze_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None, database_dir: str | None = None
+) -> DataFrame:
     """Register the tables in the catalog where they lie, and keep statistics for every column with them."""
-    catalog, data = _catalog_database(spark, database, None), Inputs(spark, data_dir)
+    catalog, data = _catalog_database(spark, database, database_dir), Inputs(spark, data_dir)
     for name, dataset in TABLE_DATASETS.items():
-        catalog.attach(dataset, TABLES[name], data.location(name))
+        if data.is_published(name):
+            catalog.declare(TABLES[name], dataset)
+            catalog.follow(data.published, TABLES[name], dataset)
+        else:
+            catalog.attach(dataset, TABLES[name], data.dataset_path(name))
     return catalog.analyze(list(TABLE_DATASETS.values()))
 
 

@@ -1,7 +1,15 @@
-"""The warehouse in Spark's catalog: declared tables with comments and optimizer statistics."""
+"""The warehouse in Spark's catalog: declared tables with comments and optimizer statistics, and the KPI views.
 
+A Spark session remembers the files of every unpartitioned table that it has read, so it would miss a reload. For a
+partitioned table it asks the catalog in every query. Each warehouse table is therefore stored as ``<name>_parts``,
+with a partition for each of its folders, and ``<name>`` shows those rows without the partition column. A load only
+changes the partitions. Every session sees that in its next query, whatever its settings, and no file is copied for it.
+"""
+
+import hashlib
 import json
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +18,12 @@ from pyspark.sql import functions as F
 from matchlake.functions.frames import union_all
 from matchlake.runtime import in_parallel
 from matchlake.schemas import TABLES, Table
-from matchlake.sources.store import Store
+from matchlake.sources.store import Store, Version
 from matchlake.sources.views import view_definitions
 
+# What ``ANALYZE TABLE`` is asked for. Figures per column take a scan of the table; its size takes only a listing.
+STATISTICS_LEVELS = {"columns": "FOR ALL COLUMNS", "sizes": "NOSCAN"}
+
 _STATISTICS = pa.schema(
     [("table_name", pa.string()), ("column_name", pa.string())]
     + [(count, pa.int64()) for count in ("row_count", "null_count", "distinct_count")]
@@ -24,8 +35,16 @@ def _quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def _code(*paths: str) -> int:
+    return int.from_bytes(hashlib.sha256(json.dumps(paths).encode()).digest()[:7], "big")
+
+
+def _partition(code: int) -> str:
+    return f"PARTITION (part = {code})"
+
+
 class CatalogDatabase:
-    """A catalog database at ``location``, created if absent."""
+    """A catalog database at ``location``, created if absent. Its tables are external, so Spark deletes no file."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self._spark = spark
@@ -37,37 +56,88 @@ class CatalogDatabase:
         """The name by which SQL finds one of the tables."""
         return f"{self._name}.{name}"
 
-    def declare(self, table: Table) -> None:
+    def _parts(self, name: str) -> str:
+        return self.qualified(f"{name}_parts")
+
+    def _holder(self, name: str) -> str:
+        """The catalog table that has a table's files, and so its statistics."""
+        return self._parts(name) if self._spark.catalog.tableExists(self._parts(name)) else self.qualified(name)
+
+    def declare(self, table: Table, name: str | None = None) -> None:
         """Create a table with its types and comment, if absent. Rows that were loaded before are kept."""
-        loaded = self._store.current()
-        path = loaded.location(table.name) if table.name in loaded else self._store.root.create_folder("no_rows")
-        self.attach(table.name, table, path)
+        name, sql, comment = name or table.name, self._spark.sql, f"COMMENT {_quoted(table.comment)}"
+        if not self._spark.catalog.tableExists(self._parts(name)):
+            if self._spark.catalog.tableExists(self.qualified(name)):
+                raise ValueError(f"{self.qualified(name)} exists in another form, in which no load would reach it.")
+            home = _quoted(self._store.root.create_folder(f"_tables/{name}"))
+            layout = f"USING parquet PARTITIONED BY (part) {comment} LOCATION {home}"
+            sql(f"CREATE TABLE IF NOT EXISTS {self._parts(name)} ({table.ddl}, part bigint) {layout}")
+            self.follow(self._store.current(), table, name)
+        # With any condition on the partitions, Spark sizes the scan by today's files and not by remembered figures.
+        rows = f"SELECT {', '.join(table.columns)} FROM {self._parts(name)} WHERE part >= 0"
+        sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} {comment} AS {rows}")
 
     def declare_warehouse(self) -> None:
-        """Create the six tables and the five KPI views, if absent. The views follow every reload."""
-        for table in TABLES.values():
-            self.declare(table)
+        """Create the six tables and the five KPI views, if absent. The views follow every load."""
+        in_parallel(self._spark, self.declare, TABLES.values())
         for name, query in view_definitions(self._name).items():
             self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
 
     def attach(self, name: str, table: Table, path: str) -> None:
-        """Declare a table over Parquet files that already exist. They are only ever read."""
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({table.ddl}) "
-            f"USING parquet COMMENT {_quoted(table.comment)} LOCATION {_quoted(path)}"
-        )
+        """Declare a plain table over one Parquet file or folder that is no warehouse. It is only ever read."""
+        place = f"LOCATION {_quoted(path)}"
+        layout = f"USING parquet COMMENT {_quoted(table.comment)} {place}"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({table.ddl}) {layout}")
+        self._spark.sql(f"ALTER TABLE {self.qualified(name)} SET {place}")
+
+    def _readable_folders(self, version: Version, name: str, folder: str) -> list[str]:
+        """Where a folder's rows are. A partition cannot skip retired files, so a folder with some is copied, once."""
+        path = version.root.path(folder)
+        if retired := [file for file in version.retired_files(name) if posixpath.dirname(file) == folder]:
+            copy = Store(self._spark, self._store.root.path(f"_copies/{_code(path, *sorted(retired))}"))
+            if name not in copy.current():
+                with copy.publish() as draft:
+                    draft.write(name, version.read(name, [folder]))
+            return [copy.current().location(name)]
+        return [f"{path}/{part}" for part in version.root.list(folder, "*=*")] or [path]
+
+    def follow(self, version: Version, table: Table, name: str | None = None) -> None:
+        """Make a declared table show the rows that it has in a version of a store.
+
+        Adding folders, or replacing one by another, is a single step for readers. After a stop, call this again.
+        """
+        if table.name in version and version.tables[table.name]["format"] != "parquet":
+            raise ValueError(f"{version.root.uri} is an export. Load it into a warehouse first.")
+        alter, sql = f"ALTER TABLE {self._parts(name or table.name)}", self._spark.sql
+        folders = (self._readable_folders(version, table.name, folder) for folder in version.folders(table.name))
+        wanted = {_code(path): f"LOCATION {_quoted(path)}" for paths in folders for path in paths}
+        listed = sql(f"SHOW PARTITIONS {self._parts(name or table.name)}").collect()
+        shown = {int(partition.removeprefix("part=")) for (partition,) in listed}
+        outgoing, incoming = list(shown - wanted.keys()), list(wanted.keys() - shown)
+        while outgoing and incoming:
+            old, new = outgoing.pop(), incoming.pop()
+            sql(f"{alter} {_partition(old)} SET {wanted[new]}")
+            sql(f"{alter} {_partition(old)} RENAME TO {_partition(new)}")
+        if outgoing:
+            sql(f"{alter} DROP {', '.join(map(_partition, outgoing))}")
+        if incoming:
+            sql(f"{alter} ADD " + " ".join(f"{_partition(new)} {wanted[new]}" for new in incoming))
 
     def reload(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace all rows of declared tables.
 
         The tables are pointed at the new files only when all of those are written, so a failed reload
-        leaves the old rows in place. As always in Spark, another session that has read a table before must
-        run ``REFRESH TABLE`` to see the new ones.
+        leaves the old rows in place.
         """
         with self._store.publish() as draft:
             draft.replace({name: rows.select(TABLES[name].columns) for name, rows in tables.items()})
-        for name in tables:
-            self._spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(draft.location(name))}")
+        in_parallel(self._spark, lambda name: self.follow(draft, TABLES[name]), tables)
+
+    def show_warehouse(self, version: Version, statistics: str = "columns") -> None:
+        """Declare the tables and views over a version of a warehouse, where it lies, and analyse what has changed."""
+        self.declare_warehouse()
+        in_parallel(self._spark, lambda table: self.follow(version, table), TABLES.values())
+        self.collect_statistics(TABLES, statistics)
 
     def sizes(self) -> DataFrame:
         """The number of columns and rows of each warehouse table, as stored."""
@@ -81,24 +151,31 @@ class CatalogDatabase:
             for name, rows in stored.items()
         )
 
-    def collect_statistics(self, names: list[str]) -> None:
-        """Have the catalog collect and keep statistics of all columns of some tables."""
-        statements = [f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS" for name in names]
-        in_parallel(self._spark, self._spark.sql, statements)
+    def _table_statistics(self, holder: str) -> dict:
+        return json.loads(self._spark.sql(f"DESCRIBE EXTENDED {holder} AS JSON").first()[0]).get("statistics", {})
+
+    def collect_statistics(self, names: Iterable[str], level: str = "columns") -> None:
+        """Collect the statistics that some tables lack. Spark discards a table's when its folders change."""
+
+        def collect(holder: str) -> None:
+            if ("num_rows" if level == "columns" else "size_in_bytes") not in self._table_statistics(holder):
+                self._spark.sql(f"ANALYZE TABLE {holder} COMPUTE STATISTICS {STATISTICS_LEVELS[level]}")
+
+        in_parallel(self._spark, collect, map(self._holder, names))
 
     def analyze(self, names: list[str]) -> DataFrame:
-        """Collect statistics, and return one row per column as the catalog recorded them."""
+        """Bring the statistics up to date, and return one row per column as the catalog recorded them."""
         self.collect_statistics(names)
         per_table = in_parallel(self._spark, self._recorded_statistics, names)
         rows = [dict(zip(_STATISTICS.names, row)) for columns in per_table for row in columns]
         return self._spark.createDataFrame(pa.Table.from_pylist(rows, _STATISTICS))
 
     def _recorded_statistics(self, name: str) -> list[tuple]:
-        sql, table = self._spark.sql, self.qualified(name)
-        row_count = json.loads(sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])["statistics"]["num_rows"]
+        holder = self._holder(name)
+        row_count = self._table_statistics(holder)["num_rows"]
 
         def recorded(column: str) -> tuple:
-            facts = dict(sql(f"DESCRIBE EXTENDED {table} {column}").collect())
+            facts = dict(self._spark.sql(f"DESCRIBE EXTENDED {holder} {column}").collect())
             return name, column, row_count, int(facts["num_nulls"]), int(facts["distinct_count"])
 
-        return [recorded(column) for column in self._spark.table(table).columns]
+        return [recorded(column) for column in self._spark.table(self.qualified(name)).columns]

@@ -12,6 +12,7 @@ from matchlake.sources.feeds import EVENT_FEED, FEEDS, LINEUP_FEED, MATCH_FEED,
 from matchlake.sources.files import Folder
 from matchlake.sources.raw_folder import read_raw_feed
 from matchlake.sources.store import Store, Version
+from matchlake.sources.tournament_folders import folders_of, is_by_tournament
 
 # The Parquet datasets that hold the warehouse tables and the delivery logs.
 TABLE_DATASETS = {
@@ -33,7 +34,8 @@ class Inputs:
 
     The folder holds Parquet datasets called ``<name>.parquet``, or else the output of the job that comes
     before: a raw folder of JSON files, a CSV export or a published warehouse. The warehouse tables are limited
-    to the matches of a ``competition`` and a ``season``, if those are named.
+    to the matches of a ``competition`` and a ``season``, if those are named. Of a warehouse that is partitioned
+    by tournament, only their folders are then read.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, competition: str | None = None, season: str | None = None):
@@ -57,26 +59,30 @@ class Inputs:
         return reader.parquet(self._path(f"{{{dataset}}}"))
 
     @cached_property
-    def _published(self) -> Version:
+    def published(self) -> Version:
         """Looked up once, so that all tables of a query come from the same version."""
         return Store(self._spark, self._root.uri).current()
 
-    def _is_published(self, name: str) -> bool:
-        return not self._has(TABLE_DATASETS[name]) and name in self._published
+    def is_published(self, name: str) -> bool:
+        """Whether a warehouse table comes from the ``published`` version, and not from a dataset."""
+        return not self._has(TABLE_DATASETS[name]) and name in self.published
 
-    def location(self, name: str) -> str:
-        """Where the files of a warehouse table are."""
-        return self._published.location(name) if self._is_published(name) else self._path(TABLE_DATASETS[name])
+    def dataset_path(self, name: str) -> str:
+        """Where a warehouse table is, unless it ``is_published``."""
+        return self._path(TABLE_DATASETS[name])
 
     def _whole_table(self, name: str) -> DataFrame:
-        if self._is_published(name):
-            return self._published.read(name).select(TABLES[name].columns)
+        if self.is_published(name):
+            return self.published.read(name).select(TABLES[name].columns)
         return self._read(TABLE_DATASETS[name], TABLES[name].ddl)
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table other than ``players``, which follows from the events."""
         if self._tournament == (None, None):
             return self._whole_table(name)
+        if self.is_published(name) and is_by_tournament(self.published, "matches", name):
+            own_folders = folders_of(self.published, name, *self._tournament)
+            return self.published.read(name, own_folders).select(TABLES[name].columns)
         matches = of_tournament(self._whole_table("matches"), *self._tournament)
         return matches if name == "matches" else of_matches(self._whole_table(name), matches, TABLES[name].key)
 
@@ -121,7 +127,7 @@ class Inputs:
         """
         if not self._has("staged_lines"):
             files = {name: self._root.path(f"{name}.csv") for name in TABLES if self._root.exists(f"{name}.csv")}
-            paths = files or {name: self._published.location(name) for name in TABLES if name in self._published}
+            paths = files or {name: self.published.location(name) for name in TABLES if name in self.published}
             if paths:
                 own_id = int.from_bytes(hashlib.sha256(self._root.uri.encode()).digest()[:7], "big")
                 return stage_export(self._spark, paths, own_id if batch_id is None else batch_id)

@@ -108,7 +108,8 @@ class Draft(Version):
         folder = self.new_folder(name)
         options = _FORMAT_OPTIONS[file_format]
         rows.write.save(self.root.path(folder), file_format, partitionBy=partition_by, **options)
-        kept = [older for older in self.folders(name) if older not in instead_of]
+        outgoing = set(instead_of)
+        kept = [older for older in self.folders(name) if older not in outgoing]
         self.tables[name] = {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
@@ -116,6 +117,13 @@ class Draft(Version):
             "retired": [file for file in self.retired_files(name) if posixpath.dirname(file) in kept],
         }
 
+    def write_apart(self, name: str, rows: DataFrame, column: str, instead_of: Sequence[str] = ()) -> None:
+        """As ``write``, but the ``column`` only sorts the rows into folders, which can be read and replaced singly."""
+        self.write(name, rows, instead_of, partition_by=column)
+        *kept, whole = self.folders(name)
+        parts = [f"{whole}/{part}" for part in self.root.list(whole, f"{column}=*")]
+        self.tables[name] |= {"schema": rows.drop(column).schema.jsonValue(), "folders": kept + parts}
+
     def replace(self, tables: Mapping[str, DataFrame], formats: Mapping[str, str] | None = None) -> None:
         """Replace all rows of several tables. Those that ``formats`` does not name are written as Parquet."""
 
@@ -129,17 +137,18 @@ class Draft(Version):
 
         A folder goes whole if it would have no other rows left, or if too many files would have to be listed.
         """
-        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        file = F.regexp_extract("_metadata.file_path", r"[^/]+/v\d+-\w+/(\w+=[^/]+/)?[^/]+$", 0).alias("file")
+        its_folder = F.regexp_replace("file", "/[^/]+$", "")
         located = self.read(name).select(*ids.columns, file).distinct()
         marked = join_groups(located, ids.withColumn("_matches", F.lit(True)), ids.columns, "left")
         files = checkpointed(marked.groupBy("file").agg((F.count("_matches") > 0).alias("is_stale")))
-        per_folder = files.groupBy(F.substring_index("file", "/", 2).alias("folder"))
+        per_folder = files.groupBy(its_folder.alias("folder"))
         mixed = per_folder.agg(F.count_if("is_stale").alias("stale"), F.bool_and("is_stale").alias("is_spent"))
         retired = Counter(map(posixpath.dirname, self.retired_files(name)))
         needs = sorted((row.stale + retired[row.folder], row.folder) for row in mixed.where("NOT is_spent").collect())
         listed = accumulate(count for count, _ in needs)
         staying = [folder for (_, folder), count in zip(needs, listed) if count <= MAX_RETIRED_FILES]
-        stale = files.where(F.col("is_stale") & F.substring_index("file", "/", 2).isin(staying))
+        stale = files.where(F.col("is_stale") & its_folder.isin(staying))
         return sorted(set(self.folders(name)) - set(staying)), [row.file for row in stale.collect()]
 
     def replace_by_id(self, tables: Mapping[str, DataFrame], ids: DataFrame) -> None:
@@ -182,8 +191,11 @@ class Store:
         """Table folders and files that the current version does not need. Expire them once no job uses them."""
         version, unused = self.current(), []
         for name in version.tables:
-            folders = (f"{name}/{child}" for child in self.root.list(name))
-            unused += [folder for folder in folders if folder not in version.folders(name)]
+            used = set(version.folders(name))
+            parents = set(map(posixpath.dirname, used)) - {name}
+            folders = [f"{name}/{child}" for child in self.root.list(name)]
+            folders += [f"{parent}/{part}" for parent in sorted(parents) for part in self.root.list(parent, "*=*")]
+            unused += [folder for folder in folders if folder not in used and folder not in parents]
             unused += version.retired_files(name)
         return [self.root.path(path) for path in unused]
 

@@ -111,7 +111,7 @@ def test_a_raw_folder_behind_a_mount_table_is_landed_and_read(spark, tmp_path, d
 
 
 @pytest.mark.parametrize("job", [feeds.ingest_feeds, feeds.reconcile_raw_folder, warehouse.refresh_once])
-@pytest.mark.parametrize("location", ["nofs://lake/raw", "ftp://archive.invalid/raw"])
+@pytest.mark.parametrize("location", ["nofs://lake/raw", "http://archive.invalid/raw"])
 def test_a_location_that_spark_or_its_tasks_cannot_reach_is_refused_before_any_job(spark, data_dir, job, location):
     jobs_so_far = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
     with pytest.raises(UnsupportedLocation, match=location):

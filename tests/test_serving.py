@@ -1,14 +1,20 @@
-"""What reports and BI tools see: cached views, stored views, tournament reports and a relational copy."""
+"""What reports and BI tools see: cached views, and a catalog database that follows every load."""
+
+import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.jobs import views
+from matchlake.jobs import serving, views
 from matchlake.plans import warehouse
 from matchlake.schemas import TABLES
 from matchlake.sources import jdbc
+from matchlake.sources.catalog import CatalogDatabase
+from matchlake.sources.inputs import TABLE_DATASETS, Inputs
 from matchlake.sources.store import Store
 from tests.awkward_data import csv_lines, staged
-from tests.support import assert_matches_sql, assert_same_rows, rows, write_data
+from tests.support import assert_matches_sql, files_in, read_records, rows, write_data
 from tests.two_matches import LOGS
 
 MATCH, SHOT = {"match_id": 1}, {"event_id": "a", "match_id": 1}
@@ -16,6 +22,21 @@ TWO_MATCHES = [{"match_id": 2}, {"match_id": 3}]
 EXPORT = staged(1, {f"{name}.csv": csv_lines(name, TWO_MATCHES * (name == "matches")) for name in TABLES})
 
 
+def statistics_of(session: SparkSession, table: str) -> dict:
+    return json.loads(session.sql(f"DESCRIBE EXTENDED {table}_parts AS JSON").first()[0])["statistics"]
+
+
+def assert_exact_statistics(spark: SparkSession, warehouse_dir: str) -> None:
+    found = {line[:2]: line[2:] for line in rows(warehouse.analyze_tables(spark, warehouse_dir))}
+    for name, dataset in TABLE_DATASETS.items():
+        stored = Inputs(spark, warehouse_dir).table(name).collect()
+        for column in TABLES[name].columns:
+            values = [row[column] for row in stored]
+            distinct = pytest.approx(len(set(values) - {None}), abs=2)
+            assert found.pop((dataset, column)) == (len(values), values.count(None), distinct)
+    assert not found
+
+
 @pytest.fixture(autouse=True)
 def no_views_afterwards(spark):
     yield
@@ -41,33 +62,63 @@ def test_cached_views_follow_every_job_that_publishes(spark, tmp_path, job, data
     assert [before, spark.table(view).count()] == sizes and spark.catalog.isCached(view)
 
 
-def test_stored_views_are_open_to_other_sessions_and_follow_a_reload(spark, sample_dir, awkward_dir, tmp_path):
+def test_a_reader_that_stays_connected_sees_a_reload_without_a_refresh(spark, sample_dir, awkward_dir, tmp_path):
+    reader = spark.newSession()
+    assert int(reader.conf.get("spark.sql.filesourceTableRelationCacheSize")) > 0
     warehouse.create_warehouse(spark, sample_dir, "served", str(tmp_path), loads=1)
     for name in views.CONTROL_COLUMNS:
-        assert_matches_sql(spark.newSession().table(f"served.{name}"), name, sample_dir)
-    assert spark.table("served.match_xg_summary").count() == 50
+        assert_matches_sql(reader.table(f"served.{name}"), name, sample_dir)
+    prepared = reader.table("served.match_xg_summary")
+    assert prepared.count() == 50 and reader.table("served.players").count() > 100
     warehouse.serve_bi_database(spark, awkward_dir, "served", str(tmp_path))
     for name in views.CONTROL_COLUMNS:
-        assert_matches_sql(spark.table(f"served.{name}"), name, awkward_dir)
+        assert_matches_sql(reader.table(f"served.{name}"), name, awkward_dir)
+    assert_matches_sql(reader.table("served.players"), "distinct_players", awkward_dir)
+    assert prepared.count() == len(read_records(awkward_dir, "match_results")) != 50
     for name in TABLES:
-        details = dict(rows(spark.newSession().sql(f"DESCRIBE EXTENDED served.{name}"), "col_name", "data_type"))
-        assert details["Statistics"].endswith(f" {spark.table(f'served.{name}').count()} rows")
-
-
-def test_a_rerun_for_one_tournament_leaves_the_others_alone(spark, tmp_path):
-    def publish(goals: int, **tournament: str) -> list[tuple]:
-        matches = [
-            {"match_id": number, "competition": name, "season": "2024", "home_score": goals, "away_score": 0}
-            for number, name in enumerate(["Cup", "League", None])
-        ]
-        data_dir = write_data(tmp_path / str(goals), match_results=matches)
-        return rows(warehouse.tournament_reports(spark, data_dir, output_dir, **tournament), "competition", "score")
-
-    output_dir = str(tmp_path / "reports")
-    publish(1)
-    assert_same_rows(publish(5, competition="Cup", season="2024"), [("Cup", 5.0), ("League", 1.0), (None, 1.0)])
-    overview = Store(spark, output_dir).current().read("tournament_overview")
-    assert_same_rows(rows(overview, "competition", "total_goals"), [("Cup", 5), ("League", 1), (None, 1)])
+        assert statistics_of(reader, f"served.{name}")["num_rows"] == reader.table(f"served.{name}").count()
+
+
+def test_a_served_warehouse_stays_current_and_analysed_as_it_grows(spark, tmp_path):
+    raw_dir, target, reader = str(tmp_path / "raw"), str(tmp_path / "a warehouse"), spark.newSession()
+    early = write_data(tmp_path / "early", **LOGS | {"event_files": LOGS["event_files"][:1]})
+    assert ("events", 14, 13) in rows(warehouse.serve_warehouse(spark, early, "growing", raw_dir, target))
+    assert reader.table("growing.match_xg_summary").count() == 1
+    warehouse.refresh_once(spark, write_data(tmp_path / "all", **LOGS), raw_dir, target)
+    assert len(Store(spark, target).current().folders("events")) == 2
+    assert reader.table("growing.match_xg_summary").count() == 2
+    assert [statistics_of(reader, f"growing.{name}")["num_rows"] for name in TABLES] == [2, 5, 22, 5, 3, 4]
+    assert not list(Path(target, "_catalog").rglob("*.parquet"))
+    assert_exact_statistics(spark, target)
+
+
+def test_retired_files_are_neither_served_nor_analysed(spark, tmp_path):
+    def numbered(name: str, ids: range) -> DataFrame:
+        files = spark.range(ids.start, ids.stop, 1, len(ids)).toDF("match_id")
+        return Inputs(spark, nothing).table(name).limit(0).unionByName(files, allowMissingColumns=True)
+
+    store, nothing = Store(spark, str(tmp_path / "warehouse")), write_data(tmp_path / "nothing")
+    with store.publish() as draft:
+        draft.replace({name: numbered(name, range(3)) for name in TABLE_DATASETS})
+    serving.serve_in_place(store, "reloaded", statistics="sizes")
+    assert statistics_of(spark, "reloaded.shots").keys() == {"size_in_bytes"}
+    for outgoing, incoming, left in [(0, range(7, 9), [1, 2, 7, 8]), (1, range(9, 10), [2, 7, 8, 9])]:
+        with views.republished(store) as draft:
+            draft.replace_by_id({"shots": numbered("shots", incoming)}, spark.sql(f"SELECT {outgoing}L AS match_id"))
+        assert draft.retired_files("shots")
+        assert sorted(rows(spark.table("reloaded.shots"), "match_id")) == [(match_id,) for match_id in left]
+    assert_exact_statistics(spark, store.root.uri)
+    kept = files_in(tmp_path / "warehouse" / "shots")
+    with views.republished(store) as draft:
+        draft.replace({"shots": numbered("shots", range(1))})
+    assert spark.table("reloaded.shots").count() == 1 and kept.keys() < files_in(tmp_path / "warehouse" / "shots").keys()
+
+
+def test_a_table_that_no_load_would_reach_is_refused(spark, empty_dir, tmp_path):
+    database = CatalogDatabase(spark, "occupied", str(tmp_path))
+    database.attach("shots", TABLES["shots"], f"{empty_dir}/shots.parquet")
+    with pytest.raises(ValueError, match="another form"):
+        database.declare(TABLES["shots"])
 
 
 def test_tables_with_foreign_keys_survive_two_refills(spark):
