@@ -43,6 +43,11 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def signed(name: str, is_added: Column) -> Column:
+    """A column as it is where ``is_added`` holds, else its negative. Unlike a product, this keeps a decimal's type."""
+    return F.when(is_added, F.col(name)).otherwise(-F.col(name)).alias(name)
+
+
 def clamp(value: Column | str, low: float, high: float) -> Column:
     """A non-null ``value`` moved into the range from ``low`` to ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

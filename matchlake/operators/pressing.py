@@ -15,7 +15,7 @@ from matchlake.functions.frames import present
 from matchlake.functions.numeric import percent, rounded_ratio, total
 from matchlake.operators.skew import skewed_join
 
-_SPOT = ["match_id", "team", "press_index"]
+SPOT = ["match_id", "team", "press_index"]
 
 
 def _indexes_before(within_events: int) -> Column:
@@ -35,23 +35,28 @@ def _with_success(pressures: DataFrame, events: DataFrame, within_events: int) -
         .distinct()
         .withColumn("success", F.lit(True))
     )
-    return pressures.join(rewarded, _SPOT, "left").fillna({"success": False})
+    return pressures.join(rewarded, SPOT, "left").fillna({"success": False})
 
 
 def pressure_success(events: DataFrame, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
     """Every pressure with a ``success`` of 1 or 0. One without a match, team or index fails."""
     pressures = events.where(is_type(PRESSURE)).withColumnRenamed("event_index", "press_index")
-    return _with_success(pressures, events, within_events).select("event_id", *_SPOT, F.col("success").cast("int"))
+    return _with_success(pressures, events, within_events).select("event_id", *SPOT, F.col("success").cast("int"))
 
 
-def team_match_pressing(events: DataFrame, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
-    """Pressures and successful pressures per match and team, from one scan and without a join."""
+def press_spots(events: DataFrame, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
+    """Each pressure, marked as ``pressed``, at its own ``press_index``, and each recovery at every one it rewards."""
     own_index = F.array(F.col("event_index").cast("bigint"))
     indexes = F.when(is_type(PRESSURE), own_index).otherwise(_indexes_before(within_events))
+    relevant = events.where(is_type(PRESSURE) | _is_usable_recovery())
+    return relevant.select("*", is_type(PRESSURE).alias("pressed"), F.explode(indexes).alias("press_index"))
+
+
+def team_match_pressing(events: DataFrame, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
+    """Pressures and successful pressures per match and team, from one scan and without a join."""
     spots = (
-        events.where(is_type(PRESSURE) | _is_usable_recovery())
-        .select("match_id", "team", is_type(PRESSURE).alias("pressed"), F.explode(indexes).alias("press_index"))
-        .groupBy(*_SPOT)
+        press_spots(events, within_events)
+        .groupBy(*SPOT)
         .agg(F.count_if("pressed").alias("pressures"), F.bool_or(~F.col("pressed")).alias("rewarded"))
     )
     return (
@@ -106,7 +111,7 @@ def _timed_pressures(events: DataFrame, within_millis: int) -> DataFrame:
     pressures = moments.where(is_type(PRESSURE)).select(*instant, index.alias("press_index"), "event_id")
     answered = skewed_join(pressures, instants.select(*instant, last_recovery.alias("answer")), instant, "event_id")
     timed = (F.col("answer") > F.col("press_index")).eqNullSafe(True)
-    return answered.groupBy(*_SPOT, timed.alias("timed")).agg(F.count("*").alias("pressures"))
+    return answered.groupBy(*SPOT, timed.alias("timed")).agg(F.count("*").alias("pressures"))
 
 
 def timed_pressing_success(

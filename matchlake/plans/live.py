@@ -48,7 +48,7 @@ def stream_pressure_success(spark: SparkSession, data_dir: str, state_dir: str |
     """Live pressures and their successes per match and team, in whatever order the messages come."""
     store = _store(spark, state_dir)
     catch_up(first_reports.follow_pressing(Inputs(spark, data_dir).live_stream, store))
-    return first_reports.pressing(store.current())
+    return first_reports.PRESSING.read(store.current())
 
 
 def stream_team_momentum(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchlake.operators.seasons import of_matches, of_tournament
 from matchlake.schemas import DELIVERY_LOG, LIVE_MESSAGES, STAGED_LINES, TABLES
@@ -29,6 +30,12 @@ BATCH_BYTES_SETTING = "spark.matchlake.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Parquet files as a stream of bounded micro-batches."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 class Inputs:
     """Reads a data folder with declared schemas.
 
@@ -53,10 +60,8 @@ class Inputs:
         return self._spark.read.schema(schema).parquet(self._path(dataset))
 
     def _stream(self, dataset: str, schema: str) -> DataFrame:
-        batch_bytes = self._spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-        reader = self._spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         # The file source takes a folder or a pattern; as a pattern, the dataset may also be a single file.
-        return reader.parquet(self._path(f"{{{dataset}}}"))
+        return stream_parquet(self._spark, self._path(f"{{{dataset}}}"), schema)
 
     @cached_property
     def published(self) -> Version:

@@ -1,8 +1,8 @@
 """Live tables that follow corrections.
 
-An event's highest revision wins however late it comes, so no watermark can bound what must be remembered.
-The known revisions are therefore kept in a stored table rather than in executor state, beside a ``history``
-table. Both are sorted by event, so a small micro-batch reads little of them, and it writes only its own rows.
+An event's highest revision wins however late it comes. Spark's state store remembers the revisions of each event, and
+the rows of the stored history enter it as revisions lower than any. A micro-batch looks up only its own events there,
+and writes only what they change.
 """
 
 from collections.abc import Sequence
@@ -14,17 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlake.functions import football
 from matchlake.functions.football import PASS, SHOT, is_type
 from matchlake.functions.frames import present, union_all
-from matchlake.functions.numeric import or_zero
+from matchlake.functions.numeric import or_zero, signed
 from matchlake.operators import flatten
 from matchlake.operators.passing import completion_rate, pass_conditions
-from matchlake.runtime import held
-from matchlake.schemas import EVENTS, PLAYER
+from matchlake.schemas import PLAYER
 from matchlake.sources.live_tables import LiveTable, latest_by, summed_by
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import follow, stored_rows_of
+from matchlake.streaming.keyed_state import replayed, with_memory
+from matchlake.streaming.runner import follow
 
 HISTORY = "history"
-REVISIONS = LiveTable("revisions", latest_by(["event_id"], "revision"), sorted_by="event_id")
+ORIGINALS = "originals"
+REVISIONS = LiveTable("revisions", latest_by(["event_id"], "version"))
 MIN_ROWS_TO_FOLD = 100_000
 
 _SIDE = ["match_id", "team"]
@@ -37,7 +38,7 @@ def _with_revisions(history: DataFrame, revised: DataFrame) -> DataFrame:
 
 
 def _store_history(draft: Draft, rows: DataFrame) -> None:
-    draft.replace({HISTORY: rows.orderBy("event_id")})
+    draft.replace({HISTORY: rows})
     draft.notes.update(history_rows=draft.read(HISTORY).count(), revised_rows=0)
 
 
@@ -52,54 +53,42 @@ def follow_events(messages: DataFrame, events: DataFrame, store: Store, every: s
             _store_history(draft, events.withColumns({"revision": F.lit(None).cast("int"), "change": F.lit("kept")}))
     outcome = F.when(is_type(SHOT), F.col("shot_detail.outcome")).when(is_type(PASS), F.col("pass_detail.outcome"))
     rows = messages.withColumns({**flatten.split_location("coords"), "outcome": outcome})
+    revisions = rows.select("event_id", F.struct("revision", *events.drop("event_id").columns).alias("row"))
+    # A stored event is remembered without its row, which a revision replaces in full.
+    originals = replayed(events.select("event_id"), store, ORIGINALS)
+    known = with_memory(union_all([revisions, originals]), ["event_id"], F.col("row"))
+    change = F.when(F.exists("after", F.isnull), "updated").otherwise("inserted").alias("change")
+    winners = known.select("event_id", F.array_max("after").alias("row"), change).where(present("row"))
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        with held(REVISIONS.merge(batch)) as latest:
-            history = draft.read(HISTORY).select("event_id", F.col("revision").alias("folded"), "change")
-            compared = latest.join(stored_rows_of(latest, "event_id", history), "event_id", "left")
-            newer = compared.where(F.col("folded").isNull() | (F.col("revision") > F.col("folded"))).drop("folded")
-            change = F.when(F.col("change") != "inserted", "updated").otherwise("inserted")
-            draft.notes["revised_rows"] += REVISIONS.add(draft, newer.withColumn("change", change)).count()
+        draft.notes["revised_rows"] += REVISIONS.add(draft, batch.withColumn("version", F.lit(draft.number))).count()
         if draft.notes["revised_rows"] > max(MIN_ROWS_TO_FOLD, draft.notes["history_rows"] / 10):
             _store_history(draft, current_events(draft))
             draft.replace({REVISIONS.name: draft.read(REVISIONS.name).limit(0)})
 
-    return follow(rows.select(*EVENTS.columns, "revision"), store, upsert, every)
+    return follow(winners.select("event_id", "row.*", "change"), store, upsert, every, has_state=True)
 
 
 def current_events(version: Version) -> DataFrame:
     """The stored events table, with each row's ``revision`` and its ``change``: inserted, updated or kept."""
     history = version.read(HISTORY)
-    return _with_revisions(history, REVISIONS.read(version)) if REVISIONS.name in version else history
-
-
-def _net_change(updates: DataFrame, earlier: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each updated event: what it contributes now, and the negative of what it contributed before."""
-    if not earlier:
-        return updates.drop("event_id", "revision")
-    known = stored_rows_of(updates, "event_id", union_all(earlier)).withColumn("known", F.lit(True))
-    figures = updates.drop("event_id", "revision", *keys).columns
-    # History has no revision, and a null sorts below every number.
-    rank = F.struct("revision")
-    added = F.max_by(F.struct(*keys, *figures), rank)
-    withdrawn = F.max_by(
-        F.struct(*keys, *((-F.col(name)).alias(name) for name in figures)), F.when(F.col("known"), rank)
-    )
-    moves = union_all([updates, known]).groupBy("event_id").agg(F.array(added, withdrawn).alias("moves"))
-    return moves.select(F.inline(F.array_compact("moves")))
+    return _with_revisions(history, REVISIONS.read(version).drop("version")) if REVISIONS.name in version else history
 
 
 def _follow_totals(
     contributions: DataFrame, totals: LiveTable, keys: Sequence[str], store: Store, every: str | None
 ) -> StreamingQuery:
-    """Keep the sums by ``keys`` of each event's latest contribution."""
+    """Keep the sums by ``keys`` of each event's latest contribution: add the new one, and take back the one before."""
+    figures = contributions.drop("event_id", "revision", *keys).columns
+    # History has no revision, and a null sorts below every number.
+    known = with_memory(contributions, ["event_id"], F.struct("revision", *keys, *figures))
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        earlier = [draft.read(name) for name in (HISTORY, REVISIONS.name) if name in draft]
-        updates = REVISIONS.add(draft, REVISIONS.merge(batch))
-        totals.add(draft, totals.merge(_net_change(updates, earlier, keys)))
+    def move(revisions: str, sign: int) -> Column:
+        return F.array_max(revisions).withField("sign", F.lit(sign))
 
-    return follow(contributions, store, apply, every)
+    moves = known.select(F.inline(F.array_compact(F.array(move("after", 1), move("before", -1)))))
+    changes = moves.select(*keys, *(signed(figure, F.col("sign") > 0) for figure in figures))
+    return follow(changes, store, lambda batch, draft: totals.add(draft, totals.merge(batch)), every, has_state=True)
 
 
 def _indicators(applies: Column, conditions: dict[str, Column]) -> list[Column]:
@@ -126,10 +115,7 @@ def scoreboard(version: Version) -> DataFrame:
 
 def follow_passing(messages: DataFrame, passes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each player's passing counts: those of ``passes``, as amended and extended by live messages."""
-    if HISTORY not in store.current():
-        with store.publish() as draft:
-            _store_history(draft, passes.select("event_id", *PLAYER, *_indicators(F.lit(True), pass_conditions())))
-            PASSING.add(draft, PASSING.merge(draft.read(HISTORY).drop("event_id")))
+    stored = replayed(passes.select("event_id", *PLAYER, *_indicators(F.lit(True), pass_conditions())), store, ORIGINALS)
     as_passes = messages.withColumns(
         {
             "pass_length": F.col("pass_detail.yards"),
@@ -139,7 +125,8 @@ def follow_passing(messages: DataFrame, passes: DataFrame, store: Store, every:
         }
     )
     counts = _indicators(is_type(PASS) & present("pass_detail"), pass_conditions())
-    return _follow_totals(as_passes.select("event_id", "revision", *PLAYER, *counts), PASSING, PLAYER, store, every)
+    contributions = union_all([as_passes.select("event_id", "revision", *PLAYER, *counts), stored])
+    return _follow_totals(contributions, PASSING, PLAYER, store, every)
 
 
 def passing_stats(version: Version) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.functions.football import BALL_RECOVERY, PASS, PRESSURE, SHOT, is_type
+from matchlake.functions.football import PASS, PRESSURE, SHOT, is_type
 from matchlake.functions.frames import present
 from matchlake.functions.numeric import total
-from matchlake.operators.pressing import team_match_pressing
+from matchlake.operators.pressing import SPOT, press_spots
 from matchlake.runtime import checkpointed
 from matchlake.sources.live_tables import LiveTable, latest_by, summed_by
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.runner import follow, stored_rows_of
+from matchlake.streaming.keyed_state import with_memory
+from matchlake.streaming.runner import follow
 
 # A message is on time if it is sent within this long of the event.
 MAX_DELAY = timedelta(minutes=10)
@@ -21,8 +22,7 @@ MAX_DELAY = timedelta(minutes=10)
 _SIDE = ["match_id", "team"]
 
 REPORTS = LiveTable("reports", sorted_by="occurred_at")
-PRESS_EVENTS = LiveTable("press_events", lambda rows: rows.distinct(), sorted_by="match_id")
-PRESSING = LiveTable("pressing", latest_by(_SIDE, "version"))
+PRESSING = LiveTable("pressing", summed_by(_SIDE))
 WINDOWS = LiveTable("windows", summed_by([*_SIDE, "window_start"]))
 SET_ASIDE = LiveTable("messages", latest_by(["event_id"], "revision"))
 
@@ -62,24 +62,25 @@ def record_unseen(reports: DataFrame, draft: Draft) -> DataFrame:
 def follow_pressing(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep pressures and successes per match and team.
 
-    A recovery may come before its pressure or hours after it, so both are stored, and every match that a
-    batch touches is counted again by the batch rule.
+    A recovery may come before its pressure or hours after it. So the state store remembers, for each spot in a match's
+    sequence, the ids of its pressures and a null if a recovery rewards it. A batch adds what it changes in its spots.
     """
-    relevant = _first_reports(messages).where(is_type(PRESSURE, BALL_RECOVERY))
-
-    def recount(batch: DataFrame, draft: Draft) -> None:
-        is_first_batch = PRESS_EVENTS.name not in draft
-        events = PRESS_EVENTS.add(draft, PRESS_EVENTS.merge(batch))
-        if not is_first_batch:
-            events = PRESS_EVENTS.merge(stored_rows_of(events, "match_id", draft.read(PRESS_EVENTS.name)))
-        PRESSING.add(draft, team_match_pressing(events).withColumn("version", F.lit(draft.number)))
-
-    return follow(relevant.select("event_id", *_SIDE, "event_index", "event_type"), store, recount, every)
-
-
-def pressing(version: Version) -> DataFrame:
-    """The stored pressing counts."""
-    return PRESSING.read(version).drop("version")
+    # Pressures without a spot can never succeed, and are remembered one by one instead of in a single large group.
+    spots = press_spots(_first_reports(messages)).withColumn("loner", F.when(~present(*SPOT), F.col("event_id")))
+    known = with_memory(spots, [*SPOT, "loner"], F.when(F.col("pressed"), F.col("event_id")))
+
+    def pressures(facts: str) -> Column:
+        return F.size(F.array_compact(facts)).cast("bigint")
+
+    def successes(facts: str) -> Column:
+        return F.when(F.exists(facts, F.isnull), pressures(facts)).otherwise(0)
+
+    gains = known.select(
+        *_SIDE,
+        (pressures("after") - pressures("before")).alias("pressures"),
+        (successes("after") - successes("before")).alias("successful_pressures"),
+    )
+    return follow(gains, store, lambda batch, draft: PRESSING.add(draft, PRESSING.merge(batch)), every, has_state=True)
 
 
 def follow_momentum(

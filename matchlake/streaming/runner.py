@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions.frames import join_groups
-from matchlake.runtime import required_settings
+from matchlake.runtime import default_settings, required_settings
 from matchlake.sources.store import Draft, Store
 
 MAX_FILTER_KEYS = 200
@@ -15,6 +15,15 @@ MAX_FILTER_KEYS = 200
 _LAST_BATCH = "last_batch"
 _KEY_FILTERS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_FILTER_KEYS)}
 
+# RocksDB keeps state on the executors' disks, in bounded memory, and checkpoints only what a batch has changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stored_rows_of(batch: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     """The ``stored`` rows that share their ``key`` with a row of the batch, null included.
@@ -35,28 +44,31 @@ def follow(
     apply_batch: Callable[[DataFrame, Draft], None],
     every: str | None = None,
     settings: dict[str, str] | None = None,
+    has_state: bool = False,
 ) -> StreamingQuery:
     """Publish one version of ``store`` per micro-batch.
 
     The query stops when it has caught up, unless ``every`` names an interval at which to keep polling. Each
-    version records its batch, so a batch that Spark repeats after a crash is not applied again. All that
-    a job remembers is in its stored tables, so no watermark drops a message and no executor holds state.
+    version records its batch, so a batch that Spark repeats after a crash is not applied again. If the stream
+    ``has_state``, ``apply_batch`` must read all of its batch, because reading is what advances the state.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.current().notes.get(_LAST_BATCH, -1):
-            return
-        with Store(batch.sparkSession, store.root.uri).publish() as draft:
-            apply_batch(batch, draft)
-            draft.notes[_LAST_BATCH] = batch_id
+        if batch_id > store.current().notes.get(_LAST_BATCH, -1):
+            with Store(batch.sparkSession, store.root.uri).publish() as draft:
+                apply_batch(batch, draft)
+                draft.notes[_LAST_BATCH] = batch_id
+        elif has_state:
+            batch.write.format("noop").mode("append").save()
 
     writer = (
         stream.writeStream.foreachBatch(publish)
+        .outputMode("update")
         .option("checkpointLocation", store.root.path("_progress"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     # The query takes a copy of the session's settings when it starts.
-    with required_settings(store.spark, _KEY_FILTERS | (settings or {})):
+    with default_settings(store.spark, _STATE_ON_DISK), required_settings(store.spark, _KEY_FILTERS | (settings or {})):
         return writer.start()
 
 

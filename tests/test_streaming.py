@@ -4,6 +4,8 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.plans import feeds, live
 from matchlake.sources.feeds import EVENT_FEED, unusable_deliveries
@@ -18,6 +20,7 @@ from tests.support import (
     crash_after_publishing,
     crash_before_publishing,
     deliveries,
+    frame,
     physical_plan,
     rows,
     settings,
@@ -184,24 +187,72 @@ def test_folded_revisions_still_beat_stale_ones_and_a_filter_reaches_the_history
     assert "EqualTo(match_id,1)" in plan and "FullOuter" not in plan
 
 
-def test_a_small_batch_reads_a_small_part_of_the_stored_state(spark, tmp_path, monkeypatch):
-    batch = [message(str(number), 0) for number in range(100, 112)]
-    data = Inputs(spark, write_data(tmp_path / "data", live_events=batch))
-    ids = spark.range(400_000).selectExpr("string(id) AS event_id")
-    look_up, scanned = corrections.stored_rows_of, []
-
-    def measured(*arguments):
-        found = look_up(*arguments)
-        assert len(found.collect()) == 12
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        scanned.append(scan.metrics().apply("numOutputRows").value())
-        return found
-
-    monkeypatch.setattr(corrections, "stored_rows_of", measured)
-    store, history = Store(spark, str(tmp_path / "state")), data.passes.unionByName(ids, allowMissingColumns=True)
-    corrections.follow_passing(data.live_stream, history, store).awaitTermination()
-    assert rows(corrections.passing_stats(store.current()), "total_passes") == [(400_000 - 12,)]
-    assert len(scanned) == 1 and scanned[0] <= 40_000
+def random_messages(spark, template: DataFrame, numbers: range, revision: int) -> DataFrame:
+    """Shots, passes, pressures and recoveries in turn, with ids that are scattered like UUIDs."""
+    messages = spark.range(numbers.start, numbers.stop, 1, 1).selectExpr(
+        "md5(string(id)) AS event_id",
+        f"if(id % 4 < 2, {revision}, 0) AS revision",
+        "id div 8 AS match_id",
+        "'Alba' AS team",
+        "int(id % 8) AS event_index",
+        "array('Shot', 'Pass', 'Pressure', 'Ball Recovery')[id % 4] AS event_type",
+    )
+    details = {name: F.from_json(F.lit("{}"), template.schema[name].dataType) for name in ("shot_detail", "pass_detail")}
+    return template.unionByName(messages.withColumns(details), allowMissingColumns=True)
+
+
+# How to start each job, and the total that it must have reached after so many different messages.
+KEYED_JOBS = {
+    "events": (
+        lambda data, store: corrections.follow_events(data.live_stream, data.events, store),
+        lambda version: corrections.current_events(version).select(F.count("*")),
+    ),
+    "scoreboard": (
+        lambda data, store: corrections.follow_scoreboard(data.live_stream, store),
+        lambda version: corrections.scoreboard(version).select(4 * F.sum("shot_count")),
+    ),
+    "passing": (
+        lambda data, store: corrections.follow_passing(data.live_stream, data.passes, store),
+        lambda version: corrections.passing_stats(version).select(4 * F.sum("total_passes")),
+    ),
+    "pressing": (
+        lambda data, store: first_reports.follow_pressing(data.live_stream, store),
+        lambda version: first_reports.PRESSING.read(version).select(4 * F.sum("successful_pressures")),
+    ),
+}
+
+
+@pytest.mark.parametrize("job", KEYED_JOBS)
+def test_a_batch_of_5000_keys_reads_no_more_against_ten_times_the_history(spark, tmp_path, job):
+    (start, messages_counted), template, lookups = KEYED_JOBS[job], frame(spark, "live_events", []), []
+    for history in (4_000, 40_000):
+        data_dir, state_dir = write_data(tmp_path / f"data{history}"), tmp_path / f"state{history}"
+        data, store = Inputs(spark, data_dir), Store(spark, str(state_dir))
+        for revision, numbers in enumerate([range(history), range(history - 2_000, history + 3_000)]):
+            stored = {file: file.read_bytes() for file in state_dir.rglob("*.parquet")}
+            # This damage is made up for the test: a batch must not open what earlier ones have stored.
+            for file in stored:
+                file.write_text("not Parquet")
+            random_messages(spark, template, numbers, revision).write.parquet(f"{data_dir}/live_events.parquet", "append")
+            query = start(data, store)
+            query.awaitTermination()
+            for file, content in stored.items():
+                file.write_bytes(content)
+        assert rows(messages_counted(store.current())) == [(history + 3_000,)]
+        assert query.lastProgress.numInputRows <= 5_000
+        lookups.append(query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"])
+    assert 0 < lookups[1] == lookups[0] <= 10_000
+
+
+def test_history_that_is_replayed_after_its_corrections_still_loses_to_them(spark, tmp_path):
+    data_dir = write_data(tmp_path, live_events=[message(name, 0, revision=1, team="Borea") for name in "ab"])
+    for name in "abc":
+        add_part(data_dir, "match_events", [{"event_id": name, "team": "Alba"}])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        events = live.stream_upsert_events(spark, data_dir, str(tmp_path / "state"))
+    expected = [("a", "updated", "Borea"), ("b", "updated", "Borea"), ("c", "kept", "Alba")]
+    assert sorted(rows(events, "event_id", "change", "team")) == expected
+    assert Store(spark, str(tmp_path / "state")).current().notes["last_batch"] >= 2
 
 
 def test_a_correction_can_turn_a_pass_into_something_else(feed):
