@@ -14,13 +14,16 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether every cell that opens with a quote also closes with one. Quotes inside other cells are plain text."""
+    return ~line.contains('"') | F.concat(line, F.lit(",")).rlike(rf"\A(?:(?:{_CELL}),)++\z")
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a record, unquoted and untrimmed; null if its quoting is broken."""
-    terminated = F.concat(record, F.lit(","))
-    quoted_cells = F.regexp_extract_all(terminated, F.lit(f"({_CELL}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_CELL}),)++\z"), F.transform(quoted_cells, _unquote)
-    )
+    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+    unquoted = F.transform(quoted_cells, _unquote)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(is_whole_record(record), unquoted)
 
 
 def join_cells(cells: list[Column]) -> Column:

@@ -1,4 +1,8 @@
-"""CSV exports of the warehouse tables."""
+"""CSV exports of the warehouse tables.
+
+Tasks can share a file only if each of its lines is a record. That is tested first, by a scan of the lines that is itself
+split across tasks. Only a file in which a line leaves a quote open goes to the reader that takes a file as a whole.
+"""
 
 from collections.abc import Mapping
 
@@ -6,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from matchlake.functions.csv_text import join_cells
+from matchlake.functions.csv_text import is_whole_record, join_cells
 from matchlake.functions.frames import union_all
+from matchlake.runtime import in_parallel
 from matchlake.schemas import DECIMAL, TABLES, Table
 
 # Standard quoting, under which commas, quotes, outer spaces and line breaks survive a round trip.
@@ -19,9 +24,12 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Whether cells may hold line breaks. Only if they cannot can several tasks share one file.
+# Whether cells hold line breaks: "true" or "false" to spare the files the test.
 LINE_BREAKS_SETTING = "spark.matchlake.csvLineBreaks"
 
+# If more files than this have line breaks, there are enough files to keep a cluster busy without splitting any.
+MAX_NAMED_FILES = 1000
+
 _UNPARSED = "_unparsed"
 
 
@@ -37,18 +45,39 @@ def for_export(rows: DataFrame) -> DataFrame:
     return rows.select([spelled(name, kind).alias(name) for name, kind in rows.dtypes])
 
 
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """A line of only white space counts too, because the reader of lines would drop it without a word."""
+    line = F.col("value")
+    unsafe = spark.read.text(path).where(~is_whole_record(line) | line.rlike(r"\A[\x00-\x20]+\z"))
+    return [file for (file,) in unsafe.select("_metadata.file_path").distinct().take(MAX_NAMED_FILES + 1)]
+
+
+def _records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The cells of a file or folder as text, each file through the reader that suits it."""
+    as_text = StructType([StructField(name, StringType()) for name in [*header, _UNPARSED]])
+
+    def read(as_wholes: bool) -> DataFrame:
+        options = CSV_OPTIONS | {"multiLine": as_wholes, "columnNameOfCorruptRecord": _UNPARSED, "columnPruning": False}
+        return spark.read.options(**options).csv(path, as_text)
+
+    if declared := spark.conf.get(LINE_BREAKS_SETTING, None):
+        return read(as_wholes=declared.lower() != "false")
+    files = _files_with_line_breaks(spark, path)
+    if not 0 < len(files) <= MAX_NAMED_FILES:
+        return read(as_wholes=bool(files))
+    is_named = F.col("_metadata.file_path").isin(files)
+    return read(as_wholes=False).where(~is_named).union(read(as_wholes=True).where(is_named))
+
+
 def _file_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The header and records of one CSV file or folder, with cells picked by name into the table's order."""
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     missing = [column for column in table.columns if column not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
-    as_text = StructType([StructField(name, StringType()) for name in [*header, _UNPARSED]])
-    options = CSV_OPTIONS | {"multiLine": spark.conf.get(LINE_BREAKS_SETTING, "true")}
-    reader = spark.read.options(**options, columnNameOfCorruptRecord=_UNPARSED, columnPruning="false")
     # A record that does not fit the header is passed on without cells, and so fits no table either.
     cells = [F.col(column) for column in table.columns]
-    records = reader.csv(path, as_text).select(
+    records = _records(spark, path, header).select(
         (F.monotonically_increasing_id() + 2).alias("line_no"),
         F.coalesce(_UNPARSED, join_cells(cells)).alias("csv_text"),
         F.when(F.col(_UNPARSED).isNull(), F.array(*(F.coalesce(cell, F.lit("")) for cell in cells))).alias("cells"),
@@ -59,7 +88,8 @@ def _file_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def stage_export(spark: SparkSession, paths: Mapping[str, str], batch_id: int) -> DataFrame:
     """Read an export, given as a CSV file or folder per table name, as staged lines with their ``cells``."""
     batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-    return union_all(
-        _file_lines(spark, path, TABLES[name]).select(batch, F.lit(f"{name}.csv").alias("file_name"), "*")
-        for name, path in paths.items()
-    )
+
+    def staged(name: str) -> DataFrame:
+        return _file_lines(spark, paths[name], TABLES[name]).select(batch, F.lit(f"{name}.csv").alias("file_name"), "*")
+
+    return union_all(in_parallel(spark, staged, paths))
