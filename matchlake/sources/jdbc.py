@@ -1,9 +1,12 @@
 """A relational database for BI tools, reached over JDBC."""
 
 import logging
-from collections.abc import Mapping
-from contextlib import closing
+import uuid
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from math import ceil
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,46 @@ SETTINGS_PREFIX = "spark.matchlake.jdbc."
 class IncompleteCopy(RuntimeError):
     """A table in the database does not have as many rows as its source."""
 
+    def __init__(self, table: str, copied: int, expected: int):
+        super().__init__(f"{table} had {copied} rows in the database and {expected} in its source.")
+
+
+class _Session:
+    """Statements on one open connection."""
+
+    def __init__(self, connection):
+        self._statement = connection.createStatement()
+
+    def update(self, sql: str) -> None:
+        self._statement.executeUpdate(sql)
+
+    def number(self, sql: str) -> int:
+        with closing(self._statement.executeQuery(sql)) as answer:
+            return answer.getLong(1) if answer.next() else 0
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        return self.number(f"SELECT COUNT(*) FROM {table} WHERE {condition}")
+
+
+def _ranges(session: _Session, table: str, within: str, keys: Sequence[str], rows_per_range: int) -> list[str]:
+    """Conditions of which each row that is ``within`` meets exactly one, whatever the cuts turn out to be."""
+    if not keys or session.count(table, within) <= rows_per_range:
+        return [within]
+    key, *finer = keys
+    known = f"{within} AND {key} IS NOT NULL"
+    in_order = f"SELECT {key} FROM {table} WHERE {known} ORDER BY {key}"
+    offsets = range(0, session.count(table, known), rows_per_range)
+    cuts = Counter(session.number(f"{in_order} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY") for offset in offsets)
+    ranges, rest = _ranges(session, table, f"{within} AND {key} IS NULL", finer, rows_per_range), known
+    for place, cut in enumerate(sorted(cuts)):
+        if cuts[cut] > 1:
+            ranges += _ranges(session, table, f"{within} AND {key} = {cut}", finer, rows_per_range)
+        elif place == 0:
+            continue
+        ranges.append(f"{rest} AND {key} < {cut}")
+        rest = f"{within} AND {key} {'>' if cuts[cut] > 1 else '>='} {cut}"
+    return [*ranges, rest]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -32,53 +75,82 @@ class Database:
         """The result of SQL that the database runs itself."""
         return self.spark.read.format("jdbc").options(**self.options, query=sql).load()
 
-    def read(self, table: str, split_on: str, low: int, high: int) -> DataFrame:
-        """All rows of a table, fetched in parallel. The bounds only say how to split the work."""
-        split = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
-        tuning = {"numPartitions": self.connections, "fetchsize": self.page_size}
-        return self.spark.read.format("jdbc").options(**{**tuning, **self.options}, **split, dbtable=table).load()
+    def read(self, table: str, split_on: Sequence[str]) -> DataFrame:
+        """All rows of a table, fetched in parallel ranges of about equal size.
+
+        The ranges are cut at quantiles of the first of the integer columns ``split_on``, so ids may cluster in any way.
+        The rows of a value that fills more than a range, or of null, are cut by the next column. The database finds
+        each cut with one sorted query, which is quick if it has an index on those columns.
+        """
+        with self._transaction() as session:
+            rows_per_range = ceil(session.count(table) / self.connections)
+            ranges = _ranges(session, table, "1 = 1", list(map(self._quoted, split_on)), rows_per_range)
+        options = {"fetchsize": str(self.page_size), **self.options}
+        return self.spark.read.jdbc(options.pop("url"), table, predicates=ranges, properties=options)
 
     def refill(self, tables: Mapping[str, DataFrame], attempts: int = 2) -> None:
-        """Empty the tables, creating those that are absent, and fill them in the given order: parents first.
+        """Replace the rows of all the tables or of none. They are given parents first, and created if absent.
 
-        Rows are deleted, children first, so a table keeps its keys, indexes and grants. JDBC cannot take back the
-        insert of a task that Spark ran twice. So each table's rows are counted, and one that is off is filled again.
+        Tasks fill a staging table for each, and one transaction then deletes the old rows, children first, and moves
+        the new ones in. So the tables keep their keys, indexes and grants, and no reader finds them empty.
         """
-        for name, rows in tables.items():
-            self._append(name, rows.limit(0))
-        self._empty(*reversed(tables))
-        for name, rows in tables.items():
-            expected = rows.count()
-            for _ in range(attempts):
-                self._append(name, rows)
-                copied = self.query(f"SELECT COUNT(*) AS row_count FROM {name}").first()[0]
-                if copied == expected:
-                    break
-                self._empty(name)
-            else:
-                raise IncompleteCopy(f"{name} had {copied} rows in the database and {expected} in its source.")
-            logger.info("Copied %d rows into %s", copied, name)
+        with ExitStack() as cleanup:
+            staged = {}
+            for name, rows in tables.items():
+                staging = f"{name}_{uuid.uuid4().hex[:12]}"
+                self._append(name, rows.limit(0))
+                self._write(staging, rows.limit(0), "errorifexists")
+                cleanup.callback(self.execute, f"DROP TABLE {staging}")
+                staged[name] = staging, self._fill(staging, rows, attempts)
+            with self._transaction() as session:
+                for name in reversed(tables):
+                    session.update(f"DELETE FROM {name}")
+                for name, (staging, expected) in staged.items():
+                    columns = ", ".join(map(self._quoted, tables[name].columns))
+                    session.update(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
+                    if (copied := session.count(name)) != expected:
+                        raise IncompleteCopy(name, copied, expected)
+        logger.info("Refilled the database: %s", {name: count for name, (_, count) in staged.items()})
 
     def execute(self, *statements: str) -> None:
         """Run statements that return no rows, in one transaction."""
+        with self._transaction() as session:
+            for statement in statements:
+                session.update(statement)
+
+    def _fill(self, table: str, rows: DataFrame, attempts: int) -> int:
+        """JDBC cannot take back the insert of a task that Spark ran twice, so a table that is off is filled again."""
+        expected = rows.count()
+        for _ in range(attempts):
+            self._append(table, rows)
+            with self._transaction() as session:
+                if (copied := session.count(table)) == expected:
+                    return expected
+                session.update(f"DELETE FROM {table}")
+        raise IncompleteCopy(table, copied, expected)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[_Session]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll({key: str(value) for key, value in self.options.items() if key != "url"})
         with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
+                yield _Session(connection)
                 connection.commit()
             finally:
                 connection.rollback()
 
-    def _empty(self, *tables: str) -> None:
-        self.execute(*(f"DELETE FROM {table}" for table in tables))
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
 
     def _append(self, table: str, rows: DataFrame) -> None:
+        self._write(table, rows, "append")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         tuning = {"numPartitions": self.connections, "batchsize": self.page_size}
-        rows.write.format("jdbc").options(**{**tuning, **self.options}, dbtable=table).mode("append").save()
+        rows.write.format("jdbc").options(**{**tuning, **self.options}, dbtable=table).mode(mode).save()
 
 
 def configured_options(spark: SparkSession) -> dict[str, str]:

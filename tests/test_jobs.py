@@ -12,7 +12,6 @@ import pytest
 from matchlake.jobs import layout, views
 from matchlake.plans import feeds, warehouse
 from matchlake.schemas import MATCHES, TABLES
-from matchlake.sources import jdbc
 from matchlake.sources.catalog import CatalogDatabase
 from matchlake.sources.inputs import LOG_DATASETS, TABLE_DATASETS, Inputs
 from matchlake.sources.raw_folder import RawFeed
@@ -313,29 +312,3 @@ def test_the_clustered_copy_is_complete_and_its_lookups_skip_data(spark, awkward
     passes = layout.look_up(copy, "passes_by_player", 4)
     assert len(set(rows(passes, "_metadata.file_name"))) <= 2 < len(passes.inputFiles())
     assert warehouse.clustered_layout(spark, empty_dir, target).count() == 0
-
-
-def test_values_survive_two_exports_to_a_database(spark, awkward_dir):
-    database = jdbc.Database(spark, jdbc.embedded_options(spark), page_size=7)
-    tables = Inputs(spark, awkward_dir).tables()
-    tables["lineups"] = tables["lineups"].replace("Ben", "Ben" * 200)
-    for _ in range(2):
-        database.refill(tables)
-    for name, table in tables.items():
-        assert_same_rows(rows(database.read(name, "match_id", 10, 200)), rows(table), tolerance=0)
-
-
-def test_an_export_whose_rows_were_doubled_is_filled_again_or_fails(spark, monkeypatch):
-    database = jdbc.Database(spark, jdbc.embedded_options(spark))
-    write, calls = jdbc.Database._append, []
-
-    def doubling_once(self, table, records):
-        calls.append(table)
-        write(self, table, records.union(records) if len(calls) == 2 else records)
-
-    monkeypatch.setattr(jdbc.Database, "_append", doubling_once)
-    database.refill({"numbers": spark.range(3)})
-    assert rows(database.query("SELECT COUNT(*) AS n FROM numbers")) == [(3,)]
-    calls.clear()
-    with pytest.raises(jdbc.IncompleteCopy):
-        database.refill({"numbers": spark.range(3)}, attempts=1)

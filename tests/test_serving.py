@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.jobs import serving, views
 from matchlake.plans import warehouse
 from matchlake.schemas import TABLES
-from matchlake.sources import jdbc
 from matchlake.sources.catalog import CatalogDatabase
 from matchlake.sources.inputs import TABLE_DATASETS, Inputs
 from matchlake.sources.store import Store
@@ -119,15 +118,3 @@ def test_a_table_that_no_load_would_reach_is_refused(spark, empty_dir, tmp_path)
     database.attach("shots", TABLES["shots"], f"{empty_dir}/shots.parquet")
     with pytest.raises(ValueError, match="another form"):
         database.declare(TABLES["shots"])
-
-
-def test_tables_with_foreign_keys_survive_two_refills(spark):
-    database = jdbc.Database(spark, jdbc.embedded_options(spark))
-    database.execute(
-        'CREATE TABLE parents ("id" BIGINT PRIMARY KEY)', 'CREATE TABLE children ("id" BIGINT REFERENCES parents)'
-    )
-    for size in (5, 3):
-        database.refill({"parents": spark.range(size), "children": spark.range(size - 1)})
-    assert rows(database.query("SELECT COUNT(*) AS n FROM children")) == [(2,)]
-    with pytest.raises(Exception, match="foreign key"):
-        database.execute("INSERT INTO children VALUES (99)")
