@@ -20,9 +20,9 @@ def small_tasks(spark):
         yield
 
 
-def write_csv(path: Path, records: list[list[str]]) -> Path:
+def write_csv(path: Path, records: list[list[str]], line_end: str = "\n") -> Path:
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([PLAYERS.columns, *records])
+        csv.writer(file, lineterminator=line_end).writerows([PLAYERS.columns, *records])
     return path
 
 
@@ -41,7 +41,7 @@ def test_a_file_is_split_unless_even_one_cell_has_a_line_break(spark, tmp_path,
 @pytest.mark.parametrize("named_files", [1000, 0])
 def test_each_file_of_a_folder_gets_the_reader_that_suits_it(spark, tmp_path, monkeypatch, named_files):
     monkeypatch.setattr("matchlake.sources.csv_files.MAX_NAMED_FILES", named_files)
-    write_csv(tmp_path / "plain.csv", PLAIN)
+    write_csv(tmp_path / "plain.csv", PLAIN, line_end="\r\n")
     write_csv(tmp_path / "with breaks.csv", BROKEN_ACROSS_LINES)
     found = read_csv(spark, tmp_path)
     assert sorted(cells for cells, _ in found) == sorted(PLAIN + BROKEN_ACROSS_LINES)
