@@ -54,14 +54,20 @@ def merge_match_results(matches: DataFrame, match_log: DataFrame, warehouse_dir:
     )
 
 
+def latest_match_events(event_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flat events of each match's latest valid file, of each id only the first, and a line for each such file."""
+    events, taken, _ = unpack_events(event_log, key="match_id", pick=F.max)
+    return top_within(events.where(present("event_id")), ["match_id", "event_id"], ["position"], 1), taken
+
+
 def replace_match_events(tables: Mapping[str, DataFrame], event_log: DataFrame, warehouse_dir: str) -> DataFrame:
     """Replace the stored events, shots and passes of every match that has an event file, all in one step.
 
     The stored tables start as copies of ``tables``. Returns, per match, its ``change`` from those
     (replaced, inserted or kept), the delivery that was taken and its stored rows.
     """
-    events, taken, _ = unpack_events(event_log, key="match_id", pick=F.max)
-    with held(top_within(events.where(present("event_id")), ["match_id", "event_id"], ["position"], 1)) as distinct:
+    events, taken = latest_match_events(event_log)
+    with held(events) as distinct:
         stored = _publish_updates(tables, flatten.event_tables(distinct), taken.select("match_id"), warehouse_dir)
     one = F.lit(1)
     counts = {name: TABLES[name].count_name for name in tables}

@@ -37,27 +37,34 @@ def completion_rate() -> Column:
     return percent("completed_passes", "total_passes").alias("completion_rate_pct")
 
 
-def player_passing_stats(
-    passes: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS, by: Sequence[str] = ()
-) -> DataFrame:
-    """The passing KPIs of each player within the columns ``by``."""
-    totals = passes.groupBy(*by, *PLAYER).agg(
-        *_pass_counts(progressive_yards),
-        rounded_ratio(F.sum("pass_length"), F.count("pass_length"), 1).alias("avg_pass_length"),
-    )
-    return totals.select(
+def passing_sums(passes: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS, by: Sequence[str] = ()) -> DataFrame:
+    """What the passing KPIs are made of. Each figure adds up; ``measured_passes`` are those with a length."""
+    lengths = [F.sum("pass_length").alias("yards"), F.count("pass_length").alias("measured_passes")]
+    return passes.groupBy(*by, *PLAYER).agg(*_pass_counts(progressive_yards), *lengths)
+
+
+def passing_kpis(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The passing KPIs, from ``passing_sums``."""
+    return sums.select(
         *by,
         *PLAYER,
         "total_passes",
         "completed_passes",
         completion_rate(),
-        "avg_pass_length",
+        rounded_ratio("yards", "measured_passes", 1).alias("avg_pass_length"),
         "through_balls",
         "switches",
         "progressive_passes",
     )
 
 
+def player_passing_stats(
+    passes: DataFrame, progressive_yards: float = PROGRESSIVE_YARDS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The passing KPIs of each player within the columns ``by``."""
+    return passing_kpis(passing_sums(passes, progressive_yards, by), by)
+
+
 def chance_creators(passing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The players who made a key pass, for which a through ball stands in."""
     return passing.where(F.col("through_balls") > 0).select(

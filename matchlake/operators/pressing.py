@@ -69,17 +69,30 @@ def team_match_pressing(events: DataFrame, within_events: int = PRESS_WINDOW_EVE
     )
 
 
-def pooled_pressing(per_match: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pressing_sums(per_match: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows of ``team_match_pressing``, added up for each team within the columns ``by``."""
-    pressures = F.sum("pressures")
     return per_match.groupBy(*by, "team").agg(
         F.count("match_id").alias("matches"),
-        pressures.alias("total_pressures"),
-        rounded_ratio(pressures, F.count("*"), 1).alias("avg_pressures_per_match"),
-        percent(F.sum("successful_pressures"), pressures).alias("press_success_rate_pct"),
+        F.sum("pressures").alias("total_pressures"),
+        F.count("*").alias("sides"),
+        F.sum("successful_pressures").alias("successes"),
     )
 
 
+def pressing_kpis(sums: DataFrame) -> DataFrame:
+    """The pressing KPIs, from ``pressing_sums``."""
+    rates = {
+        "avg_pressures_per_match": rounded_ratio("total_pressures", "sides", 1),
+        "press_success_rate_pct": percent("successes", "total_pressures"),
+    }
+    return sums.withColumns(rates).drop("sides", "successes")
+
+
+def pooled_pressing(per_match: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The pressing KPIs of each team within the columns ``by``, from the rows of ``team_match_pressing``."""
+    return pressing_kpis(pressing_sums(per_match, by))
+
+
 def team_pressing_stats(events: DataFrame, within_events: int = PRESS_WINDOW_EVENTS) -> DataFrame:
     """The pressing KPIs of each team, over the matches in which it pressed. The rate is pooled."""
     return pooled_pressing(team_match_pressing(events, within_events))

@@ -13,22 +13,33 @@ from matchlake.operators.goal_chances import chances_against_target
 from matchlake.schemas import PLAYER
 
 
-def player_shooting_stats(shots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The shooting KPIs of each player within the columns ``by``. ``matches_played`` counts matches with a shot."""
-    totals = shots.groupBy(*by, *PLAYER).agg(
+def shooting_sums(shots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the shooting KPIs are made of. Each figure adds up over matches; ``rated_shots`` are those with an xG."""
+    return shots.groupBy(*by, *PLAYER).agg(
         F.count_distinct("match_id").alias("matches_played"),
         F.count("*").alias("total_shots"),
         F.count_if(is_on_target()).alias("shots_on_target"),
         F.count_if(is_goal()).alias("goals"),
         F.sum("xg").alias("xg"),
+        F.count("xg").alias("rated_shots"),
     )
+
+
+def shooting_kpis(sums: DataFrame) -> DataFrame:
+    """The shooting KPIs, from ``shooting_sums``."""
+    totals = sums.withColumn("xg", F.when(F.col("rated_shots") > 0, F.col("xg")))
     rates = {
         "total_xg": F.round("xg", 2),
         "xg_per_shot": rounded_ratio("xg", "total_shots", 3),
         "goals_minus_xg": F.col("goals") - F.round("xg", 2),
         "shots_per_match": rounded_ratio("total_shots", "matches_played", 2),
     }
-    return totals.withColumns(rates).drop("xg")
+    return totals.withColumns(rates).drop("xg", "rated_shots")
+
+
+def player_shooting_stats(shots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The shooting KPIs of each player within the columns ``by``. ``matches_played`` counts matches with a shot."""
+    return shooting_kpis(shooting_sums(shots, by))
 
 
 def shots_on_target_pct(shooting: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from matchlake.operators import (
     pagerank,
     passing,
     players,
+    plus_minus,
     pressing,
     replays,
     seasons,
@@ -96,6 +97,11 @@ def player_per_90(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_per_90(first_files(Inputs(spark, data_dir).log(EVENT_FEED), EVENT_FEED))
 
 
+def player_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goals and xG for and against each player's team while that player was on the pitch."""
+    return as_doubles(plus_minus.player_plus_minus(first_files(Inputs(spark, data_dir).log(EVENT_FEED), EVENT_FEED)))
+
+
 def player_main_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most frequent team and spelling."""
     return players.player_main_team(Inputs(spark, data_dir).events)

@@ -11,8 +11,10 @@ from matchlake.jobs import (
     partition,
     refresh,
     repair,
+    restatement,
     schedule,
     serving,
+    star_schema,
     tournaments,
     updates,
     views,
@@ -245,6 +247,21 @@ def replace_match_events(spark: SparkSession, data_dir: str, warehouse_dir: str
     return updates.replace_match_events(data.tables(*EVENT_TABLES), data.log(EVENT_FEED), warehouse_dir)
 
 
+def kpi_restatement(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+    """Bring stored KPI tables up to date with the latest event files, and report which published figures moved.
+
+    The first run stores the five views of the warehouse tables. Later runs aggregate only the matches with a new file.
+    """
+    data, kpi_dir = Inputs(spark, data_dir), kpi_dir or scratch_folder(spark, "kpis")
+    return restatement.restate_kpis(data.tables("matches", *EVENT_TABLES), data.log(EVENT_FEED), kpi_dir)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a player-by-match fact table with team, player and match dimensions, and read the facts back with them."""
+    star = star_schema.write_star_schema(Inputs(spark, data_dir).tables(), output_dir or scratch_folder(spark, "star"))
+    return as_doubles(star_schema.facts_with_dimensions(star))
+
+
 def database_export_and_read(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Copy the tables into a relational database, and compute each side's xG from the copy.
 

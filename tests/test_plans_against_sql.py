@@ -43,6 +43,7 @@ def test_every_statement_belongs_to_a_plan():
     "name, column, kinds",
     [
         ("feed_file_audit", "status", 7),
+        ("kpi_restatement", "change", 3),
         ("load_warehouse", "status", 5),
         ("merge_match_results", "change", 3),
         ("missing_feed_files", "problem", 2),
@@ -71,8 +72,11 @@ def test_with_hot_groups(spark, awkward_dir, hot_groups, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "build_star_schema",
         "flatten_events",
+        "ingest_feeds",
         "load_warehouse",
+        "partition_by_tournament",
         "refresh_end_to_end",
         "repair_team_names",
         "shots_with_match",
