@@ -1,13 +1,10 @@
 """Near duplicates among embeddings, after Abbas et al., "SemDeDup" (2023).
 
-Spherical k-means cuts the sphere into cells, and vectors are compared only within a cell. Each vector joins its few
-nearest cells, so that a pair on both sides of a border still meets. A crowd of near copies gets a single cell,
-because borders through it would part most of its pairs. A crowded cell is cut into tiles, which all meet.
+Spherical k-means cuts the sphere into cells (see ``cell_index``), and vectors are compared only within a cell, by
+blocks of cosine products. A crowded cell is dealt into tiles, which all meet.
 """
 
-from dataclasses import dataclass
 from itertools import product
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,106 +12,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.cell_index import CellIndex, unit_rows, with_cells
 from matchlake.llm.link_groups import hold_meetings, link_groups, with_leaders
+from matchlake.llm.lookups import with_lookup
 from matchlake.runtime import written
 
-_PRODUCTS_AT_ONCE = 2**21
-_SAMPLE_ROWS_PER_CELL = 16
+_TILE_COMPONENTS = 2**22
 
 
-@dataclass(frozen=True)
-class CellIndex:
-    """How vectors are brought together.
-
-    ``n`` vectors get up to ``2 * sqrt(n)`` cells, but at most ``max_cells``. The centres are fitted on a seeded
-    sample of 16 vectors a cell, so ``max_cells`` bounds both that sample and what is sent to the tasks. Every vector
-    is then put into up to ``probes`` of its nearest cells; more probes find more links at a higher cost.
-    """
-
-    max_cells: int = 8192
-    probes: int = 4
-    iterations: int = 8
-    tile_vectors: int = 1024
-    seed: int = 0
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of length one, cut or padded with zeros to ``width`` components."""
-    vectors = pc.list_slice(vectors, 0, width)
-    rows = np.zeros((len(vectors), width))
-    rows[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return _normalised(rows)
-
-
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two first is exact, and keeps the squares from overflowing.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
-
-
-def _nearest_cells(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centres))
-    blocks = np.array_split(rows, len(rows) * len(centres) // _PRODUCTS_AT_ONCE + 1)
-    nearest = [np.argpartition(block @ -centres.T, count - 1, axis=1)[:, :count].astype(np.int32) for block in blocks]
-    return np.concatenate(nearest)
-
-
-def _spaced(centres: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
-    """Of centres that are near copies of each other, keep the one with the largest cell."""
-    centres, kept = centres[np.argsort(-sizes, kind="stable")], np.ones(len(centres), bool)
-    for place, centre in enumerate(centres):
-        if kept[place]:
-            kept[place + 1 :] &= centres[place + 1 :] @ centre < threshold
-    return centres[kept]
-
-
-def _fit_centres(vectors: DataFrame, threshold: float, index: CellIndex) -> np.ndarray:
-    """Spherical k-means: a centre is the direction of the sum of its cell's unit vectors."""
-    total = vectors.count()
-    if total == 0:
-        return np.ones((1, 1))
-    cells = max(1, min(2 * isqrt(total), total // _SAMPLE_ROWS_PER_CELL, index.max_cells))
-    wanted, draw = cells * _SAMPLE_ROWS_PER_CELL, F.pmod(F.xxhash64(F.lit(index.seed), "id"), F.lit(total))
-    # The filter keeps each task from offering a full sample of its own.
-    drawn = vectors.where(draw < 4 * wanted).orderBy(draw, "id").limit(wanted)
-    sample = drawn.select("vector").toArrow()["vector"]
-    rows = _unit_rows(sample, pc.mode(pc.list_value_length(sample))[0]["mode"].as_py())
-    centres = rows[:cells]
-    for _ in range(index.iterations):
-        sums, nearest = np.zeros_like(centres), _nearest_cells(rows, centres, 1)[:, 0]
-        np.add.at(sums, nearest, rows)
-        moved = np.where(sums.any(axis=1, keepdims=True), _normalised(sums), centres)
-        centres = _spaced(moved, np.bincount(nearest, minlength=len(moved)), threshold)
-    return centres
-
-
-def _probed_cells(rows: np.ndarray, centres: np.ndarray, probes: int, threshold: float) -> np.ndarray:
-    """Each row's nearest cells, with the very nearest in place of those that are too far away to matter.
-
-    By the triangle inequality, a linked vector's own centre is at most two link angles further off than the row's.
-    """
-    cells = _nearest_cells(rows, centres, probes)
-    cosines = np.stack([np.einsum("ij,ij->i", rows, centres[probe]) for probe in cells.T], axis=1)
-    angles, link_angle = (np.arccos(np.clip(cosine, -1, 1)) for cosine in (cosines, threshold))
-    own = np.take_along_axis(cells, angles.argmin(axis=1, keepdims=True), axis=1)
-    return np.where(angles <= angles.min(axis=1, keepdims=True) + 2 * link_angle, cells, own)
-
-
-def _cells_of(vector: Column, centres: np.ndarray, probes: int, threshold: float) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = _probed_cells(_unit_rows(vectors, centres.shape[1]), centres, probes, threshold)
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
-
-    return nearest_cells(vector)
+def _cells_by_place(tile: pa.Table, filler: int) -> np.ndarray:
+    """A row with every vector's first cell, one with every second, and so on."""
+    counts = pc.list_value_length(tile["cells"]).to_numpy()
+    cells = np.full((len(tile), counts.max()), filler)
+    cells[np.arange(counts.max()) < counts[:, None]] = pc.list_flatten(tile["cells"]).to_numpy()
+    return cells.T
 
 
 def _compare(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
     """A pair that shares several cells is reported in the lowest of them."""
-    width, cell = left["width"][0].as_py(), left["cell"][0].as_py()
-    linked = _unit_rows(left["vector"], width) @ _unit_rows(right["vector"], width).T >= threshold
+    cell = left["cell"][0].as_py()
+    linked = unit_rows(left["vector"]) @ unit_rows(right["vector"]).T >= threshold
     rows, columns = np.nonzero(linked)
-    probes = (pc.list_flatten(side["cells"]).to_numpy().reshape(len(side), -1).T for side in (left, right))
+    probes = (_cells_by_place(tile, cell) for tile in (left, right))
     met_before = np.zeros(len(rows), bool)
     for one, other in product(*probes):
         met_before |= (one[rows] == other[columns]) & (one[rows] < cell)
@@ -139,9 +58,10 @@ def embedding_groups(
     Two vectors link if they share a cell and their cosine, in double precision, is ``threshold`` or more.
     ``component_id`` is the smallest id that a chain of links reaches, and the vector with that id is kept.
 
-    Equal vectors always link, and vectors of different lengths never. One that is null, empty or zero, or has a
-    null or non-finite component, links with nothing and is kept. Rows without an id are left out, and rows that
-    share an id are one, with the greatest of their usable vectors. Other columns are ignored. No rows give no rows.
+    Vectors of any length are indexed and compared whole. Equal ones always link, and those of different lengths
+    never. One that is null, empty or zero, or has a null or non-finite component, links with nothing and is kept. Rows
+    without an id are left out, and rows that share an id are one, with the greatest of their usable vectors. Other
+    columns are ignored. No rows give no rows.
     """
     given = F.col(vector_column)
     named = embeddings.select(F.col(id_column).cast("bigint").alias("id"), F.when(_has_direction(given), given))
@@ -150,15 +70,16 @@ def embedding_groups(
     members = with_leaders(written(vectors.withColumn("fingerprint", fingerprint)))
     leaders = members.where((F.col("id") == F.col("leader")) & F.col("vector").isNotNull()).drop("leader")
 
-    cells = _cells_of(F.col("vector"), _fit_centres(leaders, threshold, index), index.probes, threshold)
-    placed = written(leaders.withColumn("cells", cells)).withColumn("cell", F.explode(F.array_distinct("cells")))
-    tile_counts = placed.groupBy("cell").agg(F.ceil(F.count("*") / index.tile_vectors).alias("tiles"))
+    placed = with_cells(leaders, threshold, index).withColumn("cell", F.explode("cells"))
+    needed = F.ceil(F.greatest(F.count("*") / index.tile_vectors, F.sum("width") / _TILE_COMPONENTS)).alias("tiles")
+    crowded = placed.groupBy("cell").agg(needed).where(F.col("tiles") > 1)
     attendance = (
-        placed.join(F.broadcast(tile_counts), "cell")
-        .withColumns({"tile": F.pmod(F.xxhash64("id"), "tiles"), "width": F.size("vector")})
+        with_lookup(placed, "tiles", F.col("cell"), crowded, spread=F.col("id"))
+        .fillna({"tiles": 1})
+        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
-    found = hold_meetings(attendance, lambda left, right: _compare(left, right, threshold), scope=["cell", "width"])
+    found = hold_meetings(attendance, lambda left, right: _compare(left, right, threshold), scope=["cell"])
     groups = link_groups(members, found)
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     return groups.select(F.col("id").alias(id_column), "n_links", "component_id", kept)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import bpe, warc
+from matchlake.llm.cell_index import CellIndex
 from matchlake.llm.embedding_dedup import embedding_groups
 from matchlake.llm.filter_audit import TEXT_FILTERS, audit_filters, text_failures
 from matchlake.llm.jaccard_join import jaccard_groups
@@ -81,9 +82,13 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     )
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's group at a cosine of 0.95, its number of links, and whether it represents the group."""
-    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+def embedding_duplicates(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Each vector's group at a cosine of 0.95, its number of links, and whether it represents the group.
+
+    An ``exact`` run uses no cells. It misses no link, and takes time in the square of the number of vectors.
+    """
+    index = CellIndex(levels=0) if exact else CellIndex()
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), index=index)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

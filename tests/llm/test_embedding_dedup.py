@@ -1,9 +1,12 @@
 """Embedding deduplication against comparing all pairs."""
 
+from collections import Counter
+
 import numpy as np
 
 from matchlake.llm import queries
-from matchlake.llm.embedding_dedup import CellIndex, embedding_groups
+from matchlake.llm.cell_index import CellIndex, with_cells
+from matchlake.llm.embedding_dedup import embedding_groups
 from tests.llm.support import groups_by_brute_force, table, with_clashes
 from tests.support import assert_same_rows, read_records, rows
 
@@ -59,6 +62,31 @@ def test_crowds_of_near_copies_keep_their_links(spark):
         assert found[crowd].sum() >= 0.99 * expected[crowd].sum() > 0
 
 
+def test_each_length_is_indexed_on_whole_vectors_and_large_cells_are_cut_again(spark):
+    chance = np.random.default_rng(3)
+    short, tails = (unit(chance.normal(size=(count, 32))) for count in (3000, 500))
+    # The long vectors have nearly all their weight beyond the length of the others.
+    twins = [np.hstack([chance.normal(0, 1e-3, tail.shape), tail]) for tail in (tails, at_cosine(tails, 0.96, chance))]
+    ones, others = [*short.tolist(), *twins[0].tolist()], [*at_cosine(short, 0.96, chance).tolist(), *twins[1].tolist()]
+    vectors = table(spark, "embeddings", enumerate(ones + others)).toDF("id", "vector")
+    index = CellIndex(levels=2, max_cells=24, tile_vectors=128, max_tiles=4)
+    cells = {vec_id: set(own) for vec_id, own in rows(with_cells(vectors, 0.95, index), "id", "cells")}
+    meet = [bool(cells[pair] & cells[3500 + pair]) for pair in range(3500)]
+    assert np.mean(meet[:3000]) >= 0.98 and np.mean(meet[3000:]) >= 0.98
+    sizes = Counter(cell for own in cells.values() for cell in own)
+    assert len(sizes) > 20 * index.max_cells and max(sizes.values()) <= index.max_tiles * index.tile_vectors
+
+
+def test_the_exact_mode_equals_all_pairs_with_very_long_vectors_and_a_cosine_at_the_threshold(spark, tmp_path):
+    chance = np.random.default_rng(4)
+    many, long = unit(chance.normal(size=(1500, 8))), unit(chance.normal(size=(1, 200_000)))
+    pairs = [*long.tolist(), *at_cosine(long, 0.951, chance).tolist(), [1, 0, 0, 0, 0], [19, 6, 1, 1, 1]]
+    table(spark, "embeddings", enumerate([*many.tolist(), *pairs])).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(rows(queries.embedding_duplicates(spark, str(tmp_path), exact=True)))
+    assert found[:1500] == brute_force(many)
+    assert found[1500:] == [(1500, 1, 1500, True), (1501, 1, 1500, False), (1502, 1, 1502, True), (1503, 1, 1502, False)]
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     usable = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (22, [1.0, 0.0]), (22, [1.0, 0.0]), (None, [1.0, 0.0])]
