@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import bpe
+from matchlake.llm.columns import WORD
 from matchlake.llm.jaccard_join import drop_near_duplicates
 from matchlake.llm.line_dedup import remove_boilerplate
 from matchlake.llm.quality_classifier import score_quality
@@ -36,10 +37,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many documents of a source have, and bring ``n_chars`` up to date.
 
-    Every row stays, also a repeated or emptied one. A null text stays null, and the null source is one site.
+    A document that would lose all its words stays whole: it is one of many copies, of which the next stage keeps one.
+    Every row stays, also a repeated one. A null text stays null, and the null source is one site.
     """
-    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), host=F.col("source"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
+    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("whole")), host=F.col("source"))
+    text = F.when(F.col("text").rlike(WORD), F.col("text")).otherwise(F.col("whole"))
+    return cleaned.withColumns({"text": text, "n_chars": F.length(text).cast("bigint")}).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
