@@ -6,9 +6,9 @@ import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from matchlake.llm.recipe import read_table
 from matchlake.runtime import written
-from tests.llm.support import ODD_TEXTS, documents, table, with_clashes, words_in
+from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes, words_in
 from tests.llm.test_jaccard_join import brute_force
-from tests.support import read_records
+from tests.support import read_records, rows
 
 
 def test_the_sample_goes_through_all_stages(spark, sample_dir, monkeypatch):
@@ -38,5 +38,18 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, sample_dir, name, stage):
     result = stage(spark, with_clashes(table(spark, "documents", records), "score", "n_tokens", "domain"), sample_dir)
     ids = [row.doc_id for row in result.collect()]
     assert ids.count(20) == (1 if name == "jaccard_join" else 2) and ids.count(21) == 1 and None in ids
+    # The ids 0 to 3 have a null text, an empty one and two without words.
+    wordless = sum(doc_id in ids for doc_id in range(4))
+    assert wordless in {"quality_classifier": (0, 4), "source_mixing": (0,)}.get(name, (4,))
     assert (result.columns == DOCUMENT_COLUMNS) == (name != "bpe_encoding")
     assert stage(spark, documents(spark, []), sample_dir).collect() == []
+
+
+@pytest.mark.parametrize("copies", [5, 5000])
+def test_one_copy_of_a_much_copied_text_survives_with_its_words(spark, sample_dir, copies):
+    article, footer = f"{prose(0, 40)}\n{prose(1, 40)}", "Written by the editors."
+    originals = [prose(seed, 40) for seed in range(2, 197)]
+    texts = [*[article] * copies, *(f"{text}\n{footer}" for text in originals)]
+    cleaned = written(corpus_pipeline.remove_site_boilerplate(spark, documents(spark, texts), sample_dir))
+    kept = rows(corpus_pipeline.keep_one_of_each_group(spark, cleaned, sample_dir), "text", "n_chars")
+    assert sorted(kept) == sorted((text, len(text)) for text in [article, *originals])
