@@ -26,6 +26,7 @@ SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…؟।]["')\]”’»]*(?:\s|$)|[。！？]|:$"""
 MARK_RUN = r"[!?#*$%&<>]{2,}"
 MENU_SEPARATOR = r"[|>›•·]"
+ORNAMENT = r"[^\p{L}\p{N}]*"
 
 # Whole lines that are links or buttons, and phrases of legal, consent and placeholder notices.
 NAVIGATION_LABELS = (
@@ -82,7 +83,7 @@ def _broken_rule(line: Column, limits: QualityLimits) -> Column:
         return count_of(line, pattern) >= F.greatest(F.lit(2), F.length(line) / limits.chars_per_mark)
 
     is_short = F.length(line) <= limits.max_notice_chars
-    is_label = is_short & line.rlike(rf"(?i)^\W*(?:{'|'.join(NAVIGATION_LABELS)})\W*$")
+    is_label = is_short & line.rlike(rf"(?i)^{ORNAMENT}(?:{'|'.join(NAVIGATION_LABELS)}){ORNAMENT}$")
     is_notice = is_short & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b")
     tail = F.right(line, F.least(F.ceil(F.length(line) / 2), F.lit(limits.max_tail_chars)))
     return (

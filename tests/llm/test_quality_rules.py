@@ -37,6 +37,7 @@ def test_measures_equal_brute_force_on_odd_repetitive_and_long_texts(spark):
         ("boilerplate", ["© 2020 Example. All Rights Reserved.", "This site uses cookies."]),
         ("punctuation", ["a heading", "1. Introduction", "BUY!! NOW!! CHEAP!!", "a### b$$$ c%%%.", '"'.ljust(3)]),
         (None, ["", 'She said: "Go."\r', "これは文です。", "Is 2 > 1?", "As follows:"]),
+        (None, ["Откройте пункт menu и выберите язык.", "Ανοίξτε το menu για επιλογές.", "请打开 menu 选择语言。"]),
         (None, [f"{prose(2, 60)} The privacy policy changed.", f"{prose(2, 30)} ana@example.com"]),
     ],
 )
