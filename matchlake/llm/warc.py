@@ -1,13 +1,12 @@
-"""Web archives as a Spark sink and source. Tasks stream the files through PyArrow's file systems."""
+"""Web archives as a Spark sink and source. Tasks stream the files, in any place that ``task_folder`` accepts."""
 
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain
-from urllib.parse import quote
+from itertools import chain, count
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from matchlake.llm.lookups import with_lookup
 from matchlake.llm.warc_records import format_record, read_records
 from matchlake.sources.files import Folder
+from matchlake.sources.task_files import TaskFolder, task_folder
 
 SUFFIX = ".warc.gz"
 
@@ -65,10 +65,10 @@ def write_archives(
     Repeated rows each get a record. Other columns are ignored, and no rows leave an empty folder.
     """
     target = Folder(pages.sparkSession, folder)
-    if any(name.endswith(SUFFIX) for name in target.list("")):
+    for_tasks = task_folder(pages.sparkSession, target.uri)
+    if target.list("", f"*{SUFFIX}"):
         raise FileExistsError(f"{folder} already holds archives.")
     target.create_folder("")
-    uri = quote(target.uri, safe="/:@")
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,14 +76,10 @@ def write_archives(
         records = (format_record(**page, date=date) for part in parts for page in part.to_pylist())
         if (first := next(records, None)) is None:
             return
-        files, root = FileSystem.from_uri(uri)
-        partial, count = f"{root}/.{uuid.uuid4().hex}.partial", 0
-        with files.open_output_stream(partial, buffer_size=_BATCH_BYTES) as archive:
-            for record in chain([first], records):
-                archive.write(record)
-                count += 1
-        files.move(partial, f"{root}/pages-{TaskContext.get().partitionId():06d}{SUFFIX}")
-        yield pa.record_batch({"records": [count]})
+        name, numbers = f"pages-{TaskContext.get().partitionId():06d}{SUFFIX}", count()
+        counted = (record for record, _ in zip(chain([first], records), numbers))
+        for_tasks.connect().write(name, counted, attempt=uuid.uuid4().hex)
+        yield pa.record_batch({"records": [next(numbers)]})
 
     payloads = pages.select(
         F.col("page_id").cast("bigint"),
@@ -94,11 +90,10 @@ def write_archives(
     return planned.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records, size = [], 0
+def _read_files(batches: Iterator[pa.RecordBatch], for_tasks: TaskFolder, root: str) -> Iterator[pa.RecordBatch]:
+    folder, records, size = for_tasks.connect(), [], 0
     for uri in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-        files, path = FileSystem.from_uri(uri)
-        with files.open_input_file(path) as archive:
+        with folder.open(unquote(uri).removeprefix(root)) as archive:
             for record in read_records(archive):
                 records.append(record | {"file": uri})
                 size += len(record.get("payload", b""))
@@ -118,6 +113,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``wrong_length``, ``wrong_block_digest`` or ``wrong_payload_digest``. Reading goes on with the next one.
     Missing headers give nulls, and a folder without archives gives no rows.
     """
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    source = Folder(spark, folder)
+    for_tasks, root = task_folder(spark, source.uri), source.path("")
+    listing = spark.read.load(source.uri, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     files = listing.select(F.col("_metadata.file_path").alias("file"))
-    return files.mapInArrow(_read_files, from_arrow_schema(_RECORD))
+    return files.mapInArrow(lambda batches: _read_files(batches, for_tasks, root), from_arrow_schema(_RECORD))

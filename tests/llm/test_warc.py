@@ -12,7 +12,7 @@ from matchlake.llm import queries, sql
 from matchlake.llm.warc import read_archives, write_archives
 from matchlake.llm.warc_records import format_record, read_records
 from tests.llm.support import assert_agrees_with_sql, table, with_clashes
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, settings
 
 
 def sha1(payload: bytes) -> bytes:
@@ -42,6 +42,20 @@ def test_payloads_round_trip_exactly(spark, tmp_path):
         write_archives(table(spark, "pages", pages), folder)
 
 
+def test_the_query_equals_brute_force_behind_a_mount_table(spark, tmp_path):
+    chance = random.Random(1)
+    pages = [(page_id, None, chance.choice([None, "", "a", "é", str(page_id)])) for page_id in range(-5, 40)]
+    table(spark, "pages", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in pages:
+        payload, newest = (html or "").encode(), max(key for key, _, other in pages if (other or "") == (html or ""))
+        kind = ("response", None) if page_id == newest else ("revisit", newest)
+        expected.append((page_id, len(payload), base64.b32encode(sha1(payload)).decode(), *kind))
+    with settings(spark, {"fs.viewfs.mounttable.crawl.link./all": tmp_path.as_uri()}):
+        records = queries.archived_pages(spark, str(tmp_path), "viewfs://crawl/all/archives")
+        assert_same_rows(rows(records.drop("url", "problem")), expected)
+
+
 def test_copies_revisit_the_largest_id_whatever_the_rows_are_like(spark, tmp_path, as_if_large):
     copies = [(page_id, "http://a.test/", "same") for page_id in [*range(8), 7, None]]
     small = [(10, None, None), (11, "http://a.test/ \r\nWARC-Type: x", "")]
