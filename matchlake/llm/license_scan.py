@@ -2,23 +2,27 @@
 
 Every run of ``k`` words in a document is joined, by its hash, to the places where a template has it. A hit votes
 for its diagonal: the word at which the template would start. An inserted or missing word shifts the later votes
-to a neighbouring diagonal, so neighbours are added up. Spans with enough votes are then compared word by word.
+to a neighbouring diagonal, so neighbours are added up. Around a diagonal with enough votes, every span that could be a
+match is then compared word by word. Each vote takes those words along in a code, so no text is ever shuffled.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchlake.llm.columns import ascii_lower, count_of, let, text_of, window_hashes, with_fields, words_of
+from matchlake.functions.frames import evaluated_once
+from matchlake.llm.columns import ascii_lower, count_of, let, text_of, window_hashes, words_of
 from matchlake.llm.license_templates import TEMPLATES, Template
 from matchlake.llm.lookups import with_lookup
-from matchlake.runtime import unique_name
 
 # A word ends at any ASCII character but a letter or digit. Java tests a list ten times faster than several ranges.
 WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
+# Texts are joined in passages of this many words, so that what a hit carries along does not grow with its text.
+_PASSAGE_WORDS = 512
+
 
 def _words(text: Column) -> Column:
     return words_of(ascii_lower(text), WORD)
@@ -39,70 +43,87 @@ def _catalogue(templates: Sequence[Template], k: int) -> Column:
     return F.array(*entries)
 
 
-def _diagonal_votes(texts: DataFrame, catalogue: Column, k: int) -> DataFrame:
-    """Per document, template and diagonal: how many of the template's runs lie on it, and the first and last one."""
-    templates = texts.sparkSession.range(0, 1, 1, 1).select(F.posexplode(catalogue).alias("template", "entry"))
-    template_grams = templates.select(
-        "template",
-        "entry.edits",
-        F.size("entry.words").alias("length"),
-        F.posexplode(window_hashes(F.col("entry.words"), k)).alias("offset", "gram"),
-    )
-    grams = texts.select("document", F.posexplode(window_hashes(_words(F.col("text")), k)).alias("position", "gram"))
-    hits = grams.join(F.broadcast(template_grams), "gram").withColumn("diagonal", F.col("position") - F.col("offset"))
-    return hits.groupBy("document", "template", "edits", "length", "diagonal").agg(
-        F.size(F.collect_set("offset")).alias("votes"), F.min("offset").alias("first"), F.max("offset").alias("last")
-    )
+def _passages(words: Column, k: int, reach: int) -> Column:
+    """Where each passage has its ``origin``, the ``grams`` that start in it, and its words with ``reach`` more around."""
 
+    def passage(origin: Column) -> Column:
+        grams = window_hashes(F.slice(words, origin + 1, _PASSAGE_WORDS + k - 1), k)
+        nearby = F.slice(words, F.greatest(origin - reach, F.lit(0)) + 1, _PASSAGE_WORDS + 2 * reach)
+        return F.struct(origin.alias("origin"), grams.alias("grams"), nearby.alias("nearby"))
 
-def _candidate_spans(votes: DataFrame, k: int) -> DataFrame:
-    """Merge each locally strongest diagonal with those within the template's edits of it.
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0)), F.lit(_PASSAGE_WORDS)), passage)
 
-    An edit spoils at most ``k`` runs of words, which tells how many votes a match must have.
-    """
-    scaled = F.col("diagonal") / (F.col("edits") + 0.5)
-    neighbours = Window.partitionBy("document", "template").orderBy(scaled).rangeBetween(-1, 1)
-    strength = F.struct("votes", (-F.col("diagonal")).alias("earliness"))
-    merged = votes.withColumns(
-        {
-            "is_peak": strength == F.max(strength).over(neighbours),
-            "support": F.sum("votes").over(neighbours),
-            "start": F.greatest(F.min_by("diagonal", F.struct("first", "diagonal")).over(neighbours), F.lit(0)),
-            "end": F.max_by("diagonal", F.struct("last", "diagonal")).over(neighbours) + F.col("length"),
-        }
+
+def _coded(words: Column, template: Column) -> Column:
+    """Each word as one character, its first place in the template, so that ``levenshtein`` counts edits of words."""
+
+    def character(word: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(F.array_position(template, word)), 4, "0")), "UTF-16BE")
+
+    return F.array_join(F.transform(words, character), "")
+
+
+def _diagonal_votes(texts: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
+    """Per document, template and diagonal: how many of the template's runs lie on it, and the coded words around."""
+    one_row = texts.sparkSession.range(0, 1, 1, 1)
+    template_grams = one_row.select(F.posexplode(_catalogue(templates, k)).alias("template", "entry")).select(
+        "template",
+        "entry.*",
+        _coded(F.col("entry.words"), F.col("entry.words")).alias("expected"),
+        F.posexplode(window_hashes(F.col("entry.words"), k)).alias("offset", "gram"),
+    )
+    reach = max(len(re.findall(WORD, template.text)) * (100 + template.edit_percent) // 100 for template in templates)
+    passages = texts.select("document", F.inline(let(_words(F.col("text")), lambda words: _passages(words, k, reach))))
+    grams = passages.select("*", F.posexplode_outer("grams").alias("position", "gram"))
+    diagonal = F.col("origin") + F.col("position") - F.col("offset")
+    first, end = F.greatest(diagonal - F.col("edits"), F.lit(0)), diagonal + F.size("words") + F.col("edits")
+    around = F.slice("nearby", first - F.greatest(F.col("origin") - reach, F.lit(0)) + 1, end - first)
+    hits = grams.join(F.broadcast(template_grams), "gram").withColumns(
+        {"diagonal": diagonal, "first": first, "found": _coded(around, F.col("words"))}
     )
-    needed = F.col("length") - k + 1 - k * F.col("edits")
-    spans = merged.where(F.col("is_peak") & (F.col("support") >= needed) & (F.col("end") > F.col("start")))
-    return spans.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("start", "template", "end"))))
+    votes = F.size(F.collect_set("offset")).alias("votes")
+    return hits.groupBy("document", "template", "label", "edits", "expected", "diagonal", "first", "found").agg(votes)
 
 
-def _word_edits(found: Column, expected: Column) -> Column:
-    """The edit distance in words. Each word becomes one character, so that ``levenshtein`` can count them."""
+def _neighbours(width: int) -> WindowSpec:
+    """The diagonals within ``width`` times the template's edits."""
+    scaled = F.col("diagonal") / (width * F.col("edits") + 0.5)
+    return Window.partitionBy("document", "template").orderBy(scaled).rangeBetween(-1, 1)
 
-    def character(word: Column) -> Column:
-        return F.decode(F.unhex(F.lpad(F.hex(F.array_position(expected, word)), 4, "0")), "UTF-16BE")
 
-    return F.levenshtein(*(F.array_join(F.transform(words, character), "") for words in (found, expected)))
+def _best_span() -> Column:
+    """The span of the ``found`` words with the smallest ``distance`` to the template; then the shortest, the first."""
+    found, trims = F.col("found"), F.sequence(F.lit(0), 2 * F.col("edits"))
 
+    def span(start: Column, trim: Column) -> Column:
+        size = F.length(found) - start - trim
+        distance = F.levenshtein(F.substr(found, start + 1, size), "expected")
+        return F.struct(distance.alias("distance"), size.alias("size"), (F.col("first") + start).alias("start"))
 
-def _verified(spans: Column, words: Column, catalogue: Column) -> Column:
-    def checked(span: Column) -> Column:
-        template = catalogue[span["template"]]
-        found = F.slice(words, span["start"] + 1, span["end"] - span["start"])
+    return F.array_min(F.flatten(F.transform(trims, lambda start: F.transform(trims, lambda trim: span(start, trim)))))
 
-        def match(edits: Column) -> Column:
-            fields = {
-                "label": template["label"],
-                "template": span["template"],
-                "first_word": span["start"].cast("bigint"),
-                "n_words": F.size(found).cast("bigint"),
-                "similarity": 1 - edits / F.size(template["words"]),
-            }
-            return F.when(edits <= template["edits"], F.struct(*(value.alias(name) for name, value in fields.items())))
 
-        return let(_word_edits(found, template["words"]), match)
+def _matches(votes: DataFrame, k: int) -> DataFrame:
+    """Verify each diagonal that has enough votes together with its neighbours, and keep the best of those nearby.
 
-    return F.array_compact(F.transform(spans, checked))
+    An edit spoils at most ``k`` runs of words, which tells how many votes a match must have.
+    """
+    length, merit = F.length("expected"), F.struct("span", "diagonal")
+    supported = votes.withColumn("support", F.sum("votes").over(_neighbours(1)))
+    verified = (
+        supported.where(F.col("support") >= length - k + 1 - k * F.col("edits"))
+        .withColumn("span", evaluated_once(_best_span()))
+        .where(F.col("span.distance") <= F.col("edits"))
+    )
+    match = F.struct(
+        F.col("span.start").cast("bigint").alias("first_word"),
+        "template",
+        "label",
+        F.col("span.size").cast("bigint").alias("n_words"),
+        (1 - F.col("span.distance") / length).alias("similarity"),
+    )
+    best = verified.withColumn("is_best", merit == F.min(merit).over(_neighbours(2))).where("is_best")
+    return best.groupBy("document").agg(F.sort_array(F.collect_set(match)))
 
 
 def find_licenses(
@@ -122,10 +143,8 @@ def find_licenses(
     equal texts over tasks, so it may be null or repeated: every row stays and gets the matches of its own text.
     No rows give no rows. Other columns pass through, unless a result column has their name and replaces them.
     """
-    catalogue, text, spans = _catalogue(templates, k), text_of(text_column), unique_name("spans")
+    text = text_of(text_column)
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
-    votes = _diagonal_votes(documents.select(document.alias("document"), text.alias("text")), catalogue, k)
-    verified = let(_words(text), lambda words: _verified(F.col(spans), words, catalogue))
-    matches = F.when(F.col(spans).isNotNull(), verified).otherwise(F.array())
-    findings = F.struct(count_of(text, WORD).alias("n_words"), matches.alias("matches"))
-    return with_fields(with_lookup(documents, spans, document, _candidate_spans(votes, k)), findings).drop(spans)
+    votes = _diagonal_votes(documents.select(document.alias("document"), text.alias("text")), templates, k)
+    found = with_lookup(documents.withColumn("n_words", count_of(text, WORD)), "matches", document, _matches(votes, k))
+    return found.withColumn("matches", F.coalesce("matches", F.array()))

@@ -9,7 +9,7 @@ from matchlake.llm import queries
 from matchlake.llm.license_scan import find_licenses
 from matchlake.llm.license_templates import NOTICES, TEMPLATES, Template
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, table, with_clashes
-from tests.support import assert_same_rows, physical_plan, read_records, rows
+from tests.support import assert_same_rows, physical_plan, read_records, rows, settings
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 BASE_COLUMNS = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
@@ -55,6 +55,43 @@ def test_votes_on_neighbouring_diagonals_find_an_edited_notice(spark):
     assert spans == list(cases.values())
 
 
+def sliding_distance(words: list[str], template: list[str]) -> int:
+    """The fewest word edits that turn any span of the words into the template."""
+    costs = [0] * (len(words) + 1)
+    for place, wanted in enumerate(template, start=1):
+        above, costs = costs, [place]
+        for end, word in enumerate(words):
+            costs.append(min(above[end] + (word != wanted), above[end + 1] + 1, costs[-1] + 1))
+    return min(costs)
+
+
+def test_randomly_edited_notices_are_found_exactly_where_a_sliding_edit_distance_finds_them(spark, monkeypatch):
+    monkeypatch.setattr("matchlake.llm.license_scan._PASSAGE_WORDS", 37)
+    chance, texts, expected = random.Random(2), [], []
+    wordings = [re.findall(r"[a-z0-9]+", notice.text.lower()) for notice in NOTICES]
+    for doc_id in range(400):
+        words = list(chance.choice(wordings))
+        for _ in range(chance.randrange(len(words) // 4 + 2)):
+            place = chance.randrange(len(words))
+            words[place : place + chance.randrange(2)] = chance.choice([[], ["other"], [chance.choice(words)]])
+        words = [*["before"] * chance.choice([0, 1, 70, 130]), *words, *["after"] * chance.choice([0, 1, 50])]
+        texts.append(" ".join(words))
+        for number, (notice, wording) in enumerate(zip(NOTICES, wordings)):
+            if len(set(wording) & set(words)) < len(set(wording)) / 2:
+                continue
+            if (distance := sliding_distance(words, wording)) <= len(wording) * notice.edit_percent // 100:
+                expected.append((doc_id, number, 1 - distance / len(wording)))
+    found = find_licenses(documents(spark, texts), NOTICES).selectExpr("doc_id", "inline(matches)")
+    assert 200 < len(expected) < len(texts)
+    assert_same_rows(rows(found, "doc_id", "template", "similarity"), expected)
+
+
+def test_no_text_is_shuffled_when_nothing_is_small_enough_to_broadcast(spark, sample_dir, as_if_large):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", physical_plan(queries.license_report(spark, sample_dir)))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_every_template_earns_its_label(spark, tmp_path):
     edited = NOTICES[0].text.replace("any person", "anyone")
     wordings = [*(template.text for template in TEMPLATES), edited, ""]
