@@ -158,7 +158,7 @@ class CatalogDatabase:
         """Collect the statistics that some tables lack. Spark discards a table's when its folders change."""
 
         def collect(holder: str) -> None:
-            if ("num_rows" if level == "columns" else "size_in_bytes") not in self._table_statistics(holder):
+            if self._table_statistics(holder).get("num_rows" if level == "columns" else "size_in_bytes") is None:
                 self._spark.sql(f"ANALYZE TABLE {holder} COMPUTE STATISTICS {STATISTICS_LEVELS[level]}")
 
         in_parallel(self._spark, collect, map(self._holder, names))

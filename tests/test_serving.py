@@ -99,8 +99,10 @@ def test_retired_files_are_neither_served_nor_analysed(spark, tmp_path):
     store, nothing = Store(spark, str(tmp_path / "warehouse")), write_data(tmp_path / "nothing")
     with store.publish() as draft:
         draft.replace({name: numbered(name, range(3)) for name in TABLE_DATASETS})
-    serving.serve_in_place(store, "reloaded", statistics="sizes")
-    assert statistics_of(spark, "reloaded.shots").keys() == {"size_in_bytes"}
+    database = serving.serve_in_place(store, "reloaded", statistics="sizes")
+    unscanned = statistics_of(spark, "reloaded.shots")
+    assert unscanned["size_in_bytes"] > 0 and unscanned["num_rows"] is None
+    assert ("shots", "match_id", 3, 0, 3) in rows(database.analyze(["shots"]))
     for outgoing, incoming, left in [(0, range(7, 9), [1, 2, 7, 8]), (1, range(9, 10), [2, 7, 8, 9])]:
         with views.republished(store) as draft:
             draft.replace_by_id({"shots": numbered("shots", incoming)}, spark.sql(f"SELECT {outgoing}L AS match_id"))
