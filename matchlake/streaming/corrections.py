@@ -57,8 +57,13 @@ def follow_events(messages: DataFrame, events: DataFrame, store: Store, every: s
     # A stored event is remembered without its row, which a revision replaces in full.
     originals = replayed(events.select("event_id"), store, ORIGINALS)
     known = with_memory(union_all([revisions, originals]), ["event_id"], F.col("row"))
-    change = F.when(F.exists("after", F.isnull), "updated").otherwise("inserted").alias("change")
-    winners = known.select("event_id", F.array_max("after").alias("row"), change).where(present("row"))
+
+    def standing(facts: str) -> Column:
+        change = F.when(F.exists(facts, F.isnull), "updated").otherwise("inserted")
+        return F.array_max(facts).withField("change", change)
+
+    moved = known.where(~standing("after").eqNullSafe(standing("before")))
+    winners = moved.select("event_id", standing("after").alias("row")).select("event_id", "row.*")
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
         draft.notes["revised_rows"] += REVISIONS.add(draft, batch.withColumn("version", F.lit(draft.number))).count()
@@ -66,7 +71,7 @@ def follow_events(messages: DataFrame, events: DataFrame, store: Store, every: s
             _store_history(draft, current_events(draft))
             draft.replace({REVISIONS.name: draft.read(REVISIONS.name).limit(0)})
 
-    return follow(winners.select("event_id", "row.*", "change"), store, upsert, every, has_state=True)
+    return follow(winners, store, upsert, every, has_state=True)
 
 
 def current_events(version: Version) -> DataFrame:

@@ -239,8 +239,10 @@ def test_a_batch_of_5000_keys_reads_no_more_against_ten_times_the_history(spark,
             for file, content in stored.items():
                 file.write_bytes(content)
         assert rows(messages_counted(store.current())) == [(history + 3_000,)]
-        assert query.lastProgress.numInputRows <= 5_000
-        lookups.append(query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"])
+        (progress,) = query.recentProgress
+        (state,) = progress.stateOperators
+        assert 0 < progress.numInputRows <= 5_000 and "rocksdbGetCount" in state.customMetrics
+        lookups.append(state.numRowsUpdated)
     assert 0 < lookups[1] == lookups[0] <= 10_000
 
 
@@ -248,7 +250,7 @@ def test_history_that_is_replayed_after_its_corrections_still_loses_to_them(spar
     data_dir = write_data(tmp_path, live_events=[message(name, 0, revision=1, team="Borea") for name in "ab"])
     for name in "abc":
         add_part(data_dir, "match_events", [{"event_id": name, "team": "Alba"}])
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with settings(spark, {BATCH_BYTES_SETTING: "1", "spark.sql.files.maxRecordsPerFile": "1"}):
         events = live.stream_upsert_events(spark, data_dir, str(tmp_path / "state"))
     expected = [("a", "updated", "Borea"), ("b", "updated", "Borea"), ("c", "kept", "Alba")]
     assert sorted(rows(events, "event_id", "change", "team")) == expected
