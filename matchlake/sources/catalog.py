@@ -9,6 +9,7 @@ changes the partitions. Every session sees that in its next query, whatever its
 import hashlib
 import json
 import posixpath
+import re
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
@@ -151,14 +152,16 @@ class CatalogDatabase:
             for name, rows in stored.items()
         )
 
-    def _table_statistics(self, holder: str) -> dict:
-        return json.loads(self._spark.sql(f"DESCRIBE EXTENDED {holder} AS JSON").first()[0]).get("statistics", {})
+    def _table_statistics(self, holder: str) -> dict[str, int]:
+        """The ``bytes`` and ``rows`` of a table, as far as the catalog knows them."""
+        details = {line.col_name: line.data_type for line in self._spark.sql(f"DESCRIBE EXTENDED {holder}").collect()}
+        return {unit: int(number) for number, unit in re.findall(r"(\d+) (\w+)", details.get("Statistics", ""))}
 
     def collect_statistics(self, names: Iterable[str], level: str = "columns") -> None:
         """Collect the statistics that some tables lack. Spark discards a table's when its folders change."""
 
         def collect(holder: str) -> None:
-            if self._table_statistics(holder).get("num_rows" if level == "columns" else "size_in_bytes") is None:
+            if ("rows" if level == "columns" else "bytes") not in self._table_statistics(holder):
                 self._spark.sql(f"ANALYZE TABLE {holder} COMPUTE STATISTICS {STATISTICS_LEVELS[level]}")
 
         in_parallel(self._spark, collect, map(self._holder, names))
@@ -172,7 +175,7 @@ class CatalogDatabase:
 
     def _recorded_statistics(self, name: str) -> list[tuple]:
         holder = self._holder(name)
-        row_count = self._table_statistics(holder)["num_rows"]
+        row_count = self._table_statistics(holder)["rows"]
 
         def recorded(column: str) -> tuple:
             facts = dict(self._spark.sql(f"DESCRIBE EXTENDED {holder} {column}").collect())

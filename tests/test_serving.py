@@ -101,7 +101,7 @@ def test_retired_files_are_neither_served_nor_analysed(spark, tmp_path):
         draft.replace({name: numbered(name, range(3)) for name in TABLE_DATASETS})
     database = serving.serve_in_place(store, "reloaded", statistics="sizes")
     unscanned = statistics_of(spark, "reloaded.shots")
-    assert unscanned["size_in_bytes"] > 0 and unscanned["num_rows"] is None
+    assert unscanned["size_in_bytes"] > 0 and not unscanned["num_rows"]
     assert ("shots", "match_id", 3, 0, 3) in rows(database.analyze(["shots"]))
     for outgoing, incoming, left in [(0, range(7, 9), [1, 2, 7, 8]), (1, range(9, 10), [2, 7, 8, 9])]:
         with views.republished(store) as draft:
