@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import unpacked
 from matchlake.llm.columns import text_of
+from matchlake.llm.crowd_cores import settle_cores
 from matchlake.llm.link_groups import hold_meetings, link_groups, outcomes, with_leaders
 from matchlake.llm.lookups import with_lookup
 from matchlake.llm.shingle_index import Similarity, index_shingles
@@ -109,9 +110,9 @@ def jaccard_groups(
     are similar, and ``component_id`` is the smallest id that a chain of such links reaches. No link is missed;
     shingles are compared by 64-bit hashes.
 
-    Counting the links of a crowd of near copies takes a meeting for every two of its tiles. The components alone
-    are much cheaper and just as exact: the crowd meets only its first few tiles, and after that only those
-    documents meet that are not yet known to be connected.
+    In a crowd of near copies, the links within its core are counted without a meeting (see ``crowd_cores``), and
+    only the other members meet every tile. The components alone are cheaper still and just as exact: the crowd meets
+    only its first few tiles, and after that only those documents meet that are not yet known to be connected.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and links with nothing.
     Texts of any length are compared whole. Rows without an id are left out, and rows that share an id are one
@@ -130,11 +131,18 @@ def jaccard_groups(
 
     candidates = _Candidates(leaders, tile_documents)
     placed = candidates.placed(candidates.anchored())
-    found = meet(candidates.visits(placed, opening_only=not count_links))
-    others = placed.where(F.col("part") >= OPENING_TILES).select("id", "size", "anchor")
-    if not count_links and not others.isEmpty():
-        rooted = written(others.join(outcomes(found).drop("links"), "id", "left"))
-        found = found.union(meet(candidates.visits(candidates.placed(rooted))))
+    crowds = placed.where(F.col("tiles") > OPENING_TILES)
+    if crowds.isEmpty():
+        found = meet(candidates.visits(placed))
+    else:
+        if count_links:
+            known = settle_cores(crowds.join(leaders.select("id", "copies", "shared"), "id"), similarity.percent)
+            unmet, roots = placed, known
+        else:
+            known = meet(candidates.visits(placed, opening_only=True))
+            unmet, roots = crowds.where(F.col("part") >= OPENING_TILES), outcomes(known)
+        rooted = written(unmet.select("id", "size", "anchor").join(roots.drop("links"), "id", "left"))
+        found = known.union(meet(candidates.visits(candidates.placed(rooted))))
     names = [F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id"]
     return link_groups(members, found).select([*names, "n_links"] if count_links else names)
 

@@ -89,6 +89,27 @@ def test_components_stay_exact_when_connected_documents_are_not_compared(spark,
     assert len(attendances) == 2 and sum(attendances) < 4 * len(crowd)
 
 
+def test_links_are_counted_exactly_though_the_core_of_a_crowd_never_meets(spark, monkeypatch):
+    def edited(number: int, edits: int) -> str:
+        words = prose(0, 110).split()
+        for place in random.Random(number).sample(range(len(words)), edits):
+            words[place] = f"copy{number % 150}"
+        return " ".join(words)
+
+    # One edit is just within the core, and leaves a pair of them just above the threshold.
+    texts, attendances = [edited(number, 1) for number in range(600)], []
+    texts += [*texts[:20], *(edited(number, 2 + number % 2) for number in range(600, 610))]
+
+    def counted(attendance, compare):
+        attendances.append(attendance.count())
+        return hold_meetings(attendance, compare)
+
+    monkeypatch.setattr("matchlake.llm.jaccard_join.hold_meetings", counted)
+    found = jaccard_groups(documents(spark, texts), tile_documents=20)
+    assert_same_rows(rows(found), brute_force(dict(enumerate(texts))))
+    assert sum(attendances) < 2 * len(texts)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 300), st.integers(30, 100), st.floats(0, 1), st.booleans(), st.integers(0, 2**32))
 def test_sets_that_are_just_similar_share_a_signature(common, percent, split, differences_first, seed):
