@@ -44,7 +44,7 @@ def _catalogue(templates: Sequence[Template], k: int) -> Column:
 
 
 def _passages(words: Column, k: int, reach: int) -> Column:
-    """Where each passage has its ``origin``, the ``grams`` that start in it, and its words with ``reach`` more around."""
+    """Each passage's ``origin``, the ``grams`` that start in it, and its words with ``reach`` more around."""
 
     def passage(origin: Column) -> Column:
         grams = window_hashes(F.slice(words, origin + 1, _PASSAGE_WORDS + k - 1), k)

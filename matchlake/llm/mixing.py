@@ -120,7 +120,8 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column, id_column: str =
 
     ``tokens`` is a document's size. A leaf goes through its documents epoch after epoch, each in a new seeded
     order, and stops with the document that reaches its budget. Documents are never cut, however long, so a leaf
-    exceeds its budget by less than one. The choice does not depend on the order or partitioning of the input.
+    exceeds its budget by less than one. Siblings with equal claims differ by at most one token, in the order of their
+    names, and documents with equal draws go by id. So the choice does not depend on the input's order or partitioning.
 
     Null is a name like any other in the tree. Documents without tokens, such as null and empty texts, are never
     chosen. Rows of a leaf that share an id, or have none, all count and are chosen together. No rows give no rows.

@@ -103,9 +103,9 @@ def judge_urls(
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the longest ``rule`` that fits, the terms found and the ``verdict``.
 
-    The verdict is the rule's. Without a rule it is ``block`` if ``strict_terms``, ``soft_terms`` and
-    ``soft_weight`` reach the vocabulary's limits, else ``allow``. Terms are looked for in the whole URL, however
-    long, after percent-decoding; a term counts once.
+    The verdict is the rule's; of equally long rules, that of the one listed first. Without a rule it is ``block`` if
+    ``strict_terms``, ``soft_terms`` and ``soft_weight`` reach the vocabulary's limits, else ``allow``. Terms are
+    looked for in the whole URL, however long, after percent-decoding; a term counts once.
 
     A URL that is null, empty or has no ``://`` has an empty host and path and fits no rule. Each row is judged by
     its URL alone, so repeated rows stay and no rows give no rows. Other columns pass through, unless a result

@@ -84,7 +84,7 @@ def test_the_exact_mode_equals_all_pairs_with_very_long_vectors_and_a_cosine_at_
     table(spark, "embeddings", enumerate([*many.tolist(), *pairs])).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = sorted(rows(queries.embedding_duplicates(spark, str(tmp_path), exact=True)))
     assert found[:1500] == brute_force(many)
-    assert found[1500:] == [(1500, 1, 1500, True), (1501, 1, 1500, False), (1502, 1, 1502, True), (1503, 1, 1502, False)]
+    assert found[1500:] == [(first + twin, 1, first, not twin) for first in (1500, 1502) for twin in (0, 1)]
 
 
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):

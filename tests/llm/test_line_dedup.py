@@ -1,5 +1,7 @@
 """Lines go where their own site repeats them, and nowhere else."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from matchlake.llm import queries, sql
@@ -36,6 +38,20 @@ def test_a_hot_site_odd_rows_long_texts_and_clashing_columns(spark, as_if_large)
     assert cleaned.columns == [*corpus.columns, "n_removed_lines"]
 
 
+def test_random_sites_equal_counting_the_pages_of_each_line(spark):
+    chance, spellings = random.Random(0), ["", " ", *"abcdefgh", " a", "b\r", "A"]
+    pages = [(chance.choice([*"pppqqr", None]), chance.choices(spellings, k=chance.randint(1, 7))) for _ in range(90)]
+
+    def cleaned(site: str | None, lines: list[str]) -> str:
+        siblings = [{line.strip() for line in other} for host, other in pages if host == site]
+        holders = {line: sum(line.strip() in other for other in siblings) if line.strip() else 0 for line in lines}
+        return "\n".join(line for line in lines if holders[line] < 5 or 4 * holders[line] <= len(siblings))
+
+    records = [(doc_id, "\n".join(lines), None, site) for doc_id, (site, lines) in enumerate(pages)]
+    found = remove_boilerplate(table(spark, "documents", records), F.col("source"), BoilerplateLimits(ratio=0.25))
+    assert rows(found.orderBy("doc_id"), "text") == [(cleaned(*page),) for page in pages]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_boilerplate(documents(spark, []), F.col("source")).collect() == []
 

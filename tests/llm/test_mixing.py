@@ -34,6 +34,40 @@ def test_budgets(spark, total, max_epochs, expected):
     assert {"/".join(leaf): budget for leaf, budget in rows(budgets, "leaf", "budget")} == dict(zip(LEAVES, expected))
 
 
+def poured(budget: float, capacities: dict[tuple, int], levels: tuple[Level, ...]) -> dict[tuple, float]:
+    """Offer each branch its share, close the branches that are full, and offer the rest to the others again."""
+    if not levels:
+        return {(): budget}
+    branches, given = defaultdict(dict), {}
+    for (name, *below), capacity in capacities.items():
+        branches[name][tuple(below)] = capacity
+    room = {name: sum(leaves.values()) for name, leaves in branches.items()}
+    while weights := {name: levels[0].weights.get(name, 1) for name in branches if name not in given}:
+        rest = budget - sum(given.values())
+        offers = {name: rest * weight / sum(weights.values()) for name, weight in weights.items()}
+        given |= {name: room[name] for name in offers if room[name] < offers[name]} or offers
+    shares = {name: poured(given[name], leaves, levels[1:]) for name, leaves in branches.items()}
+    return {(name, *below): share for name in shares for below, share in shares[name].items()}
+
+
+@pytest.mark.parametrize("share", [0.3, 0.85])
+def test_budgets_of_a_random_tree_equal_pouring_level_by_level(spark, share):
+    chance = random.Random(share)
+    levels = tuple(Level(column, {name: chance.randint(1, 9) for name in "abc"}) for column in ("x", "y", "z"))
+    capacities = {tuple(chance.choices("abcd", k=3)): int(10 ** chance.uniform(2, 6)) for _ in range(40)}
+    total = round(share * sum(capacities.values()))
+    leaves = spark.createDataFrame(list(capacities.items()), "leaf array<string>, tokens long")
+    shared_out = leaf_budgets(leaves, Mixture(levels, total_tokens=total))
+    budgets = {tuple(leaf): budget for leaf, budget in rows(shared_out, "leaf", "budget")}
+    assert budgets == pytest.approx(poured(total, capacities, levels), abs=3) and sum(budgets.values()) == total
+
+
+def test_siblings_with_equal_claims_differ_by_one_token_in_a_fixed_order(spark):
+    leaves = spark.createDataFrame([([name], 100) for name in "cab"], "leaf array<string>, tokens long")
+    budgets = leaf_budgets(leaves, Mixture([Level("source")], total_tokens=10))
+    assert sorted(rows(budgets, "leaf", "budget")) == [(["a"], 3), (["b"], 4), (["c"], 3)]
+
+
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, as_if_large):
     chance = random.Random(0)
     records = [

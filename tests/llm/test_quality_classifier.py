@@ -1,11 +1,13 @@
 """The classifier is judged on held-out labels, and its quick scoring against the plain model."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from matchlake.llm import queries
-from matchlake.llm.quality_classifier import Training, fit_quality_model, score_quality
+from matchlake.llm.quality_classifier import Subwords, Training, fit_quality_model, score_quality
 from matchlake.llm.recipe import is_held_out, quality_model
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import read_records, rows
@@ -43,6 +45,16 @@ def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
     assert [score for (score,) in rows(score_quality(documents(spark, texts), model), "score")] == scores
 
 
+def test_the_features_are_the_words_their_pairs_and_their_character_ngrams():
+    words = "the thé the the cat catalog the cat".split()
+    pairs = [("pair", *pair) if pair[0] != pair[1] else "ditto" for pair in zip(words, words[1:])]
+    marked = [f"<{word}>" for word in words]
+    grams = [word[start : start + n] for word in marked for n in (3, 4, 5) for start in range(len(word) - n + 1)]
+    counts = Counter([*(("word", word) for word in words), *pairs, *grams])
+    _, shares = Subwords(buckets=2**31 - 1).bag(pa.array([" ".join(words)]))
+    assert sorted(shares) == pytest.approx(sorted(count / counts.total() for count in counts.values()))
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     start, rest = prose(100, 20_000), prose(101, 400_000)
     texts = [f"{start} {rest}", f"{start} {rest.replace(' ', '$$$ ')}"]

@@ -1,5 +1,8 @@
 """URL rules and the weighted vocabulary. All addresses are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
 from matchlake.llm import queries, sql
@@ -39,6 +42,22 @@ def test_one_strict_term_or_several_soft_ones_block(spark):
     assert rows(judged, "strict_terms", "soft_terms", "verdict") == list(cases.values())
 
 
+def test_random_addresses_equal_a_plain_search_of_their_words(spark):
+    chance, soft = random.Random(0), {"bet": 2, "bets": 2, "win": 1, "free": 1, "ads": 3}
+    pieces = [*soft, "xxx", "XXX", "x", "é", "%62et", "7", *"--..//?_"]
+    urls = ["http://" + "".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(1500)]
+
+    def plain(url: str) -> tuple:
+        words = set(re.findall("[a-zé]+", url.replace("%62", "b").lower()))
+        hits = sorted(words & soft.keys())
+        weight = sum(soft[term] for term in hits)
+        blocks = "xxx" in words or (len(hits) >= 2 and weight >= 3)
+        return sorted(words & {"xxx"}), hits, weight, "block" if blocks else "allow"
+
+    judged = judge_urls(table(spark, "pages", enumerate(urls)), vocabulary=UrlVocabulary(["xxx"], soft))
+    assert rows(judged, "strict_terms", "soft_terms", "soft_weight", "verdict") == list(map(plain, urls))
+
+
 def test_tied_rules_an_empty_vocabulary_repeated_rows_clashing_columns_and_no_rows(spark):
     tied = [UrlRule("block", "a.test", "/"), UrlRule("allow", "test", "/x/")]
     pages = with_clashes(table(spark, "pages", [(None, "http://a.test/x/")] * 2), "host", "verdict")
