@@ -2,11 +2,13 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected components in
 MapReduce and beyond" (2014). Long chains shrink geometrically, and the number of edges never grows.
+The edges of a hub are dealt to several tasks in both steps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.skew import skewed_join
 from matchlake.runtime import written
 
 
@@ -15,21 +17,22 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    """Written out, because Spark splits a hub's share of a join only if neither side ends in an aggregation."""
+    """Written out, so that the join with it knows its true size."""
     return written(edges.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node in its neighbourhood."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    joined = skewed_join(edges, smallest, ["low"], "high", "left")
+    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     smallest = _smallest_neighbours(edges)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low"))
+    return skewed_join(edges, smallest, ["high"], "low").select(moved.alias("high"), F.col("smallest").alias("low"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
