@@ -12,7 +12,7 @@ from matchlake.jobs.views import publish_views
 from matchlake.operators.players import with_players_table
 from matchlake.operators.seasons import SEASON
 from matchlake.plans.directory import PLANS, Plan
-from matchlake.runtime import build_session
+from matchlake.runtime import build_session, steps_folder
 from matchlake.sources.csv_files import CSV_OPTIONS
 from matchlake.sources.inputs import Inputs
 
@@ -67,3 +67,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.save(folder, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))
     else:
         result.show(rows, truncate=False)
+    if result.sparkSession.sparkContext.getCheckpointDir():
+        logging.getLogger(__name__).info("Intermediate tables, if any, are in %s", steps_folder(result.sparkSession))

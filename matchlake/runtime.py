@@ -101,6 +101,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def steps_folder(spark: SparkSession) -> str:
+    """Where this application keeps its intermediate tables. The folder can be expired once the application ends."""
+    return f"{_shared_folder(spark)}/steps_{spark.sparkContext.applicationId}"
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where the loss of an executor cannot change it."""
     _shared_folder(frame.sparkSession)
@@ -108,12 +113,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder.
+    """Compute ``frame`` once into a Parquet table in the ``steps_folder``.
 
     A checkpoint inherits the size estimate of its plan, and in a loop of joins that estimate grows without
     bound. A written table starts again from its true size.
     """
-    folder = scratch_folder(frame.sparkSession, "step")
+    folder = f"{steps_folder(frame.sparkSession)}/{unique_name('step')}"
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

@@ -19,7 +19,8 @@ def session(master: str, checkpoint_dir: str | None) -> Mock:
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in file for file in runtime.written(spark.range(3)).inputFiles())
+    assert runtime.steps_folder(spark).startswith(shared)
+    assert all(runtime.steps_folder(spark) in file for file in runtime.written(spark.range(3)).inputFiles())
     assert runtime.scratch_folder(session("yarn", "hdfs:///scratch/"), "raw").startswith("hdfs:///scratch/raw_")
 
 
