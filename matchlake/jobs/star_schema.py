@@ -1,7 +1,7 @@
 """A star schema for BI tools: a fact for each player in each match, and dimensions of teams, players and matches.
 
-The dimensions have keys of their own, and rows for null and unknown values too. So a plain inner join, which is all that
-most BI tools offer, finds exactly one row for every fact, and a measure adds up to the same total however it is sliced.
+The dimensions have keys of their own, and rows for null and unknown values too. So a plain inner join finds exactly
+one row for every fact, and a measure adds up to the same total however it is sliced.
 """
 
 from collections.abc import Mapping

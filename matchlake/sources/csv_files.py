@@ -1,6 +1,6 @@
 """CSV exports of the warehouse tables.
 
-Tasks can share a file only if each of its lines is a record. That is tested first, by a scan of the lines that is itself
+Tasks can share a file only if each of its lines is a record. That is tested first, by a scan that is itself
 split across tasks. Only a file in which a line leaves a quote open goes to the reader that takes a file as a whole.
 If such a file ends its records with CRLF, that reader gives a CRLF inside a cell as LF.
 """

@@ -176,7 +176,7 @@ def _azure(authority: str, path: str, settings: _Settings) -> TaskFolder:
 
 def _google(bucket: str, path: str, settings: _Settings) -> TaskFolder:
     if settings.first(*(f"{prefix}.auth.service.account.json.keyfile" for prefix in ("fs.gs", "google.cloud"))):
-        raise UnsupportedLocation(f"Tasks reach the bucket {bucket} by application default credentials, not a key file.")
+        raise UnsupportedLocation(f"Tasks reach the bucket {bucket} by default credentials, not by a key file.")
     return TaskFolder("GcsFileSystem", bucket + path, _given(project_id=settings.first("fs.gs.project.id")))
 
 

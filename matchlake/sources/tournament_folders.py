@@ -46,6 +46,6 @@ def folders_of(version: Version, name: str, competition: str | None, season: str
 
 
 def write_by_tournament(draft: Draft, name: str, rows: DataFrame, key: Sequence[str], instead_of: list[str]) -> None:
-    """Write rows that have a ``tournament_key``, sorted by their own ``key``, so a large tournament spans many tasks."""
+    """Write rows that have a ``tournament_key``, sorted by their ``key``, so a large tournament spans many tasks."""
     order = [TOURNAMENT, *key]
     draft.write_apart(name, rows.repartitionByRange(*order).sortWithinPartitions(*order), TOURNAMENT, instead_of)

@@ -120,7 +120,7 @@ def scoreboard(version: Version) -> DataFrame:
 
 def follow_passing(messages: DataFrame, passes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each player's passing counts: those of ``passes``, as amended and extended by live messages."""
-    stored = replayed(passes.select("event_id", *PLAYER, *_indicators(F.lit(True), pass_conditions())), store, ORIGINALS)
+    stored = passes.select("event_id", *PLAYER, *_indicators(F.lit(True), pass_conditions()))
     as_passes = messages.withColumns(
         {
             "pass_length": F.col("pass_detail.yards"),
@@ -130,8 +130,8 @@ def follow_passing(messages: DataFrame, passes: DataFrame, store: Store, every:
         }
     )
     counts = _indicators(is_type(PASS) & present("pass_detail"), pass_conditions())
-    contributions = union_all([as_passes.select("event_id", "revision", *PLAYER, *counts), stored])
-    return _follow_totals(contributions, PASSING, PLAYER, store, every)
+    revisions = as_passes.select("event_id", "revision", *PLAYER, *counts)
+    return _follow_totals(union_all([revisions, replayed(stored, store, ORIGINALS)]), PASSING, PLAYER, store, every)
 
 
 def passing_stats(version: Version) -> DataFrame:

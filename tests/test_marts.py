@@ -53,7 +53,8 @@ def action(index: int, kind: str, team: str, player_id: int | None = None, **det
 
 def test_a_second_correction_takes_back_the_first_and_a_new_listing_appears(spark, tmp_path):
     def restate(name: str, match_ids: list[int], *shots: dict) -> list[tuple]:
-        files = deliveries(*(("events/1.json", json.dumps([action(1, "Shot", "Alba", 7, shot=shot)])) for shot in shots))
+        texts = (json.dumps([action(1, "Shot", "Alba", 7, shot=shot)]) for shot in shots)
+        files = deliveries(*(("events/1.json", text) for text in texts))
         matches = [{"match_id": match_id, "home_team": "Alba"} for match_id in match_ids]
         data_dir = write_data(tmp_path / name, match_results=matches, event_files=files)
         moved = warehouse.kpi_restatement(spark, data_dir, str(tmp_path / "kpis"))

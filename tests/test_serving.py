@@ -112,7 +112,8 @@ def test_retired_files_are_neither_served_nor_analysed(spark, tmp_path):
     kept = files_in(tmp_path / "warehouse" / "shots")
     with views.republished(store) as draft:
         draft.replace({"shots": numbered("shots", range(1))})
-    assert spark.table("reloaded.shots").count() == 1 and kept.keys() < files_in(tmp_path / "warehouse" / "shots").keys()
+    assert spark.table("reloaded.shots").count() == 1
+    assert kept.keys() < files_in(tmp_path / "warehouse" / "shots").keys()
 
 
 def test_a_table_that_no_load_would_reach_is_refused(spark, empty_dir, tmp_path):

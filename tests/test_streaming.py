@@ -197,7 +197,7 @@ def random_messages(spark, template: DataFrame, numbers: range, revision: int) -
         "int(id % 8) AS event_index",
         "array('Shot', 'Pass', 'Pressure', 'Ball Recovery')[id % 4] AS event_type",
     )
-    details = {name: F.from_json(F.lit("{}"), template.schema[name].dataType) for name in ("shot_detail", "pass_detail")}
+    details = {name: F.from_json(F.lit("{}"), kind) for name, kind in template.dtypes if name.endswith("_detail")}
     return template.unionByName(messages.withColumns(details), allowMissingColumns=True)
 
 
@@ -233,7 +233,8 @@ def test_a_batch_of_5000_keys_reads_no_more_against_ten_times_the_history(spark,
             # This damage is made up for the test: a batch must not open what earlier ones have stored.
             for file in stored:
                 file.write_text("not Parquet")
-            random_messages(spark, template, numbers, revision).write.parquet(f"{data_dir}/live_events.parquet", "append")
+            messages = random_messages(spark, template, numbers, revision)
+            messages.write.parquet(f"{data_dir}/live_events.parquet", "append")
             query = start(data, store)
             query.awaitTermination()
             for file, content in stored.items():

@@ -63,10 +63,11 @@ def test_a_rerun_for_one_tournament_touches_no_file_of_another(spark, tmp_path):
     all_boards = rows(tournaments.leaderboards(after), *tournament, "score")
     assert_same_rows(all_boards, [(*names, float(goals)) for *names, goals in expected] * 2)
     replaced = {folder for name in before.tables for folder in folders_of(before, name, "Cup", "2024")}
-    assert len(replaced) == 3 and set(map(reports.root.path, replaced)) <= set(reports.unused_paths())
+    unused = tuple(reports.unused_paths())
+    assert len(replaced) == 3 and set(map(reports.root.path, replaced)) <= set(unused)
     for name in before.tables:
         assert set(before.folders(name)) - replaced <= set(after.folders(name))
-        assert not any(reports.root.path(used).startswith(tuple(reports.unused_paths())) for used in after.folders(name))
+        assert not any(reports.root.path(used).startswith(unused) for used in after.folders(name))
     ruin_all_but(reports, "Cup", "2024")
     assert sorted(rows(boards, "board", "score")) == [("gaps", 5.0), ("pressing", 5.0)]
 
