@@ -9,7 +9,6 @@ changes the partitions. Every session sees that in its next query, whatever its
 import hashlib
 import json
 import posixpath
-import re
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
@@ -153,15 +152,22 @@ class CatalogDatabase:
         )
 
     def _table_statistics(self, holder: str) -> dict[str, int]:
-        """The ``bytes`` and ``rows`` of a table, as far as the catalog knows them."""
-        details = {line.col_name: line.data_type for line in self._spark.sql(f"DESCRIBE EXTENDED {holder}").collect()}
-        return {unit: int(number) for number, unit in re.findall(r"(\d+) (\w+)", details.get("Statistics", ""))}
+        return json.loads(self._spark.sql(f"DESCRIBE EXTENDED {holder} AS JSON").first()[0]).get("statistics", {})
+
+    def _column_statistics(self, holder: str, column: str) -> dict[str, str]:
+        return dict(self._spark.sql(f"DESCRIBE EXTENDED {holder} {column}").collect())
+
+    def _is_analysed(self, holder: str, level: str) -> bool:
+        """Spark shows an unknown number of rows as 0, so only a column can tell whether the table was scanned."""
+        if level == "sizes":
+            return bool(self._table_statistics(holder))
+        return self._column_statistics(holder, self._spark.table(holder).columns[0])["num_nulls"] != "NULL"
 
     def collect_statistics(self, names: Iterable[str], level: str = "columns") -> None:
         """Collect the statistics that some tables lack. Spark discards a table's when its folders change."""
 
         def collect(holder: str) -> None:
-            if ("rows" if level == "columns" else "bytes") not in self._table_statistics(holder):
+            if not self._is_analysed(holder, level):
                 self._spark.sql(f"ANALYZE TABLE {holder} COMPUTE STATISTICS {STATISTICS_LEVELS[level]}")
 
         in_parallel(self._spark, collect, map(self._holder, names))
@@ -175,10 +181,10 @@ class CatalogDatabase:
 
     def _recorded_statistics(self, name: str) -> list[tuple]:
         holder = self._holder(name)
-        row_count = self._table_statistics(holder)["rows"]
+        row_count = self._table_statistics(holder)["num_rows"]
 
         def recorded(column: str) -> tuple:
-            facts = dict(self._spark.sql(f"DESCRIBE EXTENDED {holder} {column}").collect())
+            facts = self._column_statistics(holder, column)
             return name, column, row_count, int(facts["num_nulls"]), int(facts["distinct_count"])
 
         return [recorded(column) for column in self._spark.table(self.qualified(name)).columns]

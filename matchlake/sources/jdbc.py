@@ -83,7 +83,7 @@ class Database:
         each cut with one sorted query, which is quick if it has an index on those columns.
         """
         with self._transaction() as session:
-            rows_per_range = ceil(session.count(table) / self.connections)
+            rows_per_range = max(1, ceil(session.count(table) / self.connections))
             ranges = _ranges(session, table, "1 = 1", list(map(self._quoted, split_on)), rows_per_range)
         options = {"fetchsize": str(self.page_size), **self.options}
         return self.spark.read.jdbc(options.pop("url"), table, predicates=ranges, properties=options)
