@@ -8,17 +8,18 @@ therefore be had from sparse counts: first as if they had no term in common, and
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.frames import tally
 from matchlake.llm.columns import array_sum, text_of
 from matchlake.llm.term_counts import Vocabulary, term_counts
-from matchlake.operators.ordering import ranked_within, top_within
+from matchlake.operators.ordering import top_within
 from matchlake.operators.skew import skewed_join
 from matchlake.runtime import written
 
 _GROUP = ["lang", "source"]
+_INTEGER_TYPES = ("bigint", "decimal(19,0)")
 
 
 @dataclass(frozen=True)
@@ -36,22 +37,22 @@ class Divergence:
     tile_sources: int = 64
 
     def share(self, count: Column, uses: Column) -> Column:
-        """Computed on decimals, because the product can exceed 64 bits. The row must have its ``vocabulary`` size."""
-        parts = (count + self.smoothing).cast("decimal(19,0)") * self.scale
-        whole = F.greatest(uses + self.smoothing * F.col("vocabulary"), F.lit(1)).cast("decimal(19,0)")
-        return 1 + F.call_function("div", parts, whole)
+        """The row must have its ``vocabulary`` size. A product that would exceed 64 bits is computed on decimals."""
+        smoothed = count + self.smoothing
+        whole = F.greatest(uses + self.smoothing * F.col("vocabulary"), F.lit(1))
+        short, long = (F.call_function("div", smoothed.cast(kind) * self.scale, whole) for kind in _INTEGER_TYPES)
+        return 1 + F.when(smoothed < 2**63 // self.scale - 1, short).otherwise(long)
 
 
 def _source_sizes(sources: DataFrame, counts: DataFrame, totals: DataFrame, divergence: Divergence) -> DataFrame:
     """Each source's ``uses`` and ``floor``, and its language's ``lang_uses``, ``vocabulary`` and ``tiles``."""
-    sizes = written(tally(_GROUP, [(sources, {}), (counts, {"uses": F.col("count")})]))
-    one = F.lit(1)
+    sizes, one = tally(_GROUP, [(sources, {}), (counts, {"uses": F.col("count")})]), F.lit(1)
     languages = tally(["lang"], [(sizes, {"sources": one, "lang_uses": F.col("uses")}), (totals, {"vocabulary": one})])
     figures = {
         "floor": divergence.share(F.lit(0), F.col("uses")),
         "tiles": F.ceil(F.col("sources") / divergence.tile_sources),
     }
-    return written(skewed_join(sizes, written(languages), ["lang"], "source").withColumns(figures).drop("sources"))
+    return written(sizes.join(languages, "lang").withColumns(figures).drop("sources"))
 
 
 def _meetings(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -102,17 +103,19 @@ def _distances(sizes: DataFrame, shares: DataFrame) -> DataFrame:
 
 def compare_sources(sources: DataFrame, counts: DataFrame, divergence: Divergence = Divergence()) -> DataFrame:
     """The rows of ``source_divergence``, from rows of ``lang`` and ``source`` and from their ``term_counts``."""
-    totals = written(counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count")))
+    totals = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
     sizes = _source_sizes(sources, counts, totals, divergence)
-    sized = skewed_join(skewed_join(counts, totals, ["lang", "term"], "source"), sizes, _GROUP, "term")
+    # A term has at most a row per source here, and so has a source among the pairs. A source may have every term.
+    sized = skewed_join(counts.join(totals, ["lang", "term"]), sizes, _GROUP, "term")
     share = divergence.share(F.col("count"), F.col("uses"))
     lead = share - divergence.share(F.col("lang_count"), F.col("lang_uses"))
     shares = written(sized.select(*_GROUP, "term", "floor", "tiles", share.alias("share"), lead.alias("value")))
 
     order = [F.desc("value"), F.col("item")]
+    ranking = Window.partitionBy(_GROUP).orderBy(order)
     typical = shares.where(F.col("value") > 0).select(*_GROUP, F.col("term").alias("item"), "value")
     parts = {
-        "pair": ranked_within(_distances(sizes, shares), _GROUP, order, "rank"),
+        "pair": _distances(sizes, shares).withColumn("rank", F.row_number().over(ranking)),
         "term": top_within(typical, _GROUP, order, divergence.top_terms, "rank"),
     }
     pairs, terms = (

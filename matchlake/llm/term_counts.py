@@ -10,7 +10,9 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchlake.llm.columns import text_of
@@ -19,9 +21,9 @@ from matchlake.runtime import in_parallel, scratch_folder
 COUNTS = "lang string, source string, term string, count bigint"
 
 MAX_INT = 2**31 - 1
+MAX_DENSE_CELLS = 2**22
 
 _LANGUAGE_FOLDERS = 1024
-_SIZING_SHARDS = 64
 _VECTORIZERS_AT_ONCE = 4
 
 # In ASCII, capitals become small letters and everything but letters becomes a space. Other characters stay.
@@ -37,28 +39,28 @@ class Vocabulary:
     shard_terms: int = 1_000_000
 
 
-def _in_shard(term: Column, shard: int, shards: int) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(shards)) == shard
-
-
-def _terms(texts: DataFrame, shard: int, shards: int) -> DataFrame:
-    terms = F.array_remove(F.split("text", " "), "")
-    own = terms if shards == 1 else F.filter(terms, lambda term: _in_shard(term, shard, shards))
+def _terms(texts: DataFrame, shard: int = 0, shards: int = 1) -> DataFrame:
+    """Two spaces in a row give an empty term. It is cheaper to count that too, and to drop it from the sums."""
+    terms = F.split("text", " ")
+    own = terms if shards == 1 else F.filter(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(shards)) == shard)
     return texts.select("source", own.alias("terms"))
 
 
-def _frequent_terms(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _frequent_terms(documents: DataFrame, min_documents: int) -> DataFrame:
     holders = documents.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    return holders.where(F.col("count") >= vocabulary.min_documents).select("term")
+    return holders.where(F.col("count") >= min_documents).select("term")
 
 
 def _shards_needed(texts: DataFrame, language: Row, vocabulary: Vocabulary) -> int:
-    """Unless the language is too small to need two, its vocabulary is sized on a fixed share of all terms."""
-    most_terms = (language.bytes + language.documents) // (2 * vocabulary.min_documents)
-    if most_terms <= vocabulary.shard_terms:
+    """Unless the language is too small to need two, its vocabulary is sized on a sample. No count depends on that.
+
+    The sample is so large that each kept term is expected in two of its documents, which over half of them then are.
+    """
+    if (language.bytes + language.documents) // (2 * vocabulary.min_documents) <= vocabulary.shard_terms:
         return 1
-    terms = _SIZING_SHARDS * _frequent_terms(_terms(texts, 0, _SIZING_SHARDS), vocabulary).count()
-    return max(1, ceil(terms / vocabulary.shard_terms))
+    holders = min(2, vocabulary.min_documents)
+    sample = texts.sample(holders / vocabulary.min_documents, seed=0)
+    return max(1, ceil(2 * _frequent_terms(_terms(sample), holders).count() / vocabulary.shard_terms))
 
 
 def _fit_vectorizer(documents: DataFrame, language: Row, vocabulary: Vocabulary) -> CountVectorizerModel | None:
@@ -66,19 +68,26 @@ def _fit_vectorizer(documents: DataFrame, language: Row, vocabulary: Vocabulary)
     columns = {"inputCol": "terms", "outputCol": "vector"}
     if language.documents <= MAX_INT:
         return CountVectorizer(minDF=vocabulary.min_documents, vocabSize=MAX_INT, **columns).fit(documents)
-    terms = _frequent_terms(documents, vocabulary).toArrow()["term"].to_pylist()
+    terms = _frequent_terms(documents, vocabulary.min_documents).toArrow()["term"].to_pylist()
     return CountVectorizerModel.from_vocabulary(terms, **columns) if terms else None
 
 
-def _summed_vectors(documents: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
-    """Each source's sum of vectors. ``Summarizer.sum`` would give the same, but as a dense vector of doubles."""
-    vectors = vectorizer.transform(documents).select("source", F.unwrap_udt("vector").alias("vector"))
-    entries = F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("index", "uses")
-    sums = vectors.select("source", entries).groupBy("source", "index").agg(F.sum(F.col("uses").cast("bigint")))
-    terms = pa.array(vectorizer.vocabulary, pa.string())
-    spellings = pa.table({"index": np.arange(len(terms), dtype=np.int32), "term": terms})
-    spelled = sums.toDF("source", "index", "count").join(documents.sparkSession.createDataFrame(spellings), "index")
-    return spelled.select("source", "term", "count")
+def _summed_vectors(vectors: DataFrame, terms: list[str], sources: int) -> DataFrame:
+    """Each source's sum of vectors, as a ``count`` for each ``term``.
+
+    ``Summarizer`` keeps a dense vector for each source that a task meets. If those could grow too large, the sparse
+    entries are added up instead. Its doubles count exactly up to 2^53.
+    """
+    if sources * len(terms) <= MAX_DENSE_CELLS:
+        sums = vectors.groupBy("source").agg(Summarizer.sum(F.col("vector")).alias("vector"))
+        entries = sums.select("source", F.posexplode(vector_to_array("vector")).alias("index", "count"))
+    else:
+        sparse = vectors.select("source", F.unwrap_udt("vector").alias("vector"))
+        uses = sparse.select("source", F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("index", "uses"))
+        entries = uses.groupBy("source", "index").agg(F.sum("uses").alias("count"))
+    spellings = vectors.sparkSession.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
+    spelled = entries.where(F.col("count") > 0).join(F.broadcast(spellings), "index")
+    return spelled.where(F.col("term") != "").select("source", "term", F.col("count").cast("bigint"))
 
 
 def term_counts(
@@ -105,17 +114,21 @@ def term_counts(
     ).withColumn("shelf", F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_FOLDERS)))
     spaced.write.parquet(f"{folder}/texts", partitionBy="shelf")
     shelved = spark.read.schema(spaced.schema).parquet(f"{folder}/texts")
-    sizes = shelved.groupBy("shelf", "lang").agg(F.count("*").alias("documents"), F.sum("bytes").alias("bytes"))
+    sizes = shelved.groupBy("shelf", "lang").agg(
+        F.count("*").alias("documents"), F.sum("bytes").alias("bytes"), F.count_distinct("source").alias("sources")
+    )
 
     def count_language(numbered: tuple[int, Row]) -> list[str]:
         number, language = numbered
         texts = shelved.where((F.col("shelf") == language.shelf) & (F.col("lang") == language.lang))
         shards, parts = _shards_needed(texts, language, vocabulary), []
         for shard in range(shards):
-            terms = _terms(texts, shard, shards)
-            if vectorizer := _fit_vectorizer(terms, language, vocabulary):
+            own = _terms(texts, shard, shards)
+            vectorizer = _fit_vectorizer(own, language, vocabulary)
+            if vectorizer and (terms := vectorizer.vocabulary):
                 parts.append(f"{folder}/counts-{number}-{shard}")
-                _summed_vectors(terms, vectorizer).withColumn("lang", F.lit(language.lang)).write.parquet(parts[-1])
+                counts = _summed_vectors(vectorizer.transform(own), terms, language.sources)
+                counts.withColumn("lang", F.lit(language.lang)).write.parquet(parts[-1])
         return parts
 
     languages = sizes.where(F.col("documents") >= vocabulary.min_documents).collect()

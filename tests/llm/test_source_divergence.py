@@ -74,12 +74,11 @@ def test_odd_rows_equal_brute_force_through_a_vectorizer_per_language(spark, mon
     assert found.dtypes[-2:] == [("value", "bigint"), ("rank", "int")]
 
 
-@pytest.mark.parametrize("largest_int", [term_counts.MAX_INT, 10])
-def test_shards_and_very_many_documents_do_not_change_the_counts(spark, monkeypatch, largest_int):
-    monkeypatch.setattr(term_counts, "MAX_INT", largest_int)
-    monkeypatch.setattr(term_counts, "_SIZING_SHARDS", 2)
+@pytest.mark.parametrize("exceeded", ["MAX_INT", "MAX_DENSE_CELLS"])
+def test_shards_and_very_many_documents_or_sources_do_not_change_the_counts(spark, monkeypatch, exceeded):
+    monkeypatch.setattr(term_counts, exceeded, 10)
     records = [record for record in odd_corpus() if record[2] == "en"]
-    counts = term_counts.term_counts(table(spark, "documents", records), Vocabulary(min_documents=3, shard_terms=25))
+    counts = term_counts.term_counts(table(spark, "documents", records), Vocabulary(min_documents=3, shard_terms=40))
     assert len({file.split("/")[-2] for file in counts.inputFiles()}) > 1
     expected = [(*group, *entry) for group, used in count_terms(records, 3).items() for entry in used.items()]
     assert_same_rows(rows(counts), expected)
