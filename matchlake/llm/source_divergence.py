@@ -18,7 +18,10 @@ from matchlake.operators.ordering import top_within
 from matchlake.operators.skew import skewed_join
 from matchlake.runtime import written
 
-_GROUP = ["lang", "source"]
+# Spark sorts fastest if the first key alone tells most rows apart.
+_GROUP = ["source", "lang"]
+_TERM = ["term", "lang"]
+
 _INTEGER_TYPES = ("bigint", "decimal(19,0)")
 
 
@@ -94,7 +97,7 @@ def _distances(sizes: DataFrame, shares: DataFrame) -> DataFrame:
     correction = F.abs(one["share"] - other["share"]) - assumed
     sums = (
         amounts(_meetings(profiles, ["lang"], ["floor", "levels", "vocabulary"]), apart)
-        .union(amounts(_meetings(shares, ["lang", "term"], ["floor", "share"]), correction))
+        .union(amounts(_meetings(shares, _TERM, ["floor", "share"]), correction))
         .groupBy("lang", "low", "high")
         .agg(F.sum("value").alias("value"))
     )
@@ -103,10 +106,10 @@ def _distances(sizes: DataFrame, shares: DataFrame) -> DataFrame:
 
 def compare_sources(sources: DataFrame, counts: DataFrame, divergence: Divergence = Divergence()) -> DataFrame:
     """The rows of ``source_divergence``, from rows of ``lang`` and ``source`` and from their ``term_counts``."""
-    totals = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
+    totals = counts.groupBy(_TERM).agg(F.sum("count").alias("lang_count"))
     sizes = _source_sizes(sources, counts, totals, divergence)
     # A term has at most a row per source here, and so has a source among the pairs. A source may have every term.
-    sized = skewed_join(counts.join(totals, ["lang", "term"]), sizes, _GROUP, "term")
+    sized = skewed_join(counts.join(totals, _TERM), sizes, _GROUP, "term")
     share = divergence.share(F.col("count"), F.col("uses"))
     lead = share - divergence.share(F.col("lang_count"), F.col("lang_uses"))
     shares = written(sized.select(*_GROUP, "term", "floor", "tiles", share.alias("share"), lead.alias("value")))
@@ -119,7 +122,7 @@ def compare_sources(sources: DataFrame, counts: DataFrame, divergence: Divergenc
         "term": top_within(typical, _GROUP, order, divergence.top_terms, "rank"),
     }
     pairs, terms = (
-        rows.select(*_GROUP, F.lit(part).alias("part"), "item", "value", F.col("rank").cast("int"))
+        rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.col("rank").cast("int"))
         for part, rows in parts.items()
     )
     return pairs.union(terms)

@@ -4,17 +4,20 @@ Each language has a vectorizer of its own, which keeps every term that enough of
 vocabulary is broadcast, so a language with a very large one is cut into shards of its terms, each with a vectorizer.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from matchlake.llm.arrays import packed, text_slices, unpacked
 from matchlake.llm.columns import text_of
 from matchlake.runtime import in_parallel, scratch_folder
 
@@ -26,9 +29,10 @@ MAX_DENSE_CELLS = 2**22
 _LANGUAGE_FOLDERS = 1024
 _VECTORIZERS_AT_ONCE = 4
 
-# In ASCII, capitals become small letters and everything but letters becomes a space. Other characters stay.
-_ASCII = "".join(map(chr, range(128)))
-_SPACED = "".join(character.lower() if character.isalpha() else " " for character in _ASCII)
+# In ASCII, capitals become small letters and everything but letters becomes a space. All other bytes stay.
+_SPACE = ord(" ")
+_SPACED = np.array([ord(chr(byte).lower()) if chr(byte).isalpha() else _SPACE for byte in range(128)], np.uint8)
+_SPACED = np.append(_SPACED, np.arange(128, 256, dtype=np.uint8))
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,17 @@ class Vocabulary:
     shard_terms: int = 1_000_000
 
 
+def _spaced_terms(texts: pa.Array) -> pa.Array:
+    """Each text's terms, with a single space after each."""
+    data, offsets = unpacked(pc.binary_join_element_wise(texts.cast(pa.string()), " ", ""), np.uint8)
+    spaced = _SPACED.take(data)
+    is_space = spaced == _SPACE
+    surplus = np.flatnonzero(is_space & np.append(True, is_space[:-1]))
+    return packed(np.delete(spaced, surplus), offsets - surplus.searchsorted(offsets)).cast(pa.string())
+
+
 def _terms(texts: DataFrame, shard: int = 0, shards: int = 1) -> DataFrame:
-    """Two spaces in a row give an empty term. It is cheaper to count that too, and to drop it from the sums."""
+    """The last space leaves an empty term. It is cheaper to count that too, and to drop it from the sums."""
     terms = F.split("text", " ")
     own = terms if shards == 1 else F.filter(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(shards)) == shard)
     return texts.select("source", own.alias("terms"))
@@ -56,7 +69,7 @@ def _shards_needed(texts: DataFrame, language: Row, vocabulary: Vocabulary) -> i
 
     The sample is so large that each kept term is expected in two of its documents, which over half of them then are.
     """
-    if (language.bytes + language.documents) // (2 * vocabulary.min_documents) <= vocabulary.shard_terms:
+    if language.bytes // (2 * vocabulary.min_documents) <= vocabulary.shard_terms:
         return 1
     holders = min(2, vocabulary.min_documents)
     sample = texts.sample(holders / vocabulary.min_documents, seed=0)
@@ -105,13 +118,18 @@ def term_counts(
     A null text, language or source counts as empty. Texts of any length are counted whole. Every row is a document,
     also a repeated one. Other columns are ignored, and no rows give no rows.
     """
+
+    @F.arrow_udf("string")
+    def spaced_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(_spaced_terms, text_slices(texts))
+
     spark, folder = documents.sparkSession, scratch_folder(documents.sparkSession, "terms")
     spaced = documents.select(
         text_of(lang_column).alias("lang"),
         text_of(source_column).alias("source"),
-        F.translate(text_of(text_column), _ASCII, _SPACED).alias("text"),
-        F.octet_length(text_of(text_column)).alias("bytes"),
-    ).withColumn("shelf", F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_FOLDERS)))
+        spaced_terms(text_of(text_column)).alias("text"),
+    ).withColumns({"bytes": F.octet_length("text"), "shelf": F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_FOLDERS))})
     spaced.write.parquet(f"{folder}/texts", partitionBy="shelf")
     shelved = spark.read.schema(spaced.schema).parquet(f"{folder}/texts")
     sizes = shelved.groupBy("shelf", "lang").agg(
