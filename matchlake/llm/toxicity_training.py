@@ -34,7 +34,8 @@ class Training:
     It sees a seeded sample of whole texts: of each label at most ``max_rows``, with ``max_bytes`` in all. A document of
     over ``max_document_bytes`` is not drawn, because a few such would leave no room for the others. A feature gets a
     vector if ``min_documents`` of the sample have it. ``label_noise`` is the share of toxic labels that the text is
-    not expected to explain, so that the network does not seize on a harmless window for each of them.
+    not expected to explain, so that the network does not seize on a harmless window for each of them. Random
+    ``input_noise`` keeps it from learning a few examples by heart.
     """
 
     max_rows: int = 3000
@@ -48,7 +49,8 @@ class Training:
     steps_per_round: int = 150
     batch_windows: int = 64
     network_rate: float = 0.01
-    vector_rate: float = 0.5
+    vector_rate: float = 0.02
+    input_noise: float = 0.1
     label_noise: float = 0.05
     seed: int = 0
 
@@ -117,11 +119,16 @@ def _worst_of_each_text(windows: Windows, odds: np.ndarray) -> Windows:
 
 
 def gradients(
-    model: ToxicityModel, spellings: Spellings, present: np.ndarray, labels: np.ndarray, label_noise: float
+    model: ToxicityModel,
+    spellings: Spellings,
+    present: np.ndarray,
+    labels: np.ndarray,
+    label_noise: float,
+    input_noise: np.ndarray | float = 0.0,
 ) -> tuple[Network, np.ndarray]:
     """The gradients of some windows' mean cross-entropy: by the network, and by each use of a feature's vector."""
     inputs = spellings.inputs(model.vectors)
-    odds, backward = forward(model.network, inputs[spellings.codes].swapaxes(1, 2), present)
+    odds, backward = forward(model.network, (inputs[spellings.codes] + input_noise).swapaxes(1, 2), present)
     chances = sigmoid(odds)
     explained = chances / np.maximum(chances + label_noise * (1 - chances), 1e-30)
     by_network, by_steps = backward((chances - (labels == 1) * explained) / len(labels))
@@ -151,7 +158,8 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
         for pace, drawn in zip(paces, random.choice(len(labels), (len(paces), training.batch_windows), p=odds_of_draw)):
             codes, present = examples.take(drawn).words(spellings.codes)
             batch = sample.only(codes)
-            by_network, by_use = gradients(model, batch, present, labels[drawn], training.label_noise)
+            noise = training.input_noise * random.standard_normal((*codes.shape, 2 * training.dimensions), np.float32)
+            by_network, by_use = gradients(model, batch, present, labels[drawn], training.label_noise, noise)
             optimiser.step(by_network, pace * training.network_rate)
             for component, gradient in zip(model.vectors, by_use):
                 np.subtract.at(component, batch.features, pace * training.vector_rate * gradient)
