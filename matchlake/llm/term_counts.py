@@ -89,10 +89,11 @@ def _summed_vectors(vectors: DataFrame, terms: list[str], sources: int) -> DataF
     """Each source's sum of vectors, as a ``count`` for each ``term``.
 
     ``Summarizer`` keeps a dense vector for each source that a task meets. If those could grow too large, the sparse
-    entries are added up instead. Its doubles count exactly up to 2^53.
+    entries are added up instead. Either way the doubles count exactly, up to 2^53.
     """
     if sources * len(terms) <= MAX_DENSE_CELLS:
-        sums = vectors.groupBy("source").agg(Summarizer.sum(F.col("vector")).alias("vector"))
+        # Of counts, the L1 norm is the sum. ``Summarizer.sum`` multiplies a running mean, and so is not exact.
+        sums = vectors.groupBy("source").agg(Summarizer.normL1(F.col("vector")).alias("vector"))
         entries = sums.select("source", F.posexplode(vector_to_array("vector")).alias("index", "count"))
     else:
         sparse = vectors.select("source", F.unwrap_udt("vector").alias("vector"))

@@ -84,6 +84,12 @@ def test_shards_and_very_many_documents_or_sources_do_not_change_the_counts(spar
     assert_same_rows(rows(counts), expected)
 
 
+def test_sums_over_many_documents_are_exact(spark):
+    records = [(seed, prose(seed, 40), "en", f"s{seed % 7}") for seed in range(700)]
+    expected = [(*group, *entry) for group, used in count_terms(records, 30).items() for entry in used.items()]
+    assert_same_rows(rows(term_counts.term_counts(table(spark, "documents", records))), expected)
+
+
 def test_tiles_hot_groups_and_counts_beyond_doubles_stay_exact(spark, as_if_large):
     chance = random.Random(2)
     counts = {
