@@ -45,8 +45,8 @@ class Training:
     windowing: Windowing = Windowing()
     dimensions: int = 4
     hidden: int = 8
-    rounds: int = 4
-    steps_per_round: int = 150
+    epochs: int = 4
+    steps_per_epoch: int = 150
     batch_windows: int = 64
     network_rate: float = 0.01
     vector_rate: float = 0.02
@@ -150,9 +150,9 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     random, odds_of_draw = np.random.default_rng(training.seed), 0.5 / np.bincount(labels)[labels]
     evidence = sample.all.inputs(model.vectors[:1]).sum(axis=1)
     suspicion = evidence[windows.words(spellings.codes)[0]].max(axis=0)
-    fading = np.linspace(1, 0, training.rounds * training.steps_per_round, False, dtype=np.float32)
-    for turn, paces in enumerate(fading.reshape(training.rounds, -1)):
-        if turn:
+    fading = np.linspace(1, 0, training.epochs * training.steps_per_epoch, False, dtype=np.float32)
+    for epoch, paces in enumerate(fading.reshape(training.epochs, -1)):
+        if epoch:
             suspicion = model.log_odds(sample.all.inputs(model.vectors), spellings.codes, windows)
         examples = _worst_of_each_text(windows, suspicion)
         for pace, drawn in zip(paces, random.choice(len(labels), (len(paces), training.batch_windows), p=odds_of_draw)):

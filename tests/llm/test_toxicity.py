@@ -19,7 +19,7 @@ from matchlake.llm.toxicity_training import Training, fit_toxicity_model, gradie
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import physical_plan, read_records, rows
 
-QUICK = Training(rounds=2, steps_per_round=60, batch_windows=32)
+QUICK = Training(epochs=2, steps_per_epoch=60, batch_windows=32)
 INSULTS = ["snorkwit", "Blargface", "wuzzhead"]
 
 
