@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.columns import ascii_lower, text_of, with_fields
+from matchlake.llm.lookups import with_lookup
+from matchlake.operators.skew import skewed_join
+from matchlake.runtime import unique_name, written
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -69,6 +72,38 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*choices, F.lit(None).cast("struct<rule string, verdict string>"))
 
 
+def _usable_rules(table: DataFrame) -> DataFrame:
+    """One row for each host and path of a rule table. It ``allows`` only if none of their rules blocks."""
+    host, path = ascii_lower(text_of("host")), F.coalesce("path", F.lit("/"))
+    usable = table.where((host != "") & F.col("verdict").isin("allow", "block"))
+    alike = usable.groupBy(host.alias("rule_host"), path.alias("rule_path"))
+    return written(alike.agg(F.bool_and(F.col("verdict") == "allow").alias("allows")))
+
+
+def _with_listed_rule(located: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the longest ``rule`` of a table that fits each row's ``host`` and ``path``, and its ``verdict``.
+
+    Both joins are on equality. An address meets the path lengths that its domains have rules of, and then the one
+    rule for each such start of its path, so a host with many pages and many rules does not pair them all.
+    """
+    rules, address = _usable_rules(table), F.concat("host", "path")
+    most_labels = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
+    domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
+    within = written(located.select("host", "path").distinct()).withColumn("rule_host", F.explode(domains))
+    lengths = written(rules.select("rule_host", F.length("rule_path").alias("length")).distinct())
+    starts = skewed_join(within, lengths, ["rule_host"], address).where(F.col("length") <= F.length("path"))
+    candidates = starts.withColumn("rule_path", F.left("path", "length"))
+    fitting = skewed_join(candidates, rules, ["rule_host", "rule_path"], address)
+    name = F.concat("rule_host", "rule_path").alias("rule")
+    best = fitting.groupBy(address).agg(F.min(F.struct((-F.length(name)).alias("rank"), "allows", name)))
+    found = unique_name("rule")
+    ruled = with_lookup(located, found, address, best, spread=F.struct(located["*"]).cast("string"))
+    allows = F.col(found)["allows"]
+    verdict = F.when(allows, "allow").when(~allows, "block")
+    return ruled.withColumns({"rule": F.col(found)["rule"], "verdict": verdict}).drop(found)
+
+
 def _whole_terms(automaton: ahocorasick.Automaton, url: str) -> list[str]:
     """The distinct terms in a URL that no letter touches: ``essex`` does not hold ``sex``."""
     text = f" {unquote(url).lower()} "
@@ -97,7 +132,7 @@ def _vocabulary_hits(url: Column, vocabulary: UrlVocabulary) -> Column:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     vocabulary: UrlVocabulary = UrlVocabulary(),
     url_column: str = "url",
 ) -> DataFrame:
@@ -107,13 +142,20 @@ def judge_urls(
     ``strict_terms``, ``soft_terms`` and ``soft_weight`` reach the vocabulary's limits, else ``allow``. Terms are
     looked for in the whole URL, however long, after percent-decoding; a term counts once.
 
+    A few rules are best given as a list, which needs no shuffle. Give a blocklist of any size as a table of
+    ``verdict``, ``host`` and ``path``. There a null path is ``/``, and rows without a host or a valid verdict are
+    ignored. A table has no order, so of equally long rules one that blocks wins, and then the first by name.
+
     A URL that is null, empty or has no ``://`` has an empty host and path and fits no rule. Each row is judged by
     its URL alone, so repeated rows stay and no rows give no rows. Other columns pass through, unless a result
     column has their name and replaces them.
     """
     url = text_of(url_column)
     located = pages.withColumns({"host": url_host(url), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
-    ruled = with_fields(located, _longest_rule(F.col("host"), F.col("path"), rules))
+    if isinstance(rules, DataFrame):
+        ruled = _with_listed_rule(located, rules)
+    else:
+        ruled = with_fields(located, _longest_rule(F.col("host"), F.col("path"), rules))
     several = F.size("soft_terms") >= vocabulary.min_soft_terms
     offends = (F.size("strict_terms") > 0) | (several & (F.col("soft_weight") >= vocabulary.min_soft_weight))
     verdict = F.coalesce("verdict", F.when(offends, "block").otherwise("allow"))

@@ -6,10 +6,13 @@ import re
 import pytest
 
 from matchlake.llm import queries, sql
+from matchlake.llm.lookups import BROADCAST_SETTING
 from matchlake.llm.recipe import URL_RULES
 from matchlake.llm.url_filter import UrlRule, UrlVocabulary, judge_urls
 from tests.llm.support import assert_agrees_with_sql, table, with_clashes
-from tests.support import rows
+from tests.support import rows, settings
+
+RULE_TABLE = "verdict string, host string, path string"
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -68,5 +71,41 @@ def test_tied_rules_an_empty_vocabulary_repeated_rows_clashing_columns_and_no_ro
         UrlRule("maybe", "test")
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10000000", "-1"])
+def test_a_table_of_rules_equals_trying_every_rule(spark, hot_groups, broadcast_bytes):
+    chance = random.Random(1)
+
+    def address(least_labels: int) -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "b", "ab", "é"], k=chance.randint(least_labels, 4)))
+        return host, "/" + "".join(chance.choices("xy/😀", k=chance.randrange(5)))
+
+    listed = [("allow", "a", "/x"), *((chance.choice(["allow", "block"]), *address(2)) for _ in range(200))]
+    addresses = [address(1) for _ in range(400)] + [("b.a", "/xy")] * 200
+
+    def plain(host: str, path: str) -> tuple:
+        fitting = [
+            (domain + start, verdict)
+            for verdict, domain, start in listed
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        return min(fitting, key=lambda rule: (-len(rule[0]), rule[1] == "allow", rule[0]), default=(None, "allow"))
+
+    pages = table(spark, "pages", enumerate(f"http://{host}{path}?q" for host, path in addresses))
+    with settings(spark, dict.fromkeys([BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"], broadcast_bytes)):
+        found = rows(judge_urls(pages, spark.createDataFrame(listed, RULE_TABLE)), "page_id", "rule", "verdict")
+    assert sorted(found) == [(page_id, *plain(*parts)) for page_id, parts in enumerate(addresses)]
+
+
+def test_a_table_of_rules_with_odd_rows_long_urls_clashing_columns_and_no_rows(spark):
+    listed = [("block", "A.Test", None), ("allow", "a.test", "/"), ("maybe", "test", "/"), ("block", None, "")]
+    rules = with_clashes(spark.createDataFrame(listed * 2, RULE_TABLE), "rule_host", "allows")
+    urls = [None, "", "http://b.test/", "http://a.test/", "http://" + "a." * 100_000 + "test/" + "x" * 100_000]
+    pages = with_clashes(table(spark, "pages", [*enumerate(urls)] * 2), "host", "rule", "length", "allows")
+    expected = [(page_id, None, "allow") for page_id in range(3)] + [(3, "a.test/", "block"), (4, "a.test/", "block")]
+    assert sorted(rows(judge_urls(pages, rules), "page_id", "rule", "verdict")) == sorted(expected * 2)
+    assert rows(judge_urls(pages, rules.limit(0)), "rule", "verdict", "allows") == [(None, "allow", "extra")] * 10
+    assert judge_urls(table(spark, "pages", []), rules).collect() == []
+
+
 def test_the_sample_agrees_with_sql(spark, sample_dir):
     assert_agrees_with_sql(queries.url_verdicts(spark, sample_dir), sql.URL_RULE_MATCHES, sample_dir)
