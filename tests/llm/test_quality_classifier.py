@@ -87,3 +87,24 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
         known.write.parquet(f"{tmp_path}/{name}/labels.parquet")
     one, other = (quality_model(spark, f"{tmp_path}/{name}") for name in ("all", "training"))
     assert one.vectors.any() and np.array_equal(one.vectors, other.vectors)
+
+
+def test_training_follows_the_numerical_gradient_of_the_cross_entropy(spark):
+    corpus, labels = documents(spark, TEXTS[:1]), table(spark, "labels", [(0, 1)])
+
+    def fitted(rate: float) -> np.ndarray:
+        """The text's mean vector, the output weights and the bias after three steps."""
+        model = fit_quality_model(corpus, labels, Training(dimensions=4, epochs=3, learning_rate=rate))
+        buckets, shares = model.features.bag(pa.array(TEXTS[:1]))
+        return np.concatenate([shares @ model.vectors[buckets], model.output.ravel(), model.bias], dtype=float)
+
+    def loss(point: np.ndarray) -> float:
+        odds = np.exp(point[4:12].reshape(2, 4) @ point[:4] + point[12:])
+        return -np.log(odds[1] / odds.sum())
+
+    point = fitted(0.0)
+    for rate in (0.9, 0.6, 0.3):
+        slope = np.array([loss(point + nudge) - loss(point - nudge) for nudge in 1e-6 * np.eye(14)]) / 2e-6
+        slope[4:12] /= 1 + point[:4] @ point[:4]
+        point = point - rate * slope
+    assert fitted(0.9) == pytest.approx(point, abs=1e-5)

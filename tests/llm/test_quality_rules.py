@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
@@ -49,6 +50,44 @@ def test_each_rule_removes_its_own_lines(spark, rule, lines):
     assert rows(judged, "clean_text", "kept", *(f"n_{name}_lines" for name in RULES)) == expected
 
 
+def broken_rule(line: str) -> str | None:
+    """The rule that a stripped line breaks, found character by character, for the phrases of the test below."""
+    crowd, is_short, padded = max(2, len(line) / 40), len(line) <= 200, f" {line.lower()} "
+    letters = [place for place, character in enumerate(padded) if character.isalnum()] or [0]
+    is_label = padded[letters[0] : letters[-1] + 1] in ("menu", "read more")
+    if (is_short and is_label) or sum(character in "|>•" for character in line) >= crowd:
+        return "navigation"
+    notices = [place for place in range(len(padded)) if padded.startswith("privacy policy", place)]
+    if is_short and any(not (padded[place - 1].isalnum() or padded[place + 14].isalnum()) for place in notices):
+        return "boilerplate"
+    tail = line[len(line) // 2 :][-80:]
+    stops = any(word.rstrip('")').endswith((".", "!", "?")) for word in tail.split())
+    runs = sum(is_mark and len(list(run)) > 1 for is_mark, run in groupby(line, "!?#$>".__contains__))
+    return "punctuation" if line and (runs >= crowd or not (stops or "。" in tail or tail.endswith(":"))) else None
+
+
+def test_random_lines_are_cleaned_as_by_brute_force(spark):
+    chance = random.Random(2)
+    pieces = ["Menu", "read more", "Privacy Policy", " слово ", "7", "!!", "#$", *'  \t..?:")|>•。']
+    pieces += [prose(8, 6), prose(9, 14), prose(10, 40)]
+
+    def line() -> str:
+        return "".join(chance.choices(pieces, k=chance.randrange(7)))
+
+    def cleaned(text: str) -> tuple:
+        lines = [(line, len(line.strip()), broken_rule(line.strip())) for line in text.split("\n")]
+        lost, whole = sum(size for _, size, rule in lines if rule), sum(size for _, size, _ in lines)
+        n_words, *_, repeated = measures(text)
+        kept = n_words >= 20 and 100 * repeated <= 30 * n_words and 2 * lost <= whole
+        counts = Counter(rule for *_, rule in lines)
+        return "\n".join(line for line, _, rule in lines if not rule), kept, *(counts[rule] for rule in RULES)
+
+    texts = ["\n".join(line() for _ in range(chance.randrange(7))) for _ in range(1500)]
+    expected, judged = list(map(cleaned, texts)), apply_quality_rules(documents(spark, texts))
+    assert all(len(set(column)) > 1 for column in zip(*expected))
+    assert rows(judged, "clean_text", "kept", *(f"n_{rule}_lines" for rule in RULES)) == expected
+
+
 def test_a_document_at_a_limit_stays_and_one_beyond_it_goes(spark):
     body, twice = prose(3, 30), " ".join([prose(4, 15)] * 2)
     at_limit = [f"{body}\n{'x' * len(body)}", prose(5, 20), f"{twice} {prose(6, 70)}"]
