@@ -5,21 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import union_all
 from matchlake.jobs.views import republished
-from matchlake.operators.consistency import with_repaired_teams
-from matchlake.schemas import TABLES
+from matchlake.operators.consistency import team_repairs, with_repaired_teams
 from matchlake.sources.store import Store
 
 
 def repair_team_names(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Publish the repaired tables beside the matches, in place of earlier copies, and count each change of name."""
-    repaired = with_repaired_teams(tables)
-    copies = {
-        name: rows.withColumn("team", F.col("new_team")).select(TABLES[name].columns) for name, rows in repaired.items()
-    }
-    with republished(Store(tables["matches"].sparkSession, output_dir)) as draft:
-        draft.replace({**tables, **copies})
-    change = ["match_id", F.col("team").alias("old_team"), "new_team", "repair_kind"]
-    changes = union_all(rows.select(F.lit(name).alias("table_name"), *change) for name, rows in repaired.items())
-    return changes.groupBy(*changes.columns).agg(F.count("*").alias("row_count"))
+    """Publish the repaired tables beside the matches, in place of earlier copies, and count each change of name.
+
+    Each name is judged once. The copies and the counts both follow from those stored verdicts.
+    """
+    matches = tables["matches"]
+    with_teams = {name: rows for name, rows in tables.items() if rows is not matches}
+    repairs = team_repairs(with_teams, matches)
+    with republished(Store(matches.sparkSession, output_dir)) as draft:
+        draft.replace({**tables, **with_repaired_teams(with_teams, repairs)})
+    change = ["table_name", "match_id", F.col("team").alias("old_team"), "new_team", "repair_kind"]
+    return repairs.groupBy(*change).agg(F.sum("row_count").alias("row_count"))

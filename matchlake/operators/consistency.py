@@ -81,19 +81,36 @@ def _matched_to_sides(rows: DataFrame, matches: DataFrame, spread: Column) -> Da
     )
 
 
-def with_repaired_teams(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All tables but ``matches``, each row with its ``new_team`` and the ``repair_kind``.
+def _naming() -> Column:
+    """All that decides a row's repair: its match and team, and its player only if it has no team."""
+    player = F.when(F.col("team").isNull(), F.col("player_id")).alias("player_id")
+    return F.struct("match_id", "team", player).alias("naming")
+
+
+def team_repairs(tables: Mapping[str, DataFrame], matches: DataFrame) -> DataFrame:
+    """Each way in which a table names a team in a match, with its ``row_count``, ``new_team`` and ``repair_kind``.
 
     A team is ``kept`` if it is a side of its match, and ``respelled`` if it is just one side but for case and outer
     spaces. A missing one is ``filled`` from the player's lineup entry, if that is either. All else is ``unresolved``.
     """
-    matches, key = tables["matches"], list(LINEUPS.key)
+    key = list(LINEUPS.key)
+    uses = union_all(rows.select(F.lit(name).alias("table_name"), _naming()) for name, rows in tables.items())
+    counted = uses.select("table_name", "naming.*").groupBy("table_name", *key, "team")
+    names = written(counted.agg(F.count("*").alias("row_count")))
     entries = _matched_to_sides(tables[LINEUPS.name], matches, F.col("player_id"))
-    known = written(entries.where(F.col("repair_kind") != "unresolved").select(*key, "new_team"))
+    known = entries.where(F.col("repair_kind") != "unresolved").select(*key, "new_team")
+    kind = F.when(present("new_team"), "filled").otherwise("unresolved")
+    teamless = names.where(F.col("team").isNull()).join(known, key, "left").withColumn("repair_kind", kind)
+    return written(_matched_to_sides(names, matches, F.col("team")).unionByName(teamless))
+
+
+def with_repaired_teams(tables: Mapping[str, DataFrame], repairs: DataFrame) -> dict[str, DataFrame]:
+    """Apply ``team_repairs`` in one pass over each table. Only the names that change are joined to its rows."""
+    changed = repairs.where(~F.col("new_team").eqNullSafe(F.col("team")))
+    changes = written(changed.select(_naming(), "new_team").distinct())
 
-    def repaired(rows: DataFrame, spread: Column) -> DataFrame:
-        teamless = skewed_join(rows.where(F.col("team").isNull()), known, key, spread, "left")
-        kind = F.when(present("new_team"), "filled").otherwise("unresolved")
-        return _matched_to_sides(rows, matches, spread).unionByName(teamless.withColumn("repair_kind", kind))
+    def repaired(rows: DataFrame, table: Table) -> DataFrame:
+        joined = skewed_join(rows.select("*", _naming()), changes, ["naming"], F.struct(*table.key), "left")
+        return joined.withColumn("team", F.coalesce("new_team", "team")).select(table.columns)
 
-    return {name: repaired(rows, F.struct(*TABLES[name].key)) for name, rows in tables.items() if rows is not matches}
+    return {name: repaired(rows, TABLES[name]) for name, rows in tables.items()}

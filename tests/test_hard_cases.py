@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from matchlake.plans import analysis, dashboard, kpis, warehouse
-from tests.support import assert_same_rows, rows, write_data
+from matchlake.sources.store import Store
+from tests.support import assert_same_rows, rows, settings, write_data
 from tests.two_matches import event, log
 
 
@@ -228,6 +229,24 @@ def test_a_name_is_repaired_only_if_just_one_side_fits_and_a_second_repair_chang
     assert_same_rows(again, [(team, team) for _, team, _ in expected])
 
 
+def test_the_repaired_copy_of_a_hot_match_agrees_with_a_report_that_reads_no_facts(spark, run, tmp_path, hot_groups):
+    names = [(1, "ALBA", 7), (1, None, 7), (1, None, None), (1, "Borea", 7), (None, "ALBA", 7)] * 8
+    teams = ["Alba", "Alba", None, "Borea", "ALBA"] * 8
+    columns = ["event_id", "match_id", "team", "player_id"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = run(
+            lambda session, folder: warehouse.repair_team_names(session, folder, f"{folder}/repaired"),
+            match_results=[match(1, "Alba", "Borea")],
+            lineups=[{"match_id": 1, "player_id": 7, "team": "alba"}],
+            shots=[dict(zip(columns, (f"{place:02d}", *values))) for place, values in enumerate(names)],
+        )
+    copy = Store(spark, f"{tmp_path}/repaired").current().read("shots")
+    assert [team for _, team in sorted(rows(copy, "event_id", "team"))] == teams
+    counts = rows(report.where("table_name = 'shots'"), "new_team", "row_count")
+    assert_same_rows(counts, [(team, 8) for team in teams[:5]])
+    assert not any(str(tmp_path) in file for file in report.inputFiles())
+
+
 def test_the_audit_names_every_problem_of_a_row(run):
     events = [action(1, "Pass", player_id=7), action(2, "Carry", player_id=8), action(3, "Carry", match_id=None)]
     findings = run(
