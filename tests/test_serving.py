@@ -1,6 +1,7 @@
 """What reports and BI tools see: cached views, and a catalog database that follows every load."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,9 @@ from matchlake.schemas import TABLES
 from matchlake.sources.catalog import CatalogDatabase
 from matchlake.sources.inputs import TABLE_DATASETS, Inputs
 from matchlake.sources.store import Store
+from matchlake.sources.views import view_definitions
 from tests.awkward_data import csv_lines, staged
-from tests.support import assert_matches_sql, files_in, read_records, rows, write_data
+from tests.support import assert_matches_sql, files_in, physical_plan, read_records, rows, write_data
 from tests.two_matches import LOGS
 
 MATCH, SHOT = {"match_id": 1}, {"event_id": "a", "match_id": 1}
@@ -121,3 +123,17 @@ def test_a_table_that_no_load_would_reach_is_refused(spark, empty_dir, tmp_path)
     database.attach("shots", TABLES["shots"], f"{empty_dir}/shots.parquet")
     with pytest.raises(ValueError, match="another form"):
         database.declare(TABLES["shots"])
+
+
+def test_the_stored_ranking_places_sparse_and_clustered_ids_without_a_global_window(spark):
+    chance = random.Random(0)
+    ids = sorted({chance.randrange(-(2**bits), 2**bits) for bits in (4, 18, 34, 50, 63) for _ in range(60)})
+    players = [(player, name, chance.randint(1, 3)) for player in [-(2**63), *ids, 2**63 - 1, None] for name in "ab"]
+    passes = [(player, name, "Alba", True) for player, name, count in players for _ in range(count)]
+    schema = "player_id bigint, player_name string, team string, pass_through_ball boolean"
+    spark.createDataFrame(passes, schema).createOrReplaceGlobalTempView("passes")
+    ranking = spark.sql(view_definitions("global_temp")["top_chance_creators"])
+    spark.catalog.dropGlobalTempView("passes")
+    expected = [(place, *player) for place, player in enumerate(sorted(players, key=lambda player: -player[2]), 1)]
+    assert sorted(rows(ranking, "place", "player_id", "player_name", "key_passes")) == expected
+    assert "SinglePartition" not in physical_plan(ranking)
