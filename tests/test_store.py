@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.sources.live_tables import LiveTable, summed_by
 from matchlake.sources.store import Store
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, settings
 
 
 @pytest.fixture
@@ -92,7 +92,8 @@ def test_many_reloads_leave_the_lists_of_folders_and_retired_files_short(spark,
         draft.write("t", spark.range(0, 6, 1, 6))
     for reload in range(50):
         one_id = spark.range(reload % 4, reload % 4 + 1, 1, 1)
-        with store.publish() as draft:
+        # A task for each file, so that the ids stay in files of their own on a machine with few processors too.
+        with settings(spark, {"spark.sql.files.minPartitionNum": "8"}), store.publish() as draft:
             draft.replace_by_id({"t": one_id}, one_id)
         # At most one folder for each of the four reloaded ids, and one for the others.
         assert len(draft.folders("t")) <= 5 and len(draft.retired_files("t")) <= 2
