@@ -79,13 +79,15 @@ def skewed_join(
     return dealt.join(in_lanes(lines, F.explode(F.sequence(F.lit(0), lane_count - 1))), [*keys, lane], how).drop(lane)
 
 
-def salted_lookup(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def salted_lookup(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
     """Prepare checkpointed ``rows`` for repeated inner joins with tables that have one line per ``key``.
 
-    The rows of a hot key are dealt into lanes, and that key's line is copied into each of them.
+    The rows of a hot key are dealt into lanes, and that key's line is copied into each of them. ``sizes``, the
+    ``count`` of rows of each key that has several, saves the shuffle that would count them.
     """
-    lanes = F.ceil(F.count("*") / _hot_group_rows(rows)).alias("lanes")
-    hot_keys = checkpointed(rows.groupBy(key).agg(lanes).where(F.col("lanes") > 1))
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    lanes = F.ceil(F.col("count") / _hot_group_rows(rows)).alias("lanes")
+    hot_keys = checkpointed(sizes.select(key, lanes).where(F.col("lanes") > 1))
     if hot_keys.isEmpty():
         return lambda lines: rows.join(lines.hint("shuffle_hash"), key)
 
