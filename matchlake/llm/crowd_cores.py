@@ -40,7 +40,7 @@ def settle_cores(crowds: DataFrame, percent: int) -> DataFrame:
     number of ``tiles``, and the ``part`` that it is in.
     """
     first_tiles = spread_by(crowds.where(F.col("part") == 0), "anchor").groupBy("anchor")
-    pivots = written(first_tiles.applyInArrow(_pivot, "anchor long, tiles long, pivot binary"))
+    pivots = first_tiles.applyInArrow(_pivot, "anchor long, tiles long, pivot binary")
     for_each_tile = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiles = spread_by(crowds, *_TILE).groupBy(_TILE).cogroup(spread_by(for_each_tile, *_TILE).groupBy(_TILE))
     schema = "id long, anchor long, copies long"

@@ -63,12 +63,13 @@ class _Candidates:
     def __init__(self, sets: DataFrame, tile_documents: int):
         self._tile_documents = tile_documents
         self._postings = written(sets.select("id", "size", F.explode("signatures").alias("signature")))
-        self._with_postings = salted_lookup(self._postings, "signature")
+        holders = self._postings.groupBy("signature").agg(F.min("id").alias("anchor"), F.count("*").alias("count"))
+        self._anchors = written(holders.where(F.col("count") > 1))
+        self._with_postings = salted_lookup(self._postings, "signature", sizes=self._anchors)
 
     def anchored(self) -> DataFrame:
         """The ``id``, ``size`` and ``anchor`` of each document that shares a signature. No ``root`` is known yet."""
-        holders = self._postings.groupBy("signature").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
-        contested = self._with_postings(written(holders.where(F.col("holders") > 1).drop("holders")))
+        contested = self._with_postings(self._anchors.drop("count"))
         anchored = written(contested.groupBy("id", "size").agg(F.min("anchor").alias("anchor")))
         return anchored.withColumn("root", F.lit(None).cast("bigint"))
 
@@ -86,7 +87,7 @@ class _Candidates:
         With ``opening_only``, two tiles meet only if one of them is among the first few of its home.
         """
         homes = placed.select("id", "home", "part")
-        hosts = written(self._postings.join(homes, "id").select("signature", F.col("home").alias("host")).distinct())
+        hosts = self._postings.join(homes, "id").select("signature", F.col("home").alias("host")).distinct()
         visits = self._with_postings(hosts).select("id", "host").distinct().join(homes, "id")
         limit = F.when(F.lit(opening_only) & (F.col("part") >= OPENING_TILES), OPENING_TILES)
         return (

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.frames import spread_by, union_all
+from matchlake.functions.frames import spread_by
 from matchlake.llm.lookups import with_lookup
 from matchlake.operators.components import smallest_connected
 from matchlake.runtime import written
@@ -72,9 +72,16 @@ def hold_meetings(attendance: DataFrame, compare: Comparison, scope: Sequence[st
 
 
 def outcomes(found: DataFrame) -> DataFrame:
-    """The lines of ``hold_meetings`` combined: each linked ``id``'s ``links`` in all, and its component's ``root``."""
-    roots = smallest_connected(found.select("id", "root")).withColumnRenamed("node", "id")
-    return union_all([found, roots]).groupBy("id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    """The lines of ``hold_meetings`` combined: each linked ``id``'s ``links`` in all, and its component's ``root``.
+
+    An item that reached different roots in different meetings is a bridge between them. Only those roots enter the
+    search for components, so a group that one meeting settled costs nothing there.
+    """
+    combined = [F.sum("links").alias("links"), F.min("root").alias("least"), F.max("root").alias("greatest")]
+    items = written(found.groupBy("id").agg(*combined))
+    bridges = found.join(items.where(F.col("least") < F.col("greatest")), "id").select("root", "least")
+    merged = with_lookup(items, "root", F.col("least"), smallest_connected(bridges), spread=F.col("id"))
+    return merged.select("id", "links", F.coalesce("root", "least").alias("root"))
 
 
 def link_groups(members: DataFrame, found: DataFrame) -> DataFrame:
