@@ -11,6 +11,10 @@ from matchlake.functions.numeric import total
 
 BROADCAST_IDS_SETTING = "spark.matchlake.broadcastIds"
 DEFAULT_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_KEYS = 100_000
+
+_KEYS_PER_WORD = 8
+_MAX_SIEVE_WORDS = 2_000_000
 
 
 def present(*columns: str) -> Column:
@@ -48,6 +52,24 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi", at_mo
     return rows.join(ids.hint("broadcast" if are_few else "shuffle_hash"), ids.columns, how).select(rows.columns)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """An exact anti-join of many ``rows`` with ``at_most`` so many ``keys``, which leaves most rows in place.
+
+    Keys that are too many to broadcast each set three bits in one word of a sieve, which has a bounded size and is
+    broadcast instead. A row that finds one of its bits unset stays; only the others are shuffled to meet the keys.
+    """
+    if at_most <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(rows.columns)
+    hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, F.lit(min(at_most // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (F.col("_word") == word) & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    wrongly_marked = rows.join(sieve, is_marked, "left_semi").join(keys, keys.columns, "left_anti")
+    return rows.join(sieve, is_marked, "left_anti").unionByName(wrongly_marked)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle for work that costs far more than its bytes suggest, which Spark would pack into too few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions import football
 from matchlake.functions.football import PASS, SHOT, is_type
-from matchlake.functions.frames import present, union_all
+from matchlake.functions.frames import present, union_all, without_keys
 from matchlake.functions.numeric import or_zero, signed
 from matchlake.operators import flatten
 from matchlake.operators.passing import completion_rate, pass_conditions
 from matchlake.schemas import PLAYER
 from matchlake.sources.live_tables import LiveTable, latest_by, summed_by
 from matchlake.sources.store import Draft, Store, Version
-from matchlake.streaming.keyed_state import replayed, with_memory
+from matchlake.streaming.keyed_state import replayed, state_partitions, with_memory
 from matchlake.streaming.runner import follow
 
 HISTORY = "history"
@@ -33,8 +33,8 @@ SCOREBOARD = LiveTable("scoreboard", summed_by(_SIDE))
 PASSING = LiveTable("passing", summed_by(PLAYER))
 
 
-def _with_revisions(history: DataFrame, revised: DataFrame) -> DataFrame:
-    return history.join(revised.select("event_id"), "event_id", "left_anti").unionByName(revised)
+def _with_revisions(history: DataFrame, revised: DataFrame, at_most: int) -> DataFrame:
+    return without_keys(history, revised.select("event_id"), at_most).unionByName(revised)
 
 
 def _store_history(draft: Draft, rows: DataFrame) -> None:
@@ -71,13 +71,15 @@ def follow_events(messages: DataFrame, events: DataFrame, store: Store, every: s
             _store_history(draft, current_events(draft))
             draft.replace({REVISIONS.name: draft.read(REVISIONS.name).limit(0)})
 
-    return follow(winners, store, upsert, every, has_state=True)
+    return follow(winners, store, upsert, every, state_partitions(store), has_state=True)
 
 
 def current_events(version: Version) -> DataFrame:
     """The stored events table, with each row's ``revision`` and its ``change``: inserted, updated or kept."""
     history = version.read(HISTORY)
-    return _with_revisions(history, REVISIONS.read(version).drop("version")) if REVISIONS.name in version else history
+    if REVISIONS.name not in version:
+        return history
+    return _with_revisions(history, REVISIONS.read(version).drop("version"), version.notes["revised_rows"])
 
 
 def _follow_totals(
@@ -93,7 +95,11 @@ def _follow_totals(
 
     moves = known.select(F.inline(F.array_compact(F.array(move("after", 1), move("before", -1)))))
     changes = moves.select(*keys, *(signed(figure, F.col("sign") > 0) for figure in figures))
-    return follow(changes, store, lambda batch, draft: totals.add(draft, totals.merge(batch)), every, has_state=True)
+
+    def add_up(batch: DataFrame, draft: Draft) -> None:
+        totals.add(draft, totals.merge(batch))
+
+    return follow(changes, store, add_up, every, state_partitions(store), has_state=True)
 
 
 def _indicators(applies: Column, conditions: dict[str, Column]) -> list[Column]:

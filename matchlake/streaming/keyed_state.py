@@ -6,13 +6,21 @@ a correction counts however late it comes.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.runtime import default_settings, sibling_session
 from matchlake.sources.inputs import stream_parquet
 from matchlake.sources.store import Store
 
+# The aggregation sorts a task's rows once before the shuffle and three times after it. So many fit in memory.
+ROWS_PER_TASK = 250_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 def with_memory(stream: DataFrame, keys: Sequence[str], fact: Column) -> DataFrame:
     """Each key for which a micro-batch brings a new ``fact``, with its distinct facts ``before`` and ``after`` that.
@@ -31,7 +39,18 @@ def with_memory(stream: DataFrame, keys: Sequence[str], fact: Column) -> DataFra
 def replayed(history: DataFrame, store: Store, name: str) -> DataFrame:
     """A table as a stream, by which it enters the state once. It comes from a copy that the first run stores."""
     if name not in store.current():
-        with store.publish() as draft:
+        bounded_files = {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}
+        with default_settings(history.sparkSession, bounded_files), store.publish() as draft:
             draft.write(name, history)
-    version = store.current()
-    return stream_parquet(store.spark, version.location(name), version.read(name).schema)
+            draft.notes["replayed_rows"] = draft.notes.get("replayed_rows", 0) + draft.read(name).count()
+    version, reader = store.current(), sibling_session(store.spark, _TASK_PER_FILE)
+    return stream_parquet(reader, version.location(name), version.read(name).schema)
+
+
+def state_partitions(store: Store) -> dict[str, str]:
+    """The setting that gives a stream enough partitions for the tables ``replayed`` into it, or the session's if more.
+
+    Only the first run heeds it; Spark keeps that number with the state.
+    """
+    needed = ceil(store.current().notes.get("replayed_rows", 0) / ROWS_PER_TASK)
+    return {_PARTITIONS: str(max(needed, int(store.spark.conf.get(_PARTITIONS))))}

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the input is cut into runs, and whenever they crash."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -258,6 +259,36 @@ def test_history_that_is_replayed_after_its_corrections_still_loses_to_them(spar
     assert Store(spark, str(tmp_path / "state")).current().notes["last_batch"] >= 2
 
 
+@pytest.mark.parametrize(("job", "dataset"), [("events", "match_events"), ("passing", "passes")])
+def test_the_state_has_as_many_partitions_as_its_history_needs(spark, tmp_path, monkeypatch, job, dataset):
+    monkeypatch.setattr("matchlake.streaming.keyed_state.ROWS_PER_TASK", 4)
+    data_dir = write_data(tmp_path / "data", **{dataset: [{"event_id": str(number)} for number in range(10)]})
+    start, store = KEYED_JOBS[job][0], Store(spark, str(tmp_path / "state"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        query = start(Inputs(spark, data_dir), store)
+        query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numShufflePartitions, state.numRowsUpdated) == (3, 10)
+    assert len(store.current().read(corrections.ORIGINALS).inputFiles()) == 3
+
+
+def test_many_revisions_meet_the_history_without_shuffling_its_untouched_rows(spark, tmp_path):
+    def events(first: int, last: int, change: str) -> DataFrame:
+        return spark.range(first, last, 1, 1).selectExpr("string(id) AS event_id", f"'{change}' AS change")
+
+    store = Store(spark, str(tmp_path))
+    with store.publish() as draft:
+        draft.write(corrections.HISTORY, events(0, 20_000, "kept"))
+        corrections.REVISIONS.add(draft, events(10_000, 120_000, "revised").withColumn("version", F.lit(1)))
+        draft.notes["revised_rows"] = 110_000
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        current = rows(corrections.current_events(store.current()).withColumn("task", F.spark_partition_id()))
+    expected = [(number, "kept" if number < 10_000 else "revised") for number in range(120_000)]
+    assert sorted((int(event_id), change) for event_id, change, _ in current) == expected
+    # One task reads the history, and a shuffle would deal its rows out evenly.
+    assert max(Counter(task for _, change, task in current if change == "kept").values()) > 9_000
+
+
 def test_a_correction_can_turn_a_pass_into_something_else(feed):
     long = message("a", 0, pass_detail={"yards": 25.1, "outcome": "Out"})
     short = message("b", 0, pass_detail={"yards": 25.0})
