@@ -8,6 +8,7 @@ after it is complete. If a run stops in between, the next one finds the file in
 from collections.abc import Iterator
 from itertools import chain
 from math import ceil
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.frames import present
 from matchlake.functions.numeric import total
-from matchlake.runtime import ship_with_tasks, written
+from matchlake.runtime import required_settings, ship_with_tasks, written
 from matchlake.schemas import DELIVERY_LOG
 from matchlake.sources.feeds import Feed
 from matchlake.sources.files import Folder
@@ -31,6 +32,11 @@ MANIFEST = "_manifest"
 _ENTRY = ["file_path", "bytes", "landed_at"]
 _TASK_BYTES = 128 * 2**20
 
+# A Python worker holds several copies of the batch that it is sent. A file larger than this ends its batch, uncut.
+_FEW_FILES_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
+# Feeds land from several threads, and none may restore the session's setting while another still needs it.
+_LANDING = Lock()
+
 
 class Ledger:
     """A table in a store of its own, to which each run adds what it did."""
@@ -111,7 +117,8 @@ class RawFeed:
         """Write and record files that have ``not_landed``: each ``json_text`` as UTF-8 under its ``file_path``.
 
         Existing files stay as they are. A new file gets its name only when it is complete, so a task that is
-        lost or run twice leaves nothing half-written where a reader would look.
+        lost or run twice leaves nothing half-written where a reader would look. Texts reach Python about a
+        megabyte at a time, so its memory follows the largest file and not the number of files.
         """
         for_tasks = self._for_tasks
 
@@ -122,7 +129,8 @@ class RawFeed:
                 yield pa.record_batch({"file_path": paths, "bytes": pa.array(sizes, pa.int64())})
 
         entries = files.select("file_path", "json_text").mapInArrow(write, "file_path string, bytes long")
-        self._manifest.add(entries.withColumn("landed_at", F.current_timestamp()))
+        with _LANDING, required_settings(files.sparkSession, _FEW_FILES_AT_ONCE):
+            self._manifest.add(entries.withColumn("landed_at", F.current_timestamp()))
 
     def with_text(self, entries: DataFrame) -> DataFrame:
         """Add the ``json_text`` to rows of the manifest. They are dealt to tasks by size; no other file is opened."""

@@ -3,6 +3,7 @@
 The broken and stray files in this module are made up for the tests.
 """
 
+import json
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -117,3 +118,40 @@ def test_a_location_that_spark_or_its_tasks_cannot_reach_is_refused_before_any_j
     with pytest.raises(UnsupportedLocation, match=location):
         job(spark, data_dir, location)
     assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= jobs_so_far
+
+
+@pytest.fixture
+def small_batches_only(spark, monkeypatch):
+    """Fail any task that is sent over a mebibyte at once, not counting the row with which a batch ends."""
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def checked(batch):
+        if (size := batch.slice(0, batch.num_rows - 1).nbytes) > 2**20:
+            raise MemoryError(f"A batch had {size} bytes before its last row.")
+        return batch
+
+    def watching(self, function, schema):
+        return map_in_arrow(self, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watching)
+
+
+@pytest.fixture
+def bulky_dir(tmp_path) -> str:
+    """Eight matches of one event each, whose event and lineup files are padded to half a megabyte."""
+    matches, padding = range(1, 9), " " * 500_000
+    return write_data(
+        tmp_path / "bulky",
+        match_files=deliveries(("matches/1/1.json", json.dumps([{"match_id": match} for match in matches]))),
+        event_files=deliveries(*((f"events/{match}.json", f'[{{"id": "{match}"}}{padding}]') for match in matches)),
+        lineup_files=deliveries(*((f"lineups/{match}.json", f"[{padding}]") for match in matches)),
+    )
+
+
+def test_a_refresh_lands_few_files_at_once_and_restores_the_session(spark, bulky_dir, raw_dir, small_batches_only):
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {batch_bytes: "32m"}):
+        runs = warehouse.refresh_once(spark, bulky_dir, raw_dir)
+        assert spark.conf.get(batch_bytes) == "32m"
+    assert rows(runs, "files_landed", "match_rows", "event_rows") == [(17, 8, 8)]
