@@ -155,3 +155,7 @@ def test_a_refresh_lands_few_files_at_once_and_restores_the_session(spark, bulky
         runs = warehouse.refresh_once(spark, bulky_dir, raw_dir)
         assert spark.conf.get(batch_bytes) == "32m"
     assert rows(runs, "files_landed", "match_rows", "event_rows") == [(17, 8, 8)]
+
+
+def test_a_served_warehouse_is_filled_from_few_files_at_once(spark, bulky_dir, small_batches_only):
+    assert ("events", 14, 8) in rows(warehouse.serve_warehouse(spark, bulky_dir))
