@@ -159,3 +159,9 @@ def test_a_refresh_lands_few_files_at_once_and_restores_the_session(spark, bulky
 
 def test_a_served_warehouse_is_filled_from_few_files_at_once(spark, bulky_dir, small_batches_only):
     assert ("events", 14, 8) in rows(warehouse.serve_warehouse(spark, bulky_dir))
+
+
+def test_files_larger_than_a_batch_are_landed_singly_and_read_back_whole(spark, raw_dir, small_batches_only):
+    texts = {f"events/{match}.json": f'["{"é" * 2**20}", {match}]' for match in range(3)}
+    RawFeed(spark, raw_dir, EVENT_FEED).land(frame(spark, "event_files", deliveries(*texts.items())).coalesce(1))
+    assert dict(rows(read_raw_feed(spark, raw_dir, EVENT_FEED), "file_path", "json_text")) == texts
